@@ -38,8 +38,12 @@ def _panels(quotes: DataFrame) -> DataFrame:
 def _with_product(state: DataFrame, panels: DataFrame) -> DataFrame:
     """Add `scaled`, the residual over the diagonal of A, and `product`, which is A times that."""
     state = state.withColumn("scaled", F.col("residual") / F.col("diagonal"))
-    means = panels.join(state.select("source_id", "scaled"), "source_id").groupBy("panel").agg(F.avg("scaled").alias("mean"))
-    shared = join_lookup(panels, means, ["panel"]).groupBy("source_id").agg(F.sum(F.col("days") * F.col("mean")).alias("shared"))
+    means = panels.join(state, "source_id").groupBy("panel").agg(F.avg("scaled").alias("mean"))
+    shared = (
+        join_lookup(panels, means, ["panel"])
+        .groupBy("source_id")
+        .agg(F.sum(F.col("days") * F.col("mean")).alias("shared"))
+    )
     product = (F.col("quote_count") + 1) * F.col("scaled") - F.col("shared")
     return state.join(shared, "source_id").withColumn("product", product).drop("shared")
 
@@ -49,6 +53,7 @@ def source_premiums(quotes: DataFrame, tolerance: float = 5e-4) -> DataFrame:
 
     The rows of A sum to one and only its diagonal is positive, so no premium is further off than the
     largest residual. The recurrence is that of Chronopoulos and Gear (1989), which takes one pass per step.
+    The premiums sum to zero, so every step is centred; that takes out the direction which converges slowest.
     """
     panels = materialize(_panels(quotes))
     state = (
@@ -60,18 +65,18 @@ def source_premiums(quotes: DataFrame, tolerance: float = 5e-4) -> DataFrame:
         )
         .withColumns(dict.fromkeys(["premium", "direction", "pull"], F.lit(0.0)))
     )
-    residual, scaled = F.col("residual"), F.col("scaled")
+    residual, scaled, product = F.col("residual"), F.col("scaled"), F.col("product")
+    centred_dot_products = [F.covar_pop(scaled, other) * F.count("*") for other in (residual, product)]
     previous_norm = step = float("inf")
     for _ in range(MAX_ITERATIONS):
         state = materialize(_with_product(state, panels))
-        worst, norm, curvature = state.agg(
-            F.max(F.abs(residual)), F.sum(residual * scaled), F.sum(F.col("product") * scaled)
-        ).first()
+        worst, centre, norm, curvature = state.agg(F.max(F.abs(residual)), F.avg(scaled), *centred_dot_products).first()
         if worst is None or worst <= tolerance:
             return state.select("source_id", "quote_count", F.exp("premium").alias("premium_factor"))
         momentum = norm / previous_norm
         step, previous_norm = norm / (curvature - momentum * norm / step), norm
-        direction, pull = scaled + momentum * F.col("direction"), F.col("product") + momentum * F.col("pull")
+        direction = scaled - centre + momentum * F.col("direction")
+        pull = product - centre + momentum * F.col("pull")
         state = state.withColumns(
             {
                 "direction": direction,

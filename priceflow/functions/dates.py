@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from priceflow.functions.text import trimmed
+from priceflow.functions.text import trimmed, whole_match
 
 # A first and a last day, both included.
 DateSpan = tuple[date, date]
@@ -13,7 +13,7 @@ NO_DATES: DateSpan = (date.max, date.min)
 
 MONTH_NAMES = "january february march april may june july august september october november december".split()
 
-_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+_ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 _SPELLED_DATE = r"(?U)^\S++\s++([0-9]{1,2})\s++([A-Za-z]++)\s++(?!0000)([0-9]{4})\z"
 _MONTH_DAY = r"^[0-9]{1,2}-[0-9]{1,2}\z"
 _LEAP_YEAR = "2000"
@@ -21,8 +21,7 @@ _LEAP_YEAR = "2000"
 
 def iso_date(text: Column | str) -> Column:
     """The date in "2025-03-28" or "2025-03-28 17:05:00"."""
-    written = trimmed(text)
-    return F.when(written.rlike(_ISO_DATE), F.substring(written, 1, 10).try_cast("date"))
+    return whole_match(text, _ISO_DATE).try_cast("date")
 
 
 def spelled_date(text: Column | str) -> Column:

@@ -3,24 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from priceflow.functions.text import trimmed
+from priceflow.functions.text import whole_match
 from priceflow.tables import MONEY
 
 # Stricter than Spark's casts, which also take "nan", "inf", "1.5d" and digits of other scripts.
-_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"{_DIGITS}(?:[eE][+-]?[0-9]++)?"
 
 
-def _number_text(text: Column | str) -> Column:
-    candidate = trimmed(text)
-    return F.when(candidate.rlike(_NUMBER), candidate)
-
-
-def _as_decimal(number_text: Column, decimal_type: str) -> Column:
+def _as_decimal(text: Column | str, decimal_type: str) -> Column:
+    """The number in the text as a decimal, halves going up. Only what isn't plain digits is read twice."""
+    number = whole_match(text, _NUMBER)
     # Exact rescaling of something like 1e-999999999 would not finish, so the magnitude is settled first.
-    size = F.abs(number_text.try_cast("double"))
-    return F.when(size < 1e-38, F.lit(0).cast(decimal_type)).when(
-        size < 1e38, number_text.try_cast(decimal_type)
-    )
+    size = F.abs(number.try_cast("double"))
+    scientific = F.when(size < 1e-38, "0").when(size < 1e38, number)
+    return F.coalesce(whole_match(text, _DIGITS).try_cast(decimal_type), scientific.try_cast(decimal_type))
 
 
 def is_positive_finite(value: Column) -> Column:
@@ -30,13 +27,13 @@ def is_positive_finite(value: Column) -> Column:
 
 def finite_double(text: Column | str) -> Column:
     """The number written in the text, if a double can hold it."""
-    value = _number_text(text).try_cast("double")
+    value = whole_match(text, _NUMBER).try_cast("double")
     return F.when(F.abs(value) < float("inf"), value)
 
 
 def amount(text: Column | str) -> Column:
     """The number written in the text at the store's precision, halves going up; null if it is too large."""
-    return _as_decimal(_number_text(text), MONEY)
+    return _as_decimal(text, MONEY)
 
 
 def quoted_price(text: Column | str) -> Column:
@@ -49,17 +46,19 @@ def half_even_number(text: Column | str, places: int) -> Column:
 
     The written digits decide, not their binary approximation: 2.675 is a half and gives 2.68.
     """
-    written = _number_text(text)
-    fraction_digits = F.length(F.regexp_extract(written, r"\.([0-9]*)", 1))
-    digits = F.regexp_replace(written, r"[eE].*|[^0-9]", "")
+    mantissa = F.regexp_replace(text, r"[eE].*|[^0-9.]", "")
+    digits = F.replace(mantissa, F.lit("."))
     trailing_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
-    exponent = F.coalesce(F.get(F.split(written, "[eE]"), 1).try_cast("double"), F.lit(0))
-    can_be_half = fraction_digits - trailing_zeros - exponent == places + 1
-    exact = F.when(
-        can_be_half, F.bround(_as_decimal(written, f"decimal(37,{places + 1})"), places)
-    ).otherwise(_as_decimal(written, f"decimal(37,{places})"))
-    # Beyond the range of decimals, doubles lie too far apart for decimal places to matter.
-    return F.coalesce(exact.cast("double"), finite_double(text))
+    exponent = F.zeroifnull(F.regexp_substr(text, F.lit("(?<=[eE])[+-]?[0-9]+")).try_cast("double"))
+    decimal_places = F.length(F.split_part(mantissa, F.lit("."), F.lit(2))) - trailing_zeros - exponent
+    # Only a number with exactly one place too many can be a half. For all others the two rules agree.
+    exact = F.when(decimal_places == places + 1, F.bround(_as_decimal(text, f"decimal(37,{places + 1})"), places))
+    return F.coalesce(
+        whole_match(text, rf"[+-]?[0-9]{{1,38}}(?:\.[0-9]{{0,{places}}})?").try_cast("double"),
+        exact.otherwise(_as_decimal(text, f"decimal(37,{places})")).cast("double"),
+        # Beyond the range of decimals, doubles lie too far apart for decimal places to matter.
+        finite_double(text),
+    )
 
 
 def exact_change_percent(price: Column, previous: Column) -> Column:

@@ -15,6 +15,11 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def whole_match(text: Column | str, pattern: str) -> Column:
+    """The trimmed text if all of it matches the pattern, else null."""
+    return F.nullif(F.regexp_extract(text, rf"(?U)^\s*+({pattern})\s*+\z", 1), F.lit(""))
+
+
 def name_key(text: Column | str) -> Column:
     """The form in which names are matched: trimmed and in lower case."""
     return F.lower(trimmed(text))

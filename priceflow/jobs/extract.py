@@ -10,6 +10,7 @@ from priceflow.functions.dates import falls_in
 from priceflow.intake.feed import check_prices
 from priceflow.intake.matching import chosen_sources, stored_config_map
 from priceflow.jobs.loads import Load, insert_raw_prices
+from priceflow.operators.together import together
 from priceflow.pages.prices import other_date_rows, price_rows
 from priceflow.pages.tables import PRICE_LAYOUT, TableLayout
 from priceflow.plans.windows import extraction_windows, planned_days
@@ -62,12 +63,19 @@ def extract_prices(
     changed. Bad rows and pages are logged with their reason and don't hold up the others.
     """
     sources = chosen_sources(store, source_name)
-    windows = materialize(extraction_windows(sources, store.read(STANDARD_PRICES), run_date))
+    windows, config_map = together(
+        store.spark,
+        lambda: materialize(extraction_windows(sources, store.read(STANDARD_PRICES), run_date)),
+        lambda: stored_config_map(store),
+    )
     rows = price_rows(_planned_pages(pages_to_parse(store), windows), layout, keep_unusable=True)
-    checked = materialize(check_prices(rows, stored_config_map(store)))
-    missing = store.upsert(MISSING_DAYS, _missing_days(windows, checked).withColumn("run_date", F.lit(run_date)))
-    load = insert_raw_prices(store, checked.where(F.col("status") == "ok"), FETCH_ORDER, REJECTED_PAGE_ROWS)
-    return Extraction(load, missing)
+    checked = materialize(check_prices(rows, config_map))
+    load, missing_days = together(
+        store.spark,
+        lambda: insert_raw_prices(store, checked.where(F.col("status") == "ok"), FETCH_ORDER, REJECTED_PAGE_ROWS),
+        lambda: store.upsert(MISSING_DAYS, _missing_days(windows, checked).withColumn("run_date", F.lit(run_date))),
+    )
+    return Extraction(load, missing_days)
 
 
 def backfill_other_dates(store: PriceStore, layout: TableLayout = PRICE_LAYOUT) -> Load:

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.functions.dates import NO_DATES
 from priceflow.intake.feed import is_valid
 from priceflow.operators.merge import first_absent
-from priceflow.sources.store import PriceStore
+from priceflow.operators.together import together
+from priceflow.sources.store import PriceStore, date_span
 from priceflow.tables import PRICE_KEY, RAW_PRICES, Table
 
 log = logging.getLogger(__name__)
@@ -54,12 +54,17 @@ def insert_raw_prices(
     `checked` comes from `check_prices` and is read several times. Stored prices are consulted only for
     the days that it covers. Unknown products and duplicates count as skipped, unreadable rows as failed.
     """
-    valid_date = F.when(is_valid(), F.col("price_date"))
-    rows, failed, first, last = checked.agg(
-        F.count("*"), F.count_if(F.col("rejection") != "unknown_product"), F.min(valid_date), F.max(valid_date)
-    ).first()
-    valid = checked.where(is_valid()).select(*PRICE_KEY, "price_value", "product_category", *order)
-    stored = store.read(RAW_PRICES, (first, last) if first else NO_DATES)
-    rejected = store.upsert(rejects, checked.where(~is_valid()), batch)
-    inserted = store.insert(RAW_PRICES, first_absent(valid, stored, PRICE_KEY, order), batch)
-    return Load(checked, inserted, rejected, report_counts(RAW_PRICES, rows, inserted.count(), failed))
+
+    def insert() -> tuple[DataFrame, int]:
+        valid = checked.where(is_valid()).select(*PRICE_KEY, "price_value", "product_category", *order)
+        stored = store.read(RAW_PRICES, date_span(valid, "price_date"))
+        written = store.insert(RAW_PRICES, first_absent(valid, stored, PRICE_KEY, order), batch)
+        return written, written.count()
+
+    (inserted, added), rejected, (rows, failed) = together(
+        store.spark,
+        insert,
+        lambda: store.upsert(rejects, checked.where(~is_valid()), batch),
+        lambda: checked.agg(F.count("*"), F.count_if(F.col("rejection") != "unknown_product")).first(),
+    )
+    return Load(checked, inserted, rejected, report_counts(RAW_PRICES, rows, added, failed))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceflow.conversion.comparable import COMPARABLE_PRICES, comparable, restate
+from priceflow.operators.together import together
 from priceflow.sources.store import PriceStore
 from priceflow.tables import CURRENCIES, PRODUCT_CONFIGS, PRODUCTS, RAW_PRICES, SERIES, UNITS, Table
 from priceflow.views.lookups import with_config, with_input_currency, with_input_unit, with_name
@@ -17,7 +18,7 @@ LOOKBACK_DAYS = (7, 30, 365)
 
 
 def publish_board(store: PriceStore, run_date: date) -> DataFrame:
-    """The latest price of each series flagged for publication, and its price a week, month and year before."""
+    """Publish the latest price of each flagged series, beside its price a week, month and year before."""
     flagged = store.read(PRODUCT_CONFIGS).where("upload_on_pr")
     age = F.datediff(F.max("price_date").over(Window.partitionBy(*SERIES)), "price_date")
     lookbacks = {"price_value": 0, **{f"price_{days}d": days for days in LOOKBACK_DAYS}}
@@ -44,4 +45,9 @@ def publish_comparable_prices(store: PriceStore) -> tuple[DataFrame, DataFrame]:
     """Write the table of comparable prices. Returns it, and how many raw prices each reason kept out."""
     restated = restate(store)
     excluded = restated.dropna(subset=["exclusion"]).groupBy("exclusion").agg(F.count("*").alias("raw_rows"))
-    return store.replace(COMPARABLE_PRICES, comparable(restated)), store.replace(COMPARABLE_EXCLUSIONS, excluded)
+    prices, exclusions = together(
+        store.spark,
+        lambda: store.replace(COMPARABLE_PRICES, comparable(restated)),
+        lambda: store.replace(COMPARABLE_EXCLUSIONS, excluded),
+    )
+    return prices, exclusions

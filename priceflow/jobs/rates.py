@@ -11,6 +11,7 @@ from priceflow.functions.dates import utc_now
 from priceflow.intake.matching import with_member_id
 from priceflow.jobs.extract import FETCH_ORDER, PAGE_ROW
 from priceflow.operators.merge import last_per_key, upserted, with_new_ids
+from priceflow.operators.together import together
 from priceflow.pages.rates import RATE_HEADERS, currency_options, rate_rows
 from priceflow.plans.requests import RATE_REQUEST, answers_rate_request, rate_request_status, rate_requests
 from priceflow.sources.landing import pages_to_parse
@@ -110,7 +111,10 @@ def load_rates(store: PriceStore, run_date: date) -> RateLoad:
     unanswered = rate_request_status(rate_requests(store.spark, run_date), pages).join(
         answered.select(*RATE_REQUEST).distinct(), list(RATE_REQUEST), "left_anti"
     )
-    open_requests = store.replace(OPEN_RATE_REQUESTS, unanswered.replace("landed", "unusable", "status"))
-    skipped, refused = log_rate_faults(store, pages, rows, store.read(CURRENCIES))
-    rates = store_merged(store, EXCHANGE_RATES, merged_rates(store, latest_rates(rows)))
+    rates, (skipped, refused), open_requests = together(
+        store.spark,
+        lambda: store_merged(store, EXCHANGE_RATES, merged_rates(store, latest_rates(rows))),
+        lambda: log_rate_faults(store, pages, rows, store.read(CURRENCIES)),
+        lambda: store.replace(OPEN_RATE_REQUESTS, unanswered.replace("landed", "unusable", "status")),
+    )
     return RateLoad(rates, skipped, refused, open_requests)

@@ -1,5 +1,7 @@
 """Loading the product spreadsheet, and recovering the prices that were waiting for it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from priceflow.intake.sheet import check_sheet
 from priceflow.jobs.feed import REJECTED_FEED_ROWS
 from priceflow.jobs.loads import Load, insert_raw_prices, report_counts
 from priceflow.operators.merge import first_absent
+from priceflow.operators.together import together
 from priceflow.sources.scratch import materialize
 from priceflow.sources.sheet import read_sheet_file
 from priceflow.sources.store import PriceStore
@@ -42,7 +45,8 @@ def create_members(store: PriceStore, cells: DataFrame) -> dict[str, DataFrame]:
         wanted = cells.dropna(subset=["input_quantity", name]).select(name).distinct()
         return store.insert(table, wanted.join(store.read(table), name, "left_anti"))
 
-    return {dimension: create(table) for dimension, table in OPEN_DIMENSIONS.items()}
+    created = together(store.spark, *(partial(create, table) for table in OPEN_DIMENSIONS.values()))
+    return dict(zip(OPEN_DIMENSIONS, created))
 
 
 def load_sheet(store: PriceStore, sheet: DataFrame | str, delimiter: str = ",", batch: str = "") -> Load:
@@ -65,18 +69,24 @@ def load_sheet(store: PriceStore, sheet: DataFrame | str, delimiter: str = ",",
     inserted = store.insert(PRODUCT_CONFIGS, new, batch, key=LISTING, order=["sheet_row"])
 
     left_out = checked.join(inserted, "sheet_row", "left_anti").fillna({"rejection": "duplicate"})
-    rejected = store.upsert(REJECTED_SHEET_ROWS, left_out, batch)
-    rows, failed = checked.agg(F.count("*"), F.count("rejection")).first()
-    return Load(checked, inserted, rejected, report_counts(PRODUCT_CONFIGS, rows, inserted.count(), failed))
-
-
-def replay_backlog(store: PriceStore, sheet: DataFrame | str, batch: str = "") -> tuple[Load, Load]:
+    rejected, added, (rows, failed) = together(
+        store.spark,
+        lambda: store.upsert(REJECTED_SHEET_ROWS, left_out, batch),
+        inserted.count,
+        checked.agg(F.count("*"), F.count("rejection")).first,
+    )
+    return Load(checked, inserted, rejected, report_counts(PRODUCT_CONFIGS, rows, added, failed))
+
+
+def replay_backlog(
+    store: PriceStore, sheet: DataFrame | str, delimiter: str = ",", batch: str = ""
+) -> tuple[Load, Load]:
     """Load the sheet, then store the feed's prices that only lacked one of its new configs.
 
     Returns both loads. Name a `batch` to make the replay resumable: run again under that name, it knows
     which configs were new even if it was stopped after storing them.
     """
-    sheet_load = load_sheet(store, sheet, batch=batch)
+    sheet_load = load_sheet(store, sheet, delimiter, batch)
     earlier = store.read(PRODUCT_CONFIGS).join(sheet_load.inserted, PRODUCT_CONFIGS.id, "left_anti")
     known = materialize(config_map(earlier, store.read(PRODUCTS), store.read(SOURCES)))
     waiting = delivered_once(unmatched_rows(store.read(PRICE_FEED), known))

@@ -1,11 +1,13 @@
 """Setting a store up, and repairing what earlier runs left in it."""
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceflow.operators.joins import join_lookup
+from priceflow.operators.together import together
 from priceflow.quality.constraints import with_broken_references
 from priceflow.sources.store import PriceStore
 from priceflow.tables import STANDARD_PRICES, STORED_TABLES, Table
@@ -39,8 +41,37 @@ def check_export(exports: PriceStore, table: Table) -> None:
         raise ValueError(f"The export of {table.name} doesn't match its declaration: {'; '.join(faults)}")
 
 
-def _tally(table: Table, rows: DataFrame, count: str | None) -> DataFrame:
-    return rows.select(F.lit(table.name).alias("table_name"), F.lit(table.namespace).alias("namespace_name"), F.lit(count).alias("counted_as"))
+def _parents_of(table: Table) -> set[str]:
+    return set(table.references.values()) - {table.name}
+
+
+def _import_table(
+    store: PriceStore, exports: PriceStore, table: Table, parents: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Import one table. Returns the rows that were read, loaded and quarantined, by the name of their count."""
+    rows = exports.read(table)
+    if not _parents_of(table):
+        return {"rows_read": rows, "rows_loaded": store.replace(table, rows)}
+    broken = with_broken_references(rows, table, parents).where(F.size("broken_references") > 0)
+    quarantined = store.replace(quarantine_of(table), broken)
+    loaded = store.replace(table, rows.join(quarantined, table.id, "left_anti"))
+    return {"rows_read": rows, "rows_loaded": loaded, "rows_quarantined": quarantined}
+
+
+def _import_counts(spark: SparkSession, imported: Mapping[Table, Mapping[str, DataFrame]]) -> DataFrame:
+    # A row that counts as nothing keeps an empty table in the report.
+    placeholder = {"": spark.range(1, numPartitions=1)}
+    tallies = (
+        rows.select(F.lit(table.name), F.lit(table.namespace), F.lit(count))
+        for table, parts in imported.items()
+        for count, rows in {**parts, **placeholder}.items()
+    )
+    return (
+        reduce(DataFrame.union, tallies)
+        .toDF("table_name", "namespace_name", "counted_as")
+        .groupBy("table_name", "namespace_name")
+        .agg(*(F.count_if(F.col("counted_as") == count).alias(count) for count in _IMPORT_COUNTS))
+    )
 
 
 def import_exports(store: PriceStore, exports_dir: str) -> DataFrame:
@@ -50,26 +81,15 @@ def import_exports(store: PriceStore, exports_dir: str) -> DataFrame:
     References are checked against the parents as loaded, so a quarantined row takes its dependants along.
     """
     exports = PriceStore(store.spark, exports_dir)
-    for table in STORED_TABLES.values():
-        check_export(exports, table)
-
-    loaded: dict[str, DataFrame] = {}
-    tallies = []
-    for name, table in STORED_TABLES.items():
-        sound = rows = exports.read(table)
-        if loaded.keys() & table.references.values():
-            broken = with_broken_references(rows, table, loaded).where(F.size("broken_references") > 0)
-            quarantined = store.replace(quarantine_of(table), broken)
-            sound = rows.join(quarantined, table.id, "left_anti")
-            tallies.append(_tally(table, quarantined, "rows_quarantined"))
-        loaded[name] = store.replace(table, sound)
-        listed_even_if_empty = _tally(table, store.spark.range(1, numPartitions=1), None)
-        tallies += [_tally(table, rows, "rows_read"), _tally(table, loaded[name], "rows_loaded"), listed_even_if_empty]
-    return (
-        reduce(DataFrame.union, tallies)
-        .groupBy("table_name", "namespace_name")
-        .agg(*(F.count_if(F.col("counted_as") == count).alias(count) for count in _IMPORT_COUNTS))
-    )
+    together(store.spark, *(partial(check_export, exports, table) for table in STORED_TABLES.values()))
+
+    imported: dict[Table, dict[str, DataFrame]] = {}
+    while waiting := [table for table in STORED_TABLES.values() if table not in imported]:
+        loaded = {table.name: parts["rows_loaded"] for table, parts in imported.items()}
+        ready = [table for table in waiting if _parents_of(table) <= loaded.keys()]
+        steps = (partial(_import_table, store, exports, table, loaded) for table in ready)
+        imported.update(zip(ready, together(store.spark, *steps)))
+    return _import_counts(store.spark, imported)
 
 
 def dedupe_standard_prices(store: PriceStore) -> DataFrame:

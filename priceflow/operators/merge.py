@@ -45,8 +45,9 @@ def first_absent(
     wrapped = {f"_{name}": F.struct(name) for name in nulls_equal}
     parts = [f"_{name}" if name in nulls_equal else name for name in key]
     winners = first_per_key(incoming.withColumns(wrapped), parts, order)
-    taken = stored.withColumns(wrapped).select(*parts).distinct()
-    return winners.join(taken, parts, "left_anti").select(incoming.columns)
+    taken = stored.withColumns(wrapped).select(*parts)
+    # A unique key doesn't keep rows with a null part from repeating, so those may be stored many times.
+    return winners.join(taken.distinct() if nulls_equal else taken, parts, "left_anti").select(incoming.columns)
 
 
 def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:

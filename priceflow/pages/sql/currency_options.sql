@@ -7,7 +7,7 @@ WITH lists AS (
 ), options AS (
     SELECT page_id, unnest(options) AS markup, generate_subscripts(options, 1) AS pos,
         trim(regexp_extract(markup, '(?i)\svalue=("[^"]*"|''[^'']*''|[^\s>]*)', 1), '"''') AS currency_code,
-        replace(replace(regexp_extract(markup, '(?s)>(.*)', 1), '&nbsp;', chr(160)), '&amp;', '&') AS shown
+        regexp_extract(markup, '(?s)>(.*)', 1) AS written, $decoded(written) AS shown
     FROM lists
 )
 SELECT page_id, currency_code, arg_min($trim(shown), pos) AS currency_name

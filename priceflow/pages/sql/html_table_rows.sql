@@ -1,5 +1,4 @@
 -- A tag's nesting depth is a running count, and its table is the last one opened at that depth.
--- Only the character references that price sites use are decoded.
 WITH pages AS (
     SELECT page_id, regexp_extract_all(html,
         '(?is)<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>|<[a-z/!](?:"[^"]*"|[^>])*>|(?:[^<]|<[^a-z/!])+'
@@ -20,10 +19,7 @@ WITH pages AS (
     SELECT page_id, table_ix, pos, sum((tag = 'tr')::INT) OVER tbl - 1 AS row_ix,
         arg_max(tag IN ('td', 'th'), pos) FILTER (ltrim(tag, '/') IN ('td', 'th', 'tr')) OVER tbl AS in_cell,
         CASE WHEN in_cell THEN sum((tag IN ('td', 'th'))::INT) OVER tbl END AS cell_no,
-        CASE WHEN NOT regexp_matches(token, '^<[A-Za-z/!]') THEN
-            replace(replace(replace(replace(replace(replace(token,
-                '&nbsp;', chr(160)), '&#9;', chr(9)), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&amp;', '&')
-        END AS piece
+        CASE WHEN NOT regexp_matches(token, '^<[A-Za-z/!]') THEN $decoded(token) END AS piece
     FROM owned WINDOW tbl AS (PARTITION BY page_id, table_ix ORDER BY pos)
 ), cells AS (
     SELECT page_id, table_ix, row_ix, cell_no,

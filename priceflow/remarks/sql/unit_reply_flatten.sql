@@ -5,7 +5,8 @@ WITH replies AS (
         if(json_type(reply, 'commodities') = 'OBJECT', reply -> 'default', NULL) AS units
     FROM replies
     UNION ALL
-    SELECT page_id, 'commodity', member.key, member.value FROM replies, json_each(reply -> 'commodities') member
+    SELECT page_id, 'commodity', member.key, arg_max(member.value, member.id)
+    FROM replies, json_each(reply -> 'commodities') member GROUP BY page_id, member.key
 ), judged AS (
     SELECT *, bool_and((json_type(units, 'weight') = 'VARCHAR' AND json_type(units, 'price') = 'VARCHAR') IS TRUE)
         OVER (PARTITION BY page_id) AS sound

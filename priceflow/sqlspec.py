@@ -11,9 +11,16 @@ from pathlib import Path
 _SPACE = r"[\p{Z}\t-\r\x85]"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TRIM = rf"regexp_replace(@, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+# Decodes decimal character references and the five named ones that price sites use.
+_DECODED = r"""array_to_string([
+    CASE WHEN part LIKE '&#%;' THEN chr(part[3:-2]::INT)
+    ELSE coalesce(MAP {'&amp;': '&', '&gt;': '>', '&lt;': '<', '&nbsp;': chr(160), '&quot;': '"'}[part], part) END
+    FOR part IN regexp_extract_all(@, '&#\d+;|&\w+;|&|[^&]+')
+], '')"""
 
 # `$name(column)` stands for the expression with the column in the place of `@`.
 _SHORTHANDS = {
+    "decoded": _DECODED,
     "trim": _TRIM,
     "key": f"lower({_TRIM})",
     "number": f"nullif(regexp_extract({_TRIM}, '{_NUMBER}'), '')",

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from priceflow.jobs.extract import FETCH_ORDER
 from priceflow.jobs.rates import checked_rate_rows, latest_rates, log_rate_faults, merged_rates, store_merged
+from priceflow.operators.together import together
 from priceflow.sources.landing import read_stream, spread_for_parsing
 from priceflow.sources.scratch import materialize
 from priceflow.sources.store import PriceStore
@@ -33,10 +34,14 @@ def start_rate_upsert(store: PriceStore, pace: Pace = Pace()) -> StreamingQuery:
     def handle(pages: DataFrame, batch: str) -> None:
         currencies = store.read(CURRENCIES)
         rows = materialize(checked_rate_rows(spread_for_parsing(pages), currencies))
-        log_rate_faults(store, pages, rows, currencies, batch)
         is_newer = F.col("fetch").isNull() | (F.struct(*FETCH_ORDER) > F.col("fetch"))
         newer = latest_rates(rows).join(_latest_fetches(store), _KEY, "left").where(is_newer).drop("fetch")
-        store_merged(store, EXCHANGE_RATES, merged_rates(store, store.append(RATE_FETCHES, newer, batch)), batch)
+        noted, _ = together(
+            store.spark,
+            lambda: store.append(RATE_FETCHES, newer, batch),
+            lambda: log_rate_faults(store, pages, rows, currencies, batch),
+        )
+        store_merged(store, EXCHANGE_RATES, merged_rates(store, noted), batch)
 
     return start_stream(store, "rate-upsert", read_stream(store, LANDED_PAGES, pace.files_per_batch), handle, pace)
 
