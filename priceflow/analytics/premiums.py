@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 
 from priceflow.analytics.markets import MARKET_DAY
 from priceflow.operators.joins import join_lookup
-from priceflow.sources.scratch import materialize
+from priceflow.sources.scratch import materialize, materialize_measured
 
 MAX_ITERATIONS = 1000
 
+# What a step needs to know of the state. The last two are dot products of centred vectors.
+_STEP_MEASURES = {
+    "worst": "max(abs(residual))",
+    "centre": "avg(scaled)",
+    "norm": "covar_pop(scaled, residual) * count(*)",
+    "curvature": "covar_pop(scaled, product) * count(*)",
+}
+
 
 def _panels(quotes: DataFrame) -> DataFrame:
     """One row per source and panel, a panel being a set of sources that quoted against each other.
@@ -37,15 +45,12 @@ def _panels(quotes: DataFrame) -> DataFrame:
 
 def _with_product(state: DataFrame, panels: DataFrame) -> DataFrame:
     """Add `scaled`, the residual over the diagonal of A, and `product`, which is A times that."""
-    state = state.withColumn("scaled", F.col("residual") / F.col("diagonal"))
+    state = state.selectExpr("*", "residual / diagonal AS scaled")
     means = panels.join(state, "source_id").groupBy("panel").agg(F.avg("scaled").alias("mean"))
-    shared = (
-        join_lookup(panels, means, ["panel"])
-        .groupBy("source_id")
-        .agg(F.sum(F.col("days") * F.col("mean")).alias("shared"))
-    )
-    product = (F.col("quote_count") + 1) * F.col("scaled") - F.col("shared")
-    return state.join(shared, "source_id").withColumn("product", product).drop("shared")
+    shared = join_lookup(panels, means, ["panel"], "inner").selectExpr("source_id", "-days * mean AS product")
+    own = state.selectExpr("*", "(quote_count + 1) * scaled AS product")
+    totals = (F.expr(f"sum({name}) AS {name}") for name in own.columns if name != "source_id")
+    return own.unionByName(shared, allowMissingColumns=True).groupBy("source_id").agg(*totals)
 
 
 def source_premiums(quotes: DataFrame, tolerance: float = 5e-4) -> DataFrame:
@@ -65,24 +70,23 @@ def source_premiums(quotes: DataFrame, tolerance: float = 5e-4) -> DataFrame:
         )
         .withColumns(dict.fromkeys(["premium", "direction", "pull"], F.lit(0.0)))
     )
-    residual, scaled, product = F.col("residual"), F.col("scaled"), F.col("product")
-    centred_dot_products = [F.covar_pop(scaled, other) * F.count("*") for other in (residual, product)]
     previous_norm = step = float("inf")
     for _ in range(MAX_ITERATIONS):
-        state = materialize(_with_product(state, panels))
-        worst, centre, norm, curvature = state.agg(F.max(F.abs(residual)), F.avg(scaled), *centred_dot_products).first()
+        state, measured = materialize_measured(_with_product(state, panels), _STEP_MEASURES)
+        worst, centre, norm, curvature = (measured[name] for name in _STEP_MEASURES)
         if worst is None or worst <= tolerance:
-            return state.select("source_id", "quote_count", F.exp("premium").alias("premium_factor"))
+            return state.selectExpr("source_id", "quote_count", "exp(premium) AS premium_factor")
         momentum = norm / previous_norm
         step, previous_norm = norm / (curvature - momentum * norm / step), norm
-        direction = scaled - centre + momentum * F.col("direction")
-        pull = product - centre + momentum * F.col("pull")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "pull": pull,
-                "premium": F.col("premium") + step * direction,
-                "residual": residual - step * pull,
-            }
+        direction = f"(scaled - {centre}D + {momentum}D * direction)"
+        pull = f"(product - {centre}D + {momentum}D * pull)"
+        state = state.selectExpr(
+            "source_id",
+            "quote_count",
+            "diagonal",
+            f"residual - {step}D * {pull} AS residual",
+            f"premium + {step}D * {direction} AS premium",
+            f"{direction} AS direction",
+            f"{pull} AS pull",
         )
     raise RuntimeError(f"The premiums did not converge in {MAX_ITERATIONS} iterations")

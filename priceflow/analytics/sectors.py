@@ -45,7 +45,8 @@ def chained_index(prices: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("sector").orderBy("price_month")
     return (
         positive(prices)
-        .groupBy(name_key("product_category").alias("sector"), *SERIES, F.trunc("price_date", "month").alias("price_month"))
+        .withColumns({"sector": name_key("product_category"), "price_month": F.trunc("price_date", "month")})
+        .groupBy("sector", *SERIES, "price_month")
         .agg(F.avg(F.col("price_value").cast("double")).alias("mean_price"))
         .where(F.col("sector") != "")
         .withColumn("log_ratio", log_ratio)

@@ -43,7 +43,7 @@ def monthly_bars(prices: DataFrame) -> DataFrame:
     """Open, high, low, close and mean of each month's positive prices, and the mean's ratio to earlier months."""
     by_month = Window.partitionBy(*SERIES).orderBy(F.year("price_month") * 12 + F.month("price_month"))
 
-    def ratio_to(months_ago: int):
+    def ratio_to(months_ago: int) -> Column:
         return F.col("mean_price") / F.max("mean_price").over(by_month.rangeBetween(-months_ago, -months_ago))
 
     return (
@@ -71,8 +71,8 @@ def weekly_closes(prices: DataFrame, *carry: str) -> DataFrame:
         positive(prices)
         .groupBy(*SERIES, F.trunc("price_date", "week").alias("week_start"))
         .agg(F.max_by("price_value", "price_date").alias("close"), *(F.max_by(c, "price_date").alias(c) for c in carry))
-        .withColumns({"previous_week": F.lag("week_start").over(by_week), "previous_close": F.lag("close").over(by_week)})
-        .where(F.datediff("week_start", "previous_week") == 7)
+        .withColumns({f"previous_{name}": F.lag(name).over(by_week) for name in ("week_start", "close")})
+        .where(F.datediff("week_start", "previous_week_start") == 7)
     )
 
 

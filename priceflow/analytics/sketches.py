@@ -1,6 +1,6 @@
 """Estimates from small summaries that tasks build on their own and Spark merges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.analytics.series import positive
@@ -33,7 +33,9 @@ def price_bands(prices: DataFrame, configs: DataFrame, accuracy: int = 1000) ->
     if prices.where(F.col("price_value") >= F.lit(_EXACT_AS_DOUBLE).cast(MONEY)).isEmpty():
         return bands.withColumns({name: estimate.cast(MONEY) for name, estimate in estimates.items()}).drop("band")
     # The sketch has dropped digits, so each estimate is traced back to a price that was really quoted.
-    quoted = (F.min(F.when(F.col("price") == value, F.col("price_value"))).alias(name) for name, value in estimates.items())
+    quoted = (
+        F.min(F.when(F.col("price") == value, F.col("price_value"))).alias(name) for name, value in estimates.items()
+    )
     return join_lookup(quotes, bands, QUOTE_TERMS).groupBy(*QUOTE_TERMS, "price_count").agg(*quoted)
 
 
@@ -52,10 +54,10 @@ def store_coverage_sketches(store: PriceStore) -> DataFrame:
             F.hll_sketch_agg(listing, _LOG_REGISTERS).alias("listings"),
         )
     )
-    return store.replace(COVERAGE_SKETCHES, sketches)
+    return store.replace(COVERAGE_SKETCHES, sketches).rows
 
 
-def coverage(sketches: DataFrame, *by) -> DataFrame:
+def coverage(sketches: DataFrame, *by: Column | str) -> DataFrame:
     """Rows, distinct products and distinct listings over any choice of monthly sketches, optionally grouped."""
     return sketches.groupBy(*by).agg(
         F.zeroifnull(F.sum("delivered_rows")).alias("delivered_rows"),

@@ -14,7 +14,6 @@ COMPARABLE_PRICES = Table(
     "transformed",
     """raw_data_id bigint, source_id bigint, product_id bigint, location_id bigint, price_date date,
     root_unit_id bigint, usd_per_unit double""",
-    dated_by="price_date",
 )
 
 

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from priceflow.conversion.rates import dollar_rates
 from priceflow.functions.dates import days_between
 from priceflow.settings import DOLLAR
-from priceflow.tables import SERIES
+from priceflow.tables import CURRENCIES, EXCHANGE_RATES, PRODUCT_CONFIGS, RAW_PRICES, SERIES
 from priceflow.views.lookups import with_config, with_input_currency
 
+# What `dollar_prices` takes, in order.
+INPUT_TABLES = (RAW_PRICES, PRODUCT_CONFIGS, CURRENCIES, EXCHANGE_RATES)
+
 
 def with_dollar_price(prices: DataFrame, rates: DataFrame, currencies: DataFrame, prefix: str = "") -> DataFrame:
     """Add `rate_date`, `rate` and `usd_price`, their names prefixed; all null where there is no rate."""

@@ -9,7 +9,7 @@ from priceflow.views.lookups import configured_prices, with_input_unit
 
 
 def _dollar_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dollars.dollar_prices(*read_tables(spark, data_dir, RAW_PRICES, PRODUCT_CONFIGS, CURRENCIES, EXCHANGE_RATES))
+    return dollars.dollar_prices(*read_tables(spark, data_dir, *dollars.INPUT_TABLES))
 
 
 def unit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

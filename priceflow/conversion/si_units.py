@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.operators.columns import require_columns
-from priceflow.operators.joins import join_lookup
 
 
 class UnitRate(NamedTuple):
@@ -57,7 +56,8 @@ def rate_of(unit_code: Column, rates: Sequence[UnitRate] = UNIT_RATES, ignore_ca
     The code is lower-cased but the list is not, so entries with capitals match only with `ignore_case`.
     """
     entries = {(rate.code.lower() if ignore_case else rate.code): rate._asdict() for rate in rates}
-    listed = F.from_json(F.lit(json.dumps(entries)), "map<string, struct<category string, si_unit string, factor double>>")
+    entries_type = "map<string, struct<category string, si_unit string, factor double>>"
+    listed = F.from_json(F.lit(json.dumps(entries)), entries_type)
     entry = F.try_element_at(listed, F.lower(unit_code))
     return entry.withField("si_unit", F.coalesce(entry.si_unit, unit_code))
 
@@ -78,11 +78,11 @@ def unit_rates(units: DataFrame, rates: Sequence[UnitRate] = UNIT_RATES) -> Data
 
 def with_standard_unit(rows: DataFrame, units: DataFrame, rates: Sequence[UnitRate] = UNIT_RATES) -> DataFrame:
     """Add the `factor` of `input_unit_id` and the `unit_id` of its SI unit, which is null if none is stored."""
-    listed = unit_rates(units, rates).select(
-        F.col("unit_id").alias("input_unit_id"), F.lower("si_unit").alias("si_code"), "factor"
+    listed = units.withColumn("rate", rate_of(F.col("unit_code"), rates)).selectExpr(
+        "unit_id AS input_unit_id", "lower(rate.si_unit) AS si_code", "rate.factor"
     )
     si_ids = units.groupBy(F.lower("unit_code").alias("si_code")).agg(F.min("unit_id").alias("unit_id"))
-    return join_lookup(rows.join(listed, "input_unit_id", "left"), si_ids, ["si_code"]).drop("si_code")
+    return rows.join(listed, "input_unit_id", "left").join(si_ids, "si_code", "left").drop("si_code")
 
 
 def si_price(factor: Column) -> Column:

@@ -4,37 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.functions.numbers import is_positive_finite
-from priceflow.sources.scratch import materialize
+from priceflow.sources.scratch import materialize_measured
 
-# One pass settles chains of up to seven steps.
-_DOUBLINGS_PER_PASS = 3
+# Each pass makes the walks this many times as long.
+_GROWTH = 8
 
 
-def _doubled(walks: DataFrame) -> DataFrame:
-    """Continue every unfinished walk with the walk of the unit that it has reached."""
-    onward = walks.select(F.col("unit_id").alias("reached"), F.struct(*walks.columns[1:]).alias("onward"))
-    going = F.col("status").isNull()
-
-    def extended(name, value):
-        return F.when(going, value).otherwise(F.col(name)).alias(name)
-
-    return walks.join(onward, "reached", "left").select(
-        "unit_id",
-        extended("status", F.when(F.col("onward").isNull(), "broken").otherwise(F.col("onward.status"))),
-        extended("reached", F.col("onward.reached")),
-        extended("hops", F.col("hops") + F.col("onward.hops")),
-        extended("per_root", F.col("per_root") * F.col("onward.per_root")),
-    )
+def _lengthened(walks: DataFrame) -> DataFrame:
+    """Continue every unfinished walk, again and again, with the walk of the unit that it has reached."""
+    onward = walks.selectExpr("unit_id", "struct(status, reached, hops, per_root)").toDF("reached", "onward")
+    for _ in range(_GROWTH - 1):
+        walks = walks.join(onward, "reached", "left").selectExpr(
+            "unit_id",
+            "coalesce(status, if(onward IS NULL, 'broken', onward.status)) AS status",
+            "if(status IS NULL, onward.reached, reached) AS reached",
+            "if(status IS NULL, hops + coalesce(onward.hops, 0), hops) AS hops",
+            "if(status IS NULL, per_root * onward.per_root, per_root) AS per_root",
+        )
+    return walks
 
 
 def unit_closure(units: DataFrame) -> DataFrame:
     """Each unit's root, the `hops` to it, and `per_root`: how many of the unit make one root unit.
 
     `status` is ok, broken (the chain names a missing unit or has an unusable factor) or cycle; only ok
-    units have the three values. Walks double in length at each step, so deep chains take few of them.
-    Once all unfinished walks have reached units that are unfinished too, they run in circles.
+    units have the three values. A chain that ends contains chains of every shorter length. So once no
+    finished walk has used the full length, the unfinished ones run in circles.
     """
-    is_root = F.col("base_unit_id").isNull()
+    is_root = F.isnull("base_unit_id")
     usable = F.coalesce(is_positive_finite(F.col("conversion_factor")), F.lit(False))
     walks = units.select(
         "unit_id",
@@ -43,21 +40,16 @@ def unit_closure(units: DataFrame) -> DataFrame:
         F.when(is_root, 0).otherwise(1).alias("hops"),
         F.when(is_root, 1.0).otherwise(F.col("conversion_factor")).alias("per_root"),
     )
-    while True:
-        for _ in range(_DOUBLINGS_PER_PASS):
-            walks = _doubled(walks)
-        walks = materialize(walks)
-        unfinished = walks.where(F.col("status").isNull())
-        circling = unfinished.select(F.col("unit_id").alias("reached"))
-        if unfinished.join(circling, "reached", "left_anti").isEmpty():
-            break
-    ok = F.col("status") == "ok"
-    return walks.select(
+    length, most_hops = 1, 0
+    while most_hops + 1 >= length:
+        walks, measured = materialize_measured(_lengthened(walks), {"hops": "max(if(status IS NULL, 0, hops))"})
+        length, most_hops = length * _GROWTH, measured["hops"] or 0
+    return walks.selectExpr(
         "unit_id",
-        F.coalesce("status", F.lit("cycle")).alias("status"),
-        F.when(ok, F.col("reached")).alias("root_unit_id"),
-        F.when(ok, F.col("hops")).alias("hops"),
-        F.when(ok, F.col("per_root")).alias("per_root"),
+        "coalesce(status, 'cycle') AS status",
+        "if(status = 'ok', reached, NULL) AS root_unit_id",
+        "if(status = 'ok', hops, NULL) AS hops",
+        "if(status = 'ok', per_root, NULL) AS per_root",
     )
 
 

@@ -11,10 +11,9 @@ from priceflow.functions.text import trimmed, whole_match
 DateSpan = tuple[date, date]
 NO_DATES: DateSpan = (date.max, date.min)
 
-MONTH_NAMES = "january february march april may june july august september october november december".split()
-
+_MONTH_NAMES = "january,february,march,april,may,june,july,august,september,october,november,december"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
-_SPELLED_DATE = r"(?U)^\S++\s++([0-9]{1,2})\s++([A-Za-z]++)\s++(?!0000)([0-9]{4})\z"
+_SPELLED_DATE = r"(?U)^\s*+\S++\s++([0-9]{1,2})\s++([A-Za-z]++)\s++(?!0000)([0-9]{4})\s*+\z"
 _MONTH_DAY = r"^[0-9]{1,2}-[0-9]{1,2}\z"
 _LEAP_YEAR = "2000"
 
@@ -26,9 +25,10 @@ def iso_date(text: Column | str) -> Column:
 
 def spelled_date(text: Column | str) -> Column:
     """The date in "Friday 28 March 2025". The first word is not checked against the calendar."""
-    day, month_name, year = (F.regexp_extract(trimmed(text), _SPELLED_DATE, part) for part in (1, 2, 3))
-    month = F.array_position(F.lit(MONTH_NAMES), F.lower(month_name))
-    return F.when(month > 0, F.concat_ws("-", year, month.cast("string"), day).try_cast("date"))
+    day, month_name, year = (F.regexp_extract(text, _SPELLED_DATE, part) for part in (1, 2, 3))
+    # An unknown name gives month 0, which makes no date.
+    month = F.find_in_set(F.lower(month_name), F.lit(_MONTH_NAMES))
+    return F.concat_ws("-", year, month.cast("string"), day).try_cast("date")
 
 
 def month_day(day: Column) -> Column:
@@ -63,10 +63,10 @@ def day_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
-def falls_in(when: Column | str, span: DateSpan) -> Column:
+def falls_in(column: str, span: DateSpan) -> Column:
     """Whether a date or timestamp falls on one of the span's days, in a form that scans can skip files by."""
-    when = F.col(when) if isinstance(when, str) else when
-    return (when >= day_literal(span[0])) & (when < F.date_add(day_literal(span[1]), 1))
+    first, last = span
+    return F.expr(f"{column} >= DATE '{first}' AND {column} < DATE '{last}' + 1")
 
 
 def epoch_micros(moment: Column) -> Column:

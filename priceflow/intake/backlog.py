@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.functions.text import name_key
-from priceflow.intake.feed import read_dates
+from priceflow.intake.feed import read_feed_rows
 from priceflow.intake.matching import LISTING
 from priceflow.operators.edit_distance import close_matches
 from priceflow.operators.joins import join_lookup
 
 
 def unmatched_rows(feed: DataFrame, config_map: DataFrame) -> DataFrame:
-    """Feed rows with a sound date whose product has no config, redeliveries included."""
-    dated = read_dates(feed).where(F.col("price_date").isNotNull())
-    return join_lookup(dated.withColumn("product_key", name_key("product")), config_map, LISTING, "left_anti")
+    """`read_feed_rows` of the rows with a sound date whose product has no config, redeliveries included."""
+    unmatched = feed.withColumn("product_key", name_key("product")).join(config_map, list(LISTING), "left_anti")
+    return read_feed_rows(unmatched.drop("product_key")).where("price_date IS NOT NULL")
 
 
 def unknown_products(feed: DataFrame, config_map: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,47 +7,57 @@ from priceflow.functions.dates import iso_date
 from priceflow.functions.numbers import quoted_price
 from priceflow.functions.text import name_key
 from priceflow.intake.matching import LISTING
-from priceflow.operators.joins import join_lookup
+from priceflow.operators.columns import with_costly_columns
 
-REJECTIONS = ("bad_date", "unknown_product", "bad_price")
+# The reasons to reject a row, in the order in which they are checked, each with the value that is then lacking.
+REJECTIONS = {"bad_date": "price_date", "unknown_product": "product_config_id", "bad_price": "price_value"}
+
+_SCRAPED_TEXT = ("product", "price_text", "date_text")
 
 
 def delivered_once(feed: DataFrame) -> DataFrame:
-    """The feed without redeliveries, which are exact copies under the same `seq`."""
-    return feed.dropDuplicates(["seq"])
+    """Feed rows without redeliveries. Those are exact copies, so select the needed columns and `seq` first."""
+    return feed.distinct()
+
 
+def _read(scraped: DataFrame, **more: Column) -> DataFrame:
+    values = {"product_key": name_key("product"), "price_value": quoted_price("price_text"), **more}
+    return with_costly_columns(scraped.withColumnRenamed("price_value", "price_text"), values)
 
-def read_prices(scraped: DataFrame) -> DataFrame:
+
+def read_page_rows(rows: DataFrame) -> DataFrame:
     """Add `product_key` and make `price_value` a number, keeping what was scraped as `price_text`."""
-    return scraped.withColumns(
-        {
-            "product_key": name_key("product"),
-            "price_text": F.col("price_value"),
-            "price_value": quoted_price("price_value"),
-        }
-    )
+    return _read(rows)
 
 
-def read_dates(feed: DataFrame) -> DataFrame:
-    """Make `price_date` a date, keeping what was scraped as `date_text`."""
-    return feed.withColumns({"date_text": F.col("price_date"), "price_date": iso_date("price_date")})
+def read_feed_rows(feed: DataFrame) -> DataFrame:
+    """`read_page_rows` for the feed, whose dates are text too. That text is kept as `date_text`."""
+    return _read(feed.withColumnRenamed("price_date", "date_text"), price_date=iso_date("date_text"))
 
 
-def check_prices(scraped: DataFrame, config_map: DataFrame) -> DataFrame:
-    """Read and match rows whose `price_date` is already a date. `rejection` is null for the valid ones."""
-    rejection = (
-        F.when(F.col("price_date").isNull(), "bad_date")
-        .when(F.col("product_config_id").isNull(), "unknown_product")
-        .when(F.col("price_value").isNull(), "bad_price")
+def check_prices(read_rows: DataFrame, config_map: DataFrame) -> DataFrame:
+    """Match rows that have been read to their configs, and give each a `rejection`, null if it is valid.
+
+    Only rejected rows keep their scraped text, so the bulk of the rows travel on as a few numbers.
+    """
+    checks = " ".join(f"WHEN {value} IS NULL THEN '{reason}'" for reason, value in REJECTIONS.items())
+    texts = (name for name in _SCRAPED_TEXT if name in read_rows.columns)
+    return (
+        read_rows.join(config_map.select(*LISTING, "product_config_id"), list(LISTING), "left")
+        .drop("product_key")
+        .withColumn("rejection", F.expr(f"CASE {checks} END"))
+        .withColumns({name: F.expr(f"if(rejection IS NULL, NULL, {name})") for name in texts})
     )
-    matched = join_lookup(read_prices(scraped), config_map.select(*LISTING, "product_config_id"), LISTING)
-    return matched.withColumn("rejection", rejection)
+
+
+def check_page_rows(rows: DataFrame, config_map: DataFrame) -> DataFrame:
+    return check_prices(read_page_rows(rows), config_map)
 
 
 def check_feed(feed: DataFrame, config_map: DataFrame) -> DataFrame:
-    """`check_prices` for the feed, in which dates are text too and rows may come more than once."""
-    return check_prices(read_dates(delivered_once(feed)), config_map)
+    """The feed's rows, redeliveries included, as `check_prices` leaves them."""
+    return check_prices(read_feed_rows(feed), config_map)
 
 
 def is_valid() -> Column:
-    return F.col("rejection").isNull()
+    return F.isnull("rejection")

@@ -1,4 +1,4 @@
-"""Loading a long feed quarter by quarter, so that a stop loses at most one quarter's work."""
+"""Loading a long feed quarter by quarter, with a ledger from which a stopped run resumes."""
 
 from collections.abc import Callable
 from dataclasses import asdict
@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.functions.dates import day_literal
+from priceflow.intake.feed import check_feed, delivered_once, is_valid
 from priceflow.intake.matching import stored_config_map
-from priceflow.jobs.feed import load_feed
-from priceflow.jobs.loads import LoadCounts
-from priceflow.sources.scratch import scratch_scope
+from priceflow.jobs.feed import REJECTED_FEED_ROWS
+from priceflow.jobs.loads import LoadCounts, Staged, check_measures, insert_first_arrivals, report_counts
+from priceflow.operators.together import together
+from priceflow.sources.measures import as_columns, span_of
+from priceflow.sources.scratch import materialize
 from priceflow.sources.store import PriceStore
 from priceflow.tables import PRICE_FEED, RAW_PRICES, Table
 
@@ -22,38 +25,49 @@ BACKFILL_LEDGER = Table(
 )
 
 
-def _batch_name(quarter: date) -> str:
-    return f"backfill-{quarter}"
+def _stage_pending(store: PriceStore) -> dict[date, Staged]:
+    """The checked rows of each quarter that the ledger lacks, oldest first. Rejected rows are logged here.
 
-
-def pending_quarters(store: PriceStore) -> list[date]:
-    """The first days of the quarters in which rows were scraped and that the ledger lacks, oldest first."""
-    quarters = store.read(PRICE_FEED).select(F.trunc(F.col("scraped_at").cast("date"), "quarter")).distinct()
-    return sorted(start for (start,) in quarters.collect() if not store.has_batch(BACKFILL_LEDGER, _batch_name(start)))
+    The feed is parsed once and filed by quarter, so that each batch reads only its own files.
+    """
+    feed = store.read(PRICE_FEED).withColumn("batch_start", F.trunc(F.to_date("scraped_at"), "quarter"))
+    pending = feed.join(store.read_or_empty(BACKFILL_LEDGER), "batch_start", "left_anti")
+    checked = materialize(delivered_once(check_feed(pending, stored_config_map(store))), partition_by="batch_start")
+    quarters, _ = together(
+        store.spark,
+        checked.groupBy("batch_start").agg(*as_columns(check_measures())).collect,
+        lambda: store.upsert(REJECTED_FEED_ROWS, checked.where(~is_valid()).drop("batch_start")),
+    )
+    return {
+        quarter.batch_start: Staged(
+            checked.where(checked.batch_start == day_literal(quarter.batch_start)),
+            quarter.row_count,
+            quarter.failed,
+            span_of(quarter),
+        )
+        for quarter in sorted(quarters)
+    }
 
 
-def _record(store: PriceStore, quarter: date, counts: LoadCounts) -> None:
+def _ledger_entry(store: PriceStore, quarter: date, counts: LoadCounts) -> DataFrame:
     figures = {"batch_start": day_literal(quarter), "rows_read": sum(asdict(counts).values()), **asdict(counts)}
-    size = store.read(RAW_PRICES).agg(F.count("*").alias("table_rows"))
-    entry = size.withColumns({name: F.lit(value) for name, value in figures.items()})
-    store.append(BACKFILL_LEDGER, entry, _batch_name(quarter))
+    size = store.read(RAW_PRICES).selectExpr("count(*) AS table_rows")
+    return size.withColumns({name: F.lit(value) for name, value in figures.items()})
 
 
 def backfill(store: PriceStore, on_written: Callable[[date, int], None] | None = None) -> DataFrame:
-    """Load the pending quarters and return the ledger.
+    """Load the feed's quarters that the ledger lacks, oldest first, and return the ledger.
 
     A quarter's prices are written under its name. If a stop comes before its ledger entry, the next run
     finds that write and counts its rows as inserted, not as duplicates. `on_written` is called between the
     two steps, with the quarter and the number of quarters still to come.
     """
-    pending = pending_quarters(store)
-    feed, config_map = store.read(PRICE_FEED), stored_config_map(store)
-    for done, quarter in enumerate(pending, start=1):
-        start = day_literal(quarter)
-        in_quarter = (feed.scraped_at >= start) & (feed.scraped_at < F.add_months(start, 3))
-        with scratch_scope(store.spark):
-            counts = load_feed(store, feed.where(in_quarter), _batch_name(quarter), config_map).counts
+    pending = _stage_pending(store)
+    for done, (quarter, staged) in enumerate(pending.items(), start=1):
+        batch = f"backfill-{quarter}"
+        inserted = insert_first_arrivals(store, staged, ["seq"], batch)
         if on_written:
             on_written(quarter, len(pending) - done)
-        _record(store, quarter, counts)
+        counts = report_counts(RAW_PRICES, staged.row_count, inserted.row_count, staged.failed)
+        store.append(BACKFILL_LEDGER, _ledger_entry(store, quarter, counts), batch)
     return store.read_or_empty(BACKFILL_LEDGER)

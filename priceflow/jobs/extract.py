@@ -2,21 +2,23 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.functions.dates import falls_in
-from priceflow.intake.feed import check_prices
+from priceflow.functions.dates import DateSpan, falls_in
+from priceflow.intake.feed import check_page_rows
 from priceflow.intake.matching import chosen_sources, stored_config_map
-from priceflow.jobs.loads import Load, insert_raw_prices
+from priceflow.jobs.loads import Load, Staged, load_raw_prices, stage
 from priceflow.operators.together import together
 from priceflow.pages.prices import other_date_rows, price_rows
 from priceflow.pages.tables import PRICE_LAYOUT, TableLayout
 from priceflow.plans.windows import extraction_windows, planned_days
 from priceflow.sources.landing import pages_to_parse
-from priceflow.sources.scratch import materialize
-from priceflow.sources.store import PriceStore, date_span
+from priceflow.sources.measures import span_measures, span_of
+from priceflow.sources.scratch import materialize_measured
+from priceflow.sources.store import PriceStore
 from priceflow.tables import STANDARD_PRICES, Table
 
 PAGE_ROW = ("page_id", "table_ix", "row_ix")
@@ -26,31 +28,64 @@ REJECTED_PAGE_ROWS = Table("rejected_page_rows", "audit", upsert_key=PAGE_ROW)
 REJECTED_PAGE_CELLS = Table("rejected_page_cells", "audit", upsert_key=(*PAGE_ROW, "col_ix"))
 MISSING_DAYS = Table("missing_days", "audit", upsert_key=("run_date", "source_id", "request_date"))
 
+_USABLE = "status = 'ok'"
+
 
 @dataclass(frozen=True)
 class Extraction:
-    """The load into the raw table, and the planned days for which no usable page had landed."""
+    """A run's `windows`, the `page_rows` in them, their `load`, and the planned days without a usable page."""
 
+    windows: DataFrame
+    page_rows: DataFrame
     load: Load
     missing_days: DataFrame
 
-
-def _planned_pages(pages: DataFrame, windows: DataFrame) -> DataFrame:
+    def outcome_counts(self) -> DataFrame:
+        """Each source's planned and missing days, and its page rows by what became of them."""
+        tallies = (
+            self.windows.selectExpr("source_id", "'planned_days' AS counted_as", "day_count AS number"),
+            self.missing_days.selectExpr("source_id", "'missing_days'", "1"),
+            self.page_rows.selectExpr("source_id", "coalesce(rejection, 'valid')", "1"),
+            self.load.inserted.selectExpr("source_id", "'inserted'", "1"),
+        )
+        return (
+            reduce(DataFrame.union, tallies)
+            .groupBy("source_id")
+            .pivot("counted_as", ["planned_days", "missing_days", "unknown_product", "bad_price", "inserted", "valid"])
+            .sum("number")
+            .fillna(0)
+            .withColumn("duplicates", F.col("valid") - F.col("inserted"))
+            .drop("valid")
+        )
+
+
+def stage_pages(pages: DataFrame, config_map: DataFrame, layout: TableLayout) -> tuple[Staged, DataFrame]:
+    """The checked rows of the usable price pages; and the `status` of all pages, in at least one row for each."""
+    staged = stage(check_page_rows(price_rows(pages, layout, keep_unusable=True), config_map), counted=_USABLE)
+    statuses = staged.rows.select("page_id", "source_id", "price_date", "status")
+    return staged._replace(rows=staged.rows.where(_USABLE).drop("status")), statuses
+
+
+def _planned_pages(pages: DataFrame, windows: DataFrame, all_days: DateSpan) -> DataFrame:
     # The overall span is a plain filter, which lets the scan skip the archive of older pages.
-    pages = pages.where(falls_in("page_date", date_span(windows, "start_date", "end_date")))
-    planned = (pages.source_id == windows.source_id) & pages.page_date.between(windows.start_date, windows.end_date)
+    pages = pages.where(falls_in("page_date", all_days))
+    planned = (pages.source_id == windows.source_id) & F.expr("page_date BETWEEN start_date AND end_date")
     return pages.join(windows, planned, "left_semi")
 
 
-def _missing_days(windows: DataFrame, page_rows: DataFrame) -> DataFrame:
-    landed = page_rows.groupBy("source_id", F.col("price_date").alias("request_date")).agg(
-        F.bool_or(F.col("status") == "ok").alias("usable"), F.max_by("status", "page_id").alias("status")
+def _missing_days(windows: DataFrame, statuses: DataFrame, run_date: date) -> DataFrame:
+    """The planned days without a usable page. The `reason` is the fault of the day's latest page, if it has any."""
+    landed = (
+        statuses.distinct()
+        .groupBy("source_id", F.col("price_date").alias("request_date"))
+        .agg(F.bool_or(F.expr(_USABLE)).alias("usable"), F.max_by("status", "page_id").alias("status"))
     )
     return (
         planned_days(windows)
         .join(landed, ["source_id", "request_date"], "left")
-        .where(~F.col("usable").eqNullSafe(True))
-        .select("source_id", "request_date", F.coalesce("status", F.lit("not_landed")).alias("reason"))
+        .where("usable IS NOT TRUE")
+        .selectExpr("source_id", "request_date", "coalesce(status, 'not_landed') AS reason")
+        .withColumn("run_date", F.lit(run_date))
     )
 
 
@@ -62,23 +97,26 @@ def extract_prices(
     Of several prices for one config and day the one fetched first wins, and a stored price is never
     changed. Bad rows and pages are logged with their reason and don't hold up the others.
     """
-    sources = chosen_sources(store, source_name)
-    windows, config_map = together(
+    planned = extraction_windows(chosen_sources(store, source_name), store.read(STANDARD_PRICES), run_date)
+    (windows, measured), config_map, pages = together(
         store.spark,
-        lambda: materialize(extraction_windows(sources, store.read(STANDARD_PRICES), run_date)),
+        lambda: materialize_measured(planned, span_measures("start_date", "end_date")),
         lambda: stored_config_map(store),
+        lambda: pages_to_parse(store),
     )
-    rows = price_rows(_planned_pages(pages_to_parse(store), windows), layout, keep_unusable=True)
-    checked = materialize(check_prices(rows, config_map))
+    staged, statuses = stage_pages(_planned_pages(pages, windows, span_of(measured)), config_map, layout)
     load, missing_days = together(
         store.spark,
-        lambda: insert_raw_prices(store, checked.where(F.col("status") == "ok"), FETCH_ORDER, REJECTED_PAGE_ROWS),
-        lambda: store.upsert(MISSING_DAYS, _missing_days(windows, checked).withColumn("run_date", F.lit(run_date))),
+        lambda: load_raw_prices(store, staged, FETCH_ORDER, REJECTED_PAGE_ROWS),
+        lambda: store.upsert(MISSING_DAYS, _missing_days(windows, statuses, run_date)),
     )
-    return Extraction(load, missing_days)
+    return Extraction(windows, staged.rows, load, missing_days.rows)
 
 
 def backfill_other_dates(store: PriceStore, layout: TableLayout = PRICE_LAYOUT) -> Load:
     """Fill holes in the raw table from the columns in which pages show a neighbouring day's prices."""
-    checked = materialize(check_prices(other_date_rows(pages_to_parse(store), layout), stored_config_map(store)))
-    return insert_raw_prices(store, checked, (*FETCH_ORDER, "col_ix"), REJECTED_PAGE_CELLS)
+    cells, config_map = together(
+        store.spark, lambda: other_date_rows(pages_to_parse(store), layout), lambda: stored_config_map(store)
+    )
+    staged = stage(check_page_rows(cells, config_map))
+    return load_raw_prices(store, staged, (*FETCH_ORDER, "col_ix"), REJECTED_PAGE_CELLS)

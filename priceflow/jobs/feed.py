@@ -3,30 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.functions.dates import utc_now
-from priceflow.intake.feed import check_feed, is_valid
+from priceflow.functions.dates import DateSpan, utc_now
+from priceflow.intake.feed import check_feed, delivered_once, is_valid
 from priceflow.intake.matching import stored_config_map
-from priceflow.jobs.loads import Load, insert_raw_prices
+from priceflow.jobs.loads import Load, Staged, load_raw_prices, stage
 from priceflow.operators.merge import last_per_key, with_new_ids
-from priceflow.sources.scratch import materialize
-from priceflow.sources.store import PriceStore, date_span
+from priceflow.operators.together import together
+from priceflow.sources.measures import span_measures, span_of
+from priceflow.sources.scratch import materialize_measured
+from priceflow.sources.store import PriceStore
 from priceflow.tables import PRICE_KEY, RAW_PRICES, Table
 
 REJECTED_FEED_ROWS = Table("rejected_feed_rows", "audit", upsert_key=("seq",))
 PRICE_CORRECTIONS = Table("price_corrections", "audit", upsert_key=("seq",))
 
 
-def load_feed(store: PriceStore, feed: DataFrame, batch: str = "", config_map: DataFrame | None = None) -> Load:
-    """Store the feed's new prices, the first arrival winning. A series of loads may share a `config_map`."""
-    checked = check_feed(feed, stored_config_map(store) if config_map is None else config_map)
-    return insert_raw_prices(store, materialize(checked), ["seq"], REJECTED_FEED_ROWS, batch)
+def stage_feed(store: PriceStore, feed: DataFrame) -> Staged:
+    """The feed's rows, each delivery once, checked against the stored configs."""
+    return stage(delivered_once(check_feed(feed, stored_config_map(store))))
 
 
-def row_outcomes(load: Load) -> DataFrame:
-    """What became of each row of a feed load: its rejection, duplicate or inserted."""
-    won = load.inserted.select("seq", F.lit("inserted").alias("won"))
-    outcome = F.coalesce("rejection", "won", F.lit("duplicate"))
-    return load.checked.join(won, "seq", "left").select("seq", *PRICE_KEY, "price_value", outcome.alias("outcome"))
+def load_feed(store: PriceStore, feed: DataFrame) -> tuple[Load, DataFrame]:
+    """Store the feed's new prices, the first arrival winning.
+
+    Returns the load, and the `outcome` of each row: its rejection, duplicate or inserted.
+    """
+    staged = stage_feed(store, feed)
+    load = load_raw_prices(store, staged, ["seq"], REJECTED_FEED_ROWS)
+    outcomes = staged.rows.join(load.inserted.selectExpr("seq", "'inserted' AS won"), "seq", "left").selectExpr(
+        "seq", *PRICE_KEY, "price_value", "coalesce(rejection, won, 'duplicate') AS outcome"
+    )
+    return load, outcomes
+
+
+def _last_arrivals(store: PriceStore, feed: DataFrame) -> tuple[DataFrame, DateSpan]:
+    valid = check_feed(feed, stored_config_map(store)).where(is_valid())
+    latest = last_per_key(valid.select(*PRICE_KEY, "seq", "price_value", "product_category"), PRICE_KEY, ["seq"])
+    latest, measured = materialize_measured(latest, span_measures("price_date"))
+    return latest, span_of(measured)
 
 
 def apply_corrections(store: PriceStore, feed: DataFrame) -> DataFrame:
@@ -35,17 +49,16 @@ def apply_corrections(store: PriceStore, feed: DataFrame) -> DataFrame:
     An updated price keeps its id and category. The change log is written first, so no change can go
     unlogged, and the table then changes in a single write of just those rows.
     """
-    valid = check_feed(feed, stored_config_map(store)).where(is_valid())
-    latest = materialize(
-        last_per_key(valid.select(*PRICE_KEY, "seq", "price_value", "product_category"), PRICE_KEY, ["seq"])
+    (latest, dates), highest_id = together(
+        store.spark, lambda: _last_arrivals(store, feed), lambda: store.highest_id(RAW_PRICES)
     )
-    stored = store.read(RAW_PRICES, date_span(latest, "price_date")).withColumnsRenamed(
+    stored = store.read(RAW_PRICES, dates).withColumnsRenamed(
         {"price_value": "old_price", "product_category": "old_category"}
     )
-    is_new = F.col("raw_data_id").isNull()
+    is_new = F.isnull("raw_data_id")
     changes = (
         latest.join(stored, list(PRICE_KEY), "left")
-        .where(~F.col("price_value").eqNullSafe(F.col("old_price")))
+        .where("price_value IS DISTINCT FROM old_price")
         .select(
             "raw_data_id",
             *PRICE_KEY,
@@ -56,7 +69,7 @@ def apply_corrections(store: PriceStore, feed: DataFrame) -> DataFrame:
             F.when(is_new, F.col("product_category")).otherwise(F.col("old_category")).alias("product_category"),
         )
     )
-    numbered = with_new_ids(changes, RAW_PRICES.id, store.highest_id(RAW_PRICES), PRICE_KEY)
-    logged = store.upsert(PRICE_CORRECTIONS, numbered.withColumn("last_update", utc_now()))
-    store.upsert(RAW_PRICES, logged.withColumnRenamed("new_price", "price_value").select(RAW_PRICES.columns))
+    numbered = with_new_ids(changes, RAW_PRICES.id, highest_id, PRICE_KEY)
+    logged = store.upsert(PRICE_CORRECTIONS, numbered.withColumn("last_update", utc_now())).rows
+    store.upsert(RAW_PRICES, logged.withColumnRenamed("new_price", "price_value").select(*RAW_PRICES.columns, "seq"))
     return logged

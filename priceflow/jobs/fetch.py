@@ -32,12 +32,13 @@ def planned_requests(store: PriceStore, run_date: date, rate_site: str, only_mis
     if only_missing:
         prices = requests.price_request_status(prices, pages).where(F.col("status") != "landed")
         rates = requests.rate_request_status(rates, pages).where(F.col("status") != "landed")
-    prices = prices.dropna(subset=["url"]).withColumns({"page_kind": F.lit("price"), "page_date": F.col("request_date")})
+    prices = prices.dropna(subset=["url"]).selectExpr("*", "'price' AS page_kind", "request_date AS page_date")
     rates = rates.withColumns(
         {"page_kind": F.lit("rate"), "page_date": F.col("window_start"), "url": requests.rate_url(F.lit(rate_site))}
     )
     form = store.spark.range(1, numPartitions=1).withColumns({"page_kind": F.lit("currency"), "url": F.lit(rate_site)})
-    return prices.unionByName(rates, allowMissingColumns=True).unionByName(form, allowMissingColumns=True).select(*_REQUEST)
+    planned = prices.unionByName(rates, allowMissingColumns=True).unionByName(form, allowMissingColumns=True)
+    return planned.select(*_REQUEST)
 
 
 def fetch_pages(
@@ -72,4 +73,4 @@ def fetch_pages(
     connection = F.pmod(F.xxhash64("url"), F.lit(connections_per_site))
     dealt = planned.repartition(store.spark.sparkContext.defaultParallelism, site, connection)
     responses = materialize(dealt.mapInArrow(fetch, schema))
-    return store.insert(LANDED_PAGES, responses, key=_REQUEST, order=["attempt"])
+    return store.insert(LANDED_PAGES, responses, key=_REQUEST, order=["attempt"]).rows

@@ -3,14 +3,18 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priceflow.functions.dates import DateSpan
 from priceflow.intake.feed import is_valid
 from priceflow.operators.merge import first_absent
 from priceflow.operators.together import together
-from priceflow.sources.store import PriceStore, date_span
+from priceflow.sources.measures import Measures, span_measures, span_of
+from priceflow.sources.scratch import materialize_measured
+from priceflow.sources.store import PriceStore, Written
 from priceflow.tables import PRICE_KEY, RAW_PRICES, Table
 
 log = logging.getLogger(__name__)
@@ -32,39 +36,64 @@ class LoadCounts:
 
 @dataclass(frozen=True)
 class Load:
-    """The rows that a load `checked`, those that it `inserted` and `rejected` as written, and its counts."""
+    """The rows that a load `inserted` and those that it `rejected`, both as written, and its counts."""
 
-    checked: DataFrame
     inserted: DataFrame
     rejected: DataFrame
     counts: LoadCounts
 
 
+class Staged(NamedTuple):
+    """Checked rows, written down: how many there are, how many `failed`, and the `dates` of the valid ones."""
+
+    rows: DataFrame
+    row_count: int
+    failed: int
+    dates: DateSpan
+
+
 def report_counts(table: Table, rows: int, inserted: int, failed: int) -> LoadCounts:
     counts = LoadCounts(inserted, rows - inserted - failed, failed)
     log.info("%s: %d inserted, %d skipped, %d failed", table.name, counts.inserted, counts.skipped, counts.failed)
     return counts
 
 
-def insert_raw_prices(
-    store: PriceStore, checked: DataFrame, order: Sequence[str], rejects: Table, batch: str = ""
-) -> Load:
-    """Store the first valid row, by `order`, of each key that has no price yet, and log the rejected rows.
+def check_measures(counted: str = "true") -> Measures:
+    """What a load needs to know of checked rows. A row of an unknown product is merely skipped, not failed."""
+    return {
+        "row_count": f"count_if({counted})",
+        "failed": f"count_if({counted} AND rejection <> 'unknown_product')",
+        **span_measures("if(rejection IS NULL, price_date, NULL)"),
+    }
 
-    `checked` comes from `check_prices` and is read several times. Stored prices are consulted only for
-    the days that it covers. Unknown products and duplicates count as skipped, unreadable rows as failed.
+
+def stage(checked: DataFrame, counted: str = "true") -> Staged:
+    """Write rows of `check_prices` down, so that they are parsed once. Only the `counted` ones enter the counts."""
+    rows, measured = materialize_measured(checked, check_measures(counted))
+    return Staged(rows, measured["row_count"], measured["failed"], span_of(measured))
+
+
+def insert_first_arrivals(
+    store: PriceStore, staged: Staged, order: Sequence[str], batch: str = "", stream: str | None = None
+) -> Written:
+    """Store the first valid row, by `order`, of each key that has no price yet.
+
+    Stored prices are consulted only for the days that the rows cover. The `order` columns, and the name of
+    the `stream` if one is writing, stay with each price as its origin.
     """
+    valid = staged.rows.where(is_valid()).select(*PRICE_KEY, "price_value", "product_category", *order)
+    new = first_absent(valid, store.read(RAW_PRICES, staged.dates), PRICE_KEY, order)
+    return store.insert(RAW_PRICES, new.withColumn("stream", F.lit(stream)) if stream else new, batch)
 
-    def insert() -> tuple[DataFrame, int]:
-        valid = checked.where(is_valid()).select(*PRICE_KEY, "price_value", "product_category", *order)
-        stored = store.read(RAW_PRICES, date_span(valid, "price_date"))
-        written = store.insert(RAW_PRICES, first_absent(valid, stored, PRICE_KEY, order), batch)
-        return written, written.count()
 
-    (inserted, added), rejected, (rows, failed) = together(
+def load_raw_prices(
+    store: PriceStore, staged: Staged, order: Sequence[str], rejects: Table, batch: str = "", stream: str | None = None
+) -> Load:
+    """`insert_first_arrivals`, with the rejected rows kept in the table `rejects` and the counts reported."""
+    inserted, rejected = together(
         store.spark,
-        insert,
-        lambda: store.upsert(rejects, checked.where(~is_valid()), batch),
-        lambda: checked.agg(F.count("*"), F.count_if(F.col("rejection") != "unknown_product")).first(),
+        lambda: insert_first_arrivals(store, staged, order, batch, stream),
+        lambda: store.upsert(rejects, staged.rows.where(~is_valid()), batch),
     )
-    return Load(checked, inserted, rejected, report_counts(RAW_PRICES, rows, added, failed))
+    counts = report_counts(RAW_PRICES, staged.row_count, inserted.row_count, staged.failed)
+    return Load(inserted.rows, rejected.rows, counts)

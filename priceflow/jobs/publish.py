@@ -38,7 +38,7 @@ def publish_board(store: PriceStore, run_date: date) -> DataFrame:
     board = with_name(with_config(prices, flagged), store.read(PRODUCTS), "product")
     board = with_input_unit(with_input_currency(board, store.read(CURRENCIES)), store.read(UNITS))
     described = ("product_name", "currency_code", "unit_code", "input_quantity")
-    return store.replace(PRICE_BOARD, board.select(*SERIES, *described, "price_date", *lookbacks))
+    return store.replace(PRICE_BOARD, board.select(*SERIES, *described, "price_date", *lookbacks)).rows
 
 
 def publish_comparable_prices(store: PriceStore) -> tuple[DataFrame, DataFrame]:
@@ -50,4 +50,4 @@ def publish_comparable_prices(store: PriceStore) -> tuple[DataFrame, DataFrame]:
         lambda: store.replace(COMPARABLE_PRICES, comparable(restated)),
         lambda: store.replace(COMPARABLE_EXCLUSIONS, excluded),
     )
-    return prices, exclusions
+    return prices.rows, exclusions.rows

@@ -18,16 +18,7 @@ from priceflow.pages.rates import RATE_HEADERS
 from priceflow.settings import RUN_DATE
 from priceflow.sources.scratch import materialize
 from priceflow.sources.store import PriceStore
-from priceflow.tables import (
-    CONFIG_SHEET,
-    CURRENCIES,
-    EXCHANGE_RATES,
-    PRICE_FEED,
-    PRICE_KEY,
-    PRODUCT_CONFIGS,
-    RAW_PRICES,
-    SERIES,
-)
+from priceflow.tables import CONFIG_SHEET, CURRENCIES, PRICE_FEED, PRICE_KEY, SERIES, STANDARD_PRICES
 
 
 def daily_price_extract(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -36,6 +27,11 @@ def daily_price_extract(spark: SparkSession, data_dir: str, run_date: date = RUN
     return inserted.select(*PRICE_KEY, "price_value", "product_category", "page_id")
 
 
+def extract_outcome_counts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """For each source, the days that the daily extract misses and what becomes of the rows on its pages."""
+    return extract.extract_prices(PriceStore.trial(spark, data_dir), run_date).outcome_counts()
+
+
 def daily_price_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized prices that the stored raw prices add."""
     return standardize.standardize_prices(PriceStore.trial(spark, data_dir)).inserted.select(
@@ -75,7 +71,8 @@ def other_date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the feed does with each of its rows."""
     store = PriceStore.trial(spark, data_dir)
-    return feed.row_outcomes(feed.load_feed(store, store.read(PRICE_FEED)))
+    _, outcomes = feed.load_feed(store, store.read(PRICE_FEED))
+    return outcomes
 
 
 def price_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +151,8 @@ def currency_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_rate_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The rate table after loading the rate pages, with what happened to each pair and day."""
     store = PriceStore.trial(spark, data_dir)
-    loaded = rates.load_rates(store, run_date).rates
-    return with_codes(loaded, store.read(CURRENCIES)).select("from_code", "to_code", "rate_date", *RATE_HEADERS, "action")
+    loaded = with_codes(rates.load_rates(store, run_date).rates, store.read(CURRENCIES))
+    return loaded.select("from_code", "to_code", "rate_date", *RATE_HEADERS, "action")
 
 
 def monthly_rate_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -168,7 +165,7 @@ def monthly_rate_summary(spark: SparkSession, data_dir: str, run_date: date = RU
 def rate_revision_restatement(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The dollar prices that loading the rate pages would change."""
     store = PriceStore.trial(spark, data_dir)
-    before = dollars.dollar_prices(*map(store.read, (RAW_PRICES, PRODUCT_CONFIGS, CURRENCIES, EXCHANGE_RATES)))
+    before = dollars.dollar_prices(*map(store.read, dollars.INPUT_TABLES))
     loaded = materialize(rates.preview_rates(store, run_date))
     return dollars.restatements(before, loaded, store.read(CURRENCIES))
 
@@ -181,9 +178,7 @@ def warehouse_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_price_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized table without the copies that reruns left, and how many each row had."""
     repaired = warehouse.dedupe_standard_prices(PriceStore.trial(spark, data_dir))
-    return repaired.select(
-        "standard_id", "source_id", "product_id", "location_id", "source_date", "price_usd", "copies_removed", "conflicting"
-    )
+    return repaired.select("standard_id", *STANDARD_PRICES.unique_key, "price_usd", "copies_removed", "conflicting")
 
 
 def published_price_board(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

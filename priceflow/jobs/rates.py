@@ -38,7 +38,8 @@ def store_merged(store: PriceStore, table: Table, merged: DataFrame, batch: str
     """Swap in the result of `upserted` as the whole table: stored rows keep their ids, new ones get one."""
     changed = F.col("action").isin("inserted", "updated")
     stamped = merged.withColumn("last_update", F.when(changed, utc_now()).otherwise(F.col("last_update")))
-    return store.replace(table, with_new_ids(stamped, table.id, store.highest_id(table), table.unique_key), batch)
+    numbered = with_new_ids(stamped, table.id, store.highest_id(table), table.unique_key)
+    return store.replace(table, numbered, batch).rows
 
 
 def load_currencies(store: PriceStore) -> DataFrame:
@@ -88,8 +89,8 @@ def log_rate_faults(
     """Keep the unsound rows, and the pages that were refused for naming an unknown currency."""
     rate_pages = pages.where(F.col("page_kind") == "rate").select("page_id", "url", "from_code", "to_code")
     return (
-        store.upsert(SKIPPED_RATE_ROWS, rows.where(F.col("outcome") != "ok"), batch),
-        store.upsert(REFUSED_RATE_PAGES, _with_pair_ids(rate_pages, currencies).where(~_known_pair()), batch),
+        store.upsert(SKIPPED_RATE_ROWS, rows.where(F.col("outcome") != "ok"), batch).rows,
+        store.upsert(REFUSED_RATE_PAGES, _with_pair_ids(rate_pages, currencies).where(~_known_pair()), batch).rows,
     )
 
 
@@ -115,6 +116,6 @@ def load_rates(store: PriceStore, run_date: date) -> RateLoad:
         store.spark,
         lambda: store_merged(store, EXCHANGE_RATES, merged_rates(store, latest_rates(rows))),
         lambda: log_rate_faults(store, pages, rows, store.read(CURRENCIES)),
-        lambda: store.replace(OPEN_RATE_REQUESTS, unanswered.replace("landed", "unusable", "status")),
+        lambda: store.replace(OPEN_RATE_REQUESTS, unanswered.replace("landed", "unusable", "status")).rows,
     )
     return RateLoad(rates, skipped, refused, open_requests)

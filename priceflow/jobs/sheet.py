@@ -11,10 +11,10 @@ from priceflow.intake.feed import check_prices, delivered_once, is_valid
 from priceflow.intake.matching import LISTING, config_map, with_member_id
 from priceflow.intake.sheet import check_sheet
 from priceflow.jobs.feed import REJECTED_FEED_ROWS
-from priceflow.jobs.loads import Load, insert_raw_prices, report_counts
+from priceflow.jobs.loads import Load, load_raw_prices, report_counts, stage
 from priceflow.operators.merge import first_absent
 from priceflow.operators.together import together
-from priceflow.sources.scratch import materialize
+from priceflow.sources.scratch import materialize, materialize_measured
 from priceflow.sources.sheet import read_sheet_file
 from priceflow.sources.store import PriceStore
 from priceflow.tables import (
@@ -43,7 +43,7 @@ def create_members(store: PriceStore, cells: DataFrame) -> dict[str, DataFrame]:
     def create(table: Table) -> DataFrame:
         (name,) = table.unique_key
         wanted = cells.dropna(subset=["input_quantity", name]).select(name).distinct()
-        return store.insert(table, wanted.join(store.read(table), name, "left_anti"))
+        return store.insert(table, wanted.join(store.read(table), name, "left_anti")).rows
 
     created = together(store.spark, *(partial(create, table) for table in OPEN_DIMENSIONS.values()))
     return dict(zip(OPEN_DIMENSIONS, created))
@@ -57,7 +57,10 @@ def load_sheet(store: PriceStore, sheet: DataFrame | str, delimiter: str = ",",
     """
     if isinstance(sheet, str):
         sheet = read_sheet_file(store.spark, sheet, delimiter)
-    checked = materialize(check_sheet(sheet, *map(store.read, (LOCATIONS, CURRENCIES, UNITS))))
+    checked, measured = materialize_measured(
+        check_sheet(sheet, *map(store.read, (LOCATIONS, CURRENCIES, UNITS))),
+        {"row_count": "count(*)", "failed": "count(rejection)"},
+    )
     create_members(store, checked)
 
     valid = checked.where(is_valid()).drop("cells", "rejection")
@@ -68,14 +71,10 @@ def load_sheet(store: PriceStore, sheet: DataFrame | str, delimiter: str = ",",
     # The config with the highest id receives a name's prices, so within a name ids must follow the sheet.
     inserted = store.insert(PRODUCT_CONFIGS, new, batch, key=LISTING, order=["sheet_row"])
 
-    left_out = checked.join(inserted, "sheet_row", "left_anti").fillna({"rejection": "duplicate"})
-    rejected, added, (rows, failed) = together(
-        store.spark,
-        lambda: store.upsert(REJECTED_SHEET_ROWS, left_out, batch),
-        inserted.count,
-        checked.agg(F.count("*"), F.count("rejection")).first,
-    )
-    return Load(checked, inserted, rejected, report_counts(PRODUCT_CONFIGS, rows, added, failed))
+    left_out = checked.join(inserted.rows, "sheet_row", "left_anti").fillna({"rejection": "duplicate"})
+    rejected = store.upsert(REJECTED_SHEET_ROWS, left_out, batch)
+    counts = report_counts(PRODUCT_CONFIGS, measured["row_count"], inserted.row_count, measured["failed"])
+    return Load(inserted.rows, rejected.rows, counts)
 
 
 def replay_backlog(
@@ -88,8 +87,8 @@ def replay_backlog(
     """
     sheet_load = load_sheet(store, sheet, delimiter, batch)
     earlier = store.read(PRODUCT_CONFIGS).join(sheet_load.inserted, PRODUCT_CONFIGS.id, "left_anti")
-    known = materialize(config_map(earlier, store.read(PRODUCTS), store.read(SOURCES)))
-    waiting = delivered_once(unmatched_rows(store.read(PRICE_FEED), known))
+    known = config_map(earlier, store.read(PRODUCTS), store.read(SOURCES))
     receivers = sheet_load.inserted.groupBy(*LISTING).agg(F.max(PRODUCT_CONFIGS.id).alias(PRODUCT_CONFIGS.id))
-    checked = materialize(check_prices(waiting, receivers))
-    return sheet_load, insert_raw_prices(store, checked, ["seq"], REJECTED_FEED_ROWS, batch)
+    known, receivers = together(store.spark, partial(materialize, known), partial(materialize, receivers))
+    staged = stage(delivered_once(check_prices(unmatched_rows(store.read(PRICE_FEED), known), receivers)))
+    return sheet_load, load_raw_prices(store, staged, ["seq"], REJECTED_FEED_ROWS, batch)

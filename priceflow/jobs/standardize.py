@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from priceflow.conversion.si_units import si_price, with_standard_unit
@@ -11,13 +11,15 @@ from priceflow.intake.feed import is_valid
 from priceflow.intake.matching import chosen_sources
 from priceflow.jobs.loads import Load, report_counts
 from priceflow.operators.columns import require_columns
-from priceflow.operators.merge import first_absent
+from priceflow.operators.together import together
 from priceflow.sources.store import PriceStore
 from priceflow.tables import PRODUCT_CONFIGS, RAW_PRICES, SOURCES, STANDARD_PRICES, UNITS, Table
 from priceflow.views.lookups import with_config
 
 SKIPPED_RAW_PRICES = Table("skipped_raw_prices", "audit", upsert_key=("raw_data_id",))
 
+_KEY = STANDARD_PRICES.unique_key
+
 
 def standard_rows(raw_prices: DataFrame, configs: DataFrame, sources: DataFrame, units: DataFrame) -> DataFrame:
     """Each raw price in the shape of the standardized table, with a `rejection` if it cannot go there.
@@ -27,46 +29,72 @@ def standard_rows(raw_prices: DataFrame, configs: DataFrame, sources: DataFrame,
     """
     require_columns(raw_prices, ["price_value"], "The raw prices")
     require_columns(configs, ["input_unit_id", "input_quantity"], "The configs")
-    prices = raw_prices.join(sources.select("source_id", F.lit(True).alias("has_source")), "source_id", "left")
-    orphaned = F.col("has_source").isNull() | F.col("product_id").isNull()
-    return with_standard_unit(with_config(prices, configs), units).select(
-        "raw_data_id",
-        "source_id",
-        "product_id",
-        "product_config_id",
-        "location_id",
-        F.col("price_date").alias("source_date"),
-        F.nullifzero("input_quantity").alias("quantity"),
-        "unit_id",
-        F.col("price_value").alias("price_usd"),
-        si_price(F.col("factor")).alias("si_price_value"),
-        F.when(orphaned, "no_parent").when(F.col("unit_id").isNull(), "unknown_unit").alias("rejection"),
+    prices = raw_prices.join(sources.selectExpr("source_id", "true AS has_source"), "source_id", "left")
+    return (
+        with_standard_unit(with_config(prices, configs), units)
+        .withColumn("si_price_value", si_price(F.col("factor")))
+        .selectExpr(
+            "raw_data_id",
+            "source_id",
+            "product_id",
+            "product_config_id",
+            "location_id",
+            "price_date AS source_date",
+            "nullifzero(input_quantity) AS quantity",
+            "unit_id",
+            "price_value AS price_usd",
+            "si_price_value",
+            """CASE
+                WHEN has_source IS NULL OR product_id IS NULL THEN 'no_parent'
+                WHEN unit_id IS NULL THEN 'unknown_unit'
+            END AS rejection""",
+        )
     )
 
 
-def _new_rows(checked: DataFrame, stored: DataFrame) -> DataFrame:
-    valid = checked.where(is_valid()).drop("rejection")
-    return first_absent(valid, stored, STANDARD_PRICES.unique_key, ["raw_data_id"], nulls_equal=["location_id"])
-
-
 def _checked(store: PriceStore, raw_prices: DataFrame) -> DataFrame:
     return standard_rows(raw_prices, store.read(PRODUCT_CONFIGS), store.read(SOURCES), store.read(UNITS))
 
 
+def _by_key(checked: DataFrame, stored: DataFrame) -> GroupedData:
+    """Checked rows grouped with the stored ones of their key, which are those without a `raw_data_id`.
+
+    Unlike a join, grouping takes null locations as equal, and reduces a key's copies before the shuffle.
+    """
+    return checked.unionByName(stored.select(*_KEY), allowMissingColumns=True).groupBy(*_KEY)
+
+
+def _new_rows(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """The oldest valid row of each key that isn't stored."""
+    valid = checked.where(is_valid()).drop("rejection")
+    oldest = (F.expr(f"min_by({name}, raw_data_id) AS {name}") for name in valid.columns if name not in _KEY)
+    is_new = F.bool_and(F.isnotnull("raw_data_id")).alias("is_new")
+    return _by_key(valid, stored).agg(is_new, *oldest).where("is_new").drop("is_new")
+
+
 def insert_standard_prices(
     store: PriceStore, raw_prices: DataFrame, dates: DateSpan | None = None, batch: str = ""
 ) -> Load:
-    """Standardize these raw prices, which lie within `dates`, and log each one that is left out.
+    """Standardize these raw prices, which lie within `dates`. Of several for one key the oldest wins.
 
-    Of several raw rows for one key the oldest wins. Rows without a source or config count as failed.
+    Rows without a source or config count as failed. Rows whose unit doesn't convert count as skipped, and
+    so do duplicates. The first two kinds are logged with their reason; duplicates, which on a daily run are
+    nearly the whole table, only counted.
     """
     checked = _checked(store, raw_prices)
-    inserted = store.insert(STANDARD_PRICES, _new_rows(checked, store.read(STANDARD_PRICES, dates)), batch)
-    left_out = checked.join(inserted, "raw_data_id", "left_anti").select("raw_data_id", "source_id", "rejection")
-    skipped = store.upsert(SKIPPED_RAW_PRICES, left_out.fillna({"rejection": "duplicate"}), batch)
-    others, failed = skipped.agg(F.count("*"), F.count_if(F.col("rejection") == "no_parent")).first()
-    added = inserted.count()
-    return Load(checked, inserted, skipped, report_counts(STANDARD_PRICES, added + others, added, failed))
+
+    def log_skipped() -> tuple[DataFrame, int]:
+        left_out = checked.where(~is_valid()).select("raw_data_id", "source_id", "product_config_id", "rejection")
+        logged = store.upsert(SKIPPED_RAW_PRICES, left_out, batch).rows
+        return logged, logged.where("rejection = 'no_parent'").count()
+
+    inserted, (skipped, failed), rows = together(
+        store.spark,
+        lambda: store.insert(STANDARD_PRICES, _new_rows(checked, store.read(STANDARD_PRICES, dates)), batch),
+        log_skipped,
+        raw_prices.count,
+    )
+    return Load(inserted.rows, skipped, report_counts(STANDARD_PRICES, rows, inserted.row_count, failed))
 
 
 def standardize_prices(store: PriceStore, source_name: str | None = None, since: date | None = None) -> Load:
@@ -83,32 +111,25 @@ def standardize_prices(store: PriceStore, source_name: str | None = None, since:
 
 def outcome_counts(store: PriceStore) -> DataFrame:
     """What a run would do with each source's raw prices, without running it."""
-    key = STANDARD_PRICES.unique_key
-    rejection = F.col("rejection")
-    incoming = _checked(store, store.read(RAW_PRICES)).select(*key, rejection, F.lit(False).alias("stored"))
-    stored = store.read(STANDARD_PRICES).select(*key, F.lit(None).alias("rejection"), F.lit(True).alias("stored"))
-    is_raw = ~F.col("stored")
-    counts = {
-        "raw_rows": F.count_if(is_raw),
-        "no_parent": F.count_if(rejection == "no_parent"),
-        "unknown_unit": F.count_if(rejection == "unknown_unit"),
-        "inserted": (F.bool_and(is_raw) & F.bool_or(is_valid())).cast("bigint"),
+    per_key = {
+        "raw_rows": "count(raw_data_id)",
+        "no_parent": "count_if(rejection = 'no_parent')",
+        "unknown_unit": "count_if(rejection = 'unknown_unit')",
+        "inserted": "bigint(bool_and(raw_data_id IS NOT NULL) AND bool_or(rejection IS NULL))",
     }
-    duplicates = F.col("raw_rows") - F.col("no_parent") - F.col("unknown_unit") - F.col("inserted")
     return (
-        incoming.union(stored)
-        .groupBy(*key)
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        _by_key(_checked(store, store.read(RAW_PRICES)), store.read(STANDARD_PRICES))
+        .agg(*(F.expr(count).alias(name) for name, count in per_key.items()))
         .groupBy("source_id")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .where(F.col("raw_rows") > 0)
-        .select(
+        .agg(*(F.sum(name).alias(name) for name in per_key))
+        .where("raw_rows > 0")
+        .selectExpr(
             "source_id",
             "raw_rows",
             "no_parent",
             "unknown_unit",
-            duplicates.alias("duplicates"),
+            "raw_rows - no_parent - unknown_unit - inserted AS duplicates",
             "inserted",
-            (F.col("inserted") > 0).alias("succeeded"),
+            "inserted > 0 AS succeeded",
         )
     )

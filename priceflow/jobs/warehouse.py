@@ -6,9 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceflow.operators.joins import join_lookup
 from priceflow.operators.together import together
 from priceflow.quality.constraints import with_broken_references
+from priceflow.sources.scratch import materialize
 from priceflow.sources.store import PriceStore
 from priceflow.tables import STANDARD_PRICES, STORED_TABLES, Table
 
@@ -51,10 +51,10 @@ def _import_table(
     """Import one table. Returns the rows that were read, loaded and quarantined, by the name of their count."""
     rows = exports.read(table)
     if not _parents_of(table):
-        return {"rows_read": rows, "rows_loaded": store.replace(table, rows)}
+        return {"rows_read": rows, "rows_loaded": store.replace(table, rows).rows}
     broken = with_broken_references(rows, table, parents).where(F.size("broken_references") > 0)
-    quarantined = store.replace(quarantine_of(table), broken)
-    loaded = store.replace(table, rows.join(quarantined, table.id, "left_anti"))
+    quarantined = store.replace(quarantine_of(table), broken).rows
+    loaded = store.replace(table, rows.join(quarantined, table.id, "left_anti")).rows
     return {"rows_read": rows, "rows_loaded": loaded, "rows_quarantined": quarantined}
 
 
@@ -99,20 +99,19 @@ def dedupe_standard_prices(store: PriceStore) -> DataFrame:
     another price. The copies are saved before the table is swapped, so a stop loses none.
     """
     stored = store.read(STANDARD_PRICES)
-    keyed = stored.withColumn("key", F.struct(*STANDARD_PRICES.unique_key))
-    repeated = (
-        keyed.groupBy("key")
+    key = STANDARD_PRICES.unique_key
+    repeated = materialize(
+        stored.groupBy(*key)
         .agg(
-            F.count("*").alias("copies"),
             F.min("standard_id").alias("kept_id"),
-            F.min_by("price_usd", "standard_id").alias("kept_price"),
+            (F.count("*") - 1).alias("copies_removed"),
+            (F.min("price_usd") != F.max("price_usd")).alias("conflicting"),
         )
-        .where(F.col("copies") > 1)
-    )
-    copies = join_lookup(keyed, repeated, ["key"], "inner").where(F.col("standard_id") != F.col("kept_id"))
-    removed = store.upsert(REMOVED_STANDARD_PRICES, copies.drop("key", "copies"))
-    repaired = store.replace(STANDARD_PRICES, stored.join(removed, "standard_id", "left_anti"))
-    summary = removed.groupBy(F.col("kept_id").alias("standard_id")).agg(
-        F.count("*").alias("copies_removed"), F.bool_or(F.col("price_usd") != F.col("kept_price")).alias("conflicting")
+        .where("copies_removed > 0")
     )
+    same_key = [stored[name].eqNullSafe(repeated[name]) for name in key]
+    copies = stored.join(repeated, same_key).where("standard_id <> kept_id").select(stored["*"], "kept_id")
+    removed = store.upsert(REMOVED_STANDARD_PRICES, copies).rows
+    repaired = store.replace(STANDARD_PRICES, stored.join(removed, "standard_id", "left_anti")).rows
+    summary = repeated.selectExpr("kept_id AS standard_id", "copies_removed", "conflicting")
     return repaired.join(summary, "standard_id", "left").fillna({"copies_removed": 0, "conflicting": False})

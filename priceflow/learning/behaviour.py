@@ -45,6 +45,7 @@ def _clustered(traits: DataFrame, groups: int) -> DataFrame:
 def cluster_series(store: PriceStore, groups: int = 4, min_prices: int = 20) -> DataFrame:
     """Assign each series to a group by k-means on its standardized traits, and write the groups' centres."""
     clustered = _clustered(materialize(series_traits(store.read(RAW_PRICES), min_prices)), groups)
-    centres = clustered.groupBy("cluster_no").agg(*(F.avg(name).alias(name) for name in _TRAITS), F.count("*").alias("series_count"))
+    means = (F.avg(name).alias(name) for name in _TRAITS)
+    centres = clustered.groupBy("cluster_no").agg(*means, F.count("*").alias("series_count"))
     store.replace(BEHAVIOUR_CENTRES, centres)
     return clustered

@@ -1,103 +1,124 @@
 """Forecasting a series' next quote.
 
-The last quote is hard to beat, except when it is itself a scraping error. So the model predicts the log
-change from the last quote, chiefly from how far that quote lies off the median of those before it.
+The last quote is hard to beat, except when it is itself a scraping error. So a linear model predicts the log
+change from the last quote, chiefly from how far that quote lies off the median of the latest few.
 """
 
 import math
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.analytics.series import in_date_order, middle_of, positive
-from priceflow.learning.registry import save_model
-from priceflow.sources.scratch import materialize
+from priceflow.learning.registry import load_model, save_model
+from priceflow.sources.measures import Measures
+from priceflow.sources.scratch import materialize_measured
 from priceflow.sources.store import PriceStore
-from priceflow.tables import PRICE_KEY, RAW_PRICES
+from priceflow.tables import PRICE_KEY, RAW_PRICES, SERIES
 
 MODEL_NAME = "next_quote"
 MIN_HISTORY = 10
 
-_FEATURES = ("slip", "drift", "last_move")
 _MEDIAN_OF = 5
 _SLIP_SIZE = math.log(2)
 _SMALL_MOVE = 0.01
 _LARGEST_MOVE = math.log(1e18)
+_RIDGE = 1e-6
+
+# `deviation` leads from the last log price to the median, and `step` from the one before it to the last.
+_FEATURES = {
+    "slip": f"if(abs(deviation) > {_SLIP_SIZE}, deviation, 0)",
+    "drift": f"if(abs(deviation) <= {_SLIP_SIZE}, deviation, 0)",
+    "last_move": f"if(abs(step) <= {_SLIP_SIZE}, step, 0)",
+}
 
 
 def with_features(prices: DataFrame) -> DataFrame:
     """Each positive price that has a predecessor, with its `move` and features made of earlier prices only."""
-    level = F.log(F.col("price_value").cast("double"))
-    earlier = [F.lag("level", steps).over(in_date_order()) for steps in range(1, _MEDIAN_OF + 1)]
-    last, before_last = F.col("earlier")[0], F.col("earlier")[1]
-    offset = F.col("offset")
+    by_date = in_date_order()
     return (
         positive(prices)
-        .withColumn("level", level)
+        .withColumn("level", F.log(F.col("price_value").cast("double")))
         .withColumns(
             {
-                "history": F.row_number().over(in_date_order()) - 1,
-                "naive_price": F.lag("price_value").over(in_date_order()),
-                "earlier": F.array(*earlier),
+                "history": F.row_number().over(by_date) - 1,
+                "naive_price": F.lag("price_value").over(by_date),
+                "earlier": F.array(*(F.lag("level", steps).over(by_date) for steps in range(1, _MEDIAN_OF + 1))),
             }
         )
-        .where(F.col("history") > 0)
-        .withColumn("known", F.sort_array(F.slice("earlier", 1, F.col("history"))))
-        .withColumn("offset", middle_of(F.col("known")) - last)
-        .select(
+        .where("history > 0")
+        .withColumn("known", F.sort_array(F.slice("earlier", 1, "history")))
+        .withColumns(
+            {"deviation": middle_of(F.col("known")) - F.get("earlier", 0), "step": F.expr("earlier[0] - earlier[1]")}
+        )
+        .selectExpr(
             *PRICE_KEY,
             "history",
-            F.col("price_value").alias("actual_price"),
+            "price_value AS actual_price",
             "naive_price",
-            (F.col("level") - last).alias("move"),
-            F.when(F.abs(offset) > _SLIP_SIZE, offset).otherwise(0.0).alias("slip"),
-            F.when(F.abs(offset) <= _SLIP_SIZE, offset).otherwise(0.0).alias("drift"),
-            F.when(F.abs(last - before_last) <= _SLIP_SIZE, last - before_last).otherwise(0.0).alias("last_move"),
+            "level - earlier[0] AS move",
+            *(f"{value} AS {name}" for name, value in _FEATURES.items()),
         )
     )
 
 
-def fit(examples: DataFrame) -> PipelineModel | None:
-    """Fit the model to rows of `with_features`; None if no price in them ever moves after a move.
+def _normal_equations(is_training: str) -> Measures:
+    """The sums of products from which least squares follows.
 
-    Rows are weighted down by the size of their move, which brings least squares close to least absolute
-    error: unforeseeable slips then don't drown the ordinary days.
+    Rows are weighted down by the size of their move, which brings the fit close to least absolute error:
+    unforeseeable slips then don't drown the ordinary days.
     """
-    informative = examples.where(F.greatest(*map(F.abs, _FEATURES)) > 0)
-    if informative.where(F.col("move") != 0).isEmpty():
-        return None
-    weighted = informative.withColumn("weight", 1 / F.greatest(F.abs("move"), F.lit(_SMALL_MOVE)))
-    regression = LinearRegression(labelCol="move", weightCol="weight", fitIntercept=False, regParam=1e-6, solver="normal")
-    return Pipeline(stages=[VectorAssembler(inputCols=list(_FEATURES), outputCol="features"), regression]).fit(weighted)
+    return {
+        f"{row}_by_{column}": f"sum(if({is_training}, {row} * {column} / greatest(abs(move), {_SMALL_MOVE}), 0))"
+        for row in _FEATURES
+        for column in (*_FEATURES, "move")
+    }
 
 
-def forecast(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-    """The actual, naive and forecast price of rows of `with_features`. Without a model, the naive one stands."""
-    predicted = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0.0))
-    move = F.greatest(F.least("prediction", F.lit(_LARGEST_MOVE)), F.lit(-_LARGEST_MOVE))
-    price = F.col("naive_price").cast("double") * F.exp(move)
-    return predicted.select(*PRICE_KEY, "actual_price", "naive_price", price.alias("forecast_price"))
+def _solve(sums: Mapping[str, float | None]) -> PipelineModel:
+    """The model that adds `forecast_price` to rows of `with_features`. Given no moves, it repeats the last quote."""
+    system = np.array([[sums[f"{row}_by_{column}"] or 0.0 for column in (*_FEATURES, "move")] for row in _FEATURES])
+    weights = np.linalg.solve(system[:, :-1] + _RIDGE * np.eye(len(_FEATURES)), system[:, -1])
+    move = " + ".join(f"{weight:.9e} * {name}" for weight, name in zip(weights, _FEATURES))
+    forecast = f"double(naive_price) * exp(greatest(least({move}, {_LARGEST_MOVE}), -{_LARGEST_MOVE}))"
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {forecast} AS forecast_price FROM __THIS__")])
 
 
 def backtest(store: PriceStore, first_test_date: date) -> DataFrame:
-    """Fit on the prices before a date and forecast the later ones. Saves the model with both errors."""
-    examples = materialize(with_features(store.read(RAW_PRICES)))
-    held_out = F.col("price_date") >= first_test_date
-    model = fit(examples.where(~held_out))
-    forecasts = forecast(model, examples.where(held_out & (F.col("history") >= MIN_HISTORY)))
-    if model:
-
-        def error(column: str):
-            return F.avg(F.abs(F.log(F.col(column).cast("double") / F.col("actual_price").cast("double"))))
-
-        scores = forecasts.agg(
-            F.count("*").alias("test_rows"),
-            error("forecast_price").alias("model_score"),
-            error("naive_price").alias("baseline_score"),
-        )
-        save_model(store, MODEL_NAME, model, "mean absolute log error", scores)
+    """Fit on the prices before a date and forecast the later ones. Saves the model with both errors.
+
+    One pass over the prices both sums up the training rows and sets the test rows aside.
+    """
+    is_training = f"price_date < DATE '{first_test_date}'"
+    held_out, sums = materialize_measured(
+        with_features(store.read(RAW_PRICES)),
+        _normal_equations(is_training),
+        keep=f"NOT {is_training} AND history >= {MIN_HISTORY}",
+    )
+    model = _solve(sums)
+    forecasts = model.transform(held_out).select(*PRICE_KEY, "actual_price", "naive_price", "forecast_price")
+    scores = forecasts.selectExpr(
+        "count(*) AS test_rows",
+        "avg(abs(ln(forecast_price / actual_price))) AS model_score",
+        "avg(abs(ln(double(naive_price) / actual_price))) AS baseline_score",
+    )
+    save_model(store, MODEL_NAME, model, "mean absolute log error", scores)
     return forecasts
+
+
+def next_quotes(store: PriceStore) -> DataFrame:
+    """Each series' `last_price`, and the saved model's `forecast_price` for the quote that is yet to come."""
+    prices = positive(store.read(RAW_PRICES)).select(*PRICE_KEY, "price_value")
+    # Features depend only on earlier rows, so any price can stand in for the coming one.
+    coming = prices.groupBy(*SERIES).agg(F.date_add(F.max("price_date"), 1), F.max("price_value"))
+    examples = with_features(prices.union(coming)).join(coming.toDF(*prices.columns), list(PRICE_KEY), "left_semi")
+    return (
+        load_model(store, MODEL_NAME)
+        .transform(examples)
+        .selectExpr(*SERIES, "naive_price AS last_price", "forecast_price")
+    )

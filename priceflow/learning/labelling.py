@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,50 +21,62 @@ TEST_EVERY = 5
 # The vocabulary is sized to keep the model, which every task holds, within this many weights.
 _MAX_WEIGHTS = 2**22
 
-# How a `text` becomes `terms`. These are SQL so that they are saved as part of the model.
+# How a `text` becomes terms. These are SQL so that they are saved as part of the model.
 # A name gives its words, and their three-letter pieces so that a misspelt word still counts.
-_NAME_TERMS = r"""
-    SELECT *, flatten(transform(
-        regexp_extract_all(lower(upper(text)), r'[\p{L}\p{N}]+', 0),
-        word -> array_append(transform(sequence(1, length(word)), at -> substr('<' || word || '>', at, 3)), word)
-    )) AS terms FROM __THIS__"""
+_NAME_TERMS = r"""flatten(transform(
+    regexp_extract_all(lower(upper(text)), r'[\p{L}\p{N}]+', 0),
+    word -> array_append(transform(sequence(1, length(word)), at -> substr('<' || word || '>', at, 3)), word)
+))"""
 # Remarks name many units, so each word comes with what precedes it and with the sentence that it is in.
-_REMARK_TERMS = r"""
-    SELECT *, flatten(transform(
-        transform(split(lower(text), r'[.;]\s'), s -> regexp_extract_all(s, r'[\p{L}\p{N}]+|[%/]', 0)),
-        (words, nth) -> flatten(transform(
-            words, (word, at) -> array(least(nth, 2) || ':' || word, concat_ws(' ', get(words, at - 1), word))
-        ))
-    )) AS terms FROM __THIS__"""
-
-
-def _fit(training: DataFrame, terms: str) -> tuple[PipelineModel, str]:
-    """A model that adds `predicted` to rows with a `text`, and the commonest label."""
-    indexer = StringIndexer(inputCol="label", outputCol="label_no").fit(training)
+_REMARK_TERMS = r"""flatten(transform(
+    transform(split(lower(text), r'[.;]\s'), s -> regexp_extract_all(s, r'[\p{L}\p{N}]+|[%/]', 0)),
+    (words, nth) -> flatten(transform(
+        words, (word, at) -> array(least(nth, 2) || ':' || word, concat_ws(' ', get(words, at - 1), word))
+    ))
+))"""
+
+
+def _fit(training: DataFrame, labels: list[str], terms: str) -> PipelineModel:
+    """A model that adds `predicted`, one of `labels`, to rows with a `text`.
+
+    Sites repeat their texts daily, so equal examples are passed over once, with their number as weight.
+    """
+    weighted = training.groupBy("text", "label").agg(F.count("*").alias("weight"))
+    vocabulary_size = max(_MAX_WEIGHTS // len(labels), 1)
     stages = [
-        SQLTransformer(statement=terms),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=_MAX_WEIGHTS // len(indexer.labels)),
-        LogisticRegression(labelCol="label_no", family="multinomial", regParam=1e-3, standardization=False, maxIter=30),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
+        # Every text has the empty term, so that there is a vocabulary even if none has a word.
+        SQLTransformer(statement=f"SELECT *, array_append({terms}, '') AS terms FROM __THIS__"),
+        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=vocabulary_size),
+        LogisticRegression(
+            labelCol="label_no",
+            weightCol="weight",
+            family="multinomial",
+            regParam=1e-3,
+            standardization=False,
+            maxIter=30,
+        ),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(indexer.transform(training)), indexer.labels[0]
+    return Pipeline(stages=stages).fit(StringIndexerModel.from_labels(labels, "label", "label_no").transform(weighted))
 
 
 def learn_labels(store: PriceStore, name: str, examples: DataFrame, terms: str) -> DataFrame:
     """Fit, test and save a model for rows of (id, text, label), and give every row its `fold` and `predicted`."""
     id_column = examples.columns[0]
-    fold = F.when(F.col("label").isNull(), "unlabelled").when(F.col(id_column) % TEST_EVERY == 0, "test")
+    fold = F.when(F.isnull("label"), "unlabelled").when(F.col(id_column) % TEST_EVERY == 0, "test")
     examples = materialize(examples.withColumn("fold", fold.otherwise("train")))
-    training = examples.where(F.col("fold") == "train")
-    if training.isEmpty():
-        return examples.select(id_column, "label", "fold", F.lit(None).cast("string").alias("predicted"))
+    training = examples.where("fold = 'train'")
+    label_counts = dict(training.groupBy("label").count().collect())
+    if not label_counts:
+        return examples.selectExpr(id_column, "label", "fold", "string(NULL) AS predicted")
 
-    model, commonest = _fit(training, terms)
+    commonest_first = sorted(label_counts, key=lambda label: (-label_counts[label], label))
+    model = _fit(training, commonest_first, terms)
     predictions = model.transform(examples).select(id_column, "label", "fold", "predicted")
-    scores = predictions.where(F.col("fold") == "test").agg(
+    scores = predictions.where("fold = 'test'").agg(
         F.count("*").alias("test_rows"),
         F.avg((F.col("label") == F.col("predicted")).cast("int")).alias("model_score"),
-        F.avg((F.col("label") == commonest).cast("int")).alias("baseline_score"),
+        F.avg((F.col("label") == commonest_first[0]).cast("int")).alias("baseline_score"),
     )
     save_model(store, name, model, "accuracy", scores)
     return predictions

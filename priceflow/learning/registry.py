@@ -29,7 +29,7 @@ def save_model(store: PriceStore, name: str, model: PipelineModel, metric: str,
     version = uuid.uuid4().hex
     model.save(store.path("models", name, version))
     labels = {"model_name": F.lit(name), "version": F.lit(version), "fitted_at": utc_now(), "metric": F.lit(metric)}
-    run = store.append(MODEL_RUNS, scores.withColumns(labels)).first()
+    run = store.append(MODEL_RUNS, scores.withColumns(labels)).rows.first()
     log.info("%s: %s %s, baseline %s, on %d rows", name, metric, run.model_score, run.baseline_score, run.test_rows)
 
 

@@ -1,6 +1,6 @@
-"""Checking and renaming columns."""
+"""Checking, adding and renaming columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,15 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str = "The inpu
         raise ValueError(f"{what}: missing columns {', '.join(missing)}")
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns whose expressions are worked out only once per row.
+
+    After `withColumns`, Spark copies an expression into every later filter and join condition that it can
+    push towards the scan, so text would be parsed again for each. It pushes nothing through a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
+
+
 def renamed(name: Column, rules: RenameRules) -> Column:
     """Apply rename rules to names that are data, such as scraped headers."""
     hits = (F.when(F.lower(name).contains(search.lower()), target) for search, target in rules)

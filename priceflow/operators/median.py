@@ -2,36 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.operators.joins import join_lookup
+from priceflow.sources.scratch import materialize, materialize_measured
 
 SKETCH_ACCURACY = 10_000
 
 
-def range_and_median(
-    rows: DataFrame, group: Sequence[str], column: str, accuracy: int = SKETCH_ACCURACY
-) -> DataFrame:
+def _with_bracket(rows: DataFrame, group: Sequence[str], column: str, accuracy: int) -> DataFrame:
+    """Add to the rows of large groups a `bracket`: two of their values that are sure to enclose the middle."""
+    large = rows.groupBy(*group).count().where(F.col("count") > accuracy)
+    large, measured = materialize_measured(large, {"groups": "count(*)"})
+    if not measured["groups"]:
+        return rows.withColumn("bracket", F.lit(None).cast("array<double>"))
+    margin = 2 / accuracy
+    brackets = (
+        rows.join(large, list(group), "left_semi")
+        .groupBy(*group)
+        .agg(F.percentile_approx(column, [0.5 - margin, 0.5 + margin], accuracy).alias("bracket"))
+    )
+    return rows.join(materialize(brackets), list(group), "left")
+
+
+def range_and_median(rows: DataFrame, group: Sequence[str], column: str, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Each group's `size` and the `low`, exact `median` and `high` of a double column without nulls.
 
     Spark's own median gathers all values of a group in one task. Here only small groups are gathered.
-    For a large one, a quantile sketch first finds two values that are sure to enclose the middle. Values
-    outside them are merely counted, and at most 6 in every `accuracy` of the group's values lie between.
-    The rows are read three times, so pass a table rather than a long computation.
+    For a large one, a quantile sketch first brackets the middle. Values outside the bracket are merely
+    counted, and at most 6 in every `accuracy` of the group's values lie within it.
+    The rows are read several times, so pass a table rather than a long computation.
     """
     value = F.col(column)
-    margin = 2 / accuracy
-    large = rows.groupBy(*group).count().where(F.col("count") > accuracy).select(*group)
-    brackets = (
-        join_lookup(rows, large, group, "left_semi")
-        .groupBy(*group)
-        .agg(F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("bracket"))
-    )
     floor, ceiling = F.col("bracket")[0], F.col("bracket")[1]
     gathered = F.col("bracket").isNull() | ((value > floor) & (value < ceiling))
     summary = (
-        join_lookup(rows, brackets, group)
+        _with_bracket(rows, group, column, accuracy)
         .groupBy(*group)
         .agg(
             F.count("*").alias("size"),
@@ -44,7 +50,7 @@ def range_and_median(
         )
     )
 
-    def value_at(rank):
+    def value_at(rank: Column) -> Column:
         offset = (rank - F.col("up_to_floor") - 1).cast("bigint")
         return (
             F.when(offset < 0, F.col("floor"))

@@ -4,50 +4,37 @@ Winners are chosen by aggregation rather than by a window: each task reduces its
 the shuffle, so a key that is delivered millions of times costs no more than any other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _STRIPES_PER_PARTITION = 8
 
 
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
-) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     others = [name for name in rows.columns if name not in (*key, *order)]
-    winners = rows.groupBy(*key).agg(pick(F.struct(*order, *others)).alias("_winner"))
-    return winners.select(*(name if name in key else f"_winner.{name}" for name in rows.columns))
+    winners = rows.groupBy(*key).agg(F.expr(f"{pick}(struct({', '.join([*order, *others])})) AS _winner"))
+    return winners.selectExpr(*(name if name in key else f"_winner.{name}" for name in rows.columns))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that comes first by the `order` columns."""
-    return _one_per_key(rows, key, order, F.min)
+    return _one_per_key(rows, key, order, "min")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that comes last by the `order` columns."""
-    return _one_per_key(rows, key, order, F.max)
+    return _one_per_key(rows, key, order, "max")
 
 
-def first_absent(
-    incoming: DataFrame,
-    stored: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    nulls_equal: Sequence[str] = (),
-) -> DataFrame:
+def first_absent(incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows to insert when the first arrival wins: one for each incoming key that isn't stored.
 
-    In the key columns named by `nulls_equal`, null matches null. They are wrapped in a struct for that,
-    which unlike a null-safe comparison lets the join reuse the shuffle that picked the winners.
+    The join reuses the shuffle that picked the winners. As in a database, a key with a null part is never
+    found stored.
     """
-    wrapped = {f"_{name}": F.struct(name) for name in nulls_equal}
-    parts = [f"_{name}" if name in nulls_equal else name for name in key]
-    winners = first_per_key(incoming.withColumns(wrapped), parts, order)
-    taken = stored.withColumns(wrapped).select(*parts)
-    # A unique key doesn't keep rows with a null part from repeating, so those may be stored many times.
-    return winners.join(taken.distinct() if nulls_equal else taken, parts, "left_anti").select(incoming.columns)
+    return first_per_key(incoming, key, order).join(stored, list(key), "left_anti")
 
 
 def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:

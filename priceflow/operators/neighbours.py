@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from priceflow.sources.scratch import materialize
@@ -54,7 +54,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], axes: np.ndarray) -> Iterator[tup
             yield rows, _dense(rows, axes)
 
 
-def _best_pairs(queries: pa.Table, members: pa.Table, axes: np.ndarray, k: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+def _best_pairs(
+    queries: pa.Table, members: pa.Table, axes: np.ndarray, k: int
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """Each query's `k` most similar other members, and the row numbers of both sides of these pairs."""
     query_ids, member_ids = np.asarray(queries["id"]), np.asarray(members["id"])
     similarity = _dense(queries, axes) @ _dense(members, axes).T
@@ -127,11 +129,10 @@ def _search(vectors: DataFrame, members: DataFrame, cells: _Cells, probes: int,
     filed = routed.join(members, "id", "left_semi").select(*vectors.columns, F.col("cells")[0].alias("cell"))
     asking = routed.select(*vectors.columns, F.explode("cells").alias("cell"))
     strips = F.ceil(F.count("*") / tile_rows)
-    grid = materialize(
-        filed.groupBy("cell").agg(strips.alias("member_strips")).join(asking.groupBy("cell").agg(strips.alias("query_strips")), "cell")
-    )
+    member_strips = filed.groupBy("cell").agg(strips.alias("member_strips"))
+    grid = materialize(member_strips.join(asking.groupBy("cell").agg(strips.alias("query_strips")), "cell"))
 
-    def tiles(rows: DataFrame, own: str, other: str):
+    def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
         tiled = (
             rows.join(grid, "cell")
             .withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))

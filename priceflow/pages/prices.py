@@ -9,23 +9,24 @@ from priceflow.pages.tables import PRICE_LAYOUT, TableLayout, cell_under, data_r
 MAX_DAYS_TO_OTHER_DATE = 31
 
 _PAGE = ("page_id", "source_id", "fetched_at")
+_STATUS = """CASE
+    WHEN tables IS NULL THEN 'fetch_failed'
+    WHEN size(tables) = 0 THEN 'no_table'
+    WHEN ragged THEN 'ragged'
+    WHEN price_label IS NULL THEN 'no_date_column'
+    WHEN size(lacking_headers) > 0 THEN 'missing_column'
+    ELSE 'ok'
+END"""
 
 
 def _parse(pages: DataFrame, layout: TableLayout) -> DataFrame:
     """Price pages with their tables, the `price_label` that heads their own day's column, and a `status`."""
-    parsed = with_data_tables(pages.select(*_PAGE, "page_date", "page_kind", "html"), layout)
     own_day = F.filter("page_headers", lambda header: label_month_day(header) == month_day(F.col("page_date")))
-    lacking = F.array_except(F.lit(list(layout.required_headers)), "page_headers")
-    status = (
-        F.when(F.col("tables").isNull(), "fetch_failed")
-        .when(F.size("tables") == 0, "no_table")
-        .when(F.col("ragged"), "ragged")
-        .when(F.col("price_label").isNull(), "no_date_column")
-        .when(F.size(lacking) > 0, "missing_column")
-        .otherwise("ok")
-    )
-    return parsed.withColumn("price_label", F.when(~F.col("ragged"), F.get(own_day, 0))).withColumn(
-        "status", status
+    return (
+        with_data_tables(pages.select(*_PAGE, "page_date", "page_kind", "html"), layout)
+        .withColumn("price_label", F.when(~F.col("ragged"), F.get(own_day, 0)))
+        .withColumn("lacking_headers", F.array_except(F.lit(list(layout.required_headers)), "page_headers"))
+        .withColumn("status", F.expr(_STATUS))
     )
 
 
@@ -40,14 +41,13 @@ def _scraped_fields(layout: TableLayout) -> list[Column]:
 
 def page_status(pages: DataFrame, layout: TableLayout = PRICE_LAYOUT) -> DataFrame:
     """For each price page, the column that holds its day's prices, or the reason why it yields none."""
-    row_count = F.aggregate("tables", F.lit(0), lambda total, table: total + F.size(table.rows))
-    return _parse(pages, layout).select(
+    return _parse(pages, layout).selectExpr(
         "page_id",
         "source_id",
         "page_date",
         "status",
         "price_label",
-        F.when(F.col("status") == "ok", row_count).otherwise(0).cast("bigint").alias("price_rows"),
+        "if(status = 'ok', aggregate(tables, 0L, (total, t) -> total + size(t.rows)), 0) AS price_rows",
     )
 
 
@@ -57,7 +57,7 @@ def price_rows(pages: DataFrame, layout: TableLayout = PRICE_LAYOUT, keep_unusab
     With `keep_unusable`, any other page gives one row without cells, whose `status` says what is wrong.
     """
     keep = (*_PAGE, "page_date", "price_label", "status")
-    rows = data_rows(_parse(pages, layout), F.col("status") == "ok", *keep, keep_unusable=keep_unusable)
+    rows = data_rows(_parse(pages, layout), "status = 'ok'", *keep, keep_unusable=keep_unusable)
     return rows.select(
         *_PAGE, "status", "table_ix", "row_ix", *_scraped_fields(layout), F.col("page_date").alias("price_date")
     )
@@ -74,7 +74,7 @@ def other_date_rows(pages: DataFrame, layout: TableLayout = PRICE_LAYOUT) -> Dat
     other_days = F.filter(F.transform("page_headers", dated), lambda column: column.price_date != page_date)
     parsed = _parse(pages, layout).withColumn("other_days", other_days)
     return (
-        data_rows(parsed, (F.col("status") == "ok") & (F.size("other_days") > 0), *_PAGE, "other_days")
+        data_rows(parsed, "status = 'ok' AND size(other_days) > 0", *_PAGE, "other_days")
         .select("*", F.inline_outer("other_days"))
         .select(*_PAGE, "table_ix", "row_ix", "col_ix", *_scraped_fields(layout), "price_date")
     )

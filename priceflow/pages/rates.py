@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from priceflow.functions.dates import spelled_date
 from priceflow.functions.numbers import finite_double
 from priceflow.functions.text import trimmed
+from priceflow.operators.columns import with_costly_columns
 from priceflow.operators.merge import first_per_key
 from priceflow.pages.markup import scan_options
 from priceflow.pages.tables import RATE_LAYOUT, cell_under, data_rows, with_data_tables
@@ -27,22 +28,20 @@ def rate_rows(pages: DataFrame) -> DataFrame:
     """
     page = ("page_id", "fetched_at", "page_date", "from_code", "to_code")
     parsed = with_data_tables(pages.select(*page, "page_kind", "html"), RATE_LAYOUT)
-    texts = {f"{name}_text": cell_under(header) for name, header in RATE_HEADERS.items()}
-    rates = {name: finite_double(f"{name}_text") for name in RATE_HEADERS}
-    unreadable = (F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in RATE_HEADERS)
-    outcome = (
-        F.when(F.col("rate_date").isNull(), "bad_date")
-        .when(F.greatest(*unreadable), "bad_number")
-        .when(F.col("average_rate").isNull(), "no_average")
-        .otherwise("ok")
-    )
-    sound = (F.when(F.col("outcome") == "ok", F.col(name)).alias(name) for name in RATE_HEADERS)
+    texts = {f"{name}_text": cell_under(header) for name, header in {"date": "Date", **RATE_HEADERS}.items()}
+    values = {"rate_date": spelled_date("date_text"), **{name: finite_double(f"{name}_text") for name in RATE_HEADERS}}
+    unreadable = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in RATE_HEADERS)
+    outcome = f"""CASE
+        WHEN rate_date IS NULL THEN 'bad_date'
+        WHEN {unreadable} THEN 'bad_number'
+        WHEN average_rate IS NULL THEN 'no_average'
+        ELSE 'ok'
+    END"""
+    sound = (f"if(outcome = 'ok', {name}, NULL) AS {name}" for name in RATE_HEADERS)
     return (
-        data_rows(parsed, ~F.col("ragged"), *page)
-        .withColumns({"date_text": cell_under("Date"), **texts})
-        .withColumns({"rate_date": spelled_date("date_text"), **rates})
-        .withColumn("outcome", outcome)
-        .select(*page, "table_ix", "row_ix", "cells", "rate_date", *sound, "outcome")
+        with_costly_columns(data_rows(parsed, "NOT ragged", *page).withColumns(texts), values)
+        .withColumn("outcome", F.expr(outcome))
+        .selectExpr(*page, "table_ix", "row_ix", "cells", "rate_date", *sound, "outcome")
     )
 
 

@@ -52,71 +52,72 @@ def table_rows(pages: DataFrame) -> DataFrame:
     )
 
 
+# How a page's grids become its data tables. Each step rewrites the list `tables`.
+_TABLE_STEPS = (
+    # Number the tables, and find the first row of each that has one of the `required` headers.
+    """transform(tables, (grid, table_ix) -> named_struct(
+        'table_ix', table_ix,
+        'header_row_ix', int(array_position(
+            transform(grid, cells -> exists(cells, cell -> array_contains(required, lower(cell)))), true
+        )) - 1,
+        'grid', grid
+    ))""",
+    "filter(tables, t -> t.header_row_ix >= 0)",
+    # Split each table into its header and the data rows below it.
+    """transform(tables, t -> named_struct(
+        'table_ix', t.table_ix,
+        'header_row_ix', t.header_row_ix,
+        'headers', t.grid[t.header_row_ix],
+        'rows', filter(
+            transform(t.grid, (cells, row_ix) -> named_struct('row_ix', row_ix, 'cells', cells)),
+            r -> r.row_ix > t.header_row_ix AND exists(r.cells, cell -> keep_blank_rows OR cell <> '')
+        )
+    ))""",
+    "filter(tables, t -> size(t.rows) > 0)",
+    """transform(tables, t -> struct(
+        t.table_ix, t.header_row_ix, t.headers, t.rows, array_max(transform(t.rows, r -> size(r.cells))) AS widest
+    ))""",
+)
+
+
 def with_data_tables(pages: DataFrame, *layouts: TableLayout) -> DataFrame:
     """The pages of the layouts' kinds, with three columns in place of `html`.
 
     `tables` lists the tables that have a header and data below it: table_ix, header_row_ix, headers,
-    rows (row_ix, cells), widest and ragged, which says that the widest row and the header differ in width.
-    `ragged` is true if any of them is; cells can then not be trusted to stand under their headers.
+    rows (row_ix, cells) and widest, the most cells in a row.
+    `ragged` is true if in any table the widest row and the header differ in width; cells can then not be
+    trusted to stand under their headers.
     `page_headers` lists the distinct headers of all tables in order of first appearance.
     """
     kind = F.col("page_kind")
-    required = F.coalesce(
-        *(
-            F.when(kind == layout.page_kind, F.lit([header.lower() for header in layout.required_headers]))
-            for layout in layouts
-        )
+    required = (
+        F.when(kind == layout.page_kind, F.lit([header.lower() for header in layout.required_headers]))
+        for layout in layouts
     )
-    keep_blank = kind.isin([layout.page_kind for layout in layouts if layout.keep_blank_rows])
-
-    def locate_header(grid: Column, table_ix: Column) -> Column:
-        hits = F.transform(grid, lambda cells: F.exists(cells, lambda c: F.array_contains(required, F.lower(c))))
-        header_row_ix = (F.array_position(hits, True) - 1).cast("int")
-        return F.struct(table_ix.alias("table_ix"), header_row_ix.alias("header_row_ix"), grid.alias("grid"))
-
-    def split_at_header(table: Column) -> Column:
-        def is_data(row: Column) -> Column:
-            has_text = F.size(F.array_remove(row.cells, "")) > 0
-            return (row.row_ix > table.header_row_ix) & (F.size(row.cells) > 0) & (keep_blank | has_text)
-
-        numbered = F.transform(table.grid, lambda cells, ix: F.struct(ix.alias("row_ix"), cells.alias("cells")))
-        return F.struct(
-            table.table_ix.alias("table_ix"),
-            table.header_row_ix.alias("header_row_ix"),
-            F.get(table.grid, table.header_row_ix).alias("headers"),
-            F.filter(numbered, is_data).alias("rows"),
-        )
-
-    def measure(table: Column) -> Column:
-        widest = F.array_max(F.transform(table.rows, lambda row: F.size(row.cells)))
-        return table.withField("widest", widest).withField("ragged", widest != F.size(table.headers))
-
-    headed = F.filter(F.transform("grids", locate_header), lambda table: table.header_row_ix >= 0)
-    filled = F.filter(F.transform(headed, split_at_header), lambda table: F.size(table.rows) > 0)
-    return (
-        with_grids(pages.where(kind.isin([layout.page_kind for layout in layouts])))
-        .withColumn("tables", F.transform(filled, measure))
-        .drop("grids")
-        .withColumns(
-            {
-                "ragged": F.array_contains("tables.ragged", True),
-                "page_headers": F.array_distinct(F.flatten("tables.headers")),
-            }
-        )
+    settings = {
+        "required": F.coalesce(*required),
+        "keep_blank_rows": kind.isin([layout.page_kind for layout in layouts if layout.keep_blank_rows]),
+    }
+    parsed = with_grids(pages.where(kind.isin([layout.page_kind for layout in layouts])))
+    parsed = parsed.withColumnRenamed("grids", "tables").withColumns(settings)
+    for step in _TABLE_STEPS:
+        parsed = parsed.withColumn("tables", F.expr(step))
+    return parsed.drop(*settings).selectExpr(
+        "*",
+        "exists(tables, t -> t.widest <> size(t.headers)) AS ragged",
+        "array_distinct(flatten(tables.headers)) AS page_headers",
     )
 
 
-def data_rows(pages: DataFrame, usable: Column, *keep: str | Column, keep_unusable: bool = False) -> DataFrame:
-    """One row per data row of the `usable` pages: `keep`, table_ix, headers, row_ix and cells.
+def data_rows(pages: DataFrame, usable: str, *keep: str, keep_unusable: bool = False) -> DataFrame:
+    """One row per data row of the pages that meet the condition `usable`: `keep`, table_ix, headers, row_ix, cells.
 
     With `keep_unusable`, every other page gives one row in which those four are null. The condition goes
     into the generator because a filter would be pushed down and work the tables out a second time.
     """
-    unnest = F.inline_outer if keep_unusable else F.inline
-    tables = pages.select(*keep, unnest(F.when(usable, F.col("tables"))))
-    return tables.select("*", unnest(F.when(~F.col("ragged"), F.col("rows")))).drop(
-        "header_row_ix", "rows", "widest", "ragged"
-    )
+    unnest = "inline_outer" if keep_unusable else "inline"
+    tables = pages.selectExpr(*keep, f"{unnest}(CASE WHEN {usable} THEN tables END)")
+    return tables.selectExpr(*keep, "table_ix", "headers", "inline_outer(rows)")
 
 
 def cell_under(header: Column | str) -> Column:
@@ -127,14 +128,14 @@ def cell_under(header: Column | str) -> Column:
 def table_headers(pages: DataFrame) -> DataFrame:
     """One row per data table of the price and rate pages: its header and its size."""
     parsed = with_data_tables(pages.select("page_id", "page_kind", "html"), PRICE_LAYOUT, RATE_LAYOUT)
-    return parsed.select("page_id", F.inline(F.coalesce("tables", F.array()))).select(
+    return parsed.select("page_id", F.inline(F.coalesce("tables", F.array()))).selectExpr(
         "page_id",
         "table_ix",
         "header_row_ix",
         "headers",
-        F.size("rows").cast("bigint").alias("data_rows"),
+        "bigint(size(rows)) AS data_rows",
         "widest",
-        "ragged",
+        "widest <> size(headers) AS ragged",
     )
 
 
@@ -142,7 +143,7 @@ def table_cells(pages: DataFrame) -> DataFrame:
     """Each page's tables united by header, one row per cell, so that changing headers are data, not schema."""
     parsed = with_data_tables(pages.select("page_id", "page_kind", "html"), PRICE_LAYOUT, RATE_LAYOUT)
     return (
-        data_rows(parsed, ~F.col("ragged"), "page_id", "page_headers")
+        data_rows(parsed, "NOT ragged", "page_id", "page_headers")
         .select("*", F.posexplode_outer("page_headers").alias("col_ix", "header"))
         .select("page_id", "table_ix", "row_ix", "col_ix", "header", cell_under(F.col("header")).alias("cell_text"))
     )

@@ -57,7 +57,8 @@ def key_violations(rows: DataFrame, table: Table) -> DataFrame:
     groups = groups.withColumn("strict", (complete & (copies > 1)).cast("bigint"))
     texts = {name: name_key(name) for name in key if table.schema[name].dataType == StringType()}
     if texts:
-        groups = groups.withColumns(texts).groupBy(*key).agg(F.sum(copies).alias("copies"), F.sum("strict").alias("strict"))
+        sums = (F.sum(name).alias(name) for name in ("copies", "strict"))
+        groups = groups.withColumns(texts).groupBy(*key).agg(*sums)
     return groups.select(
         F.lit(table.name).alias("table_name"),
         F.zeroifnull(F.sum(copies)).alias("row_count"),

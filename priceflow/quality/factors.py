@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from priceflow.conversion.rates import codes_as
 from priceflow.conversion.si_units import with_standard_unit
 from priceflow.conversion.unit_chains import rooted_units, unit_closure
 from priceflow.functions.numbers import is_positive_finite
+from priceflow.settings import DOLLAR
 
 
 def rate_findings(rates: DataFrame, max_jump: float = 3.0) -> DataFrame:
@@ -38,6 +40,20 @@ def rate_findings(rates: DataFrame, max_jump: float = 3.0) -> DataFrame:
     )
 
 
+def with_price_counts(findings: DataFrame, prices: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Add to `rate_findings` how many of the `dollar_prices` were converted at the faulty rate."""
+    converted = (
+        prices.where(F.col("currency_code") != DOLLAR)
+        .groupBy(F.col("input_currency_id").alias("to_currency_id"), "rate_date")
+        .agg(F.count("*").alias("price_count"), F.lit(DOLLAR).alias("from_code"))
+    )
+    return (
+        findings.join(codes_as(currencies, "from"), "from_currency_id", "left")
+        .join(converted, ["from_code", "to_currency_id", "rate_date"], "left")
+        .select(*findings.columns, F.zeroifnull("price_count").alias("price_count"))
+    )
+
+
 def unit_factor_conflicts(
     units: DataFrame, configs: DataFrame, raw_prices: DataFrame, tolerance: float = 0.001
 ) -> DataFrame:

@@ -4,19 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from priceflow.conversion import dollars
 from priceflow.quality import constraints, factors, lineage, product_names
 from priceflow.settings import RUN_DATE
 from priceflow.sources.store import PriceStore, read_table, read_tables
-from priceflow.tables import (
-    EXCHANGE_RATES,
-    LANDED_PAGES,
-    PRODUCT_CONFIGS,
-    PRODUCTS,
-    RAW_PRICES,
-    SOURCES,
-    STANDARD_PRICES,
-    UNITS,
-)
+from priceflow.tables import LANDED_PAGES, PRODUCT_CONFIGS, PRODUCTS, RAW_PRICES, SOURCES, STANDARD_PRICES, UNITS
 
 
 def unique_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +48,10 @@ def product_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exchange_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rates that are unusable, contradict their own bounds or leap away from their neighbours."""
-    return factors.rate_findings(read_table(spark, data_dir, EXCHANGE_RATES))
+    """Stored rates that are unusable, contradict their bounds or spike, and how many dollar prices rest on each."""
+    raw, configs, currencies, rates = read_tables(spark, data_dir, *dollars.INPUT_TABLES)
+    prices = dollars.dollar_prices(raw, configs, currencies, rates)
+    return factors.with_price_counts(factors.rate_findings(rates), prices, currencies)
 
 
 def unit_factor_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+-- uses: usd_prices
 WITH usable AS (
     SELECT *, lag(average_rate) OVER pair AS earlier, lead(average_rate) OVER pair AS later
     FROM exchange_rates WHERE average_rate > 0 AND isfinite(average_rate)
@@ -11,5 +12,10 @@ WITH usable AS (
     WHERE average_rate > 3 * earlier AND average_rate > 3 * later
         OR 3 * average_rate < earlier AND 3 * average_rate < later
 )
-SELECT rate_id, finding, rate_date, from_currency_id, to_currency_id, average_rate
-FROM findings JOIN exchange_rates USING (rate_id)
+SELECT rate_id, finding, rate_date, from_currency_id, to_currency_id, average_rate, (
+    SELECT count(*) FROM usd_prices p
+    WHERE f.currency_code = 'USD' AND t.currency_code <> 'USD'
+        AND p.currency_code = t.currency_code AND p.rate_date = r.rate_date
+) AS price_count
+FROM findings JOIN exchange_rates r USING (rate_id)
+LEFT JOIN currencies f ON f.currency_id = from_currency_id LEFT JOIN currencies t ON t.currency_id = to_currency_id

@@ -23,7 +23,7 @@ REJECTED_ANSWERS = Table("rejected_answers", "audit", upsert_key=("remarks_key",
 
 def store_landed_replies(store: PriceStore) -> DataFrame:
     """Flatten the replies that landed with the pages into a table, rejected ones with their text."""
-    return store.replace(PAGE_UNITS, flatten_replies(store.read(LANDED_PAGES), "page_id"))
+    return store.replace(PAGE_UNITS, flatten_replies(store.read(LANDED_PAGES), "page_id")).rows
 
 
 def keyed_remarks(pages: DataFrame) -> DataFrame:

@@ -16,4 +16,4 @@ DOLLAR = "USD"
 
 # Dollar rates are collected from this year on, for these currencies.
 FIRST_RATE_YEAR = 2019
-COLLECTED_CURRENCIES = tuple("AUD BRL CAD CHF CNY EUR GBP HKD INR JPY KRW MXN NOK NZD SEK SGD TRY ZAR".split())
+COLLECTED_CURRENCIES = tuple("EUR GBP AUD CAD JPY CHF CNY SEK NZD MXN SGD HKD NOK KRW TRY BRL ZAR INR".split())

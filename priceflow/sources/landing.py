@@ -23,15 +23,9 @@ def pages_to_parse(store: PriceStore) -> DataFrame:
 
 def read_stream(store: PriceStore, table: Table, files_per_batch: int) -> DataFrame:
     """A landed input as a stream: the files that appear in its folder, and those that jobs add to it."""
-    path = store.export_path(table)
     if not store.has(table):
-        raise FileNotFoundError(f"Nothing has landed at {path}")
-
-    def watch(pattern: str, **options) -> DataFrame:
-        reader = store.spark.readStream.schema(table.ddl).options(maxFilesPerTrigger=files_per_batch, **options)
-        return reader.parquet(pattern)
-
-    # Written as a pattern, the path may also be a single file, which the file source otherwise refuses.
-    folder, _, name = path.rpartition("/")
-    added = watch(store.path(table.namespace, table.name, "write=*-insert-*"), recursiveFileLookup=True)
-    return watch(f"{folder}/{{{name}}}").unionByName(added)
+        raise FileNotFoundError(f"Nothing has landed at {store.export_path(table)}")
+    reader = store.spark.readStream.schema(table.ddl)
+    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(
+        store.arrival_pattern(table)
+    )

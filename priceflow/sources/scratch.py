@@ -5,10 +5,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from priceflow.sources import files
+from priceflow.sources.measures import Measures, write_measured
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -33,17 +35,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and continue from the written table.
 
     The result outlives any executor and has no lineage. Spark also knows its true size, so it is
     broadcast in later joins only if it really is small.
     """
     path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, measures: Measures, keep: str = "true") -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize` the rows that meet the condition `keep`, and take measures of all rows in the same pass."""
+    path = new_folder(rows.sparkSession, "stage")
+    measured = write_measured(rows, lambda observed: observed.where(keep).write.parquet(path), measures)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the scratch folders that were made inside it."""

@@ -11,22 +11,36 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceflow.functions.dates import NO_DATES, DateSpan, falls_in, utc_now
+from priceflow.functions.dates import DateSpan, falls_in, utc_now
 from priceflow.operators.columns import require_columns
 from priceflow.operators.merge import last_per_key, with_new_ids
 from priceflow.sources import files, scratch
+from priceflow.sources.measures import as_columns, span_measures, span_of, write_measured
 from priceflow.tables import LANDED_TABLES, STORED_TABLES, Table
 
 _REPLACE, _APPEND, _INSERT, _UPSERT = "replace", "append", "insert", "upsert"
+_LATEST_CHANGES = 8
 _WRITE_FOLDER = re.compile(r"/(write=(\d+)-([a-z]+)-([^/]*))(?:/_SUCCESS)?$")
 
 
-class _Write(NamedTuple):
+class Written(NamedTuple):
+    """The rows of one write, read back, their number, and for a dated table the days that they cover.
+
+    They may carry more columns than the table declares, which `PriceStore.read` leaves out.
+    """
+
+    rows: DataFrame
+    row_count: int
+    dates: DateSpan | None
+
+
+class _Change(NamedTuple):
     number: int
     kind: str
     batch: str
@@ -36,9 +50,7 @@ class _Write(NamedTuple):
 class PriceStore:
     """The tables under `root`. With a `base`, they start as that store's tables, which stay untouched.
 
-    Every writing method returns the rows that it wrote, read back. They may carry more columns than the
-    table declares, such as the page that a price came from; `read` leaves those out. A write that names a
-    `batch` happens once: repeating it returns the rows of the first attempt that finished.
+    A write that names a `batch` happens once: repeating it returns what the first finished attempt wrote.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: PriceStore | None = None):
@@ -58,27 +70,33 @@ class PriceStore:
         """Where the table's export lies, or for a landed input the folder that it lands in."""
         return self.base.export_path(table) if self.base else self.path(f"{table.name}.parquet")
 
+    def arrival_pattern(self, table: Table) -> str:
+        """A pattern for all that arrives for a landed input, whether in its folder or through `insert`."""
+        if self.base:
+            return self.base.arrival_pattern(table)
+        return self.path(f"{{{table.name}.parquet,{table.namespace}/{table.name}/write=*-{_INSERT}-*}}")
+
     def has(self, table: Table) -> bool:
-        return bool(self._writes(table)) or self._has_start(table)
+        return bool(self._changes(table)) or self._has_start(table)
 
     def has_batch(self, table: Table, batch: str) -> bool:
-        return any(write.batch == batch for write in self._writes(table))
+        return any(change.batch == batch for change in self._changes(table))
 
     def read(self, table: Table, dates: DateSpan | None = None) -> DataFrame:
         """The table as it stands now; later writes don't show. `dates` prunes a dated table to a span."""
-        writes = self._writes(table)
-        replaced_at = max((write.number for write in writes if write.kind == _REPLACE), default=0)
-        additions = [write for write in writes if write.number >= replaced_at and write.kind != _UPSERT]
-        upserts = [write for write in writes if write.number > replaced_at and write.kind == _UPSERT]
+        changes = self._changes(table)
+        replaced_at = max((change.number for change in changes if change.kind == _REPLACE), default=0)
+        additions = [change for change in changes if change.number >= replaced_at and change.kind != _UPSERT]
+        upserts = [change for change in changes if change.number > replaced_at and change.kind == _UPSERT]
 
         parts = []
-        if not writes or (not replaced_at and self._has_start(table)):
+        if not changes or (not replaced_at and self._has_start(table)):
             parts.append(self._read_start(table, dates))
         if additions:
-            parts.append(self._read_writes(table, additions, dates).drop("write"))
+            parts.append(self._read_changes(table, additions, dates).drop("write"))
         if upserts:
             key = list(table.upsert_key or [table.id])
-            newest = self._read_writes(table, upserts, dates)
+            newest = self._read_changes(table, upserts, dates)
             parts = [part.join(newest, key, "left_anti").select(part.columns) for part in parts]
             parts.append((last_per_key(newest, key, ["write"]) if upserts[1:] else newest).drop("write"))
         rows = reduce(DataFrame.unionByName, parts)
@@ -86,49 +104,57 @@ class PriceStore:
 
     def read_or_empty(self, table: Table, dates: DateSpan | None = None) -> DataFrame:
         """Like `read`, for the tables that a job keeps for itself and that its first run doesn't find."""
-        if self.has(table):
-            return self.read(table, dates)
-        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in table.schema)
-        return self.spark.range(0).select(*nulls).limit(0)
+        return self.read(table, dates) if self.has(table) else _declared(self.spark.range(0).select(), table).limit(0)
 
     def insert(
         self, table: Table, rows: DataFrame, batch: str = "", key: Sequence[str] = (), order: Sequence[str] = ()
-    ) -> DataFrame:
-        """Add rows under new ids. `key`, by default the table's own, and `order` are as in `with_new_ids`."""
-        numbered = with_new_ids(rows, table.id, self.highest_id(table), key or table.unique_key, order)
+    ) -> Written:
+        """Add rows under new ids.
+
+        The large, dated tables are numbered by the tasks that write them, each within a range of its own.
+        That needs no shuffle, and since a task's files count whole or not at all, no retry can repeat an id.
+        The others get compact ids from `with_new_ids`, by `key`, which defaults to the table's, and `order`.
+        """
+        above = self.highest_id(table)
         if "last_update" in table.columns:
-            numbered = numbered.withColumn("last_update", utc_now())
+            rows = rows.withColumn("last_update", utc_now())
+        if table.dated_by:
+            numbered = _laid_out(rows, table).withColumn(table.id, F.monotonically_increasing_id() + (above + 1))
+        else:
+            numbered = with_new_ids(rows, table.id, above, key or table.unique_key, order)
         return self._write(table, numbered, _INSERT, batch)
 
-    def append(self, table: Table, rows: DataFrame, batch: str = "") -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, batch: str = "") -> Written:
         """Add rows as they are."""
-        return self._write(table, rows, _APPEND, batch)
+        return self._write(table, _laid_out(rows, table), _APPEND, batch)
 
-    def upsert(self, table: Table, rows: DataFrame, batch: str = "") -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame, batch: str = "") -> Written:
         """Add rows, each in place of any with its upsert key. Only these rows are written.
 
         A row of a dated table must keep its date.
         """
-        return self._write(table, rows, _UPSERT, batch)
+        return self._write(table, _laid_out(rows, table), _UPSERT, batch)
 
-    def replace(self, table: Table, rows: DataFrame, batch: str = "") -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, batch: str = "") -> Written:
         """Make these rows the whole table."""
-        return self._write(table, rows, _REPLACE, batch)
+        return self._write(table, _laid_out(rows, table), _REPLACE, batch)
 
-    def compact(self, table: Table) -> DataFrame:
+    def compact(self, table: Table) -> Written:
         """Fold all changes into one folder, after which reads need no other."""
-        return self.replace(table, self.read(table))
+        return self.replace(table, self.read(table.traced))
 
     def highest_id(self, table: Table) -> int:
         """The id above which all ids are free.
 
         Ids that other tables refer to count as taken even if their row is missing: a new row under such
-        an id would silently adopt the orphans. After one insert, its own rows hold the highest id.
+        an id would silently adopt the orphans. Any inserted row lies above all that came before it, so if
+        the latest changes hold one, they alone are read.
         """
-        writes = self._writes(table)
-        if writes and writes[-1].kind == _INSERT:
-            highest = self._read_writes(table, writes[-1:]).agg(F.max(table.id)).first()[0]
-            if highest is not None:
+        latest = list(takewhile(lambda change: change.kind != _REPLACE, self._changes(table)[::-1]))[:_LATEST_CHANGES]
+        if latest:
+            found = f"max({table.id})", f"bool_or(split_part(write, '-', 2) = '{_INSERT}')"
+            highest, any_inserted = self._read_changes(table, latest).selectExpr(*found).first()
+            if any_inserted:
                 return highest
         taken = [self.read_or_empty(table).select(table.id)] + [
             self.read_or_empty(child).select(column)
@@ -138,11 +164,11 @@ class PriceStore:
         ]
         return max(reduce(DataFrame.union, taken).agg(F.max(table.id)).first()[0] or 0, 0)
 
-    def _writes(self, table: Table, finished_only: bool = True) -> list[_Write]:
+    def _changes(self, table: Table, finished_only: bool = True) -> list[_Change]:
         pattern = self.path(table.namespace, table.name, "write=*/_SUCCESS" if finished_only else "write=*")
         found = (_WRITE_FOLDER.search(path).groups() for path in files.matching(self.spark, pattern))
         return sorted(
-            _Write(int(number), kind, batch, self.path(table.namespace, table.name, name))
+            _Change(int(number), kind, batch, self.path(table.namespace, table.name, name))
             for name, number, kind, batch in found
         )
 
@@ -155,41 +181,50 @@ class PriceStore:
         reader = self.spark.read.schema(table.ddl) if table.ddl else self.spark.read
         return reader.parquet(self.export_path(table))
 
-    def _read_writes(self, table: Table, writes: list[_Write], dates: DateSpan | None = None) -> DataFrame:
+    def _read_changes(self, table: Table, changes: list[_Change], dates: DateSpan | None = None) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path(table.namespace, table.name))
         if table.ddl:
             reader = reader.schema(f"{table.ddl}, write string" + (", month date" if table.dated_by else ""))
-        rows = reader.parquet(*(write.folder for write in writes))
+        rows = reader.parquet(*(change.folder for change in changes))
         if dates:
             rows = rows.where(falls_in("month", (dates[0].replace(day=1), dates[1])))
         return rows.drop("month") if table.dated_by else rows
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, batch: str) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, kind: str, batch: str) -> Written:
         if not re.fullmatch(r"[\w.-]*", batch, re.ASCII):
             raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
         if table.ddl:
-            rows = _conform(rows, table)
-        folder = batch and next((write.folder for write in self._writes(table) if write.batch == batch), "")
+            require_columns(rows, table.required, f"Rows for {table.name}")
+            rows = _declared(rows, table)
+        partitions = ["month"] if table.dated_by else []
+        measures = {"row_count": "count(*)", **(span_measures(table.dated_by) if table.dated_by else {})}
+
+        folder = batch and next((change.folder for change in self._changes(table) if change.batch == batch), "")
+        measured = None
         if not folder:
-            number = 1 + max((write.number for write in self._writes(table, finished_only=False)), default=0)
+            number = 1 + max((change.number for change in self._changes(table, finished_only=False)), default=0)
             folder = self.path(table.namespace, table.name, f"write={number:09d}-{kind}-{batch}")
-            if table.dated_by:
-                by_month = rows.withColumn("month", F.trunc(table.dated_by, "month"))
-                by_month.hint("rebalance", "month").write.partitionBy("month").parquet(folder)
-            else:
-                rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+            measured = write_measured(rows, lambda new: new.write.partitionBy(partitions).parquet(folder), measures)
+        written = self.spark.read.schema(rows.schema).parquet(folder).drop(*partitions)
+        measured = measured or written.agg(*as_columns(measures)).first()
+        return Written(written, measured["row_count"], span_of(measured) if table.dated_by else None)
+
 
+def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
+    """Gather a dated table's rows by month, for few and full files. Spark splits a large month over many tasks."""
+    if not table.dated_by:
+        return rows
+    return rows.withColumn("month", F.trunc(table.dated_by, "month")).hint("rebalance", "month")
 
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    """The declared columns with their declared types, optional ones filled with null, then all others."""
-    require_columns(rows, table.required, f"Rows for {table.name}")
+
+def _declared(rows: DataFrame, table: Table) -> DataFrame:
+    """The declared columns with their declared types, absent ones filled with null, then all others."""
     present = rows.columns
     declared = (
-        (F.col(column.name) if column.name in present else F.lit(None)).cast(column.dataType).alias(column.name)
+        f"CAST({column.name if column.name in present else 'NULL'} AS {column.dataType.simpleString()}) {column.name}"
         for column in table.schema
     )
-    return rows.select(*declared, *(name for name in present if name not in table.columns))
+    return rows.selectExpr(*declared, *(name for name in present if name not in table.columns))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -199,9 +234,3 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, data_dir, table) for table in tables]
-
-
-def date_span(rows: DataFrame, start: str, end: str | None = None) -> DateSpan:
-    """The days that a batch's `start` column, or its `start` to `end` ranges, cover; to prune reads by."""
-    first, last = rows.agg(F.min(start).cast("date"), F.max(end or start).cast("date")).first()
-    return (first, last) if first else NO_DATES

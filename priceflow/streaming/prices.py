@@ -1,8 +1,8 @@
 """Loading prices as they land.
 
-The first arrival of a price wins, but files need not be picked up in order of arrival. So each stream notes
-which row it took every price from, its claim. If an earlier arrival turns up later, it takes the price over
-under the same id. Prices that the stream didn't write itself are never touched.
+The first arrival of a price wins, but files need not be picked up in order of arrival. So each price notes
+the stream and the row that it came from. If an earlier arrival turns up later, it takes the price over under
+the same id. Prices that the stream didn't write itself are never touched.
 """
 
 from collections.abc import Sequence
@@ -11,86 +11,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from priceflow.functions.dates import utc_now
-from priceflow.intake.feed import check_prices, is_valid
+from priceflow.functions.dates import DateSpan, utc_now
+from priceflow.intake.feed import is_valid
 from priceflow.intake.matching import stored_config_map
-from priceflow.jobs.extract import PAGE_ROW, REJECTED_PAGE_ROWS
-from priceflow.jobs.feed import load_feed
-from priceflow.jobs.loads import Load, insert_raw_prices
+from priceflow.jobs.extract import PAGE_ROW, REJECTED_PAGE_ROWS, stage_pages
+from priceflow.jobs.feed import REJECTED_FEED_ROWS, stage_feed
+from priceflow.jobs.loads import Staged, load_raw_prices
 from priceflow.jobs.standardize import insert_standard_prices
 from priceflow.operators.merge import first_per_key
-from priceflow.pages.prices import price_rows
+from priceflow.operators.together import together
+from priceflow.pages.tables import PRICE_LAYOUT, TableLayout
 from priceflow.sources.landing import read_stream, spread_for_parsing
 from priceflow.sources.scratch import materialize
-from priceflow.sources.store import PriceStore, date_span
-from priceflow.streaming.runner import Pace, start_stream
+from priceflow.sources.store import PriceStore, Written
+from priceflow.streaming.runner import Batch, Pace, start_stream
 from priceflow.tables import LANDED_PAGES, PRICE_FEED, PRICE_KEY, RAW_PRICES, STANDARD_PRICES, Table
 
-_CLAIMED = "raw_data_id bigint, source_id bigint, product_config_id bigint, price_date date"
-FEED_CLAIMS = Table("feed_claims", "streams", f"{_CLAIMED}, seq bigint")
-PAGE_CLAIMS = Table("page_claims", "streams", f"{_CLAIMED}, page_id bigint, table_ix int, row_ix int")
+FEED_LOAD, PAGE_LOAD = "feed-load", "page-load"
+
 UNUSABLE_PAGES = Table("unusable_pages", "audit", upsert_key=("page_id",))
 
 
-def _earlier_arrivals(held: DataFrame, checked: DataFrame, order: Sequence[str]) -> DataFrame | None:
-    """The batch's rows that arrived before the row holding their price, with its id; None if in order."""
-    lowest = checked.agg(F.min(order[0])).first()[0]
-    if held.where(F.col(order[0]) > lowest).isEmpty():
+def prices_written_by(store: PriceStore, stream: str, dates: DateSpan | None = None) -> DataFrame:
+    """The raw prices that a stream wrote, with their origin."""
+    return store.read(RAW_PRICES.traced, dates).where(F.col("stream") == stream)
+
+
+def _take_over(store: PriceStore, staged: Staged, order: Sequence[str], batch: Batch) -> Written | None:
+    """Correct the stream's prices for which the batch brings an earlier arrival; None if there are none."""
+    if batch.is_first:
         return None
-    firsts = first_per_key(checked.where(is_valid()), PRICE_KEY, order)
-    holders = first_per_key(held.join(firsts, list(PRICE_KEY), "left_semi"), PRICE_KEY, order)
-    holders = holders.select(*PRICE_KEY, "raw_data_id", F.struct(*order).alias("holder"))
-    return firsts.join(holders, list(PRICE_KEY)).where(F.struct(*order) < F.col("holder"))
-
-
-def _settle_claims(store: PriceStore, claims: Table, load: Load, order: Sequence[str], batch: str) -> DataFrame | None:
-    """Note the batch's claims, and correct the prices that it takes over. Returns those, or None."""
-    columns = ["raw_data_id", *PRICE_KEY, *order, "price_value", "product_category"]
-    claimed = load.inserted.select(*columns, F.lit(False).alias("taken_over"))
-    earlier = _earlier_arrivals(store.read(claims), load.checked, order) if store.has(claims) else None
-    if earlier is None:
-        store.append(claims, claimed, batch)
+    # Usually no stored price came later than the batch's first row, and Spark drops the join unrun.
+    first_arrival = staged.rows.agg(F.min(order[0])).first()[0]
+    later = prices_written_by(store, batch.stream, staged.dates).where(F.col(order[0]) > first_arrival)
+    held = later.select("raw_data_id", *PRICE_KEY, "stream", F.struct(*order).alias("holder"))
+    valid = staged.rows.where(is_valid()).select(*PRICE_KEY, "price_value", "product_category", *order)
+    earlier = valid.join(held, list(PRICE_KEY)).where(F.struct(*order) < F.col("holder")).drop("holder")
+    earliest = materialize(first_per_key(earlier, ["raw_data_id"], order))
+    name = f"{batch.name}-earlier"
+    if earliest.isEmpty() and not store.has_batch(RAW_PRICES, name):
         return None
-    written = store.append(claims, claimed.union(earlier.select(*columns, F.lit(True))), batch)
-    taken_over = written.where("taken_over").withColumn("last_update", utc_now()).select(RAW_PRICES.columns)
-    return None if taken_over.isEmpty() else store.upsert(RAW_PRICES, taken_over, f"{batch}-earlier")
+    return store.upsert(RAW_PRICES, earliest.withColumn("last_update", utc_now()), name)
 
 
 def start_feed_load(store: PriceStore, pace: Pace = Pace()) -> StreamingQuery:
     """Load the feed into the raw table, by the rules of `load_feed`."""
 
-    def handle(feed: DataFrame, batch: str) -> None:
-        _settle_claims(store, FEED_CLAIMS, load_feed(store, feed, batch), ["seq"], batch)
+    def handle(feed: DataFrame, batch: Batch) -> None:
+        staged = stage_feed(store, feed)
+        _take_over(store, staged, ["seq"], batch)
+        load_raw_prices(store, staged, ["seq"], REJECTED_FEED_ROWS, batch.name, batch.stream)
 
-    return start_stream(store, "feed-load", read_stream(store, PRICE_FEED, pace.files_per_batch), handle, pace)
+    return start_stream(store, FEED_LOAD, read_stream(store, PRICE_FEED, pace.files_per_batch), handle, pace)
 
 
-def prices_from_feed(store: PriceStore) -> DataFrame:
-    """The raw prices that `start_feed_load` wrote, with the `seq` of the row that each came from."""
-    claims = store.read_or_empty(FEED_CLAIMS).groupBy("raw_data_id").agg(F.min("seq").alias("seq"))
-    return store.read(RAW_PRICES).join(claims, "raw_data_id")
+def _correct_standard_prices(store: PriceStore, corrected: Written, batch: Batch) -> None:
+    linked = store.read(STANDARD_PRICES, corrected.dates).drop("price_usd", "last_update")
+    prices = corrected.rows.selectExpr("raw_data_id", "price_value AS price_usd", "last_update")
+    store.upsert(STANDARD_PRICES, linked.join(prices, "raw_data_id"), f"{batch.name}-earlier")
 
 
-def start_page_load(store: PriceStore, pace: Pace = Pace()) -> StreamingQuery:
+def start_page_load(store: PriceStore, pace: Pace = Pace(), layout: TableLayout = PRICE_LAYOUT) -> StreamingQuery:
     """Turn price pages into raw prices, and those into standardized ones. No date window applies."""
 
-    def handle(pages: DataFrame, batch: str) -> None:
-        rows = price_rows(spread_for_parsing(pages), keep_unusable=True)
-        checked = materialize(check_prices(rows, stored_config_map(store)))
-        usable = F.col("status") == "ok"
-        store.upsert(UNUSABLE_PAGES, checked.where(~usable).select("page_id", "source_id", "status"), batch)
-        load = insert_raw_prices(store, checked.where(usable), PAGE_ROW, REJECTED_PAGE_ROWS, batch)
-        corrected = _settle_claims(store, PAGE_CLAIMS, load, PAGE_ROW, batch)
-        insert_standard_prices(store, load.inserted, date_span(load.inserted, "price_date"), batch)
-        if corrected is not None:
-            linked = store.read(STANDARD_PRICES, date_span(corrected, "price_date")).drop("price_usd", "last_update")
-            prices = corrected.select("raw_data_id", F.col("price_value").alias("price_usd"), "last_update")
-            store.upsert(STANDARD_PRICES, linked.join(prices, "raw_data_id"), f"{batch}-earlier")
+    def handle(pages: DataFrame, batch: Batch) -> None:
+        staged, statuses = stage_pages(spread_for_parsing(pages), stored_config_map(store), layout)
+        if corrected := _take_over(store, staged, PAGE_ROW, batch):
+            _correct_standard_prices(store, corrected, batch)
+        load, _ = together(
+            store.spark,
+            lambda: load_raw_prices(store, staged, PAGE_ROW, REJECTED_PAGE_ROWS, batch.name, batch.stream),
+            lambda: store.upsert(UNUSABLE_PAGES, statuses.where("status <> 'ok'"), batch.name),
+        )
+        insert_standard_prices(store, load.inserted, staged.dates, batch.name)
 
-    return start_stream(store, "page-load", read_stream(store, LANDED_PAGES, pace.files_per_batch), handle, pace)
+    return start_stream(store, PAGE_LOAD, read_stream(store, LANDED_PAGES, pace.files_per_batch), handle, pace)
 
 
-def prices_from_pages(store: PriceStore) -> DataFrame:
+def standard_prices_from_pages(store: PriceStore) -> DataFrame:
     """The standardized prices that `start_page_load` wrote, with the config and page that each came from."""
-    claims = store.read_or_empty(PAGE_CLAIMS).groupBy("raw_data_id", "product_config_id")
-    return store.read(STANDARD_PRICES).join(claims.agg(F.min("page_id").alias("page_id")), "raw_data_id")
+    origins = prices_written_by(store, PAGE_LOAD).select("raw_data_id", "product_config_id", "page_id")
+    return store.read(STANDARD_PRICES).join(origins, "raw_data_id")

@@ -25,14 +25,16 @@ def _caught_up(
 
 def stream_raw_price_load(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """The raw prices that streaming the feed adds."""
-    added = prices.prices_from_feed(_caught_up(spark, data_dir, prices.start_feed_load, pace))
+    added = prices.prices_written_by(_caught_up(spark, data_dir, prices.start_feed_load, pace), prices.FEED_LOAD)
     return added.select(*PRICE_KEY, "seq", "price_value", "product_category")
 
 
 def stream_pages_to_standard(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """The standardized prices that streaming the price pages adds."""
-    added = prices.prices_from_pages(_caught_up(spark, data_dir, prices.start_page_load, pace))
-    return added.select(*SERIES, "source_date", "product_id", "location_id", "quantity", "unit_id", "price_usd", "page_id")
+    added = prices.standard_prices_from_pages(_caught_up(spark, data_dir, prices.start_page_load, pace))
+    return added.select(
+        *SERIES, "source_date", "product_id", "location_id", "quantity", "unit_id", "price_usd", "page_id"
+    )
 
 
 def stream_rate_upsert(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:

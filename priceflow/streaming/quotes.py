@@ -3,18 +3,19 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from priceflow.analytics.series import in_date_order, positive
 from priceflow.functions.dates import falls_in
-from priceflow.intake.feed import read_dates, read_prices
+from priceflow.intake.feed import check_feed, is_valid, read_feed_rows
 from priceflow.intake.matching import LISTING, stored_config_map
-from priceflow.operators.merge import first_per_key
+from priceflow.operators.together import together
 from priceflow.sources.landing import read_stream
 from priceflow.sources.scratch import materialize
-from priceflow.sources.store import PriceStore, date_span
-from priceflow.streaming.runner import Pace, start_stream
+from priceflow.sources.store import PriceStore, Written
+from priceflow.streaming.runner import Batch, Pace, start_stream
 from priceflow.tables import MONEY, PRICE_FEED, PRICE_KEY, SERIES, Table
 
 _QUOTE = f"source_id bigint, product_config_id bigint, price_date date, seq bigint, price_value {MONEY}"
@@ -25,7 +26,6 @@ PRICE_ALERTS = Table(
     "streams",
     f"""source_id bigint, product_config_id bigint, price_date date, price_value {MONEY}, previous_date date,
     previous_price {MONEY}, direction string""",
-    dated_by="price_date",
     upsert_key=PRICE_KEY,
 )
 
@@ -33,10 +33,6 @@ PRICE_ALERTS = Table(
 _USUAL_GAP = timedelta(days=31)
 
 
-def _readable(feed: DataFrame) -> DataFrame:
-    return read_prices(read_dates(feed)).dropna(subset=["product_key", "price_date", "price_value"])
-
-
 def start_current_prices(store: PriceStore, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each series' price for its latest date, as it first arrived, and when it was last scraped.
 
@@ -45,21 +41,23 @@ def start_current_prices(store: PriceStore, pace: Pace = Pace()) -> StreamingQue
     """
     newest = F.max_by(F.struct("price_date", "seq", "price_value"), F.struct("price_date", F.bitwise_not("seq")))
     listings = (
-        _readable(read_stream(store, PRICE_FEED, pace.files_per_batch))
+        read_feed_rows(read_stream(store, PRICE_FEED, pace.files_per_batch))
+        .dropna(subset=["product_key", "price_date", "price_value"])
         .groupBy(*LISTING)
         .agg(newest.alias("quote"), F.max("scraped_at").alias("last_scraped_at"))
     )
 
-    def handle(changed: DataFrame, batch: str) -> None:
-        current = materialize(changed).join(stored_config_map(store), list(LISTING))
-        store.upsert(CURRENT_PRICES, current.select(*SERIES, "quote.*", "last_scraped_at"), batch)
+    def handle(changed: DataFrame, batch: Batch) -> None:
+        quotes, config_map = together(store.spark, lambda: materialize(changed), lambda: stored_config_map(store))
+        current = quotes.join(config_map, list(LISTING)).select(*SERIES, "quote.*", "last_scraped_at")
+        store.upsert(CURRENT_PRICES, current, batch.name)
 
     return start_stream(store, "current-prices", listings, handle, pace, output_mode="update")
 
 
 def large_moves(quotes: DataFrame, min_percent: Decimal) -> DataFrame:
     """The quotes that differ from their series' previous one by at least `min_percent` of it."""
-    by_date = Window.partitionBy(*SERIES).orderBy("price_date")
+    by_date = in_date_order()
     price, previous = F.col("price_value"), F.col("previous_price")
     return (
         quotes.select(
@@ -73,22 +71,27 @@ def large_moves(quotes: DataFrame, min_percent: Decimal) -> DataFrame:
     )
 
 
-def _standing_quotes(quotes: DataFrame) -> DataFrame:
-    return first_per_key(quotes, PRICE_KEY, ["seq"]).where(F.col("price_value") > 0)
+def _first_quotes(quotes: DataFrame) -> DataFrame:
+    first_price = F.min_by("price_value", "seq").alias("price_value")
+    return quotes.groupBy(*PRICE_KEY).agg(F.min("seq").alias("seq"), first_price)
 
 
-def _alert_changes(store: PriceStore, arrived: DataFrame, min_percent: Decimal) -> DataFrame:
+def _alert_changes(store: PriceStore, arrived: Written, min_percent: Decimal) -> DataFrame:
     """The alerts to add or change, and without a direction those to withdraw, after these quotes came."""
     series = list(SERIES)
-    first, _ = date_span(arrived, "price_date")
+
+    def standing_quotes(of_series: DataFrame, since: date, until: date) -> DataFrame:
+        return positive(_first_quotes(store.read(ALERT_QUOTES, (since, until)).join(of_series, series, "left_semi")))
+
+    first, _ = arrived.dates
     horizon = max(first, date.min + 2 * _USUAL_GAP) - _USUAL_GAP
     affected = falls_in("price_date", (first, date.max))
-    touched = arrived.select(series).distinct()
-    recent = materialize(_standing_quotes(store.read(ALERT_QUOTES, (horizon, date.max)).join(touched, series, "left_semi")))
+    touched = arrived.rows.select(series).distinct()
+    recent = materialize(standing_quotes(touched, horizon, date.max))
     unanchored = touched.join(recent.where(~affected), series, "left_anti")
-    older = store.read(ALERT_QUOTES, (date.min, horizon - timedelta(days=1))).join(unanchored, series, "left_semi")
-    due = large_moves(recent.unionByName(_standing_quotes(older)), min_percent).where(affected)
-    standing = standing_alerts(store, since=first).join(touched, series, "left_semi")
+    older = standing_quotes(unanchored, date.min, horizon - timedelta(days=1))
+    due = large_moves(recent.unionByName(older), min_percent).where(affected)
+    standing = standing_alerts(store).where(affected).join(touched, series, "left_semi")
     values = [name for name in PRICE_ALERTS.columns if name not in PRICE_KEY]
     return (
         due.join(standing.select(*PRICE_KEY, F.struct(*values).alias("standing")), list(PRICE_KEY), "full")
@@ -100,15 +103,18 @@ def _alert_changes(store: PriceStore, arrived: DataFrame, min_percent: Decimal)
 def start_price_alerts(store: PriceStore, pace: Pace = Pace(), min_percent: Decimal = Decimal(10)) -> StreamingQuery:
     """Keep the table of `large_moves`. A late quote takes its place by date, and may add or withdraw alerts."""
 
-    def handle(feed: DataFrame, batch: str) -> None:
-        quotes = _readable(feed).select(*LISTING, "price_date", "seq", "price_value")
-        firsts = first_per_key(quotes, [*LISTING, "price_date"], ["seq"]).join(stored_config_map(store), list(LISTING))
-        arrived = store.append(ALERT_QUOTES, firsts.drop("product_key"), batch)
-        store.upsert(PRICE_ALERTS, _alert_changes(store, arrived, min_percent), batch)
+    def handle(feed: DataFrame, batch: Batch) -> None:
+        quotes = _first_quotes(check_feed(feed, stored_config_map(store)).where(is_valid()))
+        arrived = store.append(ALERT_QUOTES, quotes, batch.name)
+        if batch.is_first:
+            changes = large_moves(positive(arrived.rows), min_percent)
+        else:
+            changes = _alert_changes(store, arrived, min_percent)
+        store.upsert(PRICE_ALERTS, changes, batch.name)
 
     return start_stream(store, "price-alerts", read_stream(store, PRICE_FEED, pace.files_per_batch), handle, pace)
 
 
-def standing_alerts(store: PriceStore, since: date = date.min) -> DataFrame:
+def standing_alerts(store: PriceStore) -> DataFrame:
     """The alerts that have not been withdrawn."""
-    return store.read_or_empty(PRICE_ALERTS, (since, date.max)).dropna(subset=["direction"])
+    return store.read_or_empty(PRICE_ALERTS).dropna(subset=["direction"])

@@ -10,7 +10,7 @@ from priceflow.operators.together import together
 from priceflow.sources.landing import read_stream, spread_for_parsing
 from priceflow.sources.scratch import materialize
 from priceflow.sources.store import PriceStore
-from priceflow.streaming.runner import Pace, start_stream
+from priceflow.streaming.runner import Batch, Pace, start_stream
 from priceflow.tables import CURRENCIES, EXCHANGE_RATES, LANDED_PAGES, Table
 
 # Which fetch each rate came from, so that an older fetch that lands late can be told from a newer one.
@@ -31,17 +31,17 @@ def _latest_fetches(store: PriceStore) -> DataFrame:
 def start_rate_upsert(store: PriceStore, pace: Pace = Pace()) -> StreamingQuery:
     """Upsert the rates of every page whose currencies are stored, requested or not; the latest fetch wins."""
 
-    def handle(pages: DataFrame, batch: str) -> None:
+    def handle(pages: DataFrame, batch: Batch) -> None:
         currencies = store.read(CURRENCIES)
         rows = materialize(checked_rate_rows(spread_for_parsing(pages), currencies))
         is_newer = F.col("fetch").isNull() | (F.struct(*FETCH_ORDER) > F.col("fetch"))
         newer = latest_rates(rows).join(_latest_fetches(store), _KEY, "left").where(is_newer).drop("fetch")
         noted, _ = together(
             store.spark,
-            lambda: store.append(RATE_FETCHES, newer, batch),
-            lambda: log_rate_faults(store, pages, rows, currencies, batch),
+            lambda: store.append(RATE_FETCHES, newer, batch.name).rows,
+            lambda: log_rate_faults(store, pages, rows, currencies, batch.name),
         )
-        store_merged(store, EXCHANGE_RATES, merged_rates(store, noted), batch)
+        store_merged(store, EXCHANGE_RATES, merged_rates(store, noted), batch.name)
 
     return start_stream(store, "rate-upsert", read_stream(store, LANDED_PAGES, pace.files_per_batch), handle, pace)
 

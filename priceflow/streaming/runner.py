@@ -18,23 +18,39 @@ class Pace:
     interval: str | None = None
 
 
+@dataclass(frozen=True)
+class Batch:
+    """One batch of a stream. Its `name` is the same when Spark repeats it."""
+
+    stream: str
+    number: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.stream}-{self.number}"
+
+    @property
+    def is_first(self) -> bool:
+        return self.number == 0
+
+
 def start_stream(
     store: PriceStore,
     name: str,
     rows: DataFrame,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, Batch], None],
     pace: Pace,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `handle` with each batch and a name for it, resuming from the progress saved in the store.
+    """Call `handle` with the rows of each batch, resuming from the progress saved in the store.
 
-    After a stop, Spark repeats the unfinished batch with the same rows under the same name. Writes made
-    under that name happen once, so the handler carries on from wherever it was interrupted.
+    After a stop, Spark repeats the unfinished batch with the same rows. Writes made under the batch's name
+    happen once, so the handler carries on from wherever it was interrupted.
     """
 
-    def run_batch(batch: DataFrame, number: int) -> None:
+    def run_batch(batch_rows: DataFrame, number: int) -> None:
         with scratch_scope(store.spark):
-            handle(batch, f"{name}-{number}")
+            handle(batch_rows, Batch(name, number))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from priceflow.functions.dates import epoch_micros, falls_in, hour_start
 from priceflow.functions.text import name_key
-from priceflow.intake.feed import REJECTIONS, check_feed, delivered_once, is_valid
+from priceflow.intake.feed import REJECTIONS, check_feed, delivered_once
 from priceflow.intake.matching import stored_config_map
 from priceflow.operators.joins import join_lookup
 from priceflow.sources.landing import read_stream
-from priceflow.sources.scratch import materialize
-from priceflow.sources.store import PriceStore, date_span
-from priceflow.streaming.runner import Pace, start_stream
+from priceflow.sources.measures import as_columns, span_measures, span_of
+from priceflow.sources.scratch import materialize_measured
+from priceflow.sources.store import PriceStore
+from priceflow.streaming.runner import Batch, Pace, start_stream
 from priceflow.tables import PRICE_FEED, Table
 
 COUNTED_ROWS = Table("counted_rows", "streams", "seq bigint")
@@ -26,7 +27,9 @@ FEED_HEALTH = Table(
     dated_by="window_start",
     upsert_key=("source_id", "window_start"),
 )
-SCRAPED_ROWS = Table("scraped_rows", "streams", "seq bigint, source_id bigint, scraped_at timestamp_ntz, product_key string")
+SCRAPED_ROWS = Table(
+    "scraped_rows", "streams", "seq bigint, source_id bigint, scraped_at timestamp_ntz, product_key string"
+)
 SCRAPE_RUNS = Table(
     "scrape_runs",
     "streams",
@@ -37,36 +40,42 @@ SCRAPE_RUNS = Table(
 MAX_PAUSE = timedelta(minutes=30)
 
 
-def _first_deliveries(store: PriceStore, seen: Table, rows: DataFrame, batch: str) -> DataFrame:
-    """Those of the batch's distinct rows that no earlier batch had, added to the table of rows `seen`.
+def _first_deliveries(store: PriceStore, seen: Table, rows: DataFrame, batch: Batch) -> DataFrame:
+    """Those of the batch's rows that no earlier batch had, each once, added to the table of rows `seen`.
 
     Only the batch's range of `seq` is looked up, which file statistics narrow to the recent files.
     """
-    if store.has(seen):
-        rows = materialize(rows)
-        lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
-        rows = rows.join(store.read(seen).where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
-    return store.append(seen, rows, batch)
+    rows = delivered_once(rows)
+    if not batch.is_first:
+        rows, measured = materialize_measured(rows, {"lowest": "min(seq)", "highest": "max(seq)"})
+        nearby = store.read(seen).where(F.col("seq").between(measured["lowest"], measured["highest"]))
+        rows = rows.join(nearby, "seq", "left_anti")
+    return store.append(seen, rows, batch.name).rows
+
+
+def _hourly_totals(store: PriceStore, added: DataFrame) -> DataFrame:
+    """The counts so far of the hours that a batch has `added` to, the batch's included."""
+    hour = list(FEED_HEALTH.upsert_key)
+    added, measured = materialize_measured(added, span_measures("window_start"))
+    so_far = store.read(FEED_HEALTH, span_of(measured)).join(added, hour, "left_semi")
+    totals = (F.sum(name).alias(name) for name in added.columns if name not in hour)
+    return added.unionByName(so_far).groupBy(hour).agg(*totals)
 
 
 def start_feed_health(store: PriceStore, pace: Pace = Pace()) -> StreamingQuery:
     """Count each source's valid and rejected rows by the hour in which they were scraped."""
-    hour = list(FEED_HEALTH.upsert_key)
+    hour = FEED_HEALTH.upsert_key
     counts = {
-        "feed_rows": F.count("*"),
-        "valid_rows": F.count_if(is_valid()),
-        **{reason: F.count_if(F.col("rejection") == reason) for reason in REJECTIONS},
+        "feed_rows": "count(*)",
+        "valid_rows": "count_if(rejection IS NULL)",
+        **{reason: f"count_if(rejection = '{reason}')" for reason in REJECTIONS},
     }
 
-    def handle(feed: DataFrame, batch: str) -> None:
+    def handle(feed: DataFrame, batch: Batch) -> None:
         checked = check_feed(feed, stored_config_map(store)).withColumn("window_start", hour_start(F.col("scraped_at")))
         fresh = _first_deliveries(store, COUNTED_ROWS, checked.select("seq", *hour, "rejection"), batch)
-        added = fresh.groupBy(hour).agg(*(count.alias(name) for name, count in counts.items()))
-        so_far = store.read_or_empty(FEED_HEALTH, date_span(fresh, "window_start"))
-        totals = added.join(so_far, hour, "left").select(
-            *hour, *((added[name] + F.zeroifnull(so_far[name])).alias(name) for name in counts)
-        )
-        store.upsert(FEED_HEALTH, totals, batch)
+        added = fresh.groupBy(*hour).agg(*as_columns(counts))
+        store.upsert(FEED_HEALTH, added if batch.is_first else _hourly_totals(store, added), batch.name)
 
     return start_stream(store, "feed-health", read_stream(store, PRICE_FEED, pace.files_per_batch), handle, pace)
 
@@ -106,8 +115,9 @@ def _run_changes(store: PriceStore, fresh: DataFrame, max_pause: timedelta) -> D
     near = (F.col("run_end") + max_pause >= F.col("first")) & (F.col("run_start") - max_pause <= F.col("last"))
     spans = arrivals.groupBy("source_id").agg(*extent)
     affected = join_lookup(known_runs(store), spans, ["source_id"], "inner").where(near).select(arrivals.columns)
-    reach = materialize(arrivals.union(affected).groupBy("source_id").agg(*extent))
-    rows = store.read(SCRAPED_ROWS).where(falls_in("scraped_at", date_span(reach, "first", "last")))
+    reach = arrivals.union(affected).groupBy("source_id").agg(*extent)
+    reach, measured = materialize_measured(reach, span_measures("first", "last"))
+    rows = store.read(SCRAPED_ROWS).where(falls_in("scraped_at", span_of(measured)))
     rows = rows.join(reach, "source_id").where(F.col("scraped_at").between(F.col("first"), F.col("last")))
     runs = scrape_runs(rows.select(SCRAPED_ROWS.columns), max_pause)
     return runs.join(affected.drop("run_end"), list(SCRAPE_RUNS.upsert_key), "full")
@@ -116,11 +126,11 @@ def _run_changes(store: PriceStore, fresh: DataFrame, max_pause: timedelta) -> D
 def start_scrape_runs(store: PriceStore, pace: Pace = Pace(), max_pause: timedelta = MAX_PAUSE) -> StreamingQuery:
     """Keep the table of `scrape_runs`. A batch works out again only the runs that its rows come near."""
 
-    def handle(feed: DataFrame, batch: str) -> None:
-        rows = delivered_once(feed).withColumn("product_key", name_key("product")).select(SCRAPED_ROWS.columns)
+    def handle(feed: DataFrame, batch: Batch) -> None:
+        rows = feed.withColumn("product_key", name_key("product")).select(SCRAPED_ROWS.columns)
         fresh = _first_deliveries(store, SCRAPED_ROWS, rows, batch)
-        changes = _run_changes(store, fresh, max_pause) if store.has(SCRAPE_RUNS) else scrape_runs(fresh, max_pause)
-        store.upsert(SCRAPE_RUNS, changes, batch)
+        changes = scrape_runs(fresh, max_pause) if batch.is_first else _run_changes(store, fresh, max_pause)
+        store.upsert(SCRAPE_RUNS, changes, batch.name)
 
     return start_stream(store, "scrape-runs", read_stream(store, PRICE_FEED, pace.files_per_batch), handle, pace)
 

@@ -1,7 +1,9 @@
 """The data model: three landed inputs and the nine tables of the price store."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql.types import StructType
@@ -14,7 +16,8 @@ class Table:
     `ddl` declares the columns, the row's id first; logs leave it out and take the shape of what is written.
     `required` columns are never null. `unique_key` is the business key. `references` maps a column to the
     name of the table whose id it holds. Tables with `dated_by` are laid out by that column's month.
-    Upserts match rows on `upsert_key`, which is the id unless stated.
+    Upserts match rows on `upsert_key`, which is the id unless stated. `origin` declares further columns in
+    which loads note where a row came from.
     """
 
     name: str
@@ -25,6 +28,7 @@ class Table:
     references: Mapping[str, str] = field(default_factory=dict)
     dated_by: str | None = None
     upsert_key: tuple[str, ...] = ()
+    origin: str | None = None
 
     @property
     def id(self) -> str:
@@ -38,6 +42,11 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @cached_property
+    def traced(self) -> Table:
+        """The table with its `origin` columns, which are null in rows that came with an export."""
+        return replace(self, ddl=f"{self.ddl}, {self.origin}", origin=None) if self.origin else self
+
 
 MONEY = "decimal(18,4)"
 
@@ -154,6 +163,7 @@ RAW_PRICES = Table(
     unique_key=PRICE_KEY,
     references={"source_id": "sources", "product_config_id": "product_configs"},
     dated_by="price_date",
+    origin="seq bigint, page_id bigint, table_ix int, row_ix int, stream string",
 )
 STANDARD_PRICES = Table(
     "standard_prices",
