@@ -1,13 +1,20 @@
-"""Helpers that the tests share: comparing results, and building small data folders."""
+"""Helpers that the tests share: comparing results, building small data folders, and stopping jobs midway."""
 
 import math
 import os
+from collections.abc import Mapping, Sequence
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from priceflow.tables import LANDED_TABLES, STORED_TABLES
+from priceflow import sqlspec
+from priceflow.sources.store import PriceStore
+from priceflow.tables import LANDED_TABLES, STORED_TABLES, Table
 
 ALL_TABLES = (*LANDED_TABLES, *STORED_TABLES.values())
 
@@ -16,6 +23,31 @@ def sample_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@cache
+def _arrow_schema(table: Table) -> pa.Schema:
+    return to_arrow_schema(table.schema)
+
+
+def arrow_table(table: Table, rows: Sequence[Mapping]) -> pa.Table:
+    """Rows in the table's declared types. Absent values are null; dates, times and decimals may be given as text."""
+
+    def column(field: pa.Field) -> pa.Array:
+        values = [row.get(field.name) for row in rows]
+        if pa.types.is_temporal(field.type) or pa.types.is_decimal(field.type):
+            return pa.array([None if value is None else str(value) for value in values], pa.string()).cast(field.type)
+        return pa.array(values, field.type)
+
+    return pa.table({field.name: column(field) for field in _arrow_schema(table)})
+
+
+def write_folder(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
+    """A data folder with these rows, by table name. The other tables are empty."""
+    folder.mkdir(exist_ok=True)
+    for table in ALL_TABLES:
+        pq.write_table(arrow_table(table, tables.get(table.name, [])), folder / f"{table.name}.parquet")
+    return str(folder)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -26,10 +58,24 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def specified(name: str, data_dir: str) -> pa.Table:
+    """What the named SQL statement gives on a data folder."""
+    return pa.table(connect(data_dir).sql(sqlspec.statement(name)))
+
+
+def _nulls_last(values: Sequence) -> list[tuple]:
+    return [(value is None, value) for value in values]
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or just these SQL expressions of them, as sorted tuples."""
+    return sorted(map(tuple, (frame.selectExpr(*columns) if columns else frame).collect()), key=_nulls_last)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     exact = [ix for ix, column in enumerate(table.schema) if not pa.types.is_floating(column.type)]
-    return sorted(rows, key=lambda row: [(row[ix] is None, row[ix]) for ix in exact])
+    return sorted(rows, key=lambda row: _nulls_last([row[ix] for ix in exact]))
 
 
 def _same(left, right) -> bool:
@@ -44,3 +90,23 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"{got} != {wanted} ({len(actual)} and {len(expected)} rows)"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+class Stopped(Exception):
+    """Stands for the end of the process that was running a job."""
+
+
+class StoppingStore(PriceStore):
+    """A store whose job stops right after its `nth` write to a table."""
+
+    def __init__(self, store: PriceStore, after: Table, nth: int = 1):
+        super().__init__(store.spark, store.root, store.base)
+        self.after, self.writes_left = after, nth
+
+    def _write(self, table, rows, kind, batch):
+        written = super()._write(table, rows, kind, batch)
+        if table is self.after:
+            self.writes_left -= 1
+            if not self.writes_left:
+                raise Stopped(f"stopped after writing {table.name}")
+        return written
