@@ -22,6 +22,18 @@ COVERAGE_SKETCHES = Table("coverage_sketches", "transformed")
 _LOG_REGISTERS = 14
 
 
+def _quoted_near(estimate: Column, share: float, accuracy: int) -> Column:
+    """Of the prices that a double cannot tell from the `estimate`, the one that lies nearest the quantile.
+
+    Their distances from the estimate are small enough to be exact, so those are sketched in a second pass.
+    """
+    anchor = estimate.cast("decimal(19,4)")
+    distance = F.percentile_approx((F.col("price_value") - anchor).cast("double"), share, accuracy)
+    alike = F.when(F.col("price") == estimate, F.col("price_value"))
+    refined = F.min(anchor) + distance.cast("decimal(19,4)")
+    return F.greatest(F.least(refined, F.max(alike)), F.min(alike)).cast(MONEY)
+
+
 def price_bands(prices: DataFrame, configs: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Quantiles of the positive prices quoted on the same terms, within 1/`accuracy` of the true rank."""
     quotes = with_config(positive(prices), configs, "inner").withColumn("price", F.col("price_value").cast("double"))
@@ -32,10 +44,7 @@ def price_bands(prices: DataFrame, configs: DataFrame, accuracy: int = 1000) ->
     estimates = {name: F.col("band")[ix] for ix, name in enumerate(QUANTILES)}
     if prices.where(F.col("price_value") >= F.lit(_EXACT_AS_DOUBLE).cast(MONEY)).isEmpty():
         return bands.withColumns({name: estimate.cast(MONEY) for name, estimate in estimates.items()}).drop("band")
-    # The sketch has dropped digits, so each estimate is traced back to a price that was really quoted.
-    quoted = (
-        F.min(F.when(F.col("price") == value, F.col("price_value"))).alias(name) for name, value in estimates.items()
-    )
+    quoted = (_quoted_near(estimates[name], share, accuracy).alias(name) for name, share in QUANTILES.items())
     return join_lookup(quotes, bands, QUOTE_TERMS).groupBy(*QUOTE_TERMS, "price_count").agg(*quoted)
 
 

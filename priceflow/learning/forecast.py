@@ -36,6 +36,7 @@ _FEATURES = {
     "drift": f"if(abs(deviation) <= {_SLIP_SIZE}, deviation, 0)",
     "last_move": f"if(abs(step) <= {_SLIP_SIZE}, step, 0)",
 }
+_TRENDS = ("drift", "last_move")
 
 
 def with_features(prices: DataFrame) -> DataFrame:
@@ -67,24 +68,26 @@ def with_features(prices: DataFrame) -> DataFrame:
     )
 
 
-def _normal_equations(is_training: str) -> Measures:
-    """The sums of products from which least squares follows.
+def _fit_measures(is_training: str) -> Measures:
+    """All that the fit needs to know of the training rows. It aims at the least absolute error.
 
-    Rows are weighted down by the size of their move, which brings the fit close to least absolute error:
-    unforeseeable slips then don't drown the ordinary days.
+    So the weight of a slip is the median share of it that the next quote undoes. The other weights follow
+    from sums of products over the rows without a slip, in which large moves are weighted down.
     """
-    return {
-        f"{row}_by_{column}": f"sum(if({is_training}, {row} * {column} / greatest(abs(move), {_SMALL_MOVE}), 0))"
-        for row in _FEATURES
-        for column in (*_FEATURES, "move")
+    ordinary, size = f"{is_training} AND slip = 0", f"greatest(abs(move), {_SMALL_MOVE})"
+    return {"slip_undone": f"approx_percentile(if({is_training}, try_divide(move, slip), NULL), 0.5)"} | {
+        f"{row}_by_{column}": f"sum(if({ordinary}, {row} * {column} / {size}, 0))"
+        for row in _TRENDS
+        for column in (*_TRENDS, "move")
     }
 
 
-def _solve(sums: Mapping[str, float | None]) -> PipelineModel:
+def _solve(measured: Mapping[str, float | None]) -> PipelineModel:
     """The model that adds `forecast_price` to rows of `with_features`. Given no moves, it repeats the last quote."""
-    system = np.array([[sums[f"{row}_by_{column}"] or 0.0 for column in (*_FEATURES, "move")] for row in _FEATURES])
-    weights = np.linalg.solve(system[:, :-1] + _RIDGE * np.eye(len(_FEATURES)), system[:, -1])
-    move = " + ".join(f"{weight:.9e} * {name}" for weight, name in zip(weights, _FEATURES))
+    system = np.array([[measured[f"{row}_by_{column}"] or 0.0 for column in (*_TRENDS, "move")] for row in _TRENDS])
+    solution = np.linalg.solve(system[:, :-1] + _RIDGE * np.eye(len(_TRENDS)), system[:, -1])
+    weights = {"slip": measured["slip_undone"] or 0.0, **dict(zip(_TRENDS, solution))}
+    move = " + ".join(f"{weight:.9e} * {name}" for name, weight in weights.items())
     forecast = f"double(naive_price) * exp(greatest(least({move}, {_LARGEST_MOVE}), -{_LARGEST_MOVE}))"
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {forecast} AS forecast_price FROM __THIS__")])
 
@@ -95,12 +98,12 @@ def backtest(store: PriceStore, first_test_date: date) -> DataFrame:
     One pass over the prices both sums up the training rows and sets the test rows aside.
     """
     is_training = f"price_date < DATE '{first_test_date}'"
-    held_out, sums = materialize_measured(
+    held_out, measured = materialize_measured(
         with_features(store.read(RAW_PRICES)),
-        _normal_equations(is_training),
+        _fit_measures(is_training),
         keep=f"NOT {is_training} AND history >= {MIN_HISTORY}",
     )
-    model = _solve(sums)
+    model = _solve(measured)
     forecasts = model.transform(held_out).select(*PRICE_KEY, "actual_price", "naive_price", "forecast_price")
     scores = forecasts.selectExpr(
         "count(*) AS test_rows",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from priceflow.functions.text import is_filled, name_key
 from priceflow.learning.registry import save_model
 from priceflow.remarks.replies import with_entries
-from priceflow.sources.scratch import materialize
+from priceflow.sources.scratch import materialize, new_folder
 from priceflow.sources.store import PriceStore
 from priceflow.tables import LANDED_PAGES, PRODUCT_CONFIGS, PRODUCTS, RAW_PRICES
 
@@ -53,11 +53,18 @@ def _fit(training: DataFrame, labels: list[str], terms: str) -> PipelineModel:
             family="multinomial",
             regParam=1e-3,
             standardization=False,
-            maxIter=30,
+            maxIter=15,
         ),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(StringIndexerModel.from_labels(labels, "label", "label_no").transform(weighted))
+    numbered = StringIndexerModel.from_labels(labels, "label", "label_no").transform(weighted)
+    model = Pipeline(stages=stages).fit(numbered)
+    if len(labels) > 2:
+        return model
+    # A two-class model's training summary holds the session, which cannot travel to tasks. Saving drops it.
+    folder = new_folder(training.sparkSession, "model")
+    model.save(folder)
+    return PipelineModel.load(folder)
 
 
 def learn_labels(store: PriceStore, name: str, examples: DataFrame, terms: str) -> DataFrame:
