@@ -37,19 +37,21 @@ def write_sheet(path: Path, *rows) -> str:
 
 
 def test_the_sheet_may_be_a_file_with_its_own_headers(make_store, tmp_path):
+    pipe = 'Pipe 3/4";\nwelded'
     path = write_sheet(
         tmp_path / "sheet.csv",
-        ("Source", "Product", "Note", "Location", "Current Currency", "Current Unit", "Current Quantity", "Upload on PR"),
-        ("Gamma", 'Pipe 3/4";\nwelded', "", "Port", "USD", "kg", "2.5", "True"),
+        "Source,Product,Note,Location,Current Currency,Current Unit,Current Quantity,Upload on PR".split(","),
+        ("Gamma", pipe, "", "Port", "USD", "kg", "2.5", "True"),
         ("Gamma", "007", "", "Port", "USD", "stone", "1", ""),
         ("Delta", "Lead", "", "Port", "USD", "kg", "many", ""),
     )
     store = make_store()
     load = sheet.load_sheet(store, path, delimiter=";")
     assert load.counts == LoadCounts(inserted=1, skipped=0, failed=2)
-    assert rows_of(load.inserted, "product_name", "input_quantity", "upload_on_pr") == [('Pipe 3/4";\nwelded', 2.5, True)]
-    assert rows_of(load.rejected, "cells.current_quantity", "rejection") == [("1", "unknown_unit"), ("many", "bad_quantity")]
-    assert rows_of(store.read(PRODUCTS).where("product_id > 3"), "product_name") == [("007",), ('Pipe 3/4";\nwelded',)]
+    assert rows_of(load.inserted, "product_name", "input_quantity", "upload_on_pr") == [(pipe, 2.5, True)]
+    rejected = rows_of(load.rejected, "cells.current_quantity", "rejection")
+    assert rejected == [("1", "unknown_unit"), ("many", "bad_quantity")]
+    assert rows_of(store.read(PRODUCTS).where("product_id > 3"), "product_name") == [("007",), (pipe,)]
     assert rows_of(store.read(SOURCES).where("source_id > 2"), "source_name") == [("Gamma",)]
 
 
@@ -107,12 +109,16 @@ def test_a_rate_load_reports_all_that_it_could_not_use(make_store):
     assert rows_of(load.skipped_rows, "cells[0]", "outcome") == [("Total", "bad_date")]
     assert rows_of(load.refused_pages, "page_id") == [(2,)]
     assert load.open_requests.count() == 377
-    assert rows_of(load.open_requests.where("fetches > 0"), "to_code", "status") == [("GBP", "failed"), ("JPY", "unusable")]
+    fetched_in_vain = rows_of(load.open_requests.where("fetches > 0"), "to_code", "status")
+    assert fetched_in_vain == [("GBP", "failed"), ("JPY", "unusable")]
     assert rows_of(rates.load_rates(store, RUN_DATE).rates, "action") == [("unchanged",)]
 
 
 def test_a_rate_load_seeds_an_empty_currency_table(make_store):
-    pages = [market.rate_page(1, "JPY", ("Friday 2 May 2025", "150", "1", "2")), market.currency_page(2, USD="a", JPY="b")]
+    pages = [
+        market.rate_page(1, "JPY", ("Friday 2 May 2025", "150", "1", "2")),
+        market.currency_page(2, USD="Dollar", JPY="Yen"),
+    ]
     store = make_store(currencies=[], landed_pages=pages)
     assert rows_of(rates.load_rates(store, RUN_DATE).rates, "average_rate", "action") == [(150.0, "inserted")]
     assert rows_of(store.read(CURRENCIES), "currency_code") == [("JPY",), ("USD",)]
@@ -128,8 +134,8 @@ def test_a_quarantined_row_takes_its_dependants_along(spark, make_store, tmp_pat
     for _ in range(2):
         warehouse.import_exports(store, exports.root)
         assert rows_of(store.read(RAW_PRICES)) == rows_of(exports.read(RAW_PRICES))[:1]
-    quarantines = (store.read(warehouse.quarantine_of(table)) for table in (PRODUCT_CONFIGS, RAW_PRICES, STANDARD_PRICES))
-    assert [rows_of(rows, "inline(broken_references)") for rows in quarantines] == [
+    quarantines = map(warehouse.quarantine_of, (PRODUCT_CONFIGS, RAW_PRICES, STANDARD_PRICES))
+    assert [rows_of(store.read(table), "inline(broken_references)") for table in quarantines] == [
         [("product_id", 99)],
         [("product_config_id", ALPHA_ZINC)],
         [("raw_data_id", 2)],

@@ -17,7 +17,7 @@ def assert_reads(spark, function, expected: dict) -> None:
 
 
 def test_names_lose_white_space_of_every_kind_but_only_at_their_ends(spark):
-    expected = {"\t\xa0Wire  Rod　\n": "wire  rod", "ÖL": "öl", " ": "", "​x": "​x", None: None}
+    expected = {"\t\xa0Wire  Rod\u3000\n": "wire  rod", "ÖL": "öl", " ": "", "\u200bx": "\u200bx", None: None}
     assert_reads(spark, text.name_key, expected)
 
 
@@ -45,7 +45,8 @@ def test_quoted_prices(spark):
         "0e999999999999": "0",
         "99999999999999.9999": "99999999999999.9999",
     }
-    unreadable = [None, "", ".", "-", "nan", "inf", "1_000", "1.5d", "1\xa0234", "１２", "1e14", "99999999999999.99995"]
+    unreadable = [None, "", ".", "-", "nan", "inf", "1_000", "1.5d", "1\xa0234", "１２"]
+    unreadable += ["1e14", "99999999999999.99995"]
     expected = {written: Decimal(value) for written, value in readable.items()} | dict.fromkeys(unreadable)
     assert_reads(spark, numbers.quoted_price, expected)
 

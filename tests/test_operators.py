@@ -26,9 +26,10 @@ def skewed_groups(count: int) -> list[int]:
 
 
 def test_the_first_arrival_of_each_absent_key_is_inserted(spark):
-    incoming = spark.createDataFrame([(1, 2, "b"), (1, 1, None), (1, 1, None), (2, 3, "c"), (None, 4, "d")], list("kov"))
-    stored = spark.createDataFrame([(2,), (2,), (None,)], "k long")
-    assert rows_of(merge.first_absent(incoming, stored, ["k"], ["o"])) == [(1, 1, None), (None, 4, "d")]
+    arrivals = [(1, 2, "b"), (1, 1, None), (1, 1, None), (2, 3, "c"), (None, 4, "d")]
+    incoming = spark.createDataFrame(arrivals, ["key", "place", "value"])
+    stored = spark.createDataFrame([(2,), (2,), (None,)], "key long")
+    assert rows_of(merge.first_absent(incoming, stored, ["key"], ["place"])) == [(1, 1, None), (None, 4, "d")]
 
 
 def test_an_upsert_overwrites_with_nulls_too(spark):

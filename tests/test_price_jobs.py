@@ -132,7 +132,8 @@ def test_a_neighbouring_days_column_fills_a_hole_once(make_store):
         landed_pages=[price_page(1, "2025-01-01", html=html)], raw_prices=[raw(1, ALPHA_ZINC, "2024-12-30", 9)]
     )
     assert [extract.backfill_other_dates(store).counts.inserted for _ in range(2)] == [1, 0]
-    assert rows_of(store.read(RAW_PRICES), "string(price_date)", "price_value") == [("2024-12-30", 9), ("2024-12-31", 2)]
+    stored = rows_of(store.read(RAW_PRICES), "string(price_date)", "price_value")
+    assert stored == [("2024-12-30", 9), ("2024-12-31", 2)]
 
 
 @pytest.fixture

@@ -91,7 +91,8 @@ def run_with_a_stop(store: PriceStore, name: str):
 
 @pytest.fixture(scope="module")
 def results(spark, pool, tmp_path_factory):
-    sources = {"sample": sample_folder("sf0.01"), "odd": write_folder(tmp_path_factory.mktemp("odd"), odd_market.TABLES)}
+    odd = write_folder(tmp_path_factory.mktemp("odd"), odd_market.TABLES)
+    sources = {"sample": sample_folder("sf0.01"), "odd": odd}
     return {
         (name, data): pool.submit(
             run_with_a_stop, PriceStore(spark, scrambled_copy(source, tmp_path_factory.mktemp("stream"))), name
@@ -130,7 +131,8 @@ def test_a_late_quote_withdraws_an_alert_and_an_old_one_still_anchors_the_next(m
         [market.scraped(5, "Zinc", "100.8", "2025-06-01")],
     )
     quotes.start_price_alerts(store, ONE_FILE).awaitTermination()
-    assert rows_of(quotes.standing_alerts(store), "year(price_date)", "previous_price", "direction") == [(2025, 112, "down")]
+    alerts = rows_of(quotes.standing_alerts(store), "year(price_date)", "previous_price", "direction")
+    assert alerts == [(2025, 112, "down")]
 
 
 def test_a_late_row_joins_two_runs(make_landing_store):
@@ -139,7 +141,8 @@ def test_a_late_row_joins_two_runs(make_landing_store):
 
     store = make_landing_store([at(1, "08:00"), at(2, "09:00"), at(3, "09:10"), at(4, "12:00")], [], [at(5, "08:30")])
     scrapers.start_scrape_runs(store, ONE_FILE).awaitTermination()
-    assert rows_of(scrapers.known_runs(store), "hour(run_start)", "feed_rows", "product_count") == [(8, 4, 2), (12, 1, 1)]
+    runs = rows_of(scrapers.known_runs(store), "hour(run_start)", "feed_rows", "product_count")
+    assert runs == [(8, 4, 2), (12, 1, 1)]
 
 
 def test_the_page_stream_picks_up_fetched_pages_and_keeps_what_it_cannot_use(make_store):
