@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from priceflow.operators.columns import with_costly_columns
 from priceflow.sources.scratch import materialize
 from priceflow.tables import SERIES
 
@@ -170,17 +171,24 @@ def outliers(prices: DataFrame, neighbours: int = 5, factor: Decimal = Decimal(3
     The comparison is made in decimals, so a price at exactly the limit is never flagged by accident.
     """
     price, median = F.col("price_value"), F.col("local_median")
-    around = Window.partitionBy(*SERIES, price > 0).orderBy("price_date").rowsBetween(-neighbours, neighbours)
-    reason = (
-        F.when(price <= 0, "not_positive")
-        .when(price > median * F.lit(factor), "spike")
-        .when(price * F.lit(factor) < median, "dip")
+    by_date = Window.partitionBy(*SERIES, "is_positive").orderBy("price_date")
+    around = {f"near_{ix}": F.lag(price, ix - neighbours).over(by_date) for ix in range(2 * neighbours + 1)}
+
+    def reason(high: Column, low: Column) -> Column:
+        flagged = F.when(price <= 0, "not_positive").when(price > low * F.lit(factor), "spike")
+        return flagged.when(price * F.lit(factor) < high, "dip")
+
+    # A median lies within the range of its prices, so that range rules out most rows before any is sorted.
+    suspects = (
+        prices.withColumn("is_positive", price > 0)
+        .withColumns(around)
+        .where(reason(F.greatest(price, *around), F.least(price, *around)).isNotNull())
+        .withColumn("nearby", F.sort_array(F.array_compact(F.array(*around))))
     )
     return (
-        prices.withColumn("nearby", F.sort_array(F.collect_list(price).over(around)))
-        .withColumn("local_median", F.when(price > 0, middle_of(F.col("nearby"))))
-        .select("raw_data_id", price, median.cast("double"), F.explode(F.array(reason)).alias("reason"))
-        .where(F.col("reason").isNotNull())
+        with_costly_columns(suspects, {"local_median": F.when(price > 0, middle_of(F.col("nearby")))})
+        .select("raw_data_id", price, median.cast("double"), reason(median, median).alias("reason"))
+        .where("reason IS NOT NULL")
     )
 
 

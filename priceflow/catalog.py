@@ -1,22 +1,41 @@
-"""The named queries: the public functions of each package's `queries` module."""
+"""Finding the library's queries and tables by name."""
 
 import inspect
+import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from priceflow.tables import STORED_TABLES, Table
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = "jobs plans pages intake conversion remarks views quality analytics learning streaming".split()
 
 
+def _modules() -> list[ModuleType]:
+    packages = (import_module(f"priceflow.{name}") for name in _PACKAGES)
+    return [
+        import_module(f"{package.__name__}.{module.name}")
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__)
+    ]
+
+
 def named_queries() -> dict[str, Query]:
-    """Every query by name. Each takes a session and a data folder, and leaves that folder as it is."""
-    modules = [import_module(f"priceflow.{package}.queries") for package in _PACKAGES]
+    """The public functions of the `queries` modules. Each takes a session and a data folder, which it only reads."""
     return {
         name: member
-        for module in modules
+        for module in _modules()
+        if module.__name__.endswith(".queries")
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def named_tables() -> dict[str, Table]:
+    """The store's tables, and those that the jobs and streams declare for their logs and results."""
+    members = (member for module in _modules() for member in vars(module).values())
+    return STORED_TABLES | {member.name: member for member in members if isinstance(member, Table)}

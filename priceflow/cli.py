@@ -6,11 +6,13 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from priceflow.catalog import named_queries
+from priceflow.catalog import named_queries, named_tables
 from priceflow.jobs import backfill, daily, extract, feed, fetch, publish, rates, sheet, warehouse
 from priceflow.learning import behaviour, forecast, labelling
+from priceflow.pages.tables import PRICE_LAYOUT, TableLayout
 from priceflow.remarks import extraction
 from priceflow.session import build_session
+from priceflow.settings import FIRST_PRICE_DATE
 from priceflow.sources.scratch import scratch_scope
 from priceflow.sources.store import PriceStore
 from priceflow.sources.web import ChatModel
@@ -19,7 +21,7 @@ from priceflow.streaming.quotes import start_current_prices, start_price_alerts
 from priceflow.streaming.rates import start_rate_upsert
 from priceflow.streaming.runner import Pace
 from priceflow.streaming.scrapers import start_feed_health, start_scrape_runs
-from priceflow.tables import CONFIG_SHEET, PRICE_FEED, STORED_TABLES
+from priceflow.tables import CONFIG_SHEET, PRICE_FEED
 
 STREAMS = {
     "feed-load": start_feed_load,
@@ -68,20 +70,31 @@ def _stream(store: PriceStore, name: str, interval: str | None, files_per_batch:
 
 def _compact(store: PriceStore, table: str) -> None:
     """Fold a table's changes into one folder."""
-    store.compact(STORED_TABLES[table])
+    store.compact(named_tables()[table])
 
 
-def _query(store: PriceStore, name: str, run_date: date, output: str | None) -> None:
+def _show(store: PriceStore, table: str) -> None:
+    """Show the first rows of a table, such as a log of rejected rows."""
+    store.read(named_tables()[table]).show(truncate=60)
+
+
+def _query(store: PriceStore, name: str, run_date: date, source_name: str | None, output: str | None) -> None:
     """Run a named query and show its first rows, or write all of them."""
     query = named_queries()[name]
-    dated = {"run_date": run_date} if "run_date" in inspect.signature(query).parameters else {}
-    result = query(store.spark, store.root, **dated)
+    given = {"run_date": run_date, "source_name": source_name}
+    options = {option: given[option] for option in inspect.signature(query).parameters if given.get(option)}
+    result = query(store.spark, store.root, **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=60)
 
 
+def _layout(headers: str) -> TableLayout:
+    product, category = headers.split(",")
+    return TableLayout(PRICE_LAYOUT.page_kind, (product, category))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="priceflow", description="Collect, standardize and analyse commodity prices.")
     parser.add_argument("store", help="the folder of the price store")
@@ -107,6 +120,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--mode", choices=daily.MODES, default="both")
     options.add_argument("--source", dest="source_name", help="only the source with this name")
     options.add_argument("--since", type=date.fromisoformat, help="standardize only prices from this day on")
+    options.add_argument("--first-date", type=date.fromisoformat, default=FIRST_PRICE_DATE, help="for new sources")
+    options.add_argument("--headers", dest="layout", type=_layout, default=PRICE_LAYOUT, metavar="PRODUCT,CATEGORY")
 
     options = command("sheet", _load_sheet)
     options.add_argument("--file", help="a delimited file to read instead of the landed sheet")
@@ -136,10 +151,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--interval", help='how often to look for new files, such as "5 minutes"')
     options.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
 
-    command("compact", _compact).add_argument("table", choices=STORED_TABLES)
+    table = {"choices": named_tables(), "metavar": "table", "help": "one of %(choices)s"}
+    command("compact", _compact).add_argument("table", **table)
+    command("show", _show).add_argument("table", **table)
 
     options = command("query", _query)
     options.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
+    options.add_argument("--source", dest="source_name", help="for the queries that show one source")
     options.add_argument("--output", help="a new folder to write the result to as Parquet")
     return parser
 

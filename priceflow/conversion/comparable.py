@@ -16,19 +16,22 @@ COMPARABLE_PRICES = Table(
     root_unit_id bigint, usd_per_unit double""",
 )
 
+# Why a price cannot be compared. The first reason that applies counts.
+EXCLUSIONS = {
+    "no_config": "product_id IS NULL",
+    "price_not_positive": "price_value <= 0",
+    "bad_quantity": "input_quantity <= 0",
+    "no_rate": "usd_price IS NULL OR usd_price <= 0",
+    "no_unit_conversion": "input_root IS NULL",
+}
+
 
 def restate(store: PriceStore) -> DataFrame:
     """Every raw price with its `usd_per_unit`, or the reason for its `exclusion`."""
     currencies = store.read(CURRENCIES)
     prices = with_input_currency(with_config(store.read(RAW_PRICES), store.read(PRODUCT_CONFIGS)), currencies)
     prices = with_dollar_price(prices, store.read(EXCHANGE_RATES), currencies)
-    exclusion = (
-        F.when(F.col("product_id").isNull(), "no_config")
-        .when(F.col("price_value") <= 0, "price_not_positive")
-        .when(F.col("input_quantity") <= 0, "bad_quantity")
-        .when(F.col("usd_price").isNull() | (F.col("usd_price") <= 0), "no_rate")
-        .when(F.col("input_root").isNull(), "no_unit_conversion")
-    )
+    exclusion = F.coalesce(*(F.when(F.expr(applies), reason) for reason, applies in EXCLUSIONS.items()))
     per_unit = F.try_divide("usd_price", F.col("input_quantity").cast("double")) * F.col("input_per_root")
     return prices.join(rooted_units(unit_closure(store.read(UNITS)), "input"), "input_unit_id", "left").withColumns(
         {"root_unit_id": F.col("input_root"), "usd_per_unit": per_unit, "exclusion": exclusion}

@@ -1,6 +1,6 @@
 """Reading dates from text, and calendar periods. Nothing here depends on the session's time zone."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,10 +69,9 @@ def falls_in(column: str, span: DateSpan) -> Column:
     return F.expr(f"{column} >= DATE '{first}' AND {column} < DATE '{last}' + 1")
 
 
-def epoch_micros(moment: Column) -> Column:
-    """Microseconds from the start of 1970 to a timestamp without a zone."""
-    seconds = (moment - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("bigint")
+def time_slot(moment: Column, length: timedelta) -> Column:
+    """The number of the slot that a timestamp without a zone falls in, when time is cut into slots of one length."""
+    return F.call_function("div", moment - F.expr("TIMESTAMP_NTZ '0001-01-01'"), F.lit(length))
 
 
 def hour_start(moment: Column) -> Column:

@@ -1,9 +1,11 @@
 """Reading numbers from text, and exact arithmetic on prices."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from priceflow.functions.text import whole_match
+from priceflow.functions.text import trimmed, whole, whole_match
 from priceflow.tables import MONEY
 
 # Stricter than Spark's casts, which also take "nan", "inf", "1.5d" and digits of other scripts.
@@ -11,13 +13,8 @@ _DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMBER = rf"{_DIGITS}(?:[eE][+-]?[0-9]++)?"
 
 
-def _as_decimal(text: Column | str, decimal_type: str) -> Column:
-    """The number in the text as a decimal, halves going up. Only what isn't plain digits is read twice."""
-    number = whole_match(text, _NUMBER)
-    # Exact rescaling of something like 1e-999999999 would not finish, so the magnitude is settled first.
-    size = F.abs(number.try_cast("double"))
-    scientific = F.when(size < 1e-38, "0").when(size < 1e38, number)
-    return F.coalesce(whole_match(text, _DIGITS).try_cast(decimal_type), scientific.try_cast(decimal_type))
+def _is_number(text: Column | str) -> Column:
+    return F.rlike(text, F.lit(whole(_NUMBER)))
 
 
 def is_positive_finite(value: Column) -> Column:
@@ -27,13 +24,15 @@ def is_positive_finite(value: Column) -> Column:
 
 def finite_double(text: Column | str) -> Column:
     """The number written in the text, if a double can hold it."""
-    value = whole_match(text, _NUMBER).try_cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    value = trimmed(text).try_cast("double")
+    return F.when(_is_number(text) & (F.abs(value) < float("inf")), value)
 
 
 def amount(text: Column | str) -> Column:
     """The number written in the text at the store's precision, halves going up; null if it is too large."""
-    return _as_decimal(text, MONEY)
+    # Exact rescaling of something like 1e-999999999 would not finish, so long exponents go by their double.
+    exact = whole_match(text, _DIGITS + r"(?:[eE][+-]?0*[0-9]{1,4})?").try_cast(MONEY)
+    return F.coalesce(exact, F.when(_is_number(text) & (trimmed(text).try_cast("double") == 0), 0))
 
 
 def quoted_price(text: Column | str) -> Column:
@@ -47,27 +46,32 @@ def half_even_number(text: Column | str, places: int) -> Column:
     The written digits decide, not their binary approximation: 2.675 is a half and gives 2.68.
     """
     mantissa = F.regexp_replace(text, r"[eE].*|[^0-9.]", "")
-    digits = F.replace(mantissa, F.lit("."))
-    trailing_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    digits = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0")))
     exponent = F.zeroifnull(F.regexp_substr(text, F.lit("(?<=[eE])[+-]?[0-9]+")).try_cast("double"))
-    decimal_places = F.length(F.split_part(mantissa, F.lit("."), F.lit(2))) - trailing_zeros - exponent
+    decimal_places = digits - F.length(F.substring_index(mantissa, ".", 1)) - exponent
+    number = trimmed(text)
+    value = number.try_cast("double")
     # Only a number with exactly one place too many can be a half. For all others the two rules agree.
-    exact = F.when(decimal_places == places + 1, F.bround(_as_decimal(text, f"decimal(37,{places + 1})"), places))
-    return F.coalesce(
-        whole_match(text, rf"[+-]?[0-9]{{1,38}}(?:\.[0-9]{{0,{places}}})?").try_cast("double"),
-        exact.otherwise(_as_decimal(text, f"decimal(37,{places})")).cast("double"),
-        # Beyond the range of decimals, doubles lie too far apart for decimal places to matter.
-        finite_double(text),
+    rounded = (
+        F.when(F.abs(value) < 1e-38, 0)
+        .when(decimal_places == places + 1, F.bround(number.try_cast(f"decimal(37,{places + 1})"), places))
+        .otherwise(number.try_cast(f"decimal(37,{places})"))
     )
+    # Most numbers need no rounding. Nor do those beyond the range of decimals, where doubles lie far apart.
+    is_short = F.rlike(text, F.lit(whole(rf"-?[0-9]{{1,38}}(?:\.[0-9]{{0,{places}}})?")))
+    return F.when(is_short, value).when(_is_number(text), F.coalesce(rounded.cast("double"), finite_double(text)))
 
 
 def exact_change_percent(price: Column, previous: Column) -> Column:
     """The change from a positive `previous` price in percent, at two decimals, halves away from zero.
 
-    Decimal division keeps a limited number of digits, which can turn a near half into a half. Taking the
-    remainder off first leaves a division that comes out even.
+    Doubles settle all but huge changes and those next to a half. Decimal division could not settle those
+    either, as it keeps a limited number of digits, but it comes out even once the remainder is taken off.
     """
     change = price - previous
+    estimate = F.abs(change.cast("double")) / previous.cast("double") * 10000
+    is_clear = (estimate < 1e9) & (F.abs(estimate % 1 - 0.5) > 1e-5)
     scaled, divisor = F.abs(change) * 20000 + previous, previous * 2
-    hundredths = ((scaled - scaled % divisor) / divisor).cast("decimal(24,0)")
-    return (F.when(change < 0, -hundredths).otherwise(hundredths) / 100).cast("decimal(24,2)")
+    exact = ((scaled - scaled % divisor) / divisor).cast("decimal(24,0)")
+    hundredths = F.when(is_clear, F.rint(estimate).cast("bigint")).otherwise(exact)
+    return (hundredths * F.when(change < 0, Decimal("-0.01")).otherwise(Decimal("0.01"))).cast("decimal(24,2)")

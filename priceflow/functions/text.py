@@ -15,9 +15,14 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def whole(pattern: str) -> str:
+    """A pattern for texts that, once trimmed, match the given one from end to end. That part is group 1."""
+    return rf"(?U)^\s*+({pattern})\s*+\z"
+
+
 def whole_match(text: Column | str, pattern: str) -> Column:
     """The trimmed text if all of it matches the pattern, else null."""
-    return F.nullif(F.regexp_extract(text, rf"(?U)^\s*+({pattern})\s*+\z", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(text, whole(pattern), 1), F.lit(""))
 
 
 def name_key(text: Column | str) -> Column:

@@ -6,6 +6,8 @@ from datetime import date
 from priceflow.jobs.extract import Extraction, extract_prices
 from priceflow.jobs.loads import Load, LoadCounts
 from priceflow.jobs.standardize import standardize_prices
+from priceflow.pages.tables import PRICE_LAYOUT, TableLayout
+from priceflow.settings import FIRST_PRICE_DATE
 from priceflow.sources.store import PriceStore
 
 MODES = ("extract", "standardize", "both")
@@ -30,14 +32,18 @@ def run_daily(
     mode: str = "both",
     source_name: str | None = None,
     since: date | None = None,
+    layout: TableLayout = PRICE_LAYOUT,
+    first_date: date = FIRST_PRICE_DATE,
 ) -> DailyRun:
-    """Run either stage or both; `since` limits standardizing as in `standardize_prices`.
+    """Run either stage or both, from landed price pages to standardized prices.
+
+    The options are those of `extract_prices` and `standardize_prices`.
 
     The stages meet only in the raw table, and windows are planned from the standardized one. So a run that
     stopped between them plans the same windows again, finds its prices stored, and goes on from there.
     """
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {', '.join(MODES)}, not {mode!r}")
-    extraction = None if mode == "standardize" else extract_prices(store, run_date, source_name)
+    extraction = None if mode == "standardize" else extract_prices(store, run_date, source_name, layout, first_date)
     standardization = None if mode == "extract" else standardize_prices(store, source_name, since)
     return DailyRun(extraction, standardization)

@@ -15,6 +15,7 @@ from priceflow.operators.together import together
 from priceflow.pages.prices import other_date_rows, price_rows
 from priceflow.pages.tables import PRICE_LAYOUT, TableLayout
 from priceflow.plans.windows import extraction_windows, planned_days
+from priceflow.settings import FIRST_PRICE_DATE
 from priceflow.sources.landing import pages_to_parse
 from priceflow.sources.measures import span_measures, span_of
 from priceflow.sources.scratch import materialize_measured
@@ -90,14 +91,18 @@ def _missing_days(windows: DataFrame, statuses: DataFrame, run_date: date) -> Da
 
 
 def extract_prices(
-    store: PriceStore, run_date: date, source_name: str | None = None, layout: TableLayout = PRICE_LAYOUT
+    store: PriceStore,
+    run_date: date,
+    source_name: str | None = None,
+    layout: TableLayout = PRICE_LAYOUT,
+    first_date: date = FIRST_PRICE_DATE,
 ) -> Extraction:
     """Plan the window of every source, or of the named one, and store the new prices on its pages.
 
     Of several prices for one config and day the one fetched first wins, and a stored price is never
     changed. Bad rows and pages are logged with their reason and don't hold up the others.
     """
-    planned = extraction_windows(chosen_sources(store, source_name), store.read(STANDARD_PRICES), run_date)
+    planned = extraction_windows(chosen_sources(store, source_name), store.read(STANDARD_PRICES), run_date, first_date)
     (windows, measured), config_map, pages = together(
         store.spark,
         lambda: materialize_measured(planned, span_measures("start_date", "end_date")),

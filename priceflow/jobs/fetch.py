@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from priceflow.operators.batches import in_pieces
 from priceflow.plans import requests
 from priceflow.plans.windows import extraction_windows
 from priceflow.sources.scratch import materialize
@@ -64,10 +65,9 @@ def fetch_pages(
             yield request | {"fetched_at": now, "http_status": status, "html": html, "attempt": attempt}
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _PAGES_IN_MEMORY):
-                chunk = batch.slice(start, _PAGES_IN_MEMORY).to_pylist()
-                yield pa.RecordBatch.from_pylist([row for request in chunk for row in tries(request)], arrow_schema)
+        for batch in in_pieces(batches, _PAGES_IN_MEMORY):
+            responses = [response for request in batch.to_pylist() for response in tries(request)]
+            yield pa.RecordBatch.from_pylist(responses, arrow_schema)
 
     site = F.try_parse_url("url", F.lit("HOST"))
     connection = F.pmod(F.xxhash64("url"), F.lit(connections_per_site))

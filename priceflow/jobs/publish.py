@@ -2,11 +2,12 @@
 
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceflow.conversion.comparable import COMPARABLE_PRICES, comparable, restate
-from priceflow.operators.together import together
+from priceflow.conversion.comparable import COMPARABLE_PRICES, EXCLUSIONS, comparable, restate
+from priceflow.sources.measures import write_measured
 from priceflow.sources.store import PriceStore
 from priceflow.tables import CURRENCIES, PRODUCT_CONFIGS, PRODUCTS, RAW_PRICES, SERIES, UNITS, Table
 from priceflow.views.lookups import with_config, with_input_currency, with_input_unit, with_name
@@ -43,11 +44,11 @@ def publish_board(store: PriceStore, run_date: date) -> DataFrame:
 
 def publish_comparable_prices(store: PriceStore) -> tuple[DataFrame, DataFrame]:
     """Write the table of comparable prices. Returns it, and how many raw prices each reason kept out."""
-    restated = restate(store)
-    excluded = restated.dropna(subset=["exclusion"]).groupBy("exclusion").agg(F.count("*").alias("raw_rows"))
-    prices, exclusions = together(
-        store.spark,
-        lambda: store.replace(COMPARABLE_PRICES, comparable(restated)),
-        lambda: store.replace(COMPARABLE_EXCLUSIONS, excluded),
+    counts = write_measured(
+        restate(store),
+        lambda restated: store.replace(COMPARABLE_PRICES, comparable(restated)),
+        {reason: f"count_if(exclusion = '{reason}')" for reason in EXCLUSIONS},
     )
-    return prices.rows, exclusions.rows
+    report = pa.table({"exclusion": list(counts), "raw_rows": list(counts.values())})
+    exclusions = store.spark.createDataFrame(report).where("raw_rows > 0").coalesce(1)
+    return store.read(COMPARABLE_PRICES), store.replace(COMPARABLE_EXCLUSIONS, exclusions).rows

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from priceflow.functions.text import is_filled, name_key
 from priceflow.learning.registry import save_model
 from priceflow.remarks.replies import with_entries
+from priceflow.sources.landing import pages_to_parse
 from priceflow.sources.scratch import materialize, new_folder
 from priceflow.sources.store import PriceStore
-from priceflow.tables import LANDED_PAGES, PRODUCT_CONFIGS, PRODUCTS, RAW_PRICES
+from priceflow.tables import PRODUCT_CONFIGS, PRODUCTS, RAW_PRICES
 
 SECTOR_MODEL, UNIT_MODEL = "product_sector", "remark_unit"
 
@@ -121,4 +122,4 @@ def classify_sectors(store: PriceStore) -> DataFrame:
 
 def classify_units(store: PriceStore) -> DataFrame:
     """Predict every page's default unit from its remarks, also where no model has replied."""
-    return learn_labels(store, UNIT_MODEL, unit_examples(store.read(LANDED_PAGES)), _REMARK_TERMS)
+    return learn_labels(store, UNIT_MODEL, unit_examples(pages_to_parse(store)), _REMARK_TERMS)

@@ -15,10 +15,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     Adaptive execution splits a hot partition over many tasks only if both sides of the join come straight
     from a shuffle. A grouped lookup is already partitioned by its key, so a plain join would reuse that
-    and leave the hot key in one task. Joining on the key packed into a struct gives the lookup the shuffle
-    of its own that is needed. As in a plain join, keys with a null part match nothing.
+    and leave the hot key in one task. Joining on a hash of the key as well gives the lookup the shuffle of
+    its own that is needed, and both sides a first column that is quick to sort by.
     """
-    packed = F.struct(*on).alias("_lookup_key")
-    values = [name for name in lookup.columns if name not in on]
-    entries = lookup.dropna(subset=list(on)).select(packed, *values)
-    return rows.select("*", packed).join(entries, "_lookup_key", how).drop("_lookup_key")
+    key_hash = F.xxhash64(*on).alias("_key_hash")
+    joined = rows.select("*", key_hash).join(lookup.select("*", key_hash), ["_key_hash", *on], how).drop("_key_hash")
+    return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])

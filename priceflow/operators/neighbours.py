@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from priceflow.operators.batches import in_pieces
 from priceflow.sources.scratch import materialize
 
 MAX_CELLS = 16_384
@@ -48,10 +49,7 @@ def _dense(rows: pa.Table | pa.RecordBatch, axes: np.ndarray) -> np.ndarray:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], axes: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    for batch in batches:
-        for start in range(0, len(batch), TILE_ROWS):
-            rows = batch.slice(start, TILE_ROWS)
-            yield rows, _dense(rows, axes)
+    return ((rows, _dense(rows, axes)) for rows in in_pieces(batches, TILE_ROWS))
 
 
 def _best_pairs(

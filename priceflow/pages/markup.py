@@ -49,10 +49,12 @@ def scan_tables(html: str) -> list[list[list[str]]]:
 
     Rows, cells and text belong to their innermost table only. Omitted end tags are implied.
     """
+    # End tags that the next tag implies anyway are a third of all tags, and cheaper to drop than to scan.
+    html = html.replace("</td><td>", "<td>").replace("</td></tr>", "</tr>")
     tables, enclosing = [], []
     rows = row = cell = None
     for text, tag, _ in _tokens(html):
-        if text and cell is not None and (piece := _decode(text).strip(WHITE_SPACE)):
+        if text and cell is not None and (piece := (_decode(text) if "&" in text else text).strip(WHITE_SPACE)):
             cell.append(piece)
         if tag == "table":
             enclosing.append((rows, row, cell))
@@ -60,11 +62,11 @@ def scan_tables(html: str) -> list[list[list[str]]]:
             tables.append(rows)
         elif rows is None:
             continue
-        elif tag in ("td", "th"):
+        elif tag in {"td", "th"}:
             if row is None:
                 rows.append(row := [])
             row.append(cell := [])
-        elif tag in ("/td", "/th"):
+        elif tag in {"/td", "/th"}:
             cell = None
         elif tag == "tr":
             rows.append(row := [])
@@ -73,7 +75,7 @@ def scan_tables(html: str) -> list[list[list[str]]]:
             row = cell = None
         elif tag == "/table":
             rows, row, cell = enclosing.pop()
-    return [[[" ".join(pieces) for pieces in cells] for cells in table] for table in tables]
+    return [[list(map(" ".join, cells)) for cells in table] for table in tables]
 
 
 def scan_options(html: str, select_name: str) -> list[tuple[str | None, str]]:

@@ -23,8 +23,8 @@ CURRENCY_SELECT = "C1"
 def rate_rows(pages: DataFrame) -> DataFrame:
     """Every data row of the rate pages, with its date, its rates if they are sound, and an `outcome`.
 
-    The outcome is bad_date, bad_number (some rate is there but unreadable), no_average or ok. `cells`
-    keeps the row as it was printed.
+    The outcome is bad_date, bad_number (some rate is there but unreadable), no_average or ok. Rows that
+    aren't ok keep their `cells` as they were printed.
     """
     page = ("page_id", "fetched_at", "page_date", "from_code", "to_code")
     parsed = with_data_tables(pages.select(*page, "page_kind", "html"), RATE_LAYOUT)
@@ -41,6 +41,7 @@ def rate_rows(pages: DataFrame) -> DataFrame:
     return (
         with_costly_columns(data_rows(parsed, "NOT ragged", *page).withColumns(texts), values)
         .withColumn("outcome", F.expr(outcome))
+        .withColumn("cells", F.expr("if(outcome = 'ok', NULL, cells)"))
         .selectExpr(*page, "table_ix", "row_ix", "cells", "rate_date", *sound, "outcome")
     )
 

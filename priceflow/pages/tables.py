@@ -7,8 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceflow.operators.batches import in_pieces
 from priceflow.pages.markup import scan_tables
 
+_PAGES_IN_MEMORY = 200
+
 
 @dataclass(frozen=True)
 class TableLayout:
@@ -29,7 +32,7 @@ RATE_LAYOUT = TableLayout("rate", ("Date", "%", "Min", "Average", "Max", "First"
 
 def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     grids_type = pa.list_(pa.list_(pa.list_(pa.string())))
-    for batch in batches:
+    for batch in in_pieces(batches, _PAGES_IN_MEMORY):
         grids = [None if html is None else scan_tables(html) for html in batch["html"].to_pylist()]
         yield batch.drop_columns(["html"]).append_column("grids", pa.array(grids, grids_type))
 

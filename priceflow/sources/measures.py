@@ -17,7 +17,7 @@ def as_columns(measures: Measures) -> list[Column]:
     return [F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()]
 
 
-def write_measured(rows: DataFrame, write: Callable[[DataFrame], None], measures: Measures) -> dict[str, Any]:
+def write_measured(rows: DataFrame, write: Callable[[DataFrame], object], measures: Measures) -> dict[str, Any]:
     """Call `write` on the rows and return their measures.
 
     They are taken in the tasks that write, of which Spark counts one attempt each, so retries don't skew them.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -204,12 +204,18 @@ class PriceStore:
         if not folder:
             number = 1 + max((change.number for change in self._changes(table, finished_only=False)), default=0)
             folder = self.path(table.namespace, table.name, f"write={number:09d}-{kind}-{batch}")
-            measured = write_measured(rows, lambda new: new.write.partitionBy(partitions).parquet(folder), measures)
+            measured = write_measured(rows, partial(_save, folder=folder, partitions=partitions), measures)
         written = self.spark.read.schema(rows.schema).parquet(folder).drop(*partitions)
         measured = measured or written.agg(*as_columns(measures)).first()
         return Written(written, measured["row_count"], span_of(measured) if table.dated_by else None)
 
 
+def _save(rows: DataFrame, folder: str, partitions: Sequence[str]) -> None:
+    """Write a new folder, with its marker even on clusters that turn markers off."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.partitionBy(partitions).parquet(folder)
+
+
 def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
     """Gather a dated table's rows by month, for few and full files. Spark splits a large month over many tasks."""
     if not table.dated_by:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from priceflow.functions.dates import epoch_micros, falls_in, hour_start
+from priceflow.functions.dates import falls_in, hour_start, time_slot
 from priceflow.functions.text import name_key
 from priceflow.intake.feed import REJECTIONS, check_feed, delivered_once
 from priceflow.intake.matching import stored_config_map
 from priceflow.operators.joins import join_lookup
 from priceflow.sources.landing import read_stream
 from priceflow.sources.measures import as_columns, span_measures, span_of
-from priceflow.sources.scratch import materialize_measured
+from priceflow.sources.scratch import materialize, materialize_measured
 from priceflow.sources.store import PriceStore
 from priceflow.streaming.runner import Batch, Pace, start_stream
 from priceflow.tables import PRICE_FEED, Table
@@ -27,8 +27,11 @@ FEED_HEALTH = Table(
     dated_by="window_start",
     upsert_key=("source_id", "window_start"),
 )
+# Scans can skip files by a date but not by a timestamp without a zone, hence `scraped_on`.
 SCRAPED_ROWS = Table(
-    "scraped_rows", "streams", "seq bigint, source_id bigint, scraped_at timestamp_ntz, product_key string"
+    "scraped_rows",
+    "streams",
+    "seq bigint, source_id bigint, scraped_at timestamp_ntz, scraped_on date, product_key string",
 )
 SCRAPE_RUNS = Table(
     "scrape_runs",
@@ -86,11 +89,9 @@ def scrape_runs(rows: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
     Rows within one time slot of that length always belong to the same run. So the pauses are looked for
     among the slots, whose number the calendar bounds, and a source's rows are never sorted in one task.
     """
-    pause = max_pause // timedelta(microseconds=1)
-    micros = epoch_micros(F.col("scraped_at"))
-    slotted = rows.withColumn("slot", micros - F.pmod(micros, F.lit(max(pause, 1))))
+    slotted = rows.withColumn("slot", time_slot(F.col("scraped_at"), max(max_pause, timedelta.resolution)))
     by_time = Window.partitionBy("source_id").orderBy("slot")
-    continues = epoch_micros(F.col("first")) - epoch_micros(F.lag("last").over(by_time)) <= pause
+    continues = F.col("first") - F.lag("last").over(by_time) <= max_pause
     run_of_slot = (
         slotted.groupBy("source_id", "slot")
         .agg(F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last"))
@@ -98,7 +99,7 @@ def scrape_runs(rows: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
         .select("source_id", "slot", F.max("opening").over(by_time).alias("run_start"))
     )
     return (
-        join_lookup(slotted, run_of_slot, ["source_id", "slot"])
+        slotted.join(materialize(run_of_slot), ["slot", "source_id"])
         .groupBy("source_id", "run_start")
         .agg(
             F.max("scraped_at").alias("run_end"),
@@ -117,7 +118,7 @@ def _run_changes(store: PriceStore, fresh: DataFrame, max_pause: timedelta) -> D
     affected = join_lookup(known_runs(store), spans, ["source_id"], "inner").where(near).select(arrivals.columns)
     reach = arrivals.union(affected).groupBy("source_id").agg(*extent)
     reach, measured = materialize_measured(reach, span_measures("first", "last"))
-    rows = store.read(SCRAPED_ROWS).where(falls_in("scraped_at", span_of(measured)))
+    rows = store.read(SCRAPED_ROWS).where(falls_in("scraped_on", span_of(measured)))
     rows = rows.join(reach, "source_id").where(F.col("scraped_at").between(F.col("first"), F.col("last")))
     runs = scrape_runs(rows.select(SCRAPED_ROWS.columns), max_pause)
     return runs.join(affected.drop("run_end"), list(SCRAPE_RUNS.upsert_key), "full")
@@ -127,8 +128,8 @@ def start_scrape_runs(store: PriceStore, pace: Pace = Pace(), max_pause: timedel
     """Keep the table of `scrape_runs`. A batch works out again only the runs that its rows come near."""
 
     def handle(feed: DataFrame, batch: Batch) -> None:
-        rows = feed.withColumn("product_key", name_key("product")).select(SCRAPED_ROWS.columns)
-        fresh = _first_deliveries(store, SCRAPED_ROWS, rows, batch)
+        rows = feed.withColumns({"scraped_on": F.to_date("scraped_at"), "product_key": name_key("product")})
+        fresh = _first_deliveries(store, SCRAPED_ROWS, rows.select(SCRAPED_ROWS.columns), batch)
         changes = scrape_runs(fresh, max_pause) if batch.is_first else _run_changes(store, fresh, max_pause)
         store.upsert(SCRAPE_RUNS, changes, batch.name)
 

@@ -27,6 +27,14 @@ def test_from_a_sheet_and_a_page_to_a_listed_price(spark, make_store, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "list")), "label") == [("Tin - Port - kg - 31250.0000",)]
 
 
+def test_rejected_rows_of_a_site_with_other_headers_can_be_looked_at(make_store, capsys):
+    html = market.table_html(("Ware", "Gruppe", "12-30"), ("Zinc", "Metalle", "auf Anfrage"))
+    root = make_store(landed_pages=[market.price_page(1, "2024-12-30", html=html)]).root
+    main([root, *"daily --mode extract --run-date 2024-12-31 --first-date 2024-12-30 --headers Ware,Gruppe".split()])
+    main([root, "show", "rejected_page_rows"])
+    assert "auf Anfrage" in capsys.readouterr().out
+
+
 def test_an_unknown_query_is_refused(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main([str(tmp_path), "query", "no_such_query"])

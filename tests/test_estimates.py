@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from priceflow.analytics import queries, sketches
+from priceflow.analytics.premiums import source_premiums
 from priceflow.quality.queries import product_name_clusters
 from tests import brute_force, market, odd_market
 from tests.market import ALPHA_COPPER, ALPHA_ZINC, BETA_COPPER
@@ -51,12 +52,15 @@ def chained_market() -> dict:
 
 
 @pytest.mark.parametrize("tables", [chained_market(), odd_market.TABLES], ids=["chained", "odd"])
-def test_premiums_are_the_least_squares_ones(spark, make_store, tables):
+def test_premiums_are_the_least_squares_ones_with_either_solver(spark, make_store, tables):
     folder = make_store(**tables).root
-    expected = least_squares_premiums(specified("source_quotes", folder).to_pylist())
-    assert rows_of(queries.source_premium_fit(spark, folder)) == [
-        (source, count, pytest.approx(factor, rel=1e-3)) for source, (count, factor) in expected.items()
+    quotes = specified("source_quotes", folder)
+    expected = [
+        (source, count, pytest.approx(factor, rel=1e-3))
+        for source, (count, factor) in least_squares_premiums(quotes.to_pylist()).items()
     ]
+    assert rows_of(queries.source_premium_fit(spark, folder)) == expected
+    assert rows_of(source_premiums(spark.createDataFrame(quotes), max_vector_length=0)) == expected
 
 
 def test_comoving_products_have_the_highest_cosines(spark, make_store):

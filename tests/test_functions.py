@@ -59,6 +59,7 @@ def test_rates_are_finite_and_take_no_commas(spark):
 def test_rounding_to_even_goes_by_the_written_digits(spark):
     chance = random.Random(1)
     written = ["2.675", "0.125", "0.1250", "0.125" + "0" * 50 + "1", "125e-3", "0.00125E2", "-2.665", "7", "1e20"]
+    written += ["0.005", "0.0051", "5e-3", "6e-3", "9e-4", "1e-999999", "12500e-5", "0.000", " 1.015\t", "+.995"]
     written += [f"{chance.randint(-99, 99)}.{chance.randint(0, 9999)}e{chance.randint(-2, 2)}" for _ in range(500)]
     expected = {number: float(Decimal(number).quantize(Decimal("0.01"), ROUND_HALF_EVEN)) for number in written}
     assert_reads(spark, lambda column: numbers.half_even_number(column, 2), expected | {"1e300": 1e300, "1,5": None})
