@@ -1,4 +1,4 @@
-"""Auditing unique keys, text lengths and references, none of which Parquet enforces."""
+"""Auditing unique keys and text lengths, neither of which Parquet enforces."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from priceflow.functions.text import name_key, trimmed
+from priceflow.functions.text import name_key, whole
 from priceflow.sources.store import PriceStore
 from priceflow.tables import (
     CONFIG_SHEET,
@@ -49,74 +49,50 @@ def key_violations(rows: DataFrame, table: Table) -> DataFrame:
     nulls are equal and case and padding are ignored: a database would let them in, yet they mean the same.
     """
     key = table.unique_key
-    copies = F.col("copies")
-    complete = F.lit(True)
-    for name in key:
-        complete &= F.col(name).isNotNull()
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
     groups = rows.groupBy(*key).agg(F.count("*").alias("copies"))
-    groups = groups.withColumn("strict", (complete & (copies > 1)).cast("bigint"))
+    groups = groups.selectExpr("*", f"bigint(copies > 1 AND {complete}) AS strict")
     texts = {name: name_key(name) for name in key if table.schema[name].dataType == StringType()}
     if texts:
         sums = (F.sum(name).alias(name) for name in ("copies", "strict"))
         groups = groups.withColumns(texts).groupBy(*key).agg(*sums)
-    return groups.select(
-        F.lit(table.name).alias("table_name"),
-        F.zeroifnull(F.sum(copies)).alias("row_count"),
-        F.zeroifnull(F.sum("strict")).alias("strict_keys"),
-        F.count_if(copies > 1).alias("loose_keys"),
-        F.zeroifnull(F.sum(copies - 1)).alias("loose_extra_rows"),
+    return groups.selectExpr(
+        f"'{table.name}' AS table_name",
+        "zeroifnull(sum(copies)) AS row_count",
+        "zeroifnull(sum(strict)) AS strict_keys",
+        "count_if(copies > 1) AS loose_keys",
+        "zeroifnull(sum(copies - 1)) AS loose_extra_rows",
     )
 
 
 def text_violations(rows: DataFrame, table: Table, limits: Mapping[str, int | None]) -> DataFrame:
     """For each of the columns, its null, blank and over-long values, all counted in one pass."""
     columns = (
-        F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_rows"),
-            F.count_if(trimmed(name) == "").alias("empty_rows"),
-            F.count_if(F.length(name) > F.lit(limit)).alias("long_rows"),
-            F.max(F.length(name)).alias("max_length"),
-        )
+        f"""struct(
+            '{table.name}' AS table_name,
+            '{name}' AS column_name,
+            count(*) AS row_count,
+            count_if({name} IS NULL) AS null_rows,
+            count_if({name}_is_blank) AS empty_rows,
+            count_if({name}_length > {limit or "NULL"}) AS long_rows,
+            max({name}_length) AS max_length
+        )"""
         for name, limit in limits.items()
     )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-
-
-def with_broken_references(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add `broken_references`: (column_name, missing_id) of each reference that its parent doesn't answer.
-
-    Only references to the tables in `parents` are checked, and null ones are fine.
-    """
-    checked, findings = rows, []
-    for column, parent in table.references.items():
-        if parent in parents:
-            found = f"_found_{column}"
-            ids = parents[parent].select(F.col(STORED_TABLES[parent].id).alias(found))
-            checked = checked.join(ids, F.col(column) == F.col(found), "left")
-            finding = F.struct(F.lit(column).alias("column_name"), F.col(column).alias("missing_id"))
-            findings.append(F.when(F.col(column).isNotNull() & F.col(found).isNull(), finding))
-    return checked.select(*rows.columns, F.array_compact(F.array(*findings)).alias("broken_references"))
+    return (
+        rows.withColumns({f"{name}_is_blank": F.rlike(name, F.lit(whole(""))) for name in limits})
+        .withColumns({f"{name}_length": F.length(name) for name in limits})
+        .selectExpr(f"array({', '.join(columns)}) AS columns")
+        .select(F.inline("columns"))
+    )
 
 
 def audit_keys(store: PriceStore) -> DataFrame:
+    """The `key_violations` of every stored table."""
     return reduce(DataFrame.union, (key_violations(store.read(table), table) for table in STORED_TABLES.values()))
 
 
 def audit_texts(store: PriceStore) -> DataFrame:
+    """The `text_violations` of every column in `TEXT_LIMITS`."""
     audits = (text_violations(store.read(table), table, limits) for table, limits in TEXT_LIMITS.items())
     return reduce(DataFrame.union, audits)
-
-
-def audit_references(store: PriceStore) -> DataFrame:
-    stored = {name: store.read(table) for name, table in STORED_TABLES.items()}
-    orphans = (
-        with_broken_references(stored[name], table, stored)
-        .select(F.lit(name).alias("table_name"), F.col(table.id).alias("row_id"), F.inline("broken_references"))
-        .select("table_name", "column_name", "row_id", "missing_id")
-        for name, table in STORED_TABLES.items()
-        if table.references
-    )
-    return reduce(DataFrame.union, orphans)

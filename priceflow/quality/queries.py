@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from priceflow.conversion import dollars
-from priceflow.quality import constraints, factors, lineage, product_names
+from priceflow.quality import constraints, factors, lineage, product_names, references
 from priceflow.settings import RUN_DATE
 from priceflow.sources.store import PriceStore, read_table, read_tables
 from priceflow.tables import LANDED_PAGES, PRODUCT_CONFIGS, PRODUCTS, RAW_PRICES, SOURCES, STANDARD_PRICES, UNITS
@@ -23,7 +23,7 @@ def null_and_length_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored id that points to a missing row."""
-    return constraints.audit_references(PriceStore(spark, data_dir))
+    return references.audit_references(PriceStore(spark, data_dir))
 
 
 def price_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
