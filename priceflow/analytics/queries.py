@@ -83,7 +83,7 @@ def comoving_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The band in which each product's quotes usually lie, to judge new ones by."""
+    """The band in which each product's quotes usually lie, to check new ones against."""
     return sketches.price_bands(*read_tables(spark, data_dir, RAW_PRICES, PRODUCT_CONFIGS))
 
 

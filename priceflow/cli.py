@@ -6,6 +6,9 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.sql import DataFrame
+
+from priceflow.analytics.sketches import store_coverage_sketches
 from priceflow.catalog import named_queries, named_tables
 from priceflow.jobs import backfill, daily, extract, feed, fetch, publish, rates, sheet, warehouse
 from priceflow.learning import behaviour, forecast, labelling
@@ -13,6 +16,7 @@ from priceflow.pages.tables import PRICE_LAYOUT, TableLayout
 from priceflow.remarks import extraction
 from priceflow.session import build_session
 from priceflow.settings import FIRST_PRICE_DATE
+from priceflow.sources.json_records import write_json_records
 from priceflow.sources.scratch import scratch_scope
 from priceflow.sources.store import PriceStore
 from priceflow.sources.web import ChatModel
@@ -21,7 +25,7 @@ from priceflow.streaming.quotes import start_current_prices, start_price_alerts
 from priceflow.streaming.rates import start_rate_upsert
 from priceflow.streaming.runner import Pace
 from priceflow.streaming.scrapers import start_feed_health, start_scrape_runs
-from priceflow.tables import CONFIG_SHEET, PRICE_FEED
+from priceflow.tables import CONFIG_SHEET, PRICE_FEED, PRODUCT_CONFIGS
 
 STREAMS = {
     "feed-load": start_feed_load,
@@ -78,16 +82,29 @@ def _show(store: PriceStore, table: str) -> None:
     store.read(named_tables()[table]).show(truncate=60)
 
 
+def _export_configs(store: PriceStore, folder: str) -> None:
+    """Write all configs to a new folder as JSON records."""
+    write_json_records(store.read(PRODUCT_CONFIGS), folder)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
+
+
+def _next_quotes(store: PriceStore, output: str | None) -> None:
+    """Forecast each series' coming quote with the model that was fitted last."""
+    _deliver(forecast.next_quotes(store), output)
+
+
 def _query(store: PriceStore, name: str, run_date: date, source_name: str | None, output: str | None) -> None:
     """Run a named query and show its first rows, or write all of them."""
     query = named_queries()[name]
     given = {"run_date": run_date, "source_name": source_name}
     options = {option: given[option] for option in inspect.signature(query).parameters if given.get(option)}
-    result = query(store.spark, store.root, **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=60)
+    _deliver(query(store.spark, store.root, **options), output)
 
 
 def _layout(headers: str) -> TableLayout:
@@ -105,7 +122,10 @@ def _parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job).splitlines()[0]
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(job=job)
-        if "run_date" in inspect.signature(job).parameters:
+        parameters = inspect.signature(job).parameters
+        if "output" in parameters:
+            options.add_argument("--output", help="a new folder to write the result to as Parquet")
+        if "run_date" in parameters:
             options.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
         return options
 
@@ -136,12 +156,16 @@ def _parser() -> argparse.ArgumentParser:
     command("dedupe", warehouse.dedupe_standard_prices)
     command("board", publish.publish_board)
     command("comparable", publish.publish_comparable_prices)
+    command("coverage", store_coverage_sketches)
+    command("replies", extraction.store_landed_replies)
+    command("export-configs", _export_configs).add_argument("folder")
 
     options = command("remarks", _read_remarks)
     options.add_argument("--endpoint", required=True, help="the address of a chat-completions service")
     options.add_argument("--model", required=True)
 
     command("forecast", forecast.backtest).add_argument("first_test_date", type=date.fromisoformat)
+    command("next-quotes", _next_quotes)
     command("sectors", labelling.classify_sectors)
     command("remark-units", labelling.classify_units)
     command("behaviour", behaviour.cluster_series)
@@ -158,7 +182,6 @@ def _parser() -> argparse.ArgumentParser:
     options = command("query", _query)
     options.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     options.add_argument("--source", dest="source_name", help="for the queries that show one source")
-    options.add_argument("--output", help="a new folder to write the result to as Parquet")
     return parser
 
 

@@ -33,11 +33,13 @@ def restate(store: PriceStore) -> DataFrame:
     prices = with_dollar_price(prices, store.read(EXCHANGE_RATES), currencies)
     exclusion = F.coalesce(*(F.when(F.expr(applies), reason) for reason, applies in EXCLUSIONS.items()))
     per_unit = F.try_divide("usd_price", F.col("input_quantity").cast("double")) * F.col("input_per_root")
-    return prices.join(rooted_units(unit_closure(store.read(UNITS)), "input"), "input_unit_id", "left").withColumns(
-        {"root_unit_id": F.col("input_root"), "usd_per_unit": per_unit, "exclusion": exclusion}
+    return (
+        prices.join(rooted_units(unit_closure(store.read(UNITS)), "input"), "input_unit_id", "left")
+        .withColumns({"root_unit_id": F.col("input_root"), "usd_per_unit": per_unit, "exclusion": exclusion})
+        .select(*COMPARABLE_PRICES.columns, "exclusion")
     )
 
 
 def comparable(restated: DataFrame) -> DataFrame:
     """The restated prices that can be compared."""
-    return restated.where(F.col("exclusion").isNull()).select(COMPARABLE_PRICES.columns)
+    return restated.where("exclusion IS NULL").drop("exclusion")

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,12 +42,15 @@ def publish_board(store: PriceStore, run_date: date) -> DataFrame:
 
 
 def publish_comparable_prices(store: PriceStore) -> tuple[DataFrame, DataFrame]:
-    """Write the table of comparable prices. Returns it, and how many raw prices each reason kept out."""
+    """Publish the table of comparable prices.
+
+    Returns it, and how many raw prices each reason kept out. Those are counted in the pass that writes it.
+    """
     counts = write_measured(
         restate(store),
         lambda restated: store.replace(COMPARABLE_PRICES, comparable(restated)),
         {reason: f"count_if(exclusion = '{reason}')" for reason in EXCLUSIONS},
     )
-    report = pa.table({"exclusion": list(counts), "raw_rows": list(counts.values())})
-    exclusions = store.spark.createDataFrame(report).where("raw_rows > 0").coalesce(1)
-    return store.read(COMPARABLE_PRICES), store.replace(COMPARABLE_EXCLUSIONS, exclusions).rows
+    pairs = ", ".join(f"'{reason}', {count}L" for reason, count in counts.items())
+    report = store.spark.sql(f"SELECT stack({len(counts)}, {pairs}) AS (exclusion, raw_rows)").where("raw_rows > 0")
+    return store.read(COMPARABLE_PRICES), store.replace(COMPARABLE_EXCLUSIONS, report).rows

@@ -17,16 +17,7 @@ from priceflow.operators.together import together
 from priceflow.sources.scratch import materialize, materialize_measured
 from priceflow.sources.sheet import read_sheet_file
 from priceflow.sources.store import PriceStore
-from priceflow.tables import (
-    CURRENCIES,
-    LOCATIONS,
-    PRICE_FEED,
-    PRODUCT_CONFIGS,
-    PRODUCTS,
-    SOURCES,
-    UNITS,
-    Table,
-)
+from priceflow.tables import CURRENCIES, LOCATIONS, PRICE_FEED, PRODUCT_CONFIGS, PRODUCTS, SOURCES, UNITS, Table
 
 REJECTED_SHEET_ROWS = Table("rejected_sheet_rows", "audit", upsert_key=("uploaded_at", "sheet_row"))
 
@@ -82,8 +73,8 @@ def replay_backlog(
 ) -> tuple[Load, Load]:
     """Load the sheet, then store the feed's prices that only lacked one of its new configs.
 
-    Returns both loads. Name a `batch` to make the replay resumable: run again under that name, it knows
-    which configs were new even if it was stopped after storing them.
+    Returns both loads. Recovered rows leave the log of rejected ones. Name a `batch` to make the replay
+    resumable: run again under that name, it knows which configs were new even if it stopped after storing them.
     """
     sheet_load = load_sheet(store, sheet, delimiter, batch)
     earlier = store.read(PRODUCT_CONFIGS).join(sheet_load.inserted, PRODUCT_CONFIGS.id, "left_anti")
@@ -91,4 +82,9 @@ def replay_backlog(
     receivers = sheet_load.inserted.groupBy(*LISTING).agg(F.max(PRODUCT_CONFIGS.id).alias(PRODUCT_CONFIGS.id))
     known, receivers = together(store.spark, partial(materialize, known), partial(materialize, receivers))
     staged = stage(delivered_once(check_prices(unmatched_rows(store.read(PRICE_FEED), known), receivers)))
-    return sheet_load, load_raw_prices(store, staged, ["seq"], REJECTED_FEED_ROWS, batch)
+    logged_before = store.has(REJECTED_FEED_ROWS)
+    price_load = load_raw_prices(store, staged, ["seq"], REJECTED_FEED_ROWS, batch)
+    if logged_before:
+        recovered = staged.rows.where(is_valid())
+        store.replace(REJECTED_FEED_ROWS, store.read(REJECTED_FEED_ROWS).join(recovered, "seq", "left_anti"))
+    return sheet_load, price_load

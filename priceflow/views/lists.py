@@ -1,4 +1,4 @@
-"""The list views of the store's tables. Each keeps every row and gives it a one-line `label`."""
+"""The list views of the store's tables. A missing reference gives a null name and never drops a row."""
 
 from functools import reduce
 
@@ -51,6 +51,7 @@ def _with_input_codes(rows: DataFrame, store: PriceStore) -> DataFrame:
 
 
 def configs(store: PriceStore) -> DataFrame:
+    """Each config with the names and codes of all that it refers to."""
     return _with_input_codes(_with_names(store.read(PRODUCT_CONFIGS), store), store).select(
         "product_config_id",
         "source_name",
@@ -65,6 +66,7 @@ def configs(store: PriceStore) -> DataFrame:
 
 
 def raw_prices(store: PriceStore) -> DataFrame:
+    """Each raw price with the name of its own source, and those of its config's product and location."""
     # Names are put on the configs first, so that the far larger price table takes two joins, not four.
     described = with_name(store.read(PRODUCT_CONFIGS), store.read(PRODUCTS), "product")
     described = with_name(described, store.read(LOCATIONS), "location")
@@ -83,6 +85,7 @@ def raw_prices(store: PriceStore) -> DataFrame:
 
 
 def standard_prices(store: PriceStore) -> DataFrame:
+    """Each standardized price with its source, product, location and unit."""
     return (
         _with_names(store.read(STANDARD_PRICES), store)
         .join(store.read(UNITS).select("unit_id", "unit_code"), "unit_id", "left")
@@ -101,11 +104,13 @@ def standard_prices(store: PriceStore) -> DataFrame:
 
 
 def fetch_windows(store: PriceStore) -> DataFrame:
+    """The fetch settings of the sources that have any, without defaults filled in."""
     configured = store.read(SOURCES).where(F.col("web_config").isNotNull())
     return configured.select("source_id", "source_name", "web_config.*")
 
 
 def dimensions(store: PriceStore) -> DataFrame:
+    """The members of all five lookup tables."""
     members = (
         store.read(table).select(
             F.lit(kind).alias("dimension"),

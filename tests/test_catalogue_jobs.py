@@ -17,6 +17,7 @@ from priceflow.tables import (
     CONFIG_SHEET,
     CURRENCIES,
     EXCHANGE_RATES,
+    PRICE_FEED,
     PRODUCT_CONFIGS,
     PRODUCTS,
     RAW_PRICES,
@@ -74,6 +75,7 @@ def test_a_replay_that_stopped_after_the_configs_still_recovers_their_prices(mak
         config_sheet=[market.sheet_row(1, "Tin")],
         price_feed=[market.scraped(1, "tin", "7", "2025-06-01"), market.scraped(2, "Lead", "8", "2025-06-01")],
     )
+    feed.load_feed(store, store.read(PRICE_FEED))
     with pytest.raises(Stopped):
         sheet.replay_backlog(StoppingStore(store, after=PRODUCT_CONFIGS), store.read(CONFIG_SHEET), batch="june")
     configs, _ = sheet.replay_backlog(store, store.read(CONFIG_SHEET), batch="june")

@@ -25,6 +25,8 @@ def test_from_a_sheet_and_a_page_to_a_listed_price(spark, make_store, tmp_path):
     main([root, "compact", "standard_prices"])
     main([root, "query", "standard_price_list_view", "--output", str(tmp_path / "list")])
     assert rows_of(spark.read.parquet(str(tmp_path / "list")), "label") == [("Tin - Port - kg - 31250.0000",)]
+    main([root, "export-configs", str(tmp_path / "configs")])
+    assert spark.read.json(str(tmp_path / "configs")).count() == 5
 
 
 def test_rejected_rows_of_a_site_with_other_headers_can_be_looked_at(make_store, capsys):
