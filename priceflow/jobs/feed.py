@@ -7,7 +7,7 @@ from priceflow.functions.dates import DateSpan, utc_now
 from priceflow.intake.feed import check_feed, delivered_once, is_valid
 from priceflow.intake.matching import stored_config_map
 from priceflow.jobs.loads import Load, Staged, load_raw_prices, stage
-from priceflow.operators.merge import last_per_key, with_new_ids
+from priceflow.operators.merge import ids_while_writing, last_per_key
 from priceflow.operators.together import together
 from priceflow.sources.measures import span_measures, span_of
 from priceflow.sources.scratch import materialize_measured
@@ -60,7 +60,7 @@ def apply_corrections(store: PriceStore, feed: DataFrame) -> DataFrame:
         latest.join(stored, list(PRICE_KEY), "left")
         .where("price_value IS DISTINCT FROM old_price")
         .select(
-            "raw_data_id",
+            F.coalesce("raw_data_id", ids_while_writing(highest_id)).alias("raw_data_id"),
             *PRICE_KEY,
             "seq",
             F.when(is_new, "inserted").otherwise("updated").alias("action"),
@@ -69,7 +69,6 @@ def apply_corrections(store: PriceStore, feed: DataFrame) -> DataFrame:
             F.when(is_new, F.col("product_category")).otherwise(F.col("old_category")).alias("product_category"),
         )
     )
-    numbered = with_new_ids(changes, RAW_PRICES.id, highest_id, PRICE_KEY)
-    logged = store.upsert(PRICE_CORRECTIONS, numbered.withColumn("last_update", utc_now())).rows
+    logged = store.upsert(PRICE_CORRECTIONS, changes.withColumn("last_update", utc_now())).rows
     store.upsert(RAW_PRICES, logged.withColumnRenamed("new_price", "price_value").select(*RAW_PRICES.columns, "seq"))
     return logged

@@ -6,7 +6,7 @@ the shuffle, so a key that is delivered millions of times costs no more than any
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _STRIPES_PER_PARTITION = 8
@@ -58,6 +58,15 @@ def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str], values:
     )
 
 
+def ids_while_writing(above: int) -> Column:
+    """Distinct ids greater than `above`, with gaps, for rows that are written without a further shuffle.
+
+    Each task numbers its rows within a range of its own. A task that is run again may number them in
+    another order, but since only one attempt's files count, no id can appear twice.
+    """
+    return F.monotonically_increasing_id() + (above + 1)
+
+
 def with_new_ids(
     rows: DataFrame, id_column: str, above: int, key: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from priceflow.functions.dates import DateSpan, falls_in, utc_now
 from priceflow.operators.columns import require_columns
-from priceflow.operators.merge import last_per_key, with_new_ids
+from priceflow.operators.merge import ids_while_writing, last_per_key, with_new_ids
 from priceflow.sources import files, scratch
 from priceflow.sources.measures import as_columns, span_measures, span_of, write_measured
 from priceflow.tables import LANDED_TABLES, STORED_TABLES, Table
@@ -111,15 +111,14 @@ class PriceStore:
     ) -> Written:
         """Add rows under new ids.
 
-        The large, dated tables are numbered by the tasks that write them, each within a range of its own.
-        That needs no shuffle, and since a task's files count whole or not at all, no retry can repeat an id.
-        The others get compact ids from `with_new_ids`, by `key`, which defaults to the table's, and `order`.
+        The large, dated tables get `ids_while_writing`, which cost no shuffle. The others get compact ids
+        from `with_new_ids`, by `key`, which defaults to the table's, and `order`.
         """
         above = self.highest_id(table)
         if "last_update" in table.columns:
             rows = rows.withColumn("last_update", utc_now())
         if table.dated_by:
-            numbered = _laid_out(rows, table).withColumn(table.id, F.monotonically_increasing_id() + (above + 1))
+            numbered = _laid_out(rows, table).withColumn(table.id, ids_while_writing(above))
         else:
             numbered = with_new_ids(rows, table.id, above, key or table.unique_key, order)
         return self._write(table, numbered, _INSERT, batch)

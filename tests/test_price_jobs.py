@@ -174,6 +174,7 @@ def test_corrections_survive_a_stop_and_keep_id_and_category(make_feed_store):
         (102, False, "Metals"),
     ]
     assert rows_of(store.read(feed.PRICE_CORRECTIONS), "seq", "old_price") == [(2, None), (3, 100), (6, None)]
+    assert store.read(RAW_PRICES).select("raw_data_id").distinct().count() == 3
 
 
 @pytest.mark.parametrize(("after", "nth"), [(RAW_PRICES, 1), (backfill.BACKFILL_LEDGER, 1), (RAW_PRICES, 2)])

@@ -145,6 +145,23 @@ def test_a_late_row_joins_two_runs(make_landing_store):
     assert runs == [(8, 4, 2), (12, 1, 1)]
 
 
+def test_a_running_stream_takes_new_files_and_still_knows_its_prices_after_compaction(make_landing_store, tmp_path):
+    store = make_landing_store([market.scraped(2, "Zinc", "31", "2025-06-01")])
+    stream = prices.start_feed_load(store, Pace(interval="200 milliseconds"))
+    try:
+        stream.processAllAvailable()
+        (first,) = store.compact(RAW_PRICES).rows.collect()
+        late = tmp_path / "late.parquet"
+        pq.write_table(arrow_table(PRICE_FEED, [market.scraped(1, "Zinc", "30", "2025-06-01")]), late)
+        late.rename(Path(store.export_path(PRICE_FEED)) / late.name)
+        # The first call may be answered by a look at the folder that began before the file was there.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_of(store.read(RAW_PRICES), "raw_data_id", "price_value") == [(first.raw_data_id, 30)]
+
+
 def test_the_page_stream_picks_up_fetched_pages_and_keeps_what_it_cannot_use(make_store):
     store = make_store(landed_pages=[market.price_page(1, "2025-06-01", html=None)])
     prices.start_page_load(store).awaitTermination()
