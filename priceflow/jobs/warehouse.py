@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceflow.operators.together import together
-from priceflow.quality.references import with_broken_references
+from priceflow.quality.references import broken_rows
 from priceflow.sources.scratch import materialize
 from priceflow.sources.store import PriceStore
 from priceflow.tables import STANDARD_PRICES, STORED_TABLES, Table
@@ -52,14 +52,9 @@ def _import_table(
     rows = exports.read(table)
     if not _parents_of(table):
         return {"rows_read": rows, "rows_loaded": store.replace(table, rows).rows}
-    checked = with_broken_references(rows, table, {name: parents[name] for name in _parents_of(table)})
-    is_sound = F.isnull("broken_references")
-    loaded, quarantined = together(
-        store.spark,
-        lambda: store.replace(table, checked.where(is_sound).select(rows.columns)),
-        lambda: store.replace(quarantine_of(table), checked.where(~is_sound)),
-    )
-    return {"rows_read": rows, "rows_loaded": loaded.rows, "rows_quarantined": quarantined.rows}
+    quarantined = store.replace(quarantine_of(table), broken_rows(rows, table, parents)).rows
+    loaded = store.replace(table, rows.join(quarantined, table.id, "left_anti")).rows
+    return {"rows_read": rows, "rows_loaded": loaded, "rows_quarantined": quarantined}
 
 
 def _import_counts(spark: SparkSession, imported: Mapping[Table, Mapping[str, DataFrame]]) -> DataFrame:

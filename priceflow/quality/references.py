@@ -1,9 +1,4 @@
-"""Finding references to missing rows.
-
-Joining a table to each of its parents would shuffle it once per large parent, and by skewed keys at that. So
-the distinct ids that it refers to are checked first. Few of them are missing, and the rows that hold those
-are then found in a plain scan.
-"""
+"""Finding references to missing rows."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -11,51 +6,37 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.sources.scratch import materialize
 from priceflow.sources.store import PriceStore
 from priceflow.tables import STORED_TABLES, Table
 
-_TARGET = ["parent_id", "parent"]
-
-
-def references_of(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per reference that isn't null: table_name, row_id, column_name, parent and parent_id."""
-    targets = ", ".join(f"'{column}', '{parent}', {column}" for column, parent in table.references.items())
-    return rows.selectExpr(
-        f"'{table.name}' AS table_name",
-        f"{table.id} AS row_id",
-        f"stack({len(table.references)}, {targets}) AS (column_name, parent, parent_id)",
-    ).where("parent_id IS NOT NULL")
-
-
-def missing_rows(references: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Each (parent, parent_id) that is referred to but not there. Only the tables in `parents` are checked."""
-    present = (
-        rows.selectExpr(f"{STORED_TABLES[name].id} AS parent_id", f"'{name}' AS parent")
-        for name, rows in parents.items()
-    )
-    wanted = references.where(F.col("parent").isin(*parents)).select(_TARGET).distinct()
-    return materialize(wanted.join(reduce(DataFrame.union, present), _TARGET, "left_anti"))
 
+def broken_rows(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that refer to a row which `parents` lack, with their `broken_references`: (column_name, missing_id).
 
-def with_broken_references(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add `broken_references`: (column_name, missing_id) of each that `parents` don't answer, or null if none."""
-    missing = missing_rows(references_of(rows, table), parents)
+    Null references are fine. Only the parents' ids are read, so most of them are small enough to broadcast.
+    """
     checked = rows
     for column, parent in table.references.items():
-        finding = f"named_struct('column_name', '{column}', 'missing_id', parent_id) AS broken_{column}"
-        findings = missing.where(f"parent = '{parent}'").selectExpr(f"parent_id AS {column}", finding)
-        checked = checked.join(findings, column, "left")
-    found = [f"broken_{column}" for column in table.references]
-    broken = F.when(F.isnotnull(F.coalesce(*found)), F.array_compact(F.array(*found)))
-    return checked.select(*rows.columns, broken.alias("broken_references"))
+        ids = parents[parent].selectExpr(f"{STORED_TABLES[parent].id} AS found_{column}")
+        checked = checked.join(ids, F.expr(f"{column} = found_{column}"), "left")
+    is_broken = {column: f"({column} IS NOT NULL AND found_{column} IS NULL)" for column in table.references}
+    findings = ", ".join(
+        f"if({broken}, named_struct('column_name', '{column}', 'missing_id', {column}), NULL)"
+        for column, broken in is_broken.items()
+    )
+    return checked.where(" OR ".join(is_broken.values())).selectExpr(
+        *rows.columns, f"array_compact(array({findings})) AS broken_references"
+    )
 
 
 def audit_references(store: PriceStore) -> DataFrame:
     """Every stored reference whose parent row is missing."""
     stored = {name: store.read(table) for name, table in STORED_TABLES.items()}
-    children = (table for table in STORED_TABLES.values() if table.references)
-    references = reduce(DataFrame.union, (references_of(stored[table.name], table) for table in children))
-    return references.join(missing_rows(references, stored), _TARGET, "left_semi").selectExpr(
-        "table_name", "column_name", "row_id", "parent_id AS missing_id"
+    orphans = (
+        broken_rows(stored[name], table, stored).selectExpr(
+            f"'{name}' AS table_name", f"{table.id} AS row_id", "inline_outer(broken_references)"
+        )
+        for name, table in STORED_TABLES.items()
+        if table.references
     )
+    return reduce(DataFrame.union, orphans).select("table_name", "column_name", "row_id", "missing_id")
