@@ -15,7 +15,8 @@ from priceflow.sources.measures import Measures, write_measured
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that has none is given a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -28,7 +29,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    path = f"{_shared_folder(spark)}/priceflow-{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/priceflow-{purpose}-{uuid.uuid4().hex}"
     made = _made_in_scope.get()
     if made is not None:
         made.append(path)
@@ -53,6 +54,18 @@ def materialize_measured(rows: DataFrame, measures: Measures, keep: str = "true"
     return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
 
 
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` a large table that is needed only inside the block, and remove it afterwards."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "stage")
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        files.remove_folder(spark, path)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the scratch folders that were made inside it."""
