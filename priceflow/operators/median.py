@@ -5,17 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.sources.scratch import materialize, materialize_measured
+from priceflow.sources.scratch import materialize
 
 SKETCH_ACCURACY = 10_000
 
 
 def _with_bracket(rows: DataFrame, group: Sequence[str], column: str, accuracy: int) -> DataFrame:
     """Add to the rows of large groups a `bracket`: two of their values that are sure to enclose the middle."""
-    large = rows.groupBy(*group).count().where(F.col("count") > accuracy)
-    large, measured = materialize_measured(large, {"groups": "count(*)"})
-    if not measured["groups"]:
-        return rows.withColumn("bracket", F.lit(None).cast("array<double>"))
+    large = materialize(rows.groupBy(*group).count().where(F.col("count") > accuracy))
     margin = 2 / accuracy
     brackets = (
         rows.join(large, list(group), "left_semi")

@@ -7,13 +7,6 @@ from pyspark.sql import functions as F
 
 from priceflow.sources.scratch import materialize
 
-MAX_WINDOW_ROWS = 500_000
-
-
-def has_group_over(rows: DataFrame, group: Sequence[str], max_rows: int) -> bool:
-    """Whether any group has more than `max_rows` rows."""
-    return not rows.groupBy(*group).count().where(F.col("count") > max_rows).isEmpty()
-
 
 def _numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
     window = Window.partitionBy(*group).orderBy(*order)
@@ -26,24 +19,14 @@ def _numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], carry
     )
 
 
-def with_neighbours(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    carry: Sequence[str],
-    max_window_rows: int = MAX_WINDOW_ROWS,
-) -> DataFrame:
+def with_neighbours(rows: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Add each row's `position` in its group, from 1, and the `carry` columns of the `previous` and `next` row.
 
     The group columns must not be null, and `order` must tell the rows of a group apart.
 
-    A window sorts a whole group in one task, so it is used as it is only if no group is large. Otherwise
-    the rows are cut into even ranges, each numbered on its own, and the ranges are stitched together from
-    a summary that holds just the size, first row and last row of each.
+    A window would sort a whole group in one task. So the rows are cut into even ranges, each numbered on its own,
+    and the ranges are stitched together from a summary that holds just the size, first row and last row of each.
     """
-    if not has_group_over(rows, group, max_window_rows):
-        return _numbered(rows, group, order, carry)
-
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*group, "_slice"]
     carried, place = F.struct(*carry), F.struct(*order)

@@ -58,16 +58,16 @@ def test_a_lookup_matches_no_key_with_a_null_part(spark):
     assert rows_of(join_lookup(rows, lookup, ["x", "y"])) == [(1, "a", 10), (1, None, None), (2, "a", None)]
 
 
-@pytest.mark.parametrize("max_window_rows", [10, 10_000])
-def test_neighbours_are_the_same_when_large_groups_are_cut_up(spark, max_window_rows):
+@pytest.mark.parametrize("coalesced", ["true", "false"])
+def test_neighbours_are_the_same_when_large_groups_are_cut_up(spark, coalesced):
     rows = list(zip(skewed_groups(900), range(900)))
     expected = []
     for group, members in itertools.groupby(sorted(rows), lambda row: row[0]):
         places = [None, *(place for _, place in members), None]
         expected += [(group, places[n], n, places[n - 1], places[n + 1]) for n in range(1, len(places) - 1)]
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    found = with_neighbours(session.createDataFrame(rows, ["g", "place"]), ["g"], ["place"], ["place"], max_window_rows)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
+    found = with_neighbours(session.createDataFrame(rows, ["g", "place"]), ["g"], ["place"], ["place"])
     assert rows_of(found, "g", "place", "position", "previous.place", "next.place") == expected
 
 
