@@ -9,10 +9,6 @@ The rows of A sum to one and only its diagonal is positive, so no premium is fur
 residual. The premiums sum to zero, so every step is centred; that takes out the slowest direction.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +18,6 @@ from priceflow.sources.scratch import materialize, materialize_measured
 
 MAX_ITERATIONS = 1000
 
-# Up to this many sources, a vector of one number per source is small enough to send to every task.
-MAX_VECTOR_LENGTH = 1_000_000
-
 # What a step needs to know of a state table. The last two are dot products of centred vectors.
 _STEP_MEASURES = {
     "worst": "max(abs(residual))",
@@ -32,7 +25,6 @@ _STEP_MEASURES = {
     "norm": "covar_pop(scaled, residual) * count(*)",
     "curvature": "covar_pop(scaled, product) * count(*)",
 }
-_NOT_CONVERGED = f"The premiums did not converge in {MAX_ITERATIONS} iterations"
 
 
 def _panels(quotes: DataFrame) -> DataFrame:
@@ -54,44 +46,6 @@ def _panels(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _shared_means(members: DataFrame, source_ids: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """For each of the sorted sources, the sum over its market days of the vector's mean in that market."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros_like(vector)
-        for batch in batches:
-            sizes = np.asarray(batch["sources"].value_lengths())
-            places = np.searchsorted(source_ids, batch["sources"].flatten())
-            means = np.add.reduceat(vector[places], np.cumsum(sizes) - sizes) / sizes
-            totals += np.bincount(places, np.repeat(means * batch["days"], sizes), len(vector))
-        (touched,) = totals.nonzero()
-        yield pa.record_batch({"place": touched, "total": totals[touched]})
-
-    sums = members.mapInArrow(add_up, "place bigint, total double").groupBy("place").sum("total")
-    places, totals = (column.to_numpy() for column in sums.toArrow().columns)
-    return np.bincount(places, totals, len(vector))
-
-
-def _solve_with_vectors(system: DataFrame, panels: DataFrame, tolerance: float) -> DataFrame:
-    """Conjugate gradients as MLlib would run them: the vectors are arrays, and a step is one scan of the panels."""
-    members = panels.groupBy("panel").agg(F.collect_list("source_id").alias("sources"), F.max("days").alias("days"))
-    members = materialize(members.drop("panel"))
-    rows = system.toArrow().sort_by("source_id")
-    source_ids, quote_counts, diagonal, residual = (column.to_numpy() for column in rows.columns)
-    premium = direction = np.zeros(len(rows))
-    previous_norm = float("inf")
-    for _ in range(MAX_ITERATIONS):
-        if np.abs(residual).max(initial=0) <= tolerance:
-            return system.sparkSession.createDataFrame(rows.append_column("premium", pa.array(premium)))
-        scaled = residual / diagonal - np.mean(residual / diagonal)
-        norm = scaled @ residual
-        direction = scaled + norm / previous_norm * direction
-        pull = (quote_counts + 1) * direction - _shared_means(members, source_ids, direction)
-        step = norm / (direction @ pull)
-        premium, residual, previous_norm = premium + step * direction, residual - step * pull, norm
-    raise RuntimeError(_NOT_CONVERGED)
-
-
 def _with_product(state: DataFrame, panels: DataFrame) -> DataFrame:
     """Add `scaled`, the residual over the diagonal of A, and `product`, which is A times that."""
     state = state.selectExpr("*", "residual / diagonal AS scaled")
@@ -100,7 +54,7 @@ def _with_product(state: DataFrame, panels: DataFrame) -> DataFrame:
     return state.join(shared, "source_id").selectExpr(*state.columns, "(quote_count + 1) * scaled - shared AS product")
 
 
-def _solve_with_tables(system: DataFrame, panels: DataFrame, tolerance: float) -> DataFrame:
+def _solve(system: DataFrame, panels: DataFrame, tolerance: float) -> DataFrame:
     """Conjugate gradients for any number of sources: the vectors are columns, and a step joins them to the panels.
 
     The recurrence is that of Chronopoulos and Gear (1989), which takes one pass over the state per step.
@@ -110,7 +64,7 @@ def _solve_with_tables(system: DataFrame, panels: DataFrame, tolerance: float) -
     for _ in range(MAX_ITERATIONS):
         state, measured = materialize_measured(_with_product(state, panels), _STEP_MEASURES)
         worst, centre, norm, curvature = (measured[name] for name in _STEP_MEASURES)
-        if worst <= tolerance:
+        if worst is None or worst <= tolerance:
             return state
         momentum = norm / previous_norm
         step, previous_norm = norm / (curvature - momentum * norm / step), norm
@@ -118,12 +72,10 @@ def _solve_with_tables(system: DataFrame, panels: DataFrame, tolerance: float) -
         pull = F.col("product") - centre + momentum * F.col("pull")
         moved = {"premium": F.col("premium") + step * direction, "residual": F.col("residual") - step * pull}
         state = state.withColumns({"direction": direction, "pull": pull, **moved}).drop("scaled", "product")
-    raise RuntimeError(_NOT_CONVERGED)
+    raise RuntimeError(f"The premiums did not converge in {MAX_ITERATIONS} iterations")
 
 
-def source_premiums(
-    quotes: DataFrame, tolerance: float = 5e-4, max_vector_length: int = MAX_VECTOR_LENGTH
-) -> DataFrame:
+def source_premiums(quotes: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """Each source's `premium_factor`, from `source_quotes`; its logarithm is right to within `tolerance`."""
     panels = materialize(_panels(quotes))
     system = panels.groupBy("source_id").agg(
@@ -131,6 +83,5 @@ def source_premiums(
         F.expr("1 + sum(days * (1 - 1 / members))").alias("diagonal"),
         F.sum("excess").alias("residual"),
     )
-    system, measured = materialize_measured(system, {"sources": "count(*)"})
-    solve = _solve_with_vectors if measured["sources"] <= max_vector_length else _solve_with_tables
-    return solve(system, panels, tolerance).selectExpr("source_id", "quote_count", "exp(premium) AS premium_factor")
+    solved = _solve(materialize(system), panels, tolerance)
+    return solved.selectExpr("source_id", "quote_count", "exp(premium) AS premium_factor")

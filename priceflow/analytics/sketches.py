@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from priceflow.analytics.series import positive
 from priceflow.functions.text import name_key
-from priceflow.operators.joins import join_lookup
 from priceflow.sources.store import PriceStore
 from priceflow.tables import MONEY, PRICE_FEED, Table
 from priceflow.views.lookups import with_config
@@ -13,39 +12,28 @@ from priceflow.views.lookups import with_config
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 QUOTE_TERMS = ("product_id", "input_currency_id", "input_unit_id", "input_quantity")
 
-# Below this, a price with its four decimals comes back from a double unchanged.
-_EXACT_AS_DOUBLE = 10**11
-
 COVERAGE_SKETCHES = Table("coverage_sketches", "transformed")
 
 # 2^14 registers: a standard error of 0.8 percent from 8 kB per sketch.
 _LOG_REGISTERS = 14
 
 
-def _quoted_near(estimate: Column, share: float, accuracy: int) -> Column:
-    """Of the prices that a double cannot tell from the `estimate`, the one that lies nearest the quantile.
+def price_bands(prices: DataFrame, configs: DataFrame, sketch_size: int = 4000) -> DataFrame:
+    """Quantiles of the positive prices quoted on the same terms, within about 3/`sketch_size` of the true rank.
 
-    Their distances from the estimate are small enough to be exact, so those are sketched in a second pass.
+    The KLL sketches hold whole ten-thousandths, so each quantile is a quoted price however large it is.
     """
-    anchor = estimate.cast("decimal(19,4)")
-    distance = F.percentile_approx((F.col("price_value") - anchor).cast("double"), share, accuracy)
-    alike = F.when(F.col("price") == estimate, F.col("price_value"))
-    refined = F.min(anchor) + distance.cast("decimal(19,4)")
-    return F.greatest(F.least(refined, F.max(alike)), F.min(alike)).cast(MONEY)
-
-
-def price_bands(prices: DataFrame, configs: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Quantiles of the positive prices quoted on the same terms, within 1/`accuracy` of the true rank."""
-    quotes = with_config(positive(prices), configs, "inner").withColumn("price", F.col("price_value").cast("double"))
-    bands = quotes.groupBy(*QUOTE_TERMS).agg(
-        F.count("*").alias("price_count"),
-        F.percentile_approx("price", list(QUANTILES.values()), accuracy).alias("band"),
+    steps = (F.col("price_value") * 10_000).cast("bigint")
+    bands = (
+        with_config(positive(prices), configs, "inner")
+        .groupBy(*QUOTE_TERMS)
+        .agg(F.count("*").alias("price_count"), F.kll_sketch_agg_bigint(steps, sketch_size).alias("sketch"))
     )
-    estimates = {name: F.col("band")[ix] for ix, name in enumerate(QUANTILES)}
-    if prices.where(F.col("price_value") >= F.lit(_EXACT_AS_DOUBLE).cast(MONEY)).isEmpty():
-        return bands.withColumns({name: estimate.cast(MONEY) for name, estimate in estimates.items()}).drop("band")
-    quoted = (_quoted_near(estimates[name], share, accuracy).alias(name) for name, share in QUANTILES.items())
-    return join_lookup(quotes, bands, QUOTE_TERMS).groupBy(*QUOTE_TERMS, "price_count").agg(*quoted)
+    quantiles = {
+        name: (F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("decimal(20, 0)") / 10_000).cast(MONEY)
+        for name, share in QUANTILES.items()
+    }
+    return bands.withColumns(quantiles).drop("sketch")
 
 
 def store_coverage_sketches(store: PriceStore) -> DataFrame:

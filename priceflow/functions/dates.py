@@ -9,6 +9,8 @@ from priceflow.functions.text import trimmed, whole_match
 
 # A first and a last day, both included.
 DateSpan = tuple[date, date]
+# One span, or several in order.
+Dates = DateSpan | list[DateSpan]
 NO_DATES: DateSpan = (date.max, date.min)
 
 _MONTH_NAMES = "january,february,march,april,may,june,july,august,september,october,november,december"
@@ -63,10 +65,14 @@ def day_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
-def falls_in(column: str, span: DateSpan) -> Column:
-    """Whether a date or timestamp falls on one of the span's days, in a form that scans can skip files by."""
-    first, last = span
-    return F.expr(f"{column} >= DATE '{first}' AND {column} < DATE '{last}' + 1")
+def as_spans(dates: Dates) -> list[DateSpan]:
+    return dates if isinstance(dates, list) else [dates]
+
+
+def falls_in(column: str, dates: Dates) -> Column:
+    """Whether a date or timestamp falls on one of these days, in a form that scans can skip files by."""
+    ranges = (f"{column} >= DATE '{first}' AND {column} < DATE '{last}' + 1" for first, last in as_spans(dates))
+    return F.expr(" OR ".join(ranges))
 
 
 def time_slot(moment: Column, length: timedelta) -> Column:

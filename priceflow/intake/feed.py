@@ -7,7 +7,7 @@ from priceflow.functions.dates import iso_date
 from priceflow.functions.numbers import quoted_price
 from priceflow.functions.text import name_key
 from priceflow.intake.matching import LISTING
-from priceflow.operators.columns import with_costly_columns
+from priceflow.operators.columns import with_costly_columns, with_fallback
 
 # The reasons to reject a row, in the order in which they are checked, each with the value that is then lacking.
 REJECTIONS = {"bad_date": "price_date", "unknown_product": "product_config_id", "bad_price": "price_value"}
@@ -20,19 +20,28 @@ def delivered_once(feed: DataFrame) -> DataFrame:
     return feed.distinct()
 
 
+def _with_usual_names(scraped: DataFrame) -> DataFrame:
+    """Some scrapers deliver the price and its day under the page's own headers."""
+    return with_fallback(with_fallback(scraped, "price_value", "Price"), "price_date", "Date")
+
+
 def _read(scraped: DataFrame, **more: Column) -> DataFrame:
     values = {"product_key": name_key("product"), "price_value": quoted_price("price_text"), **more}
     return with_costly_columns(scraped.withColumnRenamed("price_value", "price_text"), values)
 
 
 def read_page_rows(rows: DataFrame) -> DataFrame:
-    """Add `product_key` and make `price_value` a number, keeping what was scraped as `price_text`."""
-    return _read(rows)
+    """Add `product_key` and make `price_value` a number, keeping what was scraped as `price_text`.
+
+    Where `price_value` or `price_date` is absent, null or empty, a column Price or Date stands in.
+    """
+    named = _with_usual_names(rows)
+    return _read(named.withColumn("price_date", iso_date("price_date")) if "Date" in rows.columns else named)
 
 
 def read_feed_rows(feed: DataFrame) -> DataFrame:
     """`read_page_rows` for the feed, whose dates are text too. That text is kept as `date_text`."""
-    return _read(feed.withColumnRenamed("price_date", "date_text"), price_date=iso_date("date_text"))
+    return _read(_with_usual_names(feed).withColumnRenamed("price_date", "date_text"), price_date=iso_date("date_text"))
 
 
 def check_prices(read_rows: DataFrame, config_map: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from priceflow.intake.feed import check_feed, delivered_once, is_valid
 from priceflow.intake.matching import stored_config_map
 from priceflow.jobs.feed import REJECTED_FEED_ROWS
 from priceflow.jobs.loads import LoadCounts, Staged, check_measures, insert_first_arrivals, report_counts
+from priceflow.jobs.logs import update_log
 from priceflow.operators.together import together
-from priceflow.sources.measures import as_columns, span_of
+from priceflow.sources.measures import as_columns, month_spans
 from priceflow.sources.scratch import materialize
 from priceflow.sources.store import PriceStore
 from priceflow.tables import PRICE_FEED, RAW_PRICES, Table
@@ -36,14 +37,14 @@ def _stage_pending(store: PriceStore) -> dict[date, Staged]:
     quarters, _ = together(
         store.spark,
         checked.groupBy("batch_start").agg(*as_columns(check_measures())).collect,
-        lambda: store.upsert(REJECTED_FEED_ROWS, checked.where(~is_valid()).drop("batch_start")),
+        lambda: update_log(store, REJECTED_FEED_ROWS, checked.where(~is_valid()).drop("batch_start"), checked),
     )
     return {
         quarter.batch_start: Staged(
             checked.where(checked.batch_start == day_literal(quarter.batch_start)),
             quarter.row_count,
             quarter.failed,
-            span_of(quarter),
+            month_spans(quarter),
         )
         for quarter in sorted(quarters)
     }

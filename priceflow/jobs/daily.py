@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from priceflow.jobs.extract import Extraction, extract_prices
 from priceflow.jobs.loads import Load, LoadCounts
 from priceflow.jobs.standardize import standardize_prices
@@ -34,6 +36,8 @@ def run_daily(
     since: date | None = None,
     layout: TableLayout = PRICE_LAYOUT,
     first_date: date = FIRST_PRICE_DATE,
+    sites: DataFrame | None = None,
+    full: bool = False,
 ) -> DailyRun:
     """Run either stage or both, from landed price pages to standardized prices.
 
@@ -44,6 +48,9 @@ def run_daily(
     """
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {', '.join(MODES)}, not {mode!r}")
-    extraction = None if mode == "standardize" else extract_prices(store, run_date, source_name, layout, first_date)
-    standardization = None if mode == "extract" else standardize_prices(store, source_name, since)
+    extraction = standardization = None
+    if mode != "standardize":
+        extraction = extract_prices(store, run_date, source_name, layout, first_date, sites)
+    if mode != "extract":
+        standardization = standardize_prices(store, source_name, since, full)
     return DailyRun(extraction, standardization)

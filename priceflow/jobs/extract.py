@@ -11,23 +11,25 @@ from priceflow.functions.dates import DateSpan, falls_in
 from priceflow.intake.feed import check_page_rows
 from priceflow.intake.matching import chosen_sources, stored_config_map
 from priceflow.jobs.loads import Load, Staged, load_raw_prices, stage
+from priceflow.jobs.logs import update_log
 from priceflow.operators.together import together
 from priceflow.pages.prices import other_date_rows, price_rows
 from priceflow.pages.tables import PRICE_LAYOUT, TableLayout
+from priceflow.plans.sites import HEADER_SETTINGS, with_site_settings
 from priceflow.plans.windows import extraction_windows, planned_days
 from priceflow.settings import FIRST_PRICE_DATE
-from priceflow.sources.landing import pages_to_parse
+from priceflow.sources.landing import spread_for_parsing
 from priceflow.sources.measures import span_measures, span_of
 from priceflow.sources.scratch import materialize_measured
 from priceflow.sources.store import PriceStore
-from priceflow.tables import STANDARD_PRICES, Table
+from priceflow.tables import LANDED_PAGES, STANDARD_PRICES, Table
 
 PAGE_ROW = ("page_id", "table_ix", "row_ix")
 FETCH_ORDER = ("fetched_at", *PAGE_ROW)
 
 REJECTED_PAGE_ROWS = Table("rejected_page_rows", "audit", upsert_key=PAGE_ROW)
 REJECTED_PAGE_CELLS = Table("rejected_page_cells", "audit", upsert_key=(*PAGE_ROW, "col_ix"))
-MISSING_DAYS = Table("missing_days", "audit", upsert_key=("run_date", "source_id", "request_date"))
+MISSING_DAYS = Table("missing_days", "audit", upsert_key=("source_id", "request_date"))
 
 _USABLE = "status = 'ok'"
 
@@ -60,9 +62,16 @@ class Extraction:
         )
 
 
-def stage_pages(pages: DataFrame, config_map: DataFrame, layout: TableLayout) -> tuple[Staged, DataFrame]:
+def _ready_to_parse(pages: DataFrame, sites: DataFrame | None) -> DataFrame:
+    return spread_for_parsing(with_site_settings(pages, sites, *HEADER_SETTINGS))
+
+
+def stage_pages(
+    pages: DataFrame, config_map: DataFrame, layout: TableLayout, sites: DataFrame | None = None
+) -> tuple[Staged, DataFrame]:
     """The checked rows of the usable price pages; and the `status` of all pages, in at least one row for each."""
-    staged = stage(check_page_rows(price_rows(pages, layout, keep_unusable=True), config_map), counted=_USABLE)
+    rows = price_rows(_ready_to_parse(pages, sites), layout, keep_unusable=True)
+    staged = stage(check_page_rows(rows, config_map), counted=_USABLE)
     statuses = staged.rows.select("page_id", "source_id", "price_date", "status")
     return staged._replace(rows=staged.rows.where(_USABLE).drop("status")), statuses
 
@@ -74,7 +83,7 @@ def _planned_pages(pages: DataFrame, windows: DataFrame, all_days: DateSpan) ->
     return pages.join(windows, planned, "left_semi")
 
 
-def _missing_days(windows: DataFrame, statuses: DataFrame, run_date: date) -> DataFrame:
+def _missing_days(windows: DataFrame, statuses: DataFrame) -> DataFrame:
     """The planned days without a usable page. The `reason` is the fault of the day's latest page, if it has any."""
     landed = (
         statuses.distinct()
@@ -86,42 +95,56 @@ def _missing_days(windows: DataFrame, statuses: DataFrame, run_date: date) -> Da
         .join(landed, ["source_id", "request_date"], "left")
         .where("usable IS NOT TRUE")
         .selectExpr("source_id", "request_date", "coalesce(status, 'not_landed') AS reason")
-        .withColumn("run_date", F.lit(run_date))
     )
 
 
+def load_pages(
+    store: PriceStore,
+    windows: DataFrame,
+    pages: DataFrame,
+    config_map: DataFrame,
+    layout: TableLayout = PRICE_LAYOUT,
+    sites: DataFrame | None = None,
+) -> Extraction:
+    """Store the new prices on the pages of these windows, and bring the log of missing days up to date."""
+    staged, statuses = stage_pages(pages, config_map, layout, sites)
+    missing_days = _missing_days(windows, statuses)
+    load, _ = together(
+        store.spark,
+        lambda: load_raw_prices(store, staged, FETCH_ORDER, REJECTED_PAGE_ROWS),
+        lambda: update_log(store, MISSING_DAYS, missing_days, planned_days(windows)),
+    )
+    return Extraction(windows, staged.rows, load, missing_days)
+
+
 def extract_prices(
     store: PriceStore,
     run_date: date,
     source_name: str | None = None,
     layout: TableLayout = PRICE_LAYOUT,
     first_date: date = FIRST_PRICE_DATE,
+    sites: DataFrame | None = None,
 ) -> Extraction:
     """Plan the window of every source, or of the named one, and store the new prices on its pages.
 
     Of several prices for one config and day the one fetched first wins, and a stored price is never
-    changed. Bad rows and pages are logged with their reason and don't hold up the others.
+    changed. Bad rows and pages are logged with their reason and don't hold up the others. A source's
+    settings in `sites` take the place of `layout` and `first_date`.
     """
-    planned = extraction_windows(chosen_sources(store, source_name), store.read(STANDARD_PRICES), run_date, first_date)
-    (windows, measured), config_map, pages = together(
+    sources = chosen_sources(store, source_name)
+    planned = extraction_windows(sources, store.read(STANDARD_PRICES), run_date, first_date, sites)
+    (windows, measured), config_map = together(
         store.spark,
         lambda: materialize_measured(planned, span_measures("start_date", "end_date")),
         lambda: stored_config_map(store),
-        lambda: pages_to_parse(store),
     )
-    staged, statuses = stage_pages(_planned_pages(pages, windows, span_of(measured)), config_map, layout)
-    load, missing_days = together(
-        store.spark,
-        lambda: load_raw_prices(store, staged, FETCH_ORDER, REJECTED_PAGE_ROWS),
-        lambda: store.upsert(MISSING_DAYS, _missing_days(windows, statuses, run_date)),
-    )
-    return Extraction(windows, staged.rows, load, missing_days.rows)
+    pages = _planned_pages(store.read(LANDED_PAGES), windows, span_of(measured))
+    return load_pages(store, windows, pages, config_map, layout, sites)
 
 
-def backfill_other_dates(store: PriceStore, layout: TableLayout = PRICE_LAYOUT) -> Load:
+def backfill_other_dates(store: PriceStore, layout: TableLayout = PRICE_LAYOUT, sites: DataFrame | None = None) -> Load:
     """Fill holes in the raw table from the columns in which pages show a neighbouring day's prices."""
-    cells, config_map = together(
-        store.spark, lambda: other_date_rows(pages_to_parse(store), layout), lambda: stored_config_map(store)
-    )
+    pages = _ready_to_parse(store.read(LANDED_PAGES), sites)
+    cells, config_map = together(store.spark, lambda: other_date_rows(pages, layout), lambda: stored_config_map(store))
     staged = stage(check_page_rows(cells, config_map))
     return load_raw_prices(store, staged, (*FETCH_ORDER, "col_ix"), REJECTED_PAGE_CELLS)

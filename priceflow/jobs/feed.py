@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.functions.dates import DateSpan, utc_now
+from priceflow.functions.dates import Dates, utc_now
 from priceflow.intake.feed import check_feed, delivered_once, is_valid
 from priceflow.intake.matching import stored_config_map
 from priceflow.jobs.loads import Load, Staged, load_raw_prices, stage
 from priceflow.operators.merge import ids_while_writing, last_per_key
-from priceflow.operators.together import together
-from priceflow.sources.measures import span_measures, span_of
+from priceflow.sources.measures import month_measures, month_spans
 from priceflow.sources.scratch import materialize_measured
 from priceflow.sources.store import PriceStore
 from priceflow.tables import PRICE_KEY, RAW_PRICES, Table
@@ -36,31 +35,23 @@ def load_feed(store: PriceStore, feed: DataFrame) -> tuple[Load, DataFrame]:
     return load, outcomes
 
 
-def _last_arrivals(store: PriceStore, feed: DataFrame) -> tuple[DataFrame, DateSpan]:
+def _last_arrivals(store: PriceStore, feed: DataFrame) -> tuple[DataFrame, Dates]:
     valid = check_feed(feed, stored_config_map(store)).where(is_valid())
     latest = last_per_key(valid.select(*PRICE_KEY, "seq", "price_value", "product_category"), PRICE_KEY, ["seq"])
-    latest, measured = materialize_measured(latest, span_measures("price_date"))
-    return latest, span_of(measured)
+    latest, measured = materialize_measured(latest, month_measures("price_date"))
+    return latest, month_spans(measured)
 
 
-def apply_corrections(store: PriceStore, feed: DataFrame) -> DataFrame:
-    """Let the last valid arrival win instead, and return the changes that this makes to the raw table.
-
-    An updated price keeps its id and category. The change log is written first, so no change can go
-    unlogged, and the table then changes in a single write of just those rows.
-    """
-    (latest, dates), highest_id = together(
-        store.spark, lambda: _last_arrivals(store, feed), lambda: store.highest_id(RAW_PRICES)
-    )
+def _corrections(store: PriceStore, latest: DataFrame, dates: Dates) -> DataFrame:
     stored = store.read(RAW_PRICES, dates).withColumnsRenamed(
         {"price_value": "old_price", "product_category": "old_category"}
     )
     is_new = F.isnull("raw_data_id")
-    changes = (
+    return (
         latest.join(stored, list(PRICE_KEY), "left")
         .where("price_value IS DISTINCT FROM old_price")
         .select(
-            F.coalesce("raw_data_id", ids_while_writing(highest_id)).alias("raw_data_id"),
+            F.coalesce("raw_data_id", ids_while_writing(store.highest_id(RAW_PRICES))).alias("raw_data_id"),
             *PRICE_KEY,
             "seq",
             F.when(is_new, "inserted").otherwise("updated").alias("action"),
@@ -69,6 +60,18 @@ def apply_corrections(store: PriceStore, feed: DataFrame) -> DataFrame:
             F.when(is_new, F.col("product_category")).otherwise(F.col("old_category")).alias("product_category"),
         )
     )
-    logged = store.upsert(PRICE_CORRECTIONS, changes.withColumn("last_update", utc_now())).rows
-    store.upsert(RAW_PRICES, logged.withColumnRenamed("new_price", "price_value").select(*RAW_PRICES.columns, "seq"))
+
+
+def apply_corrections(store: PriceStore, feed: DataFrame) -> DataFrame:
+    """Let the last valid arrival win instead, and return the changes that this makes to the raw table.
+
+    An updated price keeps its id and category. The change log is written first, so no change can go
+    unlogged, and the table then changes in a single write of just those rows.
+    """
+    latest, dates = _last_arrivals(store, feed)
+    with store.claim(RAW_PRICES):
+        changes = _corrections(store, latest, dates).withColumn("last_update", utc_now())
+        logged = store.upsert(PRICE_CORRECTIONS, changes).rows
+        corrected = logged.withColumnRenamed("new_price", "price_value")
+        store.upsert(RAW_PRICES, corrected.select(*RAW_PRICES.columns, "seq"))
     return logged

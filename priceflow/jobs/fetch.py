@@ -1,7 +1,11 @@
 """Fetching the planned pages and landing whatever comes back."""
 
-from collections.abc import Iterator
+import uuid
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,37 +13,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from priceflow.operators.batches import in_pieces
+from priceflow.operators.chunks import in_chunks
+from priceflow.operators.joins import join_lookup
 from priceflow.plans import requests
+from priceflow.plans.sites import REQUEST_SETTINGS, with_site_settings
 from priceflow.plans.windows import extraction_windows
-from priceflow.sources.scratch import materialize
+from priceflow.sources.scratch import temporary
 from priceflow.sources.store import PriceStore
-from priceflow.sources.web import RetryPolicy, Transport, get_page
+from priceflow.sources.web import NO_WAITS, Response, RetryPolicy, Transport, answered, get_page
 from priceflow.tables import LANDED_PAGES, SOURCES, STANDARD_PRICES
 
 POLITE_RETRY = RetryPolicy(rest_seconds=5)
+CHUNK_REQUESTS = 20_000
 
 _REQUEST = ("page_kind", "url", "source_id", "page_date", "from_code", "to_code")
-_PAGES_IN_MEMORY = 100
+_PAGES_IN_MEMORY = 200
+_SITES_AT_ONCE = 32
 
 
-def planned_requests(store: PriceStore, run_date: date, rate_site: str, only_missing: bool = False) -> DataFrame:
+def price_page_requests(days: DataFrame, sites: DataFrame | None = None) -> DataFrame:
+    """Those of `price_requests` that have a url, each with its site's method, headers and form."""
+    return with_site_settings(days.dropna(subset=["url"]), sites, *REQUEST_SETTINGS).selectExpr(
+        "'price' AS page_kind",
+        "url",
+        "source_id",
+        "request_date AS page_date",
+        "string(NULL) AS from_code",
+        "string(NULL) AS to_code",
+        "if(upper(method) = 'POST', 'POST', 'GET') AS method",
+        "request_headers",
+        "form_fields",
+    )
+
+
+def planned_requests(
+    store: PriceStore, run_date: date, rate_site: str, only_missing: bool = False, sites: DataFrame | None = None
+) -> DataFrame:
     """The run's price and rate requests, and one for the currency list on the rate site's search form.
 
     Sites revise recent pages, so by default pages that have landed before are requested again.
     """
     pages = store.read_or_empty(LANDED_PAGES)
-    prices = requests.price_requests(extraction_windows(store.read(SOURCES), store.read(STANDARD_PRICES), run_date))
-    rates = requests.rate_requests(store.spark, run_date)
+    windows = extraction_windows(store.read(SOURCES), store.read(STANDARD_PRICES), run_date, sites=sites)
+    prices, rates = requests.price_requests(windows), requests.rate_requests(store.spark, run_date)
     if only_missing:
         prices = requests.price_request_status(prices, pages).where(F.col("status") != "landed")
         rates = requests.rate_request_status(rates, pages).where(F.col("status") != "landed")
-    prices = prices.dropna(subset=["url"]).selectExpr("*", "'price' AS page_kind", "request_date AS page_date")
     rates = rates.withColumns(
         {"page_kind": F.lit("rate"), "page_date": F.col("window_start"), "url": requests.rate_url(F.lit(rate_site))}
     )
     form = store.spark.range(1, numPartitions=1).withColumns({"page_kind": F.lit("currency"), "url": F.lit(rate_site)})
-    planned = prices.unionByName(rates, allowMissingColumns=True).unionByName(form, allowMissingColumns=True)
-    return planned.select(*_REQUEST)
+    others = rates.unionByName(form, allowMissingColumns=True).withColumn("method", F.lit("GET"))
+    planned = price_page_requests(prices, sites).unionByName(others, allowMissingColumns=True)
+    return planned.select(*_REQUEST, *REQUEST_SETTINGS)
 
 
 def fetch_pages(
@@ -48,29 +74,67 @@ def fetch_pages(
     transport: Transport = get_page,
     retry: RetryPolicy = POLITE_RETRY,
     connections_per_site: int = 4,
+    run: str | None = None,
+    chunk_requests: int = CHUNK_REQUESTS,
 ) -> DataFrame:
-    """Fetch `planned_requests` and land one page per try, failed ones without HTML, numbered by `attempt`.
+    """Fetch `planned_requests`, and land and return one page per try: numbered by `attempt`, without HTML if it failed.
 
-    Each site's requests are dealt to at most `connections_per_site` tasks, which work through theirs one
-    at a time. That spreads a large site without flooding it. Responses are written down at once, so a
-    failure in a later stage never fetches them again.
+    Each site's requests are dealt to at most `connections_per_site` tasks. A task asks many sites side by side, but
+    each for one page at a time, so a site's waits don't hold up the others.
+
+    Pages land chunk by chunk. Started again under the same `run` name, a fetch asks only for what it hasn't landed.
     """
-    landed = store.read_or_empty(LANDED_PAGES).select(*_REQUEST, "fetched_at", "http_status", "html")
-    schema = landed.withColumn("attempt", F.lit(None).cast("int")).schema
+    run = run or uuid.uuid4().hex
+
+    def landed() -> DataFrame:
+        return store.read_or_empty(LANDED_PAGES.traced).where(F.col("run") == run)
+
+    schema = landed().select(*_REQUEST, "fetched_at", "http_status", "html", "run", "attempt").schema
     arrow_schema = to_arrow_schema(schema)
 
     def tries(request: dict) -> Iterator[dict]:
         for attempt, (status, html) in enumerate(retry.attempts(transport, request), start=1):
             now = datetime.now(UTC).replace(tzinfo=None)
-            yield request | {"fetched_at": now, "http_status": status, "html": html, "attempt": attempt}
+            yield request | {"fetched_at": now, "http_status": status, "html": html, "run": run, "attempt": attempt}
+
+    def ask_site(of_site: list[dict]) -> list[dict]:
+        return [response for request in of_site for response in tries(request)]
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, _PAGES_IN_MEMORY):
-            responses = [response for request in batch.to_pylist() for response in tries(request)]
-            yield pa.RecordBatch.from_pylist(responses, arrow_schema)
+        with ThreadPoolExecutor(_SITES_AT_ONCE) as threads:
+            for batch in in_pieces(batches, _PAGES_IN_MEMORY):
+                by_site = defaultdict(list)
+                for request in batch.to_pylist():
+                    by_site[request["site"]].append(request)
+                responses = [response for of_site in threads.map(ask_site, by_site.values()) for response in of_site]
+                yield pa.RecordBatch.from_pylist(responses, arrow_schema)
 
-    site = F.try_parse_url("url", F.lit("HOST"))
+    done = landed().select(F.struct(*_REQUEST).alias("request"))
+    remaining = planned.join(done, F.struct(*_REQUEST) == F.col("request"), "left_anti")
     connection = F.pmod(F.xxhash64("url"), F.lit(connections_per_site))
-    dealt = planned.repartition(store.spark.sparkContext.defaultParallelism, site, connection)
-    responses = materialize(dealt.mapInArrow(fetch, schema))
-    return store.insert(LANDED_PAGES, responses, key=_REQUEST, order=["attempt"]).rows
+    for chunk in in_chunks(remaining.withColumn("site", F.try_parse_url("url", F.lit("HOST"))), "url", chunk_requests):
+        dealt = chunk.repartition(store.spark.sparkContext.defaultParallelism, "site", connection)
+        with temporary(dealt.sortWithinPartitions(F.hash("url")).mapInArrow(fetch, schema)) as responses:
+            store.insert(LANDED_PAGES, responses, key=_REQUEST, order=["attempt"])
+    return landed()
+
+
+def _recorded_answer(request: Mapping[str, Any]) -> Response:
+    by_try = {entry["try_no"]: entry["answer"] for entry in request["recorded"] or ()}
+    answer = by_try.get(request["attempt"], {})
+    return answered(answer.get("http_status"), answer.get("body"))
+
+
+def replay_pages(store: PriceStore, planned: DataFrame, recordings: DataFrame, run: str | None = None) -> DataFrame:
+    """`fetch_pages`, with a table like `recorded_responses` in place of the network.
+
+    Of a try that was recorded again, the later answer counts. One without a recording gets no answer.
+    """
+    recorded = (
+        recordings.where(F.col("try_no").between(1, NO_WAITS.tries))
+        .groupBy("method", "url", "try_no")
+        .agg(F.max_by(F.struct("http_status", "body"), "response_id").alias("answer"))
+        .groupBy("method", "url")
+        .agg(F.collect_list(F.struct("try_no", "answer")).alias("recorded"))
+    )
+    return fetch_pages(store, join_lookup(planned, recorded, ["method", "url"]), _recorded_answer, NO_WAITS, run=run)

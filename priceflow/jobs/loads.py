@@ -8,11 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.functions.dates import DateSpan
+from priceflow.functions.dates import Dates
 from priceflow.intake.feed import is_valid
+from priceflow.jobs.logs import update_log
 from priceflow.operators.merge import first_absent
 from priceflow.operators.together import together
-from priceflow.sources.measures import Measures, span_measures, span_of
+from priceflow.sources.measures import Measures, month_measures, month_spans
 from priceflow.sources.scratch import materialize_measured
 from priceflow.sources.store import PriceStore, Written
 from priceflow.tables import PRICE_KEY, RAW_PRICES, Table
@@ -36,7 +37,7 @@ class LoadCounts:
 
 @dataclass(frozen=True)
 class Load:
-    """The rows that a load `inserted` and those that it `rejected`, both as written, and its counts."""
+    """The rows that a load `inserted` and those that it `rejected`, and its counts."""
 
     inserted: DataFrame
     rejected: DataFrame
@@ -49,7 +50,7 @@ class Staged(NamedTuple):
     rows: DataFrame
     row_count: int
     failed: int
-    dates: DateSpan
+    dates: Dates
 
 
 def report_counts(table: Table, rows: int, inserted: int, failed: int) -> LoadCounts:
@@ -63,14 +64,14 @@ def check_measures(counted: str = "true") -> Measures:
     return {
         "row_count": f"count_if({counted})",
         "failed": f"count_if({counted} AND rejection <> 'unknown_product')",
-        **span_measures("if(rejection IS NULL, price_date, NULL)"),
+        **month_measures("if(rejection IS NULL, price_date, NULL)"),
     }
 
 
 def stage(checked: DataFrame, counted: str = "true") -> Staged:
     """Write rows of `check_prices` down, so that they are parsed once. Only the `counted` ones enter the counts."""
     rows, measured = materialize_measured(checked, check_measures(counted))
-    return Staged(rows, measured["row_count"], measured["failed"], span_of(measured))
+    return Staged(rows, measured["row_count"], measured["failed"], month_spans(measured))
 
 
 def insert_first_arrivals(
@@ -78,22 +79,23 @@ def insert_first_arrivals(
 ) -> Written:
     """Store the first valid row, by `order`, of each key that has no price yet.
 
-    Stored prices are consulted only for the days that the rows cover. The `order` columns, and the name of
+    Stored prices are consulted only in the months that the rows touch. The `order` columns, and the name of
     the `stream` if one is writing, stay with each price as its origin.
     """
     valid = staged.rows.where(is_valid()).select(*PRICE_KEY, "price_value", "product_category", *order)
-    new = first_absent(valid, store.read(RAW_PRICES, staged.dates), PRICE_KEY, order)
-    return store.insert(RAW_PRICES, new.withColumn("stream", F.lit(stream)) if stream else new, batch)
+    with store.claim(RAW_PRICES):
+        new = first_absent(valid, store.read(RAW_PRICES, staged.dates), PRICE_KEY, order)
+        return store.insert(RAW_PRICES, new.withColumn("stream", F.lit(stream)) if stream else new, batch)
 
 
 def load_raw_prices(
     store: PriceStore, staged: Staged, order: Sequence[str], rejects: Table, batch: str = "", stream: str | None = None
 ) -> Load:
-    """`insert_first_arrivals`, with the rejected rows kept in the table `rejects` and the counts reported."""
-    inserted, rejected = together(
+    """`insert_first_arrivals`, with the counts reported. Rejected rows enter the log `rejects`, valid ones leave it."""
+    rejected = staged.rows.where(~is_valid())
+    inserted, _ = together(
         store.spark,
         lambda: insert_first_arrivals(store, staged, order, batch, stream),
-        lambda: store.upsert(rejects, staged.rows.where(~is_valid()), batch),
+        lambda: update_log(store, rejects, rejected, staged.rows, batch),
     )
-    counts = report_counts(RAW_PRICES, staged.row_count, inserted.row_count, staged.failed)
-    return Load(inserted.rows, rejected.rows, counts)
+    return Load(inserted.rows, rejected, report_counts(RAW_PRICES, staged.row_count, inserted.row_count, staged.failed))

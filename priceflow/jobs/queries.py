@@ -6,6 +6,7 @@ the job did. The data folder itself is never changed.
 
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,22 @@ from pyspark.sql import functions as F
 from priceflow.conversion import dollars
 from priceflow.conversion.rates import monthly_summary, with_codes
 from priceflow.intake.sheet import read_cells
-from priceflow.jobs import backfill, daily, extract, feed, publish, rates, sheet, standardize, warehouse
+from priceflow.jobs import backfill, daily, extract, feed, publish, rates, rebuild, scrape, sheet, standardize, warehouse
+from priceflow.jobs.fetch import replay_pages
 from priceflow.pages.rates import RATE_HEADERS
 from priceflow.settings import RUN_DATE
 from priceflow.sources.scratch import materialize
 from priceflow.sources.store import PriceStore
-from priceflow.tables import CONFIG_SHEET, CURRENCIES, PRICE_FEED, PRICE_KEY, SERIES, STANDARD_PRICES
+from priceflow.tables import (
+    CONFIG_SHEET,
+    CURRENCIES,
+    PRICE_FEED,
+    PRICE_KEY,
+    RECORDED_RESPONSES,
+    SERIES,
+    SITE_SETTINGS,
+    STANDARD_PRICES,
+)
 
 
 def daily_price_extract(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -27,6 +38,14 @@ def daily_price_extract(spark: SparkSession, data_dir: str, run_date: date = RUN
     return inserted.select(*PRICE_KEY, "price_value", "product_category", "page_id")
 
 
+def multi_site_scrape(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The raw prices that scraping all sites by their own settings adds, when they answer as was recorded."""
+    store = PriceStore.trial(spark, data_dir)
+    replay = partial(replay_pages, recordings=store.read(RECORDED_RESPONSES))
+    inserted = scrape.scrape_sites(store, run_date, store.read(SITE_SETTINGS), replay).load.inserted
+    return inserted.select(*PRICE_KEY, "price_value", "product_category")
+
+
 def extract_outcome_counts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """For each source, the days that the daily extract misses and what becomes of the rows on its pages."""
     return extract.extract_prices(PriceStore.trial(spark, data_dir), run_date).outcome_counts()
@@ -181,6 +200,12 @@ def standard_price_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select("standard_id", *STANDARD_PRICES.unique_key, "price_usd", "copies_removed", "conflicting")
 
 
+def standard_price_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates, deletions and inserts that make the standardized table match the raw prices again."""
+    changes = rebuild.rebuild_standard_prices(PriceStore.trial(spark, data_dir))
+    return changes.withColumn("old_price", F.col("was.price_usd")).drop("table_version", "was")
+
+
 def published_price_board(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The board of latest prices for the configs that are flagged for publication."""
     return publish.publish_board(PriceStore.trial(spark, data_dir), run_date)

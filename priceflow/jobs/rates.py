@@ -45,9 +45,10 @@ def store_merged(store: PriceStore, table: Table, merged: DataFrame, batch: str
 def load_currencies(store: PriceStore) -> DataFrame:
     """Add the codes on the currency pages and take over their latest names. Nothing is deleted."""
     latest = last_per_key(currency_options(store.read(LANDED_PAGES)), ["currency_code"], ["fetched_at", "page_id"])
-    merged = upserted(store.read(CURRENCIES), latest, CURRENCIES.unique_key, ["currency_name"])
     wanted = F.when(F.col("action") == "inserted", False).otherwise(F.col("need_to_scrape"))
-    return store_merged(store, CURRENCIES, merged.withColumn("need_to_scrape", wanted))
+    with store.claim(CURRENCIES):
+        merged = upserted(store.read(CURRENCIES), latest, CURRENCIES.unique_key, ["currency_name"])
+        return store_merged(store, CURRENCIES, merged.withColumn("need_to_scrape", wanted))
 
 
 def seeded_currencies(store: PriceStore) -> DataFrame:
@@ -83,6 +84,12 @@ def merged_rates(store: PriceStore, incoming: DataFrame) -> DataFrame:
     return upserted(store.read(EXCHANGE_RATES), incoming, EXCHANGE_RATES.unique_key, list(RATE_HEADERS))
 
 
+def store_rates(store: PriceStore, incoming: DataFrame, batch: str = "") -> DataFrame:
+    """Take in `latest_rates`, and return the rate table with the `action` taken on each row."""
+    with store.claim(EXCHANGE_RATES):
+        return store_merged(store, EXCHANGE_RATES, merged_rates(store, incoming), batch)
+
+
 def log_rate_faults(
     store: PriceStore, pages: DataFrame, rows: DataFrame, currencies: DataFrame, batch: str = ""
 ) -> tuple[DataFrame, DataFrame]:
@@ -114,7 +121,7 @@ def load_rates(store: PriceStore, run_date: date) -> RateLoad:
     )
     rates, (skipped, refused), open_requests = together(
         store.spark,
-        lambda: store_merged(store, EXCHANGE_RATES, merged_rates(store, latest_rates(rows))),
+        lambda: store_rates(store, latest_rates(rows)),
         lambda: log_rate_faults(store, pages, rows, store.read(CURRENCIES)),
         lambda: store.replace(OPEN_RATE_REQUESTS, unanswered.replace("landed", "unusable", "status")).rows,
     )

@@ -20,6 +20,7 @@ from priceflow.sources.store import PriceStore
 from priceflow.tables import CURRENCIES, LOCATIONS, PRICE_FEED, PRODUCT_CONFIGS, PRODUCTS, SOURCES, UNITS, Table
 
 REJECTED_SHEET_ROWS = Table("rejected_sheet_rows", "audit", upsert_key=("uploaded_at", "sheet_row"))
+REPLAYED_CONFIGS = Table("replayed_configs", "audit", "product_config_id bigint")
 
 # The sheet may add members to these. Locations, currencies and units have to be stored already.
 OPEN_DIMENSIONS = {"product": PRODUCTS, "source": SOURCES}
@@ -34,13 +35,14 @@ def create_members(store: PriceStore, cells: DataFrame) -> dict[str, DataFrame]:
     def create(table: Table) -> DataFrame:
         (name,) = table.unique_key
         wanted = cells.dropna(subset=["input_quantity", name]).select(name).distinct()
-        return store.insert(table, wanted.join(store.read(table), name, "left_anti")).rows
+        with store.claim(table):
+            return store.insert(table, wanted.join(store.read(table), name, "left_anti")).rows
 
     created = together(store.spark, *(partial(create, table) for table in OPEN_DIMENSIONS.values()))
     return dict(zip(OPEN_DIMENSIONS, created))
 
 
-def load_sheet(store: PriceStore, sheet: DataFrame | str, delimiter: str = ",", batch: str = "") -> Load:
+def load_sheet(store: PriceStore, sheet: DataFrame | str, delimiter: str = ",") -> Load:
     """Store the sheet's new configs. It is given like the `config_sheet` table, or as a delimited file.
 
     The first row for a source, product, unit and location wins; later ones are skipped as duplicates. The
@@ -57,34 +59,34 @@ def load_sheet(store: PriceStore, sheet: DataFrame | str, delimiter: str = ",",
     valid = checked.where(is_valid()).drop("cells", "rejection")
     for table in OPEN_DIMENSIONS.values():
         valid = with_member_id(valid, store.read(table), *table.unique_key, table.id)
-    new = first_absent(valid, store.read(PRODUCT_CONFIGS), PRODUCT_CONFIGS.unique_key, ["sheet_row"])
-    new = new.withColumns({"expected_unit_id": F.col("input_unit_id"), "product_key": name_key("product_name")})
-    # The config with the highest id receives a name's prices, so within a name ids must follow the sheet.
-    inserted = store.insert(PRODUCT_CONFIGS, new, batch, key=LISTING, order=["sheet_row"])
+    with store.claim(PRODUCT_CONFIGS):
+        new = first_absent(valid, store.read(PRODUCT_CONFIGS), PRODUCT_CONFIGS.unique_key, ["sheet_row"])
+        new = new.withColumns({"expected_unit_id": F.col("input_unit_id"), "product_key": name_key("product_name")})
+        # The config with the highest id receives a name's prices, so within a name ids must follow the sheet.
+        inserted = store.insert(PRODUCT_CONFIGS, new, key=LISTING, order=["sheet_row"])
 
     left_out = checked.join(inserted.rows, "sheet_row", "left_anti").fillna({"rejection": "duplicate"})
-    rejected = store.upsert(REJECTED_SHEET_ROWS, left_out, batch)
+    rejected = store.upsert(REJECTED_SHEET_ROWS, left_out)
     counts = report_counts(PRODUCT_CONFIGS, measured["row_count"], inserted.row_count, measured["failed"])
     return Load(inserted.rows, rejected.rows, counts)
 
 
-def replay_backlog(
-    store: PriceStore, sheet: DataFrame | str, delimiter: str = ",", batch: str = ""
-) -> tuple[Load, Load]:
-    """Load the sheet, then store the feed's prices that only lacked one of its new configs.
+def replay_backlog(store: PriceStore, sheet: DataFrame | str, delimiter: str = ",") -> tuple[Load, Load]:
+    """Load the sheet, then store the feed's prices that only lacked one of the new configs.
 
-    Returns both loads. Recovered rows leave the log of rejected ones. Name a `batch` to make the replay
-    resumable: run again under that name, it knows which configs were new even if it stopped after storing them.
+    Returns both loads. Recovered rows leave the log of rejected ones. A config that came from a sheet counts as new
+    until a replay has finished with it, so neither a stop nor a plain `load_sheet` in between loses its prices.
     """
-    sheet_load = load_sheet(store, sheet, delimiter, batch)
-    earlier = store.read(PRODUCT_CONFIGS).join(sheet_load.inserted, PRODUCT_CONFIGS.id, "left_anti")
-    known = config_map(earlier, store.read(PRODUCTS), store.read(SOURCES))
-    receivers = sheet_load.inserted.groupBy(*LISTING).agg(F.max(PRODUCT_CONFIGS.id).alias(PRODUCT_CONFIGS.id))
-    known, receivers = together(store.spark, partial(materialize, known), partial(materialize, receivers))
+    sheet_load = load_sheet(store, sheet, delimiter)
+    config_id, configs = PRODUCT_CONFIGS.id, store.read(PRODUCT_CONFIGS.traced)
+    waiting = configs.where("sheet_row IS NOT NULL").join(store.read_or_empty(REPLAYED_CONFIGS), config_id, "left_anti")
+
+    def listed(some: DataFrame) -> DataFrame:
+        return materialize(config_map(some, store.read(PRODUCTS), store.read(SOURCES)))
+
+    earlier = configs.join(waiting, config_id, "left_anti")
+    known, receivers = together(store.spark, partial(listed, earlier), partial(listed, waiting))
     staged = stage(delivered_once(check_prices(unmatched_rows(store.read(PRICE_FEED), known), receivers)))
-    logged_before = store.has(REJECTED_FEED_ROWS)
-    price_load = load_raw_prices(store, staged, ["seq"], REJECTED_FEED_ROWS, batch)
-    if logged_before:
-        recovered = staged.rows.where(is_valid())
-        store.replace(REJECTED_FEED_ROWS, store.read(REJECTED_FEED_ROWS).join(recovered, "seq", "left_anti"))
+    price_load = load_raw_prices(store, staged, ["seq"], REJECTED_FEED_ROWS)
+    store.append(REPLAYED_CONFIGS, waiting.select(config_id))
     return sheet_load, price_load

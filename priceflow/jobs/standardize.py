@@ -6,19 +6,41 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from priceflow.conversion.si_units import si_price, with_standard_unit
-from priceflow.functions.dates import DateSpan
+from priceflow.functions.dates import Dates
 from priceflow.intake.feed import is_valid
 from priceflow.intake.matching import chosen_sources
-from priceflow.jobs.loads import Load, report_counts
+from priceflow.jobs.loads import Load, Staged, report_counts
+from priceflow.jobs.logs import update_log
 from priceflow.operators.columns import require_columns
 from priceflow.operators.together import together
+from priceflow.sources.measures import month_measures, month_spans
+from priceflow.sources.scratch import materialize, materialize_measured
 from priceflow.sources.store import PriceStore
-from priceflow.tables import PRODUCT_CONFIGS, RAW_PRICES, SOURCES, STANDARD_PRICES, UNITS, Table
+from priceflow.tables import PRODUCT_CONFIGS, RAW_PRICES, SERIES, SOURCES, STANDARD_PRICES, UNITS, Table
 from priceflow.views.lookups import with_config
 
 SKIPPED_RAW_PRICES = Table("skipped_raw_prices", "audit", upsert_key=("raw_data_id",))
+# On what terms each series was last standardized, and at which versions of the two price tables.
+STANDARDIZED_SERIES = Table(
+    "standardized_series",
+    "audit",
+    """source_id bigint, product_config_id bigint, product_id bigint, location_id bigint, rejection string,
+    raw_version bigint, standard_version bigint""",
+    upsert_key=SERIES,
+)
 
 _KEY = STANDARD_PRICES.unique_key
+_TERMS = [*SERIES, "product_id", "location_id", "rejection"]
+_REJECTION = """CASE
+    WHEN has_source IS NULL OR product_id IS NULL THEN 'no_parent'
+    WHEN unit_id IS NULL THEN 'unknown_unit'
+END"""
+
+
+def _with_terms(rows: DataFrame, configs: DataFrame, sources: DataFrame, units: DataFrame) -> DataFrame:
+    """Add to rows of a series its config, its standard unit, and the `rejection` if it cannot be standardized."""
+    rows = rows.join(sources.selectExpr("source_id", "true AS has_source"), "source_id", "left")
+    return with_standard_unit(with_config(rows, configs), units).withColumn("rejection", F.expr(_REJECTION))
 
 
 def standard_rows(raw_prices: DataFrame, configs: DataFrame, sources: DataFrame, units: DataFrame) -> DataFrame:
@@ -29,9 +51,8 @@ def standard_rows(raw_prices: DataFrame, configs: DataFrame, sources: DataFrame,
     """
     require_columns(raw_prices, ["price_value"], "The raw prices")
     require_columns(configs, ["input_unit_id", "input_quantity"], "The configs")
-    prices = raw_prices.join(sources.selectExpr("source_id", "true AS has_source"), "source_id", "left")
     return (
-        with_standard_unit(with_config(prices, configs), units)
+        _with_terms(raw_prices, configs, sources, units)
         .withColumn("si_price_value", si_price(F.col("factor")))
         .selectExpr(
             "raw_data_id",
@@ -44,15 +65,12 @@ def standard_rows(raw_prices: DataFrame, configs: DataFrame, sources: DataFrame,
             "unit_id",
             "price_value AS price_usd",
             "si_price_value",
-            """CASE
-                WHEN has_source IS NULL OR product_id IS NULL THEN 'no_parent'
-                WHEN unit_id IS NULL THEN 'unknown_unit'
-            END AS rejection""",
+            "rejection",
         )
     )
 
 
-def _checked(store: PriceStore, raw_prices: DataFrame) -> DataFrame:
+def checked_prices(store: PriceStore, raw_prices: DataFrame) -> DataFrame:
     return standard_rows(raw_prices, store.read(PRODUCT_CONFIGS), store.read(SOURCES), store.read(UNITS))
 
 
@@ -64,7 +82,7 @@ def _by_key(checked: DataFrame, stored: DataFrame) -> GroupedData:
     return checked.unionByName(stored.select(*_KEY), allowMissingColumns=True).groupBy(*_KEY)
 
 
-def _new_rows(checked: DataFrame, stored: DataFrame) -> DataFrame:
+def new_rows(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """The oldest valid row of each key that isn't stored."""
     valid = checked.where(is_valid()).drop("rejection")
     oldest = (F.expr(f"min_by({name}, raw_data_id) AS {name}") for name in valid.columns if name not in _KEY)
@@ -72,41 +90,70 @@ def _new_rows(checked: DataFrame, stored: DataFrame) -> DataFrame:
     return _by_key(valid, stored).agg(is_new, *oldest).where("is_new").drop("is_new")
 
 
-def insert_standard_prices(
-    store: PriceStore, raw_prices: DataFrame, dates: DateSpan | None = None, batch: str = ""
-) -> Load:
-    """Standardize these raw prices, which lie within `dates`. Of several for one key the oldest wins.
+def _stage(store: PriceStore, raw_prices: DataFrame) -> Staged:
+    counts = {"row_count": "count(*)", "failed": "count_if(rejection = 'no_parent')"}
+    measures = {**counts, **month_measures("if(rejection IS NULL, source_date, NULL)")}
+    rows, measured = materialize_measured(checked_prices(store, raw_prices), measures)
+    return Staged(rows, measured["row_count"], measured["failed"], month_spans(measured))
 
-    Rows without a source or config count as failed. Rows whose unit doesn't convert count as skipped, and
-    so do duplicates. The first two kinds are logged with their reason; duplicates, which on a daily run are
-    nearly the whole table, only counted.
-    """
-    checked = _checked(store, raw_prices)
-
-    def log_skipped() -> tuple[DataFrame, int]:
-        left_out = checked.where(~is_valid()).select("raw_data_id", "source_id", "product_config_id", "rejection")
-        logged = store.upsert(SKIPPED_RAW_PRICES, left_out, batch).rows
-        return logged, logged.where("rejection = 'no_parent'").count()
-
-    inserted, (skipped, failed), rows = together(
-        store.spark,
-        lambda: store.insert(STANDARD_PRICES, _new_rows(checked, store.read(STANDARD_PRICES, dates)), batch),
-        log_skipped,
-        raw_prices.count,
-    )
-    return Load(inserted.rows, skipped, report_counts(STANDARD_PRICES, rows, inserted.row_count, failed))
 
+def _load(store: PriceStore, staged: Staged, batch: str = "") -> Load:
+    skipped = staged.rows.where(~is_valid()).select("raw_data_id", *SERIES, "rejection")
+    with store.claim(STANDARD_PRICES):
+        new = new_rows(staged.rows, store.read(STANDARD_PRICES, staged.dates))
+        inserted, _ = together(
+            store.spark,
+            lambda: store.insert(STANDARD_PRICES, new, batch),
+            lambda: update_log(store, SKIPPED_RAW_PRICES, skipped, staged.rows, batch),
+        )
+    counts = report_counts(STANDARD_PRICES, staged.row_count, inserted.row_count, staged.failed)
+    return Load(inserted.rows, skipped, counts)
+
+
+def insert_standard_prices(store: PriceStore, raw_prices: DataFrame, batch: str = "") -> Load:
+    """Standardize these raw prices, which are read once. Of several for one key the oldest wins.
 
-def standardize_prices(store: PriceStore, source_name: str | None = None, since: date | None = None) -> Load:
-    """Add the standardized prices that are missing, for all sources or the named one.
+    Rows without a source or config count as failed. Rows whose unit doesn't convert count as skipped, and
+    so do duplicates. The first two kinds are logged with their reason; duplicates are only counted.
+    """
+    return _load(store, _stage(store, raw_prices), batch)
+
+
+def _pending_prices(store: PriceStore, dates: Dates | None) -> DataFrame:
+    """The raw prices written since the last complete run, and all those of the series whose terms have changed."""
+    series = store.read_or_empty(STANDARDIZED_SERIES)
+    raw_version, standard_version = series.agg(F.max("raw_version"), F.max("standard_version")).first()
+    if raw_version is None or store.replaced_at(STANDARD_PRICES) > standard_version:
+        return store.read(RAW_PRICES, dates)
+    present = _with_terms(series.select(*SERIES), *map(store.read, (PRODUCT_CONFIGS, SOURCES, UNITS)))
+    changed = materialize(present.select(_TERMS).subtract(series.select(_TERMS)))
+    fresh = store.read(RAW_PRICES, dates, after=raw_version)
+    if changed.isEmpty():
+        return fresh
+    history = store.read(RAW_PRICES, dates).join(changed, list(SERIES), "left_semi")
+    return fresh.join(changed, list(SERIES), "left_anti").unionByName(history)
+
+
+def standardize_prices(
+    store: PriceStore, source_name: str | None = None, since: date | None = None, full: bool = False
+) -> Load:
+    """Add the standardized prices that are missing, for all sources or the named one, as `insert_standard_prices` does.
 
-    With `since`, only prices from that day on are considered, and older months of both tables go unread.
+    A run looks at, and counts, only the raw prices that the last complete run cannot have settled. Ask for a `full`
+    one after changing a table's files by hand. With `since`, only prices from that day on are considered.
     """
     dates = (since, date.max) if since else None
-    raw_prices = store.read(RAW_PRICES, dates)
-    if source_name is not None:
-        raw_prices = raw_prices.join(chosen_sources(store, source_name), "source_id", "left_semi")
-    return insert_standard_prices(store, raw_prices, dates)
+    with store.claim(STANDARD_PRICES):
+        versions = {"raw_version": store.version(RAW_PRICES), "standard_version": store.version(STANDARD_PRICES)}
+        raw_prices = store.read(RAW_PRICES, dates) if full else _pending_prices(store, dates)
+        if source_name is not None:
+            raw_prices = raw_prices.join(chosen_sources(store, source_name), "source_id", "left_semi")
+        staged = _stage(store, raw_prices)
+        load = _load(store, staged)
+        if source_name is None and since is None:
+            series = staged.rows.select(_TERMS).distinct()
+            store.upsert(STANDARDIZED_SERIES, series.withColumns({name: F.lit(at) for name, at in versions.items()}))
+    return load
 
 
 def outcome_counts(store: PriceStore) -> DataFrame:
@@ -118,7 +165,7 @@ def outcome_counts(store: PriceStore) -> DataFrame:
         "inserted": "bigint(bool_and(raw_data_id IS NOT NULL) AND bool_or(rejection IS NULL))",
     }
     return (
-        _by_key(_checked(store, store.read(RAW_PRICES)), store.read(STANDARD_PRICES))
+        _by_key(checked_prices(store, store.read(RAW_PRICES)), store.read(STANDARD_PRICES))
         .agg(*(F.expr(count).alias(name) for name, count in per_key.items()))
         .groupBy("source_id")
         .agg(*(F.sum(name).alias(name) for name in per_key))

@@ -16,6 +16,14 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str = "The inpu
         raise ValueError(f"{what}: missing columns {', '.join(missing)}")
 
 
+def with_fallback(rows: DataFrame, name: str, fallback: str) -> DataFrame:
+    """If the rows have a column `fallback`, take its text wherever column `name` is absent, null or empty."""
+    if fallback not in rows.columns:
+        return rows
+    own = F.nullif(F.col(name).cast("string"), F.lit("")) if name in rows.columns else F.lit(None)
+    return rows.withColumn(name, F.coalesce(own, F.col(fallback).cast("string"))).drop(fallback)
+
+
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add new columns whose expressions are worked out only once per row.
 

@@ -6,7 +6,7 @@ threshold, and shuffles it otherwise.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     key_hash = F.xxhash64(*on).alias("_key_hash")
     joined = rows.select("*", key_hash).join(lookup.select("*", key_hash), ["_key_hash", *on], how).drop("_key_hash")
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
+
+
+def refers_to(reference: str, parent_id: str, row_id: str) -> Column:
+    """The condition `reference = parent_id` for an outer join, in which null references don't gather in one task.
+
+    They are shuffled by the row's own id instead. The second key keeps that from matching anything.
+    """
+    same_id = F.coalesce(reference, row_id) == F.col(parent_id)
+    return same_id & (F.isnull(reference) == F.isnull(parent_id))

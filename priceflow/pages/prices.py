@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from priceflow.functions.dates import date_near, label_month_day, month_day
 from priceflow.pages.tables import PRICE_LAYOUT, TableLayout, cell_under, data_rows, with_data_tables
+from priceflow.plans.sites import HEADER_SETTINGS
 
 MAX_DAYS_TO_OTHER_DATE = 31
 
@@ -19,19 +20,28 @@ _STATUS = """CASE
 END"""
 
 
+def _required_headers(pages: DataFrame, layout: TableLayout) -> Column:
+    """The layout's headers, but for those that a page carries from its site's settings."""
+    headers = [F.lit(header) for header in layout.required_headers]
+    for place, setting in enumerate(HEADER_SETTINGS):
+        if setting in pages.columns:
+            headers[place] = F.coalesce(setting, headers[place])
+    return F.array(*headers).alias("required_headers")
+
+
 def _parse(pages: DataFrame, layout: TableLayout) -> DataFrame:
     """Price pages with their tables, the `price_label` that heads their own day's column, and a `status`."""
     own_day = F.filter("page_headers", lambda header: label_month_day(header) == month_day(F.col("page_date")))
     return (
-        with_data_tables(pages.select(*_PAGE, "page_date", "page_kind", "html"), layout)
+        with_data_tables(pages.select(*_PAGE, "page_date", "page_kind", "html", _required_headers(pages, layout)), layout)
         .withColumn("price_label", F.when(~F.col("ragged"), F.get(own_day, 0)))
-        .withColumn("lacking_headers", F.array_except(F.lit(list(layout.required_headers)), "page_headers"))
+        .withColumn("lacking_headers", F.array_except("required_headers", "page_headers"))
         .withColumn("status", F.expr(_STATUS))
     )
 
 
-def _scraped_fields(layout: TableLayout) -> list[Column]:
-    product_header, category_header = layout.required_headers[:2]
+def _scraped_fields() -> list[Column]:
+    product_header, category_header = (F.col("required_headers")[place] for place in (0, 1))
     return [
         cell_under(product_header).alias("product"),
         cell_under(category_header).alias("product_category"),
@@ -56,10 +66,10 @@ def price_rows(pages: DataFrame, layout: TableLayout = PRICE_LAYOUT, keep_unusab
 
     With `keep_unusable`, any other page gives one row without cells, whose `status` says what is wrong.
     """
-    keep = (*_PAGE, "page_date", "price_label", "status")
+    keep = (*_PAGE, "page_date", "price_label", "status", "required_headers")
     rows = data_rows(_parse(pages, layout), "status = 'ok'", *keep, keep_unusable=keep_unusable)
     return rows.select(
-        *_PAGE, "status", "table_ix", "row_ix", *_scraped_fields(layout), F.col("page_date").alias("price_date")
+        *_PAGE, "status", "table_ix", "row_ix", *_scraped_fields(), F.col("page_date").alias("price_date")
     )
 
 
@@ -74,7 +84,7 @@ def other_date_rows(pages: DataFrame, layout: TableLayout = PRICE_LAYOUT) -> Dat
     other_days = F.filter(F.transform("page_headers", dated), lambda column: column.price_date != page_date)
     parsed = _parse(pages, layout).withColumn("other_days", other_days)
     return (
-        data_rows(parsed, "status = 'ok' AND size(other_days) > 0", *_PAGE, "other_days")
+        data_rows(parsed, "status = 'ok' AND size(other_days) > 0", *_PAGE, "other_days", "required_headers")
         .select("*", F.inline_outer("other_days"))
-        .select(*_PAGE, "table_ix", "row_ix", "col_ix", *_scraped_fields(layout), "price_date")
+        .select(*_PAGE, "table_ix", "row_ix", "col_ix", *_scraped_fields(), "price_date")
     )

@@ -91,14 +91,17 @@ def with_data_tables(pages: DataFrame, *layouts: TableLayout) -> DataFrame:
     `ragged` is true if in any table the widest row and the header differ in width; cells can then not be
     trusted to stand under their headers.
     `page_headers` lists the distinct headers of all tables in order of first appearance.
+
+    Pages that have a column `required_headers` are read by that, in place of their layout's.
     """
     kind = F.col("page_kind")
     required = (
         F.when(kind == layout.page_kind, F.lit([header.lower() for header in layout.required_headers]))
         for layout in layouts
     )
+    own = F.transform("required_headers", lambda header: F.lower(header))
     settings = {
-        "required": F.coalesce(*required),
+        "required": own if "required_headers" in pages.columns else F.coalesce(*required),
         "keep_blank_rows": kind.isin([layout.page_kind for layout in layouts if layout.keep_blank_rows]),
     }
     parsed = with_grids(pages.where(kind.isin([layout.page_kind for layout in layouts])))

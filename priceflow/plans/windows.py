@@ -6,28 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.functions.dates import days_between
+from priceflow.plans.sites import with_site_settings
 from priceflow.settings import FIRST_PRICE_DATE
 
 
 def extraction_windows(
-    sources: DataFrame, standard_prices: DataFrame, run_date: date, first_date: date = FIRST_PRICE_DATE
+    sources: DataFrame,
+    standard_prices: DataFrame,
+    run_date: date,
+    first_date: date = FIRST_PRICE_DATE,
+    sites: DataFrame | None = None,
 ) -> DataFrame:
     """Each source's window, both ends included, its `base_url`, and the `basis` on which it was chosen.
 
     A configured start comes first. Without one, collection resumes at the last standardized day, which is
-    read again in case it was incomplete, or else begins at `first_date`.
+    read again in case it was incomplete, or else begins at its first date in `sites`, by default `first_date`.
     """
     high_water = standard_prices.groupBy("source_id").agg(F.max("source_date").alias("high_water"))
     configured_start = F.col("web_config.start_date").cast("date")
     configured_end = F.when(configured_start.isNotNull(), F.col("web_config.end_date").cast("date"))
-    start = F.coalesce(configured_start, "high_water", F.lit(first_date))
+    start = F.coalesce(configured_start, "high_water", "first_date", F.lit(first_date))
     end = F.coalesce(configured_end, F.lit(run_date))
     basis = (
         F.when(configured_start.isNotNull(), "web_config")
         .when(F.col("high_water").isNotNull(), "high_water")
         .otherwise("default")
     )
-    return sources.join(high_water, "source_id", "left").select(
+    return with_site_settings(sources, sites, "first_date").join(high_water, "source_id", "left").select(
         "source_id",
         basis.alias("basis"),
         "high_water",

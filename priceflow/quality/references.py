@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priceflow.operators.joins import refers_to
 from priceflow.sources.store import PriceStore
 from priceflow.tables import STORED_TABLES, Table
 
@@ -18,7 +19,7 @@ def broken_rows(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame])
     checked = rows
     for column, parent in table.references.items():
         ids = parents[parent].selectExpr(f"{STORED_TABLES[parent].id} AS found_{column}")
-        checked = checked.join(ids, F.expr(f"{column} = found_{column}"), "left")
+        checked = checked.join(ids, refers_to(column, f"found_{column}", table.id), "left")
     is_broken = {column: f"({column} IS NOT NULL AND found_{column} IS NULL)" for column in table.references}
     findings = ", ".join(
         f"if({broken}, named_struct('column_name', '{column}', 'missing_id', {column}), NULL)"

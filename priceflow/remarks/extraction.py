@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.functions.text import is_filled, trimmed
+from priceflow.jobs.logs import update_log
+from priceflow.operators.chunks import in_chunks
 from priceflow.remarks.prompts import EXTRACTION_PROMPT, PromptTemplate
-from priceflow.remarks.replies import ENTRY_COLUMNS, flatten_replies
-from priceflow.sources.scratch import materialize
+from priceflow.remarks.replies import ENTRY_COLUMNS, flatten_replies, is_valid_reply
+from priceflow.sources.scratch import temporary
 from priceflow.sources.store import PriceStore
 from priceflow.sources.web import RetryPolicy, Transport
 from priceflow.tables import LANDED_PAGES, Table
@@ -20,6 +22,8 @@ REMARK_ANSWERS = Table(
 )
 REJECTED_ANSWERS = Table("rejected_answers", "audit", upsert_key=("remarks_key",))
 
+CALLERS = 8
+
 
 def store_landed_replies(store: PriceStore) -> DataFrame:
     """Flatten the replies that landed with the pages into a table, rejected ones with their text."""
@@ -42,24 +46,36 @@ def open_questions(store: PriceStore, template: PromptTemplate = EXTRACTION_PROM
 
 
 def ask_model(
-    store: PriceStore, questions: DataFrame, model: Transport, retry: RetryPolicy = RetryPolicy(), callers: int = 8
+    store: PriceStore,
+    questions: DataFrame,
+    model: Transport,
+    retry: RetryPolicy = RetryPolicy(),
+    callers: int = CALLERS,
+    questions_per_caller: int = 500,
 ) -> None:
     """Put the questions to the model from `callers` tasks, and store its answers and failures.
 
-    Calls cost money, so replies are written down before anything else reads them. A question whose reply
-    is missing or invalid stays open for the next run.
+    A missing or invalid reply is tried again, and if no try brings a valid one the question stays open for the next
+    run. Calls cost money, so answers are stored whenever each caller has asked about `questions_per_caller`.
     """
 
+    def ask(question: dict) -> str:
+        texts = [response.text for response in retry.attempts(model, question, is_valid_reply) if response.text]
+        return texts[-1] if texts else ""
+
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            replies = [[*retry.attempts(model, question)][-1].text or "" for question in batch.to_pylist()]
-            yield batch.select(["remarks_key"]).append_column("unit_reply", pa.array(replies, pa.string()))
+            replies = pa.array(map(ask, batch.to_pylist()), pa.string())
+            yield batch.select(["remarks_key"]).append_column("unit_reply", replies)
 
-    replies = questions.repartition(callers, "remarks_key").mapInArrow(call, "remarks_key string, unit_reply string")
-    entries = materialize(flatten_replies(replies, "remarks_key"))
     rejected = F.col("entry") == "rejected"
-    store.append(REMARK_ANSWERS, entries.where(~rejected).drop("unit_reply"))
-    store.upsert(REJECTED_ANSWERS, entries.where(rejected).select("remarks_key", "unit_reply"))
+    for chunk in in_chunks(questions, "remarks_key", callers * questions_per_caller):
+        replies = chunk.repartition(callers, "remarks_key").mapInArrow(call, "remarks_key string, unit_reply string")
+        with temporary(flatten_replies(replies, "remarks_key")) as entries:
+            with store.claim(REMARK_ANSWERS):
+                new = entries.where(~rejected).join(store.read_or_empty(REMARK_ANSWERS), "remarks_key", "left_anti")
+                store.append(REMARK_ANSWERS, new.drop("unit_reply"))
+            update_log(store, REJECTED_ANSWERS, entries.where(rejected).select("remarks_key", "unit_reply"), entries)
 
 
 def answers_by_page(store: PriceStore) -> DataFrame:

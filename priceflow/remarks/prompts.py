@@ -1,5 +1,6 @@
 """Prompts that ask a model for the units stated in a page's remarks."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -7,6 +8,23 @@ from pyspark.sql import functions as F
 
 from priceflow.functions.text import trimmed
 
+_UNITS = {
+    "type": "object",
+    "properties": {
+        "weight": {"type": "string", "description": "The unit of measure"},
+        "price": {"type": "string", "description": "The currency"},
+    },
+    "required": ["weight", "price"],
+}
+ANSWER_SCHEMA = {
+    "type": "object",
+    "properties": {
+        "default": _UNITS,
+        "commodities": {"type": "object", "description": "By commodity name", "additionalProperties": _UNITS},
+    },
+    "required": ["default", "commodities"],
+}
+
 
 @dataclass(frozen=True)
 class PromptTemplate:
@@ -23,6 +41,7 @@ class PromptTemplate:
 EXTRACTION_PROMPT = PromptTemplate(
     "Below is the footnote of a commodity price list. Report the unit of measure (weight) and the currency "
     "(price) that apply by default, and those of every commodity that it names. Where it gives a commodity "
-    "no unit or currency of its own, repeat the default. Reply with nothing but JSON shaped like {{schema}}"
-    '\n\nFootnote: "{{input}}"'
+    "no unit or currency of its own, repeat the default. Reply with nothing but JSON of this schema: {{schema}}"
+    '\n\nFootnote: "{{input}}"',
+    json.dumps(ANSWER_SCHEMA),
 )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from priceflow.intake.matching import stored_config_map
 from priceflow.remarks import extraction, replies
 from priceflow.remarks.prompts import PromptTemplate
+from priceflow.remarks.stated_prices import publish_stated_prices
 from priceflow.sources.store import PriceStore, read_table
 from priceflow.tables import CURRENCIES, LANDED_PAGES, PRODUCT_CONFIGS, UNITS
 
@@ -26,3 +27,9 @@ def reply_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.config_check(
         store.read(LANDED_PAGES), stored_config_map(store), *map(store.read, (PRODUCT_CONFIGS, UNITS, CURRENCIES))
     )
+
+
+def stated_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scraped price in dollars per root unit, by the unit and currency that its page's remarks state."""
+    prices, _ = publish_stated_prices(PriceStore.trial(spark, data_dir))
+    return prices.drop("source_id", "product", "price_date")

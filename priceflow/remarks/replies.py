@@ -37,6 +37,10 @@ def parse_reply(text: str) -> list[tuple[str, str, str | None, str | None]]:
     return entries
 
 
+def is_valid_reply(text: str) -> bool:
+    return parse_reply(text) != _REJECTED
+
+
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     entries_type = pa.list_(pa.struct([(name, pa.string()) for name in ENTRY_COLUMNS]))
     for batch in batches:

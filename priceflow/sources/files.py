@@ -25,6 +25,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, or make it anew."""
+    file_system, located = _locate(spark, path)
+    file_system.create(located, True).close()
+
+
+def modified_times(spark: SparkSession, folder: str) -> dict[str, float]:
+    """When each file of a folder was last written, by its name, in seconds on the file system's clock."""
+    file_system, located = _locate(spark, folder)
+    return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in file_system.listStatus(located)}
+
+
+def remove(spark: SparkSession, path: str) -> None:
     file_system, located = _locate(spark, path)
     file_system.delete(located, True)

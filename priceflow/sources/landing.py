@@ -8,13 +8,11 @@ from priceflow.tables import LANDED_PAGES, Table
 
 
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Deal a scan of pages out over all cores if it has too few splits to occupy them.
+    """Deal pages out over all cores. Spark applies later filters first, so only pages that get parsed are moved.
 
-    Pages compress well and parse slowly, so a small file is already much work. A large scan has splits
-    enough and is parsed where it is read, without its HTML ever being shuffled.
+    Pages compress well and parse slowly, and a day's pages may all lie in one file of a large archive.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages if pages.rdd.getNumPartitions() >= 2 * cores else pages.repartition(cores, F.col("page_id"))
+    return pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, F.col("page_id"))
 
 
 def pages_to_parse(store: PriceStore) -> DataFrame:

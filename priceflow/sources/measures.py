@@ -1,5 +1,6 @@
 """Aggregates that are taken while rows are being written, and so cost no pass of their own."""
 
+from calendar import monthrange
 from collections.abc import Callable, Mapping
 from datetime import date
 from typing import Any
@@ -35,3 +36,20 @@ def span_measures(start: str, end: str | None = None) -> Measures:
 def span_of(measured: Mapping[str, Any]) -> DateSpan:
     first, last = measured["first_day"], measured["last_day"]
     return (date.fromisoformat(first), date.fromisoformat(last)) if first else NO_DATES
+
+
+def month_measures(day: str) -> Measures:
+    """Measures of the months that a column has days in. Read them with `month_spans`."""
+    months = f"concat_ws(' ', cast(collect_set(trunc({day}, 'month')) AS array<string>))"
+    return {**span_measures(day), "months": months}
+
+
+def month_spans(measured: Mapping[str, Any]) -> list[DateSpan]:
+    """The days from the first to the last, without the months in between that have none."""
+    first, last = span_of(measured)
+    spans: list[DateSpan] = []
+    for month in sorted(map(date.fromisoformat, measured["months"].split())):
+        continues = spans and (month - spans[-1][1]).days == 1
+        end = month.replace(day=monthrange(month.year, month.month)[1])
+        spans.append((spans.pop()[0] if continues else max(month, first), min(end, last)))
+    return spans or [NO_DATES]

@@ -63,7 +63,7 @@ def temporary(rows: DataFrame) -> Iterator[DataFrame]:
         rows.write.parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
     finally:
-        files.remove_folder(spark, path)
+        files.remove(spark, path)
 
 
 @contextmanager
@@ -76,4 +76,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            files.remove_folder(spark, path)
+            files.remove(spark, path)

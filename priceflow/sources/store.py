@@ -1,32 +1,32 @@
 """The price store: Parquet tables that jobs can change safely although they may stop at any moment.
 
 A table starts as its export, `<root>/<table>.parquet`. Each change is an ordinary Spark write into a new
-folder, `<root>/<namespace>/<table>/write=<number>-<kind>-<batch>`, and counts once Spark has put its
+folder, `<root>/<namespace>/<table>/write=<number>/change=<kind>-<batch>`, and counts once Spark has put its
 `_SUCCESS` marker there. So readers see a change whole or not at all, and nothing is ever overwritten.
-A table takes one writer at a time.
+
+Writers take turns, through claims. They fold every few small changes into a larger one, so the number of folders
+that a read needs grows only with the logarithm of the number of writes.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import partial, reduce
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceflow.functions.dates import DateSpan, falls_in, utc_now
+from priceflow.functions.dates import Dates, DateSpan, as_spans, falls_in, utc_now
 from priceflow.operators.columns import require_columns
 from priceflow.operators.merge import ids_while_writing, last_per_key, with_new_ids
-from priceflow.sources import files, scratch
+from priceflow.sources import changes, files, scratch
+from priceflow.sources.changes import APPEND, INSERT, REPLACE, UPSERT, Change
+from priceflow.sources.claims import claimed
 from priceflow.sources.measures import as_columns, span_measures, span_of, write_measured
-from priceflow.tables import LANDED_TABLES, STORED_TABLES, Table
-
-_REPLACE, _APPEND, _INSERT, _UPSERT = "replace", "append", "insert", "upsert"
-_LATEST_CHANGES = 8
-_WRITE_FOLDER = re.compile(r"/(write=(\d+)-([a-z]+)-([^/]*))(?:/_SUCCESS)?$")
+from priceflow.tables import LANDED_TABLES, SITE_TABLES, STORED_TABLES, Table
 
 
 class Written(NamedTuple):
@@ -40,23 +40,20 @@ class Written(NamedTuple):
     dates: DateSpan | None
 
 
-class _Change(NamedTuple):
-    number: int
-    kind: str
-    batch: str
-    folder: str
-
-
 class PriceStore:
     """The tables under `root`. With a `base`, they start as that store's tables, which stay untouched.
 
     A write that names a `batch` happens once: repeating it returns what the first finished attempt wrote.
+    A job waits up to `patience_seconds` for a table that another is writing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: PriceStore | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: PriceStore | None = None, patience_seconds: float = 3600):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.base = base
+        self.patience_seconds = patience_seconds
+        self._known_changes: dict[str, list[Change]] = {}
+        self._taken_ids: dict[str, int] = {}
 
     @classmethod
     def trial(cls, spark: SparkSession, data_dir: str) -> PriceStore:
@@ -74,7 +71,7 @@ class PriceStore:
         """A pattern for all that arrives for a landed input, whether in its folder or through `insert`."""
         if self.base:
             return self.base.arrival_pattern(table)
-        return self.path(f"{{{table.name}.parquet,{table.namespace}/{table.name}/write=*-{_INSERT}-*}}")
+        return self.path(f"{{{table.name}.parquet,{table.namespace}/{table.name}/write=*/change={INSERT}-*}}")
 
     def has(self, table: Table) -> bool:
         return bool(self._changes(table)) or self._has_start(table)
@@ -82,29 +79,49 @@ class PriceStore:
     def has_batch(self, table: Table, batch: str) -> bool:
         return any(change.batch == batch for change in self._changes(table))
 
-    def read(self, table: Table, dates: DateSpan | None = None) -> DataFrame:
-        """The table as it stands now; later writes don't show. `dates` prunes a dated table to a span."""
-        changes = self._changes(table)
-        replaced_at = max((change.number for change in changes if change.kind == _REPLACE), default=0)
-        additions = [change for change in changes if change.number >= replaced_at and change.kind != _UPSERT]
-        upserts = [change for change in changes if change.number > replaced_at and change.kind == _UPSERT]
+    def version(self, table: Table) -> int:
+        """A number that rises with every write to the table. An export has 0."""
+        known = self._changes(table)
+        if known:
+            return known[-1].number
+        return self.base.version(table) if self.base else 0
+
+    def replaced_at(self, table: Table) -> int:
+        """The version at which the whole table was last written, or 0."""
+        numbers = [change.number for change in self._changes(table) if change.kind == REPLACE]
+        if numbers:
+            return numbers[-1]
+        return self.base.replaced_at(table) if self.base else 0
+
+    def claim(self, table: Table) -> AbstractContextManager[None]:
+        """Keep other writers off the table. A job whose write depends on what it read holds this across both."""
+        return claimed(self.spark, self._folder(table), self.patience_seconds)
+
+    def read(self, table: Table, dates: Dates | None = None, after: int = -1) -> DataFrame:
+        """The table as it stands now; later writes don't show. `dates` prunes a dated table to those days.
+
+        With a version as `after`, gives the rows written since, and any older ones that were folded in with them.
+        """
+        known = self._changes(table)
+        additions, upserts = changes.live(known)
+        replaced = additions and additions[0].kind == REPLACE
+        additions, upserts = ([change for change in sort if change.number > after] for sort in (additions, upserts))
 
         parts = []
-        if not changes or (not replaced_at and self._has_start(table)):
-            parts.append(self._read_start(table, dates))
+        if not known or (not replaced and self._has_start(table)):
+            parts.append(self._read_start(table, dates, after))
         if additions:
-            parts.append(self._read_changes(table, additions, dates).drop("write"))
+            parts.append(self._read_changes(table, additions, dates))
         if upserts:
-            key = list(table.upsert_key or [table.id])
             newest = self._read_changes(table, upserts, dates)
-            parts = [part.join(newest, key, "left_anti").select(part.columns) for part in parts]
-            parts.append((last_per_key(newest, key, ["write"]) if upserts[1:] else newest).drop("write"))
-        rows = reduce(DataFrame.unionByName, parts)
+            parts = [part.join(newest, _upsert_key(table), "left_anti").select(part.columns) for part in parts]
+            parts.append(newest if table.ddl else newest.where("NOT withdrawn").drop("withdrawn"))
+        rows = reduce(DataFrame.unionByName, parts or [self._no_rows(table)])
         return rows.where(falls_in(table.dated_by, dates)) if dates else rows
 
-    def read_or_empty(self, table: Table, dates: DateSpan | None = None) -> DataFrame:
+    def read_or_empty(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """Like `read`, for the tables that a job keeps for itself and that its first run doesn't find."""
-        return self.read(table, dates) if self.has(table) else _declared(self.spark.range(0).select(), table).limit(0)
+        return self.read(table, dates) if self.has(table) else self._no_rows(table)
 
     def insert(
         self, table: Table, rows: DataFrame, batch: str = "", key: Sequence[str] = (), order: Sequence[str] = ()
@@ -114,80 +131,96 @@ class PriceStore:
         The large, dated tables get `ids_while_writing`, which cost no shuffle. The others get compact ids
         from `with_new_ids`, by `key`, which defaults to the table's, and `order`.
         """
-        above = self.highest_id(table)
         if "last_update" in table.columns:
             rows = rows.withColumn("last_update", utc_now())
-        if table.dated_by:
-            numbered = _laid_out(rows, table).withColumn(table.id, ids_while_writing(above))
-        else:
-            numbered = with_new_ids(rows, table.id, above, key or table.unique_key, order)
-        return self._write(table, numbered, _INSERT, batch)
+        with self.claim(table):
+            above = self.highest_id(table)
+            if table.dated_by:
+                numbered = _laid_out(rows, table).withColumn(table.id, ids_while_writing(above))
+            else:
+                numbered = with_new_ids(rows, table.id, above, key or table.unique_key, order)
+            return self._write(table, numbered, INSERT, batch)
 
     def append(self, table: Table, rows: DataFrame, batch: str = "") -> Written:
         """Add rows as they are."""
-        return self._write(table, _laid_out(rows, table), _APPEND, batch)
+        return self._write(table, _laid_out(rows, table), APPEND, batch)
 
-    def upsert(self, table: Table, rows: DataFrame, batch: str = "") -> Written:
+    def upsert(self, table: Table, rows: DataFrame, batch: str = "", withdrawn: DataFrame | None = None) -> Written:
         """Add rows, each in place of any with its upsert key. Only these rows are written.
 
-        A row of a dated table must keep its date.
+        A row of a dated table must keep its date. A log also loses the entries with the keys of `withdrawn`.
         """
-        return self._write(table, _laid_out(rows, table), _UPSERT, batch)
+        if not table.ddl:
+            rows = rows.withColumn("withdrawn", F.lit(False))
+        if withdrawn is not None:
+            marks = withdrawn.select(*table.upsert_key, F.lit(True).alias("withdrawn"))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        return self._write(table, _laid_out(rows, table), UPSERT, batch)
 
     def replace(self, table: Table, rows: DataFrame, batch: str = "") -> Written:
         """Make these rows the whole table."""
-        return self._write(table, _laid_out(rows, table), _REPLACE, batch)
+        return self._write(table, _laid_out(rows, table), REPLACE, batch)
 
     def compact(self, table: Table) -> Written:
-        """Fold all changes into one folder, after which reads need no other."""
-        return self.replace(table, self.read(table.traced))
+        """Fold the export and all changes into one folder, after which reads need no other."""
+        with self.claim(table):
+            return self.replace(table, self.read(table.traced))
 
     def highest_id(self, table: Table) -> int:
         """The id above which all ids are free.
 
         Ids that other tables refer to count as taken even if their row is missing: a new row under such
-        an id would silently adopt the orphans. Any inserted row lies above all that came before it, so if
-        the latest changes hold one, they alone are read.
+        an id would silently adopt the orphans. Only ids above the last answer matter, so on later calls the
+        scans skip the older files by their statistics.
         """
-        latest = list(takewhile(lambda change: change.kind != _REPLACE, self._changes(table)[::-1]))[:_LATEST_CHANGES]
-        if latest:
-            found = f"max({table.id})", f"bool_or(split_part(write, '-', 2) = '{_INSERT}')"
-            highest, any_inserted = self._read_changes(table, latest).selectExpr(*found).first()
-            if any_inserted:
-                return highest
         taken = [self.read_or_empty(table).select(table.id)] + [
             self.read_or_empty(child).select(column)
-            for child in (*LANDED_TABLES, *STORED_TABLES.values())
+            for child in (*LANDED_TABLES, *SITE_TABLES, *STORED_TABLES.values())
             for column, parent in child.references.items()
             if parent == table.name
         ]
-        return max(reduce(DataFrame.union, taken).agg(F.max(table.id)).first()[0] or 0, 0)
+        floor = self._taken_ids.get(table.name, 0)
+        higher = reduce(DataFrame.union, taken).where(F.col(table.id) > floor)
+        self._taken_ids[table.name] = higher.agg(F.max(table.id)).first()[0] or floor
+        return self._taken_ids[table.name]
+
+    def _folder(self, table: Table) -> str:
+        return self.path(table.namespace, table.name)
+
+    def _changes(self, table: Table) -> list[Change]:
+        folder = self._folder(table)
+        known = self._known_changes[folder] = changes.finished(self.spark, folder, self._known_changes.get(folder, ()))
+        return known
 
-    def _changes(self, table: Table, finished_only: bool = True) -> list[_Change]:
-        pattern = self.path(table.namespace, table.name, "write=*/_SUCCESS" if finished_only else "write=*")
-        found = (_WRITE_FOLDER.search(path).groups() for path in files.matching(self.spark, pattern))
-        return sorted(
-            _Change(int(number), kind, batch, self.path(table.namespace, table.name, name))
-            for name, number, kind, batch in found
-        )
+    def _no_rows(self, table: Table) -> DataFrame:
+        return _declared(self.spark.range(0).select(), table).limit(0)
 
     def _has_start(self, table: Table) -> bool:
         return self.base.has(table) if self.base else files.exists(self.spark, self.export_path(table))
 
-    def _read_start(self, table: Table, dates: DateSpan | None) -> DataFrame:
+    def _read_start(self, table: Table, dates: Dates | None, after: int) -> DataFrame:
         if self.base:
-            return self.base.read(table, dates)
+            return self.base.read(table, dates, after)
+        if after >= 0:
+            return self._no_rows(table)
         reader = self.spark.read.schema(table.ddl) if table.ddl else self.spark.read
         return reader.parquet(self.export_path(table))
 
-    def _read_changes(self, table: Table, changes: list[_Change], dates: DateSpan | None = None) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path(table.namespace, table.name))
+    def _read_changes(self, table: Table, sort: list[Change], dates: Dates | None = None) -> DataFrame:
+        """The rows of some additions; or of some upserts, the latest for each key."""
+        reader = self.spark.read.option("basePath", self._folder(table))
         if table.ddl:
-            reader = reader.schema(f"{table.ddl}, write string" + (", month date" if table.dated_by else ""))
-        rows = reader.parquet(*(change.folder for change in changes))
+            reader = reader.schema(f"{table.ddl}, write int, change string" + (", month date" if table.dated_by else ""))
+        rows = reader.parquet(*(change.folder for change in sort))
         if dates:
-            rows = rows.where(falls_in("month", (dates[0].replace(day=1), dates[1])))
-        return rows.drop("month") if table.dated_by else rows
+            rows = rows.where(falls_in("month", [(first.replace(day=1), last) for first, last in as_spans(dates)]))
+        rows = rows.drop("change", "month") if table.dated_by else rows.drop("change")
+        if sort[1:] and sort[0].kind == UPSERT:
+            rows = last_per_key(rows, _upsert_key(table), ["write"])
+        return rows.drop("write")
+
+    def _next_folder(self, table: Table, kind: str, batch: str) -> str:
+        return changes.next_folder(self.spark, self._folder(table), self.version(table), kind, batch)
 
     def _write(self, table: Table, rows: DataFrame, kind: str, batch: str) -> Written:
         if not re.fullmatch(r"[\w.-]*", batch, re.ASCII):
@@ -198,17 +231,26 @@ class PriceStore:
         partitions = ["month"] if table.dated_by else []
         measures = {"row_count": "count(*)", **(span_measures(table.dated_by) if table.dated_by else {})}
 
-        folder = batch and next((change.folder for change in self._changes(table) if change.batch == batch), "")
-        measured = None
-        if not folder:
-            number = 1 + max((change.number for change in self._changes(table, finished_only=False)), default=0)
-            folder = self.path(table.namespace, table.name, f"write={number:09d}-{kind}-{batch}")
-            measured = write_measured(rows, partial(_save, folder=folder, partitions=partitions), measures)
+        with self.claim(table):
+            folder = batch and next((change.folder for change in self._changes(table) if change.batch == batch), "")
+            measured = None
+            if not folder:
+                folder = self._next_folder(table, kind, batch)
+                measured = write_measured(rows, partial(_save, folder=folder, partitions=partitions), measures)
+            while fold := changes.due_fold(self._changes(table)):
+                folded = _laid_out(self._read_changes(table.traced, fold[0]), table)
+                _save(folded, self._next_folder(table, *fold[1:]), partitions)
         written = self.spark.read.schema(rows.schema).parquet(folder).drop(*partitions)
         measured = measured or written.agg(*as_columns(measures)).first()
+        if "withdrawn" in written.columns:
+            written = written.where("NOT withdrawn").drop("withdrawn")
         return Written(written, measured["row_count"], span_of(measured) if table.dated_by else None)
 
 
+def _upsert_key(table: Table) -> list[str]:
+    return list(table.upsert_key or [table.id])
+
+
 def _save(rows: DataFrame, folder: str, partitions: Sequence[str]) -> None:
     """Write a new folder, with its marker even on clusters that turn markers off."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from http.client import HTTPException
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import urlsplit
+from urllib.parse import urlencode, urlsplit
 
 TIMEOUT_SECONDS = 60
 
@@ -21,7 +21,12 @@ class Response(NamedTuple):
     text: str | None
 
 
-# Makes one try for a request, which is given as a row's values by column name.
+def answered(status: int | None, body: str | None) -> Response:
+    """A try fails if no status came, or that of a client or server error. Otherwise a missing body is empty."""
+    return Response(status, None if status is None or 400 <= status < 600 else body or "")
+
+
+# Makes one try for a request, which is given as a row's values by column name, and the number of the `attempt`.
 Transport = Callable[[Mapping[str, Any]], Response]
 
 
@@ -34,36 +39,51 @@ class RetryPolicy:
     max_wait_seconds: float = 10
     rest_seconds: float = 0
 
-    def attempts(self, transport: Transport, request: Mapping[str, Any]) -> Iterator[Response]:
-        """The response of each try, up to the first that succeeds."""
+    def attempts(
+        self, transport: Transport, request: Mapping[str, Any], is_sound: Callable[[str], bool] | None = None
+    ) -> Iterator[Response]:
+        """The response of each try, up to the first that brings a text, and one that `is_sound` if that is given."""
+        request = dict(request)
         for failures in range(self.tries):
             if failures:
                 time.sleep(min(self.min_wait_seconds * 2 ** (failures - 1), self.max_wait_seconds))
+            request["attempt"] = failures + 1
             response = transport(request)
             yield response
-            if response.text is not None:
+            if response.text is not None and (is_sound is None or is_sound(response.text)):
                 break
         if self.rest_seconds:
             time.sleep(self.rest_seconds)
 
 
+NO_WAITS = RetryPolicy(min_wait_seconds=0, max_wait_seconds=0)
+
+
 def send(url: str, headers: Mapping[str, str] | None = None, body: bytes | None = None) -> Response:
     """GET the url, or POST `body` to it. Failures are returned, so that one bad site cannot end a job."""
     try:
         if urlsplit(url).scheme not in ("http", "https"):
             return Response(None, None)
         request = urllib.request.Request(url, body, {"User-Agent": "priceflow", **(headers or {})})
-        with urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS) as answer:
-            return Response(answer.status, answer.read().decode(answer.headers.get_content_charset("utf-8"), "replace"))
-    except HTTPError as error:
-        return Response(error.code, None)
+        try:
+            answer = urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS)
+        except HTTPError as error:
+            answer = error
+        with answer:
+            charset = answer.headers.get_content_charset("utf-8") if answer.headers else "utf-8"
+            return answered(answer.status, answer.read().decode(charset, "replace"))
     except (OSError, HTTPException, LookupError, ValueError):
         return Response(None, None)
 
 
 def get_page(request: Mapping[str, Any]) -> Response:
-    """The transport for requests with a `url`."""
-    return send(request["url"])
+    """The transport for requests with a `url`, and optionally a `method`, `request_headers` and `form_fields`."""
+
+    def pairs(setting: str) -> list[tuple[str, str]]:
+        return [(field["name"], field["value"] or "") for field in request.get(setting) or () if field and field["name"]]
+
+    form = urlencode(pairs("form_fields")).encode() if request.get("method") == "POST" else None
+    return send(request["url"], dict(pairs("request_headers")), form)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from priceflow.functions.dates import DateSpan, utc_now
+from priceflow.functions.dates import Dates, utc_now
 from priceflow.intake.feed import is_valid
 from priceflow.intake.matching import stored_config_map
 from priceflow.jobs.extract import PAGE_ROW, REJECTED_PAGE_ROWS, stage_pages
@@ -21,7 +21,7 @@ from priceflow.jobs.standardize import insert_standard_prices
 from priceflow.operators.merge import first_per_key
 from priceflow.operators.together import together
 from priceflow.pages.tables import PRICE_LAYOUT, TableLayout
-from priceflow.sources.landing import read_stream, spread_for_parsing
+from priceflow.sources.landing import read_stream
 from priceflow.sources.scratch import materialize
 from priceflow.sources.store import PriceStore, Written
 from priceflow.streaming.runner import Batch, Pace, start_stream
@@ -32,7 +32,7 @@ FEED_LOAD, PAGE_LOAD = "feed-load", "page-load"
 UNUSABLE_PAGES = Table("unusable_pages", "audit", upsert_key=("page_id",))
 
 
-def prices_written_by(store: PriceStore, stream: str, dates: DateSpan | None = None) -> DataFrame:
+def prices_written_by(store: PriceStore, stream: str, dates: Dates | None = None) -> DataFrame:
     """The raw prices that a stream wrote, with their origin."""
     return store.read(RAW_PRICES.traced, dates).where(F.col("stream") == stream)
 
@@ -59,31 +59,40 @@ def start_feed_load(store: PriceStore, pace: Pace = Pace()) -> StreamingQuery:
 
     def handle(feed: DataFrame, batch: Batch) -> None:
         staged = stage_feed(store, feed)
-        _take_over(store, staged, ["seq"], batch)
-        load_raw_prices(store, staged, ["seq"], REJECTED_FEED_ROWS, batch.name, batch.stream)
+        with store.claim(RAW_PRICES):
+            _take_over(store, staged, ["seq"], batch)
+            load_raw_prices(store, staged, ["seq"], REJECTED_FEED_ROWS, batch.name, batch.stream)
 
     return start_stream(store, FEED_LOAD, read_stream(store, PRICE_FEED, pace.files_per_batch), handle, pace)
 
 
 def _correct_standard_prices(store: PriceStore, corrected: Written, batch: Batch) -> None:
-    linked = store.read(STANDARD_PRICES, corrected.dates).drop("price_usd", "last_update")
     prices = corrected.rows.selectExpr("raw_data_id", "price_value AS price_usd", "last_update")
-    store.upsert(STANDARD_PRICES, linked.join(prices, "raw_data_id"), f"{batch.name}-earlier")
+    with store.claim(STANDARD_PRICES):
+        linked = store.read(STANDARD_PRICES, corrected.dates).drop("price_usd", "last_update")
+        store.upsert(STANDARD_PRICES, linked.join(prices, "raw_data_id"), f"{batch.name}-earlier")
 
 
-def start_page_load(store: PriceStore, pace: Pace = Pace(), layout: TableLayout = PRICE_LAYOUT) -> StreamingQuery:
-    """Turn price pages into raw prices, and those into standardized ones. No date window applies."""
+def start_page_load(
+    store: PriceStore, pace: Pace = Pace(), layout: TableLayout = PRICE_LAYOUT, sites: DataFrame | None = None
+) -> StreamingQuery:
+    """Turn price pages into raw prices, and those into standardized ones. No date window applies.
+
+    A source's column names in `sites` take the place of the layout's.
+    """
 
     def handle(pages: DataFrame, batch: Batch) -> None:
-        staged, statuses = stage_pages(spread_for_parsing(pages), stored_config_map(store), layout)
-        if corrected := _take_over(store, staged, PAGE_ROW, batch):
+        staged, statuses = stage_pages(pages, stored_config_map(store), layout, sites)
+        with store.claim(RAW_PRICES):
+            corrected = _take_over(store, staged, PAGE_ROW, batch)
+            load, _ = together(
+                store.spark,
+                lambda: load_raw_prices(store, staged, PAGE_ROW, REJECTED_PAGE_ROWS, batch.name, batch.stream),
+                lambda: store.upsert(UNUSABLE_PAGES, statuses.where("status <> 'ok'"), batch.name),
+            )
+        if corrected:
             _correct_standard_prices(store, corrected, batch)
-        load, _ = together(
-            store.spark,
-            lambda: load_raw_prices(store, staged, PAGE_ROW, REJECTED_PAGE_ROWS, batch.name, batch.stream),
-            lambda: store.upsert(UNUSABLE_PAGES, statuses.where("status <> 'ok'"), batch.name),
-        )
-        insert_standard_prices(store, load.inserted, staged.dates, batch.name)
+        insert_standard_prices(store, load.inserted, batch.name)
 
     return start_stream(store, PAGE_LOAD, read_stream(store, LANDED_PAGES, pace.files_per_batch), handle, pace)
 

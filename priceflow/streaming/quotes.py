@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from priceflow.analytics.series import in_date_order, positive
-from priceflow.functions.dates import falls_in
-from priceflow.intake.feed import check_feed, is_valid, read_feed_rows
-from priceflow.intake.matching import LISTING, stored_config_map
-from priceflow.operators.together import together
+from priceflow.functions.dates import Dates
+from priceflow.intake.feed import check_feed, is_valid
+from priceflow.intake.matching import stored_config_map
 from priceflow.sources.landing import read_stream
 from priceflow.sources.scratch import materialize
 from priceflow.sources.store import PriceStore, Written
@@ -26,6 +25,7 @@ PRICE_ALERTS = Table(
     "streams",
     f"""source_id bigint, product_config_id bigint, price_date date, price_value {MONEY}, previous_date date,
     previous_price {MONEY}, direction string""",
+    dated_by="price_date",
     upsert_key=PRICE_KEY,
 )
 
@@ -36,23 +36,22 @@ _USUAL_GAP = timedelta(days=31)
 def start_current_prices(store: PriceStore, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each series' price for its latest date, as it first arrived, and when it was last scraped.
 
-    State is kept per product name and matched to configs afterwards. The join then sees one row for each
-    name that changed, however often that name was delivered.
+    The table itself is the state: each batch is merged into the rows of its series, which changes nothing if it is
+    done twice. So the state has one row for each configured series, and none for names that match no config.
     """
     newest = F.max_by(F.struct("price_date", "seq", "price_value"), F.struct("price_date", F.bitwise_not("seq")))
-    listings = (
-        read_feed_rows(read_stream(store, PRICE_FEED, pace.files_per_batch))
-        .dropna(subset=["product_key", "price_date", "price_value"])
-        .groupBy(*LISTING)
-        .agg(newest.alias("quote"), F.max("scraped_at").alias("last_scraped_at"))
-    )
 
-    def handle(changed: DataFrame, batch: Batch) -> None:
-        quotes, config_map = together(store.spark, lambda: materialize(changed), lambda: stored_config_map(store))
-        current = quotes.join(config_map, list(LISTING)).select(*SERIES, "quote.*", "last_scraped_at")
-        store.upsert(CURRENT_PRICES, current, batch.name)
+    def merged(quotes: DataFrame) -> DataFrame:
+        latest = quotes.groupBy(*SERIES).agg(newest.alias("quote"), F.max("last_scraped_at").alias("last_scraped_at"))
+        return latest.select(*SERIES, "quote.*", "last_scraped_at")
+
+    def handle(feed: DataFrame, batch: Batch) -> None:
+        valid = check_feed(feed, stored_config_map(store)).where(is_valid())
+        arrived = materialize(merged(valid.withColumnRenamed("scraped_at", "last_scraped_at")))
+        standing = store.read_or_empty(CURRENT_PRICES).join(arrived, list(SERIES), "left_semi")
+        store.upsert(CURRENT_PRICES, merged(arrived.unionByName(standing)), batch.name)
 
-    return start_stream(store, "current-prices", listings, handle, pace, output_mode="update")
+    return start_stream(store, "current-prices", read_stream(store, PRICE_FEED, pace.files_per_batch), handle, pace)
 
 
 def large_moves(quotes: DataFrame, min_percent: Decimal) -> DataFrame:
@@ -80,18 +79,20 @@ def _alert_changes(store: PriceStore, arrived: Written, min_percent: Decimal) ->
     """The alerts to add or change, and without a direction those to withdraw, after these quotes came."""
     series = list(SERIES)
 
-    def standing_quotes(of_series: DataFrame, since: date, until: date) -> DataFrame:
-        return positive(_first_quotes(store.read(ALERT_QUOTES, (since, until)).join(of_series, series, "left_semi")))
+    def from_first_change(rows: DataFrame, days_before: int = 0) -> DataFrame:
+        reach = F.date_add("price_date", days_before) >= F.col("first_change")
+        return rows.join(touched, series).where(reach).drop("first_change")
 
     first, _ = arrived.dates
-    horizon = max(first, date.min + 2 * _USUAL_GAP) - _USUAL_GAP
-    affected = falls_in("price_date", (first, date.max))
-    touched = arrived.rows.select(series).distinct()
-    recent = materialize(standing_quotes(touched, horizon, date.max))
-    unanchored = touched.join(recent.where(~affected), series, "left_anti")
-    older = standing_quotes(unanchored, date.min, horizon - timedelta(days=1))
-    due = large_moves(recent.unionByName(older), min_percent).where(affected)
-    standing = standing_alerts(store).where(affected).join(touched, series, "left_semi")
+    horizon = max(first, date.min + _USUAL_GAP) - _USUAL_GAP
+    touched = arrived.rows.groupBy(series).agg(F.min("price_date").alias("first_change"))
+    recent = from_first_change(store.read(ALERT_QUOTES, (horizon, date.max)), _USUAL_GAP.days)
+    recent = materialize(positive(_first_quotes(recent)))
+    anchored = recent.join(touched, series).where("price_date < first_change")
+    unanchored = materialize(touched.join(anchored, series, "left_anti"))
+    older = store.read(ALERT_QUOTES).join(unanchored, series).where("price_date < first_change")
+    due = from_first_change(large_moves(recent.unionByName(positive(_first_quotes(older))), min_percent))
+    standing = from_first_change(standing_alerts(store, (first, date.max)))
     values = [name for name in PRICE_ALERTS.columns if name not in PRICE_KEY]
     return (
         due.join(standing.select(*PRICE_KEY, F.struct(*values).alias("standing")), list(PRICE_KEY), "full")
@@ -115,6 +116,6 @@ def start_price_alerts(store: PriceStore, pace: Pace = Pace(), min_percent: Deci
     return start_stream(store, "price-alerts", read_stream(store, PRICE_FEED, pace.files_per_batch), handle, pace)
 
 
-def standing_alerts(store: PriceStore) -> DataFrame:
+def standing_alerts(store: PriceStore, dates: Dates | None = None) -> DataFrame:
     """The alerts that have not been withdrawn."""
-    return store.read_or_empty(PRICE_ALERTS).dropna(subset=["direction"])
+    return store.read_or_empty(PRICE_ALERTS, dates).dropna(subset=["direction"])

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from priceflow.functions.dates import falls_in
 from priceflow.jobs.extract import FETCH_ORDER
-from priceflow.jobs.rates import checked_rate_rows, latest_rates, log_rate_faults, merged_rates, store_merged
+from priceflow.jobs.rates import checked_rate_rows, latest_rates, log_rate_faults, store_rates
 from priceflow.operators.together import together
 from priceflow.sources.landing import read_stream, spread_for_parsing
-from priceflow.sources.scratch import materialize
+from priceflow.sources.measures import month_measures, month_spans
+from priceflow.sources.scratch import materialize_measured
 from priceflow.sources.store import PriceStore
 from priceflow.streaming.runner import Batch, Pace, start_stream
 from priceflow.tables import CURRENCIES, EXCHANGE_RATES, LANDED_PAGES, Table
@@ -33,15 +35,18 @@ def start_rate_upsert(store: PriceStore, pace: Pace = Pace()) -> StreamingQuery:
 
     def handle(pages: DataFrame, batch: Batch) -> None:
         currencies = store.read(CURRENCIES)
-        rows = materialize(checked_rate_rows(spread_for_parsing(pages), currencies))
+        checked = checked_rate_rows(spread_for_parsing(pages), currencies)
+        rows, measured = materialize_measured(checked, month_measures("rate_date"))
+        fetched = _latest_fetches(store).where(falls_in("rate_date", month_spans(measured)))
         is_newer = F.col("fetch").isNull() | (F.struct(*FETCH_ORDER) > F.col("fetch"))
-        newer = latest_rates(rows).join(_latest_fetches(store), _KEY, "left").where(is_newer).drop("fetch")
+        newer = latest_rates(rows).join(fetched, _KEY, "left").where(is_newer).drop("fetch")
         noted, _ = together(
             store.spark,
-            lambda: store.append(RATE_FETCHES, newer, batch.name).rows,
+            lambda: store.append(RATE_FETCHES, newer, batch.name),
             lambda: log_rate_faults(store, pages, rows, currencies, batch.name),
         )
-        store_merged(store, EXCHANGE_RATES, merged_rates(store, noted), batch.name)
+        if noted.row_count:
+            store_rates(store, noted.rows, batch.name)
 
     return start_stream(store, "rate-upsert", read_stream(store, LANDED_PAGES, pace.files_per_batch), handle, pace)
 

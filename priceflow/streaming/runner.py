@@ -35,12 +35,7 @@ class Batch:
 
 
 def start_stream(
-    store: PriceStore,
-    name: str,
-    rows: DataFrame,
-    handle: Callable[[DataFrame, Batch], None],
-    pace: Pace,
-    output_mode: str = "append",
+    store: PriceStore, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], None], pace: Pace
 ) -> StreamingQuery:
     """Call `handle` with the rows of each batch, resuming from the progress saved in the store.
 
@@ -54,8 +49,7 @@ def start_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", store.path("progress", name))
+        rows.writeStream.option("checkpointLocation", store.path("progress", name))
         .foreachBatch(run_batch)
         .trigger(**trigger)
         .start()

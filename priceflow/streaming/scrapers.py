@@ -1,16 +1,15 @@
 """Watching the scrapers: how much of what they deliver is usable, and when they ran."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from priceflow.functions.dates import falls_in, hour_start, time_slot
+from priceflow.functions.dates import Dates, falls_in, hour_start, time_slot
 from priceflow.functions.text import name_key
 from priceflow.intake.feed import REJECTIONS, check_feed, delivered_once
 from priceflow.intake.matching import stored_config_map
-from priceflow.operators.joins import join_lookup
 from priceflow.sources.landing import read_stream
 from priceflow.sources.measures import as_columns, span_measures, span_of
 from priceflow.sources.scratch import materialize, materialize_measured
@@ -37,10 +36,13 @@ SCRAPE_RUNS = Table(
     "scrape_runs",
     "streams",
     "source_id bigint, run_start timestamp_ntz, run_end timestamp_ntz, feed_rows bigint, product_count bigint",
+    dated_by="run_start",
     upsert_key=("source_id", "run_start"),
 )
 
 MAX_PAUSE = timedelta(minutes=30)
+# Nearly every source has run within this time. Older runs are read only for those that have not.
+_USUAL_GAP = timedelta(days=31)
 
 
 def _first_deliveries(store: PriceStore, seen: Table, rows: DataFrame, batch: Batch) -> DataFrame:
@@ -109,13 +111,22 @@ def scrape_runs(rows: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
     )
 
 
+def _runs_around(store: PriceStore, spans: DataFrame) -> DataFrame:
+    """Each source's known runs, back to one that starts before its `first` arrival at least, beside its span."""
+    spans, measured = materialize_measured(spans, span_measures("first"))
+    horizon = max(span_of(measured)[0], date.min + 2 * _USUAL_GAP) - _USUAL_GAP
+    recent = known_runs(store, (horizon, date.max)).join(spans, "source_id")
+    unanchored = materialize(spans.join(recent.where("run_start <= first"), "source_id", "left_anti"))
+    return recent.unionByName(known_runs(store, (date.min, horizon - timedelta(days=1))).join(unanchored, "source_id"))
+
+
 def _run_changes(store: PriceStore, fresh: DataFrame, max_pause: timedelta) -> DataFrame:
     """The runs that the fresh rows start, extend or join, and without rows those that they absorb."""
     extent = (F.min("run_start").alias("first"), F.max("run_end").alias("last"))
     arrivals = fresh.select("source_id", F.col("scraped_at").alias("run_start"), F.col("scraped_at").alias("run_end"))
     near = (F.col("run_end") + max_pause >= F.col("first")) & (F.col("run_start") - max_pause <= F.col("last"))
     spans = arrivals.groupBy("source_id").agg(*extent)
-    affected = join_lookup(known_runs(store), spans, ["source_id"], "inner").where(near).select(arrivals.columns)
+    affected = _runs_around(store, spans).where(near).select(arrivals.columns)
     reach = arrivals.union(affected).groupBy("source_id").agg(*extent)
     reach, measured = materialize_measured(reach, span_measures("first", "last"))
     rows = store.read(SCRAPED_ROWS).where(falls_in("scraped_on", span_of(measured)))
@@ -136,6 +147,6 @@ def start_scrape_runs(store: PriceStore, pace: Pace = Pace(), max_pause: timedel
     return start_stream(store, "scrape-runs", read_stream(store, PRICE_FEED, pace.files_per_batch), handle, pace)
 
 
-def known_runs(store: PriceStore) -> DataFrame:
+def known_runs(store: PriceStore, dates: Dates | None = None) -> DataFrame:
     """The runs as they stand, without those that late rows merged into others."""
-    return store.read_or_empty(SCRAPE_RUNS).dropna(subset=["feed_rows"])
+    return store.read_or_empty(SCRAPE_RUNS, dates).dropna(subset=["feed_rows"])

@@ -1,4 +1,4 @@
-"""The data model: three landed inputs and the nine tables of the price store."""
+"""The data model: three landed inputs, two tables about the sites, and the nine tables of the price store."""
 
 from __future__ import annotations
 
@@ -62,6 +62,7 @@ LANDED_PAGES = Table(
     unit_reply string""",
     required=("page_id", "page_kind", "url", "fetched_at"),
     references={"source_id": "sources"},
+    origin="run string, attempt int",
 )
 PRICE_FEED = Table(
     "price_feed",
@@ -80,6 +81,22 @@ CONFIG_SHEET = Table(
     required=("sheet_row", "uploaded_at"),
 )
 
+_FIELDS = "array<struct<name: string, value: string>>"
+SITE_SETTINGS = Table(
+    "site_settings",
+    "input",
+    f"""source_id bigint, first_date date, method string, request_headers {_FIELDS}, form_fields {_FIELDS},
+    product_header string, category_header string""",
+    required=("source_id",),
+    references={"source_id": "sources"},
+)
+RECORDED_RESPONSES = Table(
+    "recorded_responses",
+    "landing",
+    "response_id bigint, method string, url string, try_no int, http_status int, body string",
+    required=("response_id", "method", "url", "try_no"),
+)
+
 SOURCES = Table(
     "sources",
     "metadata",
@@ -153,6 +170,7 @@ PRODUCT_CONFIGS = Table(
         "expected_unit_id": "units",
         "location_id": "locations",
     },
+    origin="sheet_row bigint",
 )
 RAW_PRICES = Table(
     "raw_prices",
@@ -183,6 +201,7 @@ STANDARD_PRICES = Table(
 )
 
 LANDED_TABLES = (LANDED_PAGES, PRICE_FEED, CONFIG_SHEET)
+SITE_TABLES = (SITE_SETTINGS, RECORDED_RESPONSES)
 
 # Parents come before the tables that refer to them.
 STORED_TABLES = {
