@@ -1,15 +1,17 @@
 """Nearest neighbours by cosine similarity, through an inverted file.
 
-Vectors are filed in cells around about 4 sqrt(n) centres, and each is compared only with the members of its
-nearest cells. How many cells that takes depends on the data, so it is measured: the true neighbours of a
-fixed-size sample are found in one scan, and enough cells are probed to reach the wanted share of them.
+K-means files the vectors in about 4 sqrt(n) cells. Each vector first searches its nearest cells, which gives it a
+similarity to beat. From the size, mean and variances of every other cell it then estimates how many members beat that,
+and searches on until the remaining cells promise next to none. So every vector has its own depth: a small one where
+its neighbours stand out, and a large one in data without structure.
 
 A vector is a row of `id`, `axes` and `weights`: the non-zero coordinates of a vector of length one.
 """
 
+import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,27 +20,49 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from priceflow.operators.batches import in_pieces
-from priceflow.sources.scratch import materialize
+from priceflow.sources.scratch import materialize, materialize_measured
+
+log = logging.getLogger(__name__)
 
-MAX_CELLS = 16_384
-TRIAL_QUERIES = 400
 TILE_ROWS = 2_000
 
+_KMEANS_STEPS = 3
+_FIRST_CANDIDATES_PER_NEIGHBOUR = 8
+_MATRIX_ITEMS = 1 << 20
+_DEVIATIONS = np.linspace(-8, 8, 641)
+_NORMAL_TAIL = np.array([math.erfc(deviation / math.sqrt(2)) / 2 for deviation in _DEVIATIONS])
+
+_VECTOR = ["id", "axes", "weights"]
+_VECTOR_SCHEMA = "id bigint, axes array<int>, weights array<double>"
 _FOUND = "id bigint, neighbour_id bigint, similarity double"
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """The cells' centres, one row each, with one column for each of the sorted `axes`."""
+class _Cells(NamedTuple):
+    """Each cell's number of members, and their mean and variance along every axis."""
+
+    sizes: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+    def nearest(self, points: np.ndarray, k: int) -> np.ndarray:
+        """For each point and cell, whether the cell is among the first to be searched."""
+        order = np.argsort(-(points @ self.means.T), axis=1, kind="stable")
+        before = self.sizes[order].cumsum(axis=1) - self.sizes[order]
+        return _unsorted(before < _FIRST_CANDIDATES_PER_NEIGHBOUR * (k + 1), order)
 
-    axes: np.ndarray
-    centres: np.ndarray
+    def promising(self, points: np.ndarray, k: int, to_beat: np.ndarray, recall: float) -> np.ndarray:
+        """The further cells that are expected to hold `recall` of the members more similar than `to_beat`."""
+        deviations = (to_beat[:, None] - points @ self.means.T) / np.sqrt(points**2 @ self.variances.T + 1e-18)
+        chances = np.interp(deviations, _DEVIATIONS, _NORMAL_TAIL) * ~self.nearest(points, k)
+        order = chances.argsort(axis=1)
+        forgone = np.take_along_axis(chances * self.sizes, order, axis=1).cumsum(axis=1)
+        return _unsorted(forgone > (1 - recall) * np.maximum(forgone[:, -1:], k), order)
 
-    def home(self, points: np.ndarray) -> np.ndarray:
-        return np.argmax(points @ self.centres.T, axis=1)
 
-    def nearest_first(self, points: np.ndarray) -> np.ndarray:
-        return np.argsort(-(points @ self.centres.T), axis=1, kind="stable")
+def _unsorted(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    restored = np.empty_like(values)
+    np.put_along_axis(restored, order, values, axis=1)
+    return restored
 
 
 def _dense(rows: pa.Table | pa.RecordBatch, axes: np.ndarray) -> np.ndarray:
@@ -48,110 +72,126 @@ def _dense(rows: pa.Table | pa.RecordBatch, axes: np.ndarray) -> np.ndarray:
     return points
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], axes: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    return ((rows, _dense(rows, axes)) for rows in in_pieces(batches, TILE_ROWS))
-
-
-def _best_pairs(
-    queries: pa.Table, members: pa.Table, axes: np.ndarray, k: int
-) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """Each query's `k` most similar other members, and the row numbers of both sides of these pairs."""
-    query_ids, member_ids = np.asarray(queries["id"]), np.asarray(members["id"])
-    similarity = _dense(queries, axes) @ _dense(members, axes).T
-    width = min(k + 1, len(members))
-    query = np.repeat(np.arange(len(queries)), width)
-    member = np.argpartition(-similarity, width - 1, axis=1)[:, :width].ravel() if width else query
-    other = query_ids[query] != member_ids[member]
-    query, member = query[other], member[other]
-    pairs = {"id": query_ids[query], "neighbour_id": member_ids[member], "similarity": similarity[query, member]}
-    return pa.table(pairs), query, member
-
-
 def _top(pairs: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour_id")
     return pairs.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= k)
 
 
-def _cell_sums(members: DataFrame, cells: _Cells) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the cells that have members, and the sum of the members of each."""
+def _filed(members: DataFrame, axes: np.ndarray, centres: np.ndarray) -> DataFrame:
+    """Add each member's `cell`: the number of the centre that it makes the smallest angle with."""
+    directions = centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1e-12)
+    shared = members.sparkSession.sparkContext.broadcast(directions)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, points in _blocks(batches, cells.axes):
-            yield rows.append_column("cell", pa.array(cells.home(points)))
+        for rows in in_pieces(batches, _MATRIX_ITEMS // len(shared.value) + 1):
+            yield rows.append_column("cell", pa.array(np.argmax(_dense(rows, axes) @ shared.value.T, axis=1)))
+
+    return members.mapInArrow(place, f"{_VECTOR_SCHEMA}, cell bigint")
+
 
+def _described(filed: DataFrame, axes: np.ndarray) -> _Cells:
     totals = (
-        members.mapInArrow(place, members.withColumn("cell", F.col("id")).schema)
-        .select("cell", F.inline(F.arrays_zip("axes", "weights")))
-        .groupBy("cell", "axes")
-        .agg(F.sum("weights").alias("total"))
+        filed.selectExpr("cell", "posexplode(arrays_zip(axes, weights)) AS (nth, entry)")
+        .groupBy("cell", F.col("entry.axes").alias("axis"))
+        .agg(*map(F.expr, ("count_if(nth = 0) n", "sum(entry.weights) total", "sum(pow(entry.weights, 2)) squares")))
         .toArrow()
     )
-    sums = np.zeros_like(cells.centres)
-    sums[np.asarray(totals["cell"]), np.searchsorted(cells.axes, totals["axes"])] = totals["total"]
-    occupied = np.unique(totals["cell"])
-    return occupied, sums[occupied]
-
-
-def _fit_cells(members: DataFrame, seeds: _Cells) -> _Cells:
-    """One step of spherical k-means from the seeds, after which cells without members are dropped."""
-    _, sums = _cell_sums(members, seeds)
-    moved = _Cells(seeds.axes, sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-12))
-    occupied, _ = _cell_sums(members, moved)
-    return _Cells(moved.axes, moved.centres[occupied])
-
-
-def _cells_to_probe(members: DataFrame, cells: _Cells, trial: pa.Table, k: int, recall: float) -> int:
-    """How many cells the trial queries must probe to meet `recall` of their true neighbours."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probes_to_reach = np.argsort(cells.nearest_first(_dense(trial, cells.axes)), axis=1) + 1
-        for rows, points in _blocks(batches, cells.axes):
-            pairs, query, member = _best_pairs(trial, rows, cells.axes, k)
-            probes = probes_to_reach[query, cells.home(points)[member]]
-            yield from pairs.append_column("probes", pa.array(probes)).to_batches()
-
-    true_neighbours = _top(members.mapInArrow(scan, f"{_FOUND}, probes bigint"), k)
-    needed = true_neighbours.agg(F.ceil(F.percentile("probes", recall))).first()[0]
-    # No cell is empty, so this floor leaves every query with k others to choose from.
-    return max(needed or 0, 2 * (k + 1))
-
-
-def _search(vectors: DataFrame, members: DataFrame, cells: _Cells, probes: int, k: int, tile_rows: int) -> DataFrame:
-    """Compare each cell's members with the queries that probe it, in tiles so that no task gets a whole cell."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, points in _blocks(batches, cells.axes):
-            yield rows.append_column("cells", pa.array(list(cells.nearest_first(points)[:, :probes])))
-
-    routed = materialize(vectors.mapInArrow(route, vectors.withColumn("cells", F.array("id")).schema))
-    filed = routed.join(members, "id", "left_semi").select(*vectors.columns, F.col("cells")[0].alias("cell"))
-    asking = routed.select(*vectors.columns, F.explode("cells").alias("cell"))
-    strips = F.ceil(F.count("*") / tile_rows)
-    member_strips = filed.groupBy("cell").agg(strips.alias("member_strips"))
-    grid = materialize(member_strips.join(asking.groupBy("cell").agg(strips.alias("query_strips")), "cell"))
-
-    def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-        tiled = (
-            rows.join(grid, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        )
-        # Both sides come from one table, so their columns need identities of their own to be cogrouped.
-        return tiled.toDF(*tiled.columns).groupBy("cell", "member_strips", "query_strips")
-
-    def compare(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _best_pairs(queries, candidates, cells.axes, k)[0]
-
-    pairs = tiles(asking, "query_strips", "member_strips").cogroup(tiles(filed, "member_strips", "query_strips"))
-    return _top(pairs.applyInArrow(compare, _FOUND), k)
-
-
-def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.98, tile_rows: int = TILE_ROWS) -> DataFrame:
+    cell = totals["cell"].to_numpy()
+    sizes = np.bincount(cell, totals["n"]).astype(np.int64)
+    means, squares = moments = np.zeros((2, len(sizes), len(axes)))
+    moments[:, cell, axes.searchsorted(totals["axis"])] = np.array([totals["total"], totals["squares"]]) / sizes[cell]
+    return _Cells(sizes, means, (squares - means**2).clip(min=0))
+
+
+class _Index:
+    """The members by cell. Small cells are bundled into `bins`, so that a vector travels once for all cells of one."""
+
+    def __init__(self, members: DataFrame, axes: np.ndarray, cell_count: int, tile_rows: int):
+        centres = _dense(members.orderBy(F.xxhash64("id")).limit(cell_count).toArrow(), axes)
+        for _ in range(_KMEANS_STEPS):
+            cells = _described(_filed(members, axes, centres), axes)
+            centres = cells.means[cells.sizes > 0]
+        self.axes, self.tile_rows, self.filed = axes, tile_rows, materialize(_filed(members, axes, centres))
+        cells = _described(self.filed, axes)
+        self.cells = members.sparkSession.sparkContext.broadcast(tuple(cells))
+        self.cells_per_bin = max(int(tile_rows / cells.sizes.mean()), 1)
+        self.compared = 0
+
+    def _visits(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
+        """One row for each query and `bin`, with the `cells` to search there."""
+        axes, shared, cells_per_bin = self.axes, self.cells, self.cells_per_bin
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cells = _Cells(*shared.value)
+            for rows in in_pieces(batches, _MATRIX_ITEMS // len(cells.sizes) + 1):
+                if "to_beat" in rows.column_names:
+                    wanted = cells.promising(_dense(rows, axes), k, rows["to_beat"].to_numpy(), recall)
+                else:
+                    wanted = cells.nearest(_dense(rows, axes), k)
+                query, cell = wanted.nonzero()
+                first = np.flatnonzero(np.diff(query * len(cells.sizes) + cell // cells_per_bin, prepend=-1))
+                visits = {
+                    "bin": cell[first] // cells_per_bin,
+                    "cells": pa.ListArray.from_arrays(np.append(first, len(cell)), cell),
+                    "candidates": np.add.reduceat(cells.sizes[cell], first),
+                }
+                yield pa.record_batch({name: rows[name].take(query[first]) for name in _VECTOR} | visits)
+
+        routed = queries.mapInArrow(route, f"{_VECTOR_SCHEMA}, bin bigint, cells array<bigint>, candidates bigint")
+        visits, measured = materialize_measured(routed, {"pairs": "coalesce(sum(candidates), 0)"})
+        self.compared += measured["pairs"]
+        return visits
+
+    def search(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
+        """The best pairs in each query's first cells, or with a column `to_beat` in its further ones.
+
+        A bin's members and visitors meet in tiles, so that no task gets all of a crowded cell.
+        """
+        axes, visits = self.axes, self._visits(queries, k, recall)
+        filed = self.filed.withColumn("bin", F.expr(f"cell div {self.cells_per_bin}"))
+        strips = F.ceil(F.count("*") / self.tile_rows)
+        grid = filed.groupBy("bin").agg(strips.alias("member_strips"))
+        grid = materialize(grid.join(visits.groupBy("bin").agg(strips.alias("query_strips")), "bin"))
+
+        def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
+            tiled = (
+                rows.join(grid, "bin")
+                .withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            )
+            # Both sides come from one table, so their columns need identities of their own to be cogrouped.
+            return tiled.toDF(*tiled.columns).groupBy("bin", "member_strips", "query_strips")
+
+        def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
+            return _best_pairs(visitors, members, axes, k)
+
+        pairs = tiles(visits, "query_strips", "member_strips").cogroup(tiles(filed, "member_strips", "query_strips"))
+        return pairs.applyInArrow(compare, _FOUND)
+
+
+def _best_pairs(visitors: pa.Table, members: pa.Table, axes: np.ndarray, k: int) -> pa.Table:
+    """Each visitor's `k` most similar other members, of those in the cells that it asks for."""
+    ids, member_ids, homes = visitors["id"].to_numpy(), members["id"].to_numpy(), members["cell"].to_numpy()
+    asker, asked = pc.list_parent_indices(visitors["cells"]).to_numpy(), pc.list_flatten(visitors["cells"]).to_numpy()
+    points, member_points = _dense(visitors, axes), _dense(members, axes)
+    similarity = np.full((len(ids), len(member_ids) + k), -np.inf)
+    for cell in np.intersect1d(asked, homes):
+        rows, columns = asker[asked == cell], np.flatnonzero(homes == cell)
+        products = points[rows] @ member_points[columns].T
+        similarity[np.ix_(rows, columns)] = np.where(ids[rows, None] == member_ids[columns], -np.inf, products)
+    best = np.argpartition(-similarity, k - 1, axis=1)[:, :k]
+    rows, nth = np.isfinite(np.take_along_axis(similarity, best, axis=1)).nonzero()
+    columns = best[rows, nth]
+    return pa.table({"id": ids[rows], "neighbour_id": member_ids[columns], "similarity": similarity[rows, columns]})
+
+
+def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.93, tile_rows: int = TILE_ROWS) -> DataFrame:
     """For every `id`, `k` others as `neighbour_id`, with their true `similarity` and `place` from 1.
 
-    About `recall` of the rows are among the true `k` nearest.
+    About `recall` of the rows are among the true `k` nearest. The number of pairs compared is logged. Only the cells'
+    descriptions are broadcast: 16 bytes for each cell and axis, which is 200 MB for a billion vectors on 100 axes.
     """
-    vectors = materialize(vectors.select("id", "axes", "weights"))
+    vectors = materialize(vectors.select(_VECTOR))
     axis = vectors.select(F.posexplode("axes").alias("nth", "axis"))
     count, axes = axis.agg(F.count_if(F.col("nth") == 0), F.sort_array(F.collect_set("axis"))).first()
     if not count:
@@ -160,9 +200,10 @@ def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.98, tile_ro
     # Equal vectors are equally near to everything, so k + 1 of them can stand in for any number.
     copy_no = F.row_number().over(Window.partitionBy("axes", "weights").orderBy("id"))
     members = materialize(vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no"))
-    cell_count = min(MAX_CELLS, math.ceil(4 * math.sqrt(count)))
-    sample = members.orderBy(F.xxhash64("id")).limit(cell_count + TRIAL_QUERIES).toArrow()
-    axes = np.array(axes)
-    cells = _fit_cells(members, _Cells(axes, _dense(sample[:cell_count], axes)))
-    probes = _cells_to_probe(members, cells, sample[-TRIAL_QUERIES:], k, recall)
-    return _search(vectors, members, cells, probes, k, tile_rows)
+    index = _Index(members, np.array(axes), math.ceil(4 * math.sqrt(count)), tile_rows)
+    first = materialize(_top(index.search(vectors, k, recall), k))
+    to_beat = first.where(F.col("place") == k).selectExpr("id", "similarity AS to_beat")
+    further = index.search(vectors.join(to_beat, "id"), k, recall)
+    log.info("nearest neighbours: %d of %d pairs compared", index.compared, count**2)
+    both = first.drop("place").union(further).groupBy("id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
+    return _top(both, k)

@@ -108,15 +108,29 @@ def test_no_close_match_is_missed_however_crowded_the_buckets(spark, max_bucket_
     assert rows_of(found) == sorted(expected)
 
 
+def check_nearest_neighbours(spark, points: np.ndarray, **options) -> None:
+    points = points / np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = [(ix, list(range(len(point))), point.tolist()) for ix, point in enumerate(points)]
+    schema = "id long, axes array<int>, weights array<double>"
+    found = nearest_neighbours(spark.createDataFrame(vectors, schema), 5, **options)
+    brute_force.assert_nearest(rows_of(found, "id", "place", "neighbour_id", "similarity"), dict(enumerate(points)), 5)
+
+
 @pytest.mark.parametrize("count", [1, 3, 1500])
 def test_nearest_neighbours_among_many_copies_of_one_vector(spark, count):
     points = np.random.default_rng(5).normal(size=(count, 12))
     points[: count // 3] = points[0]
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    vectors = [(ix, list(range(12)), point.tolist()) for ix, point in enumerate(points)]
-    schema = "id long, axes array<int>, weights array<double>"
-    found = nearest_neighbours(spark.createDataFrame(vectors, schema), 5, tile_rows=100)
-    brute_force.assert_nearest(rows_of(found, "id", "place", "neighbour_id", "similarity"), dict(enumerate(points)), 5)
+    check_nearest_neighbours(spark, points, tile_rows=100)
+
+
+def test_the_share_of_pairs_compared_falls_as_clustered_data_grows(spark, caplog):
+    chance = np.random.default_rng(6)
+    with caplog.at_level("INFO", "priceflow.operators.neighbours"):
+        for groups in (8, 32):
+            centres = chance.normal(size=(groups, 40)).repeat(40, axis=0)
+            check_nearest_neighbours(spark, centres + 0.7 * chance.normal(size=centres.shape))
+    smaller, larger = (compared / pairs for compared, pairs in (record.args for record in caplog.records))
+    assert larger < smaller / 2 < 0.15
 
 
 def test_columns_are_renamed_by_the_first_rule_that_they_contain(spark):
