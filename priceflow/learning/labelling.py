@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexerModel
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +19,11 @@ SECTOR_MODEL, UNIT_MODEL = "product_sector", "remark_unit"
 # Rows whose id this divides are held out for testing.
 TEST_EVERY = 5
 
-# The vocabulary is sized to keep the model, which every task holds, within this many weights.
-_MAX_WEIGHTS = 2**22
+# A model is fitted on at most so many distinct examples, which also bounds its number of labels.
+MAX_EXAMPLES = 200_000
+
+# Every term counts: terms are hashed into so many buckets, or into fewer where the labels would make too many weights.
+_BUCKETS, _MAX_WEIGHTS = 2**14, 2**22
 
 # How a `text` becomes terms. These are SQL so that they are saved as part of the model.
 # A name gives its words, and their three-letter pieces so that a misspelt word still counts.
@@ -37,17 +40,12 @@ _REMARK_TERMS = r"""flatten(transform(
 ))"""
 
 
-def _fit(training: DataFrame, labels: list[str], terms: str) -> PipelineModel:
-    """A model that adds `predicted`, one of `labels`, to rows with a `text`.
-
-    Sites repeat their texts daily, so equal examples are passed over once, with their number as weight.
-    """
-    weighted = training.groupBy("text", "label").agg(F.count("*").alias("weight"))
-    vocabulary_size = max(_MAX_WEIGHTS // len(labels), 1)
+def _fit(weighted: DataFrame, labels: list[str], terms: str) -> PipelineModel:
+    """A model that adds `predicted`, one of `labels`, to rows with a `text`."""
+    buckets = min(_BUCKETS, max(_MAX_WEIGHTS // len(labels), 1))
     stages = [
-        # Every text has the empty term, so that there is a vocabulary even if none has a word.
-        SQLTransformer(statement=f"SELECT *, array_append({terms}, '') AS terms FROM __THIS__"),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=vocabulary_size),
+        SQLTransformer(statement=f"SELECT *, {terms} AS terms FROM __THIS__"),
+        HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=buckets),
         LogisticRegression(
             labelCol="label_no",
             weightCol="weight",
@@ -63,18 +61,25 @@ def _fit(training: DataFrame, labels: list[str], terms: str) -> PipelineModel:
     if len(labels) > 2:
         return model
     # A two-class model's training summary holds the session, which cannot travel to tasks. Saving drops it.
-    folder = new_folder(training.sparkSession, "model")
+    folder = new_folder(weighted.sparkSession, "model")
     model.save(folder)
     return PipelineModel.load(folder)
 
 
-def learn_labels(store: PriceStore, name: str, examples: DataFrame, terms: str) -> DataFrame:
-    """Fit, test and save a model for rows of (id, text, label), and give every row its `fold` and `predicted`."""
+def learn_labels(
+    store: PriceStore, name: str, examples: DataFrame, terms: str, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """Fit, test and save a model for rows of (id, text, label), and give every row its `fold` and `predicted`.
+
+    Sites repeat their texts daily, so equal examples count as one, with their number as weight. Of more than
+    `max_examples`, those with the lowest hashes are learned from.
+    """
     id_column = examples.columns[0]
     fold = F.when(F.isnull("label"), "unlabelled").when(F.col(id_column) % TEST_EVERY == 0, "test")
     examples = materialize(examples.withColumn("fold", fold.otherwise("train")))
-    training = examples.where("fold = 'train'")
-    label_counts = dict(training.groupBy("label").count().collect())
+    weighted = examples.where("fold = 'train'").groupBy("text", "label").agg(F.count("*").alias("weight"))
+    training = materialize(weighted.orderBy(F.xxhash64("text", "label")).limit(max_examples))
+    label_counts = dict(training.groupBy("label").sum("weight").collect())
     if not label_counts:
         return examples.selectExpr(id_column, "label", "fold", "string(NULL) AS predicted")
 

@@ -121,6 +121,13 @@ def test_learning_from_next_to_nothing(make_store, page_id, predicted):
     assert rows_of(labelling.classify_units(store), "predicted") == [(predicted,)] * 2
 
 
+def test_a_bounded_sample_bounds_the_labels_and_every_row_still_gets_one(spark, make_store):
+    examples = spark.range(100).selectExpr("id", "'name ' || id AS text", "'label ' || id AS label")
+    found = labelling.learn_labels(make_store(), "bounded", examples, "split(text, ' ')", max_examples=4)
+    predicted = [label for (label,) in rows_of(found, "predicted")]
+    assert len(predicted) == 100 and len(set(predicted)) == 4
+
+
 def test_a_model_that_was_never_fitted_cannot_be_loaded(make_store):
     with pytest.raises(LookupError):
         registry.load_model(make_store(), forecast.MODEL_NAME)
