@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.functions.dates import DateSpan, falls_in
 from priceflow.intake.feed import check_page_rows
 from priceflow.intake.matching import chosen_sources, stored_config_map
 from priceflow.jobs.loads import Load, Staged, load_raw_prices, stage
@@ -76,9 +75,7 @@ def stage_pages(
     return staged._replace(rows=staged.rows.where(_USABLE).drop("status")), statuses
 
 
-def _planned_pages(pages: DataFrame, windows: DataFrame, all_days: DateSpan) -> DataFrame:
-    # The overall span is a plain filter, which lets the scan skip the archive of older pages.
-    pages = pages.where(falls_in("page_date", all_days))
+def _planned_pages(pages: DataFrame, windows: DataFrame) -> DataFrame:
     planned = (pages.source_id == windows.source_id) & F.expr("page_date BETWEEN start_date AND end_date")
     return pages.join(windows, planned, "left_semi")
 
@@ -138,7 +135,7 @@ def extract_prices(
         lambda: materialize_measured(planned, span_measures("start_date", "end_date")),
         lambda: stored_config_map(store),
     )
-    pages = _planned_pages(store.read(LANDED_PAGES), windows, span_of(measured))
+    pages = _planned_pages(store.read(LANDED_PAGES, span_of(measured)), windows)
     return load_pages(store, windows, pages, config_map, layout, sites)
 
 

@@ -65,7 +65,7 @@ def rate_url(site: Column) -> Column:
 
 
 def _with_landing(requests: DataFrame, pages: DataFrame, on: Sequence[str]) -> DataFrame:
-    arrival = F.when(F.col("html").isNotNull(), F.struct("fetched_at", "page_id"))
+    arrival = F.when(F.col("has_html"), F.struct("fetched_at", "page_id"))
     landed = pages.groupBy(*on).agg(F.count("*").alias("fetches"), F.max(arrival).page_id.alias("page_id"))
     status = F.when(F.col("page_id").isNotNull(), "landed").when(F.col("fetches") > 0, "failed")
     return join_lookup(requests, landed, on).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.conversion.si_units import with_standard_unit
-from priceflow.operators.joins import join_lookup
+from priceflow.operators.joins import join_lookup, refers_to
 
 
 def raw_to_standard(raw_prices: DataFrame, standard_prices: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def freshness(
     sources: DataFrame, pages: DataFrame, raw_prices: DataFrame, standard_prices: DataFrame, run_date: date
 ) -> DataFrame:
     """Each source's latest day at every stage, its raw rows that wait, and its failed fetches."""
-    fetched = F.col("html").isNotNull()
+    fetched = F.col("has_html")
     page_stage = (
         pages.where(F.col("page_kind") == "price")
         .groupBy("source_id")
@@ -63,11 +63,11 @@ def disagreements(
     standard_prices: DataFrame, raw_prices: DataFrame, configs: DataFrame, units: DataFrame
 ) -> DataFrame:
     """One `finding` per value of a standardized price that its raw row and config would not give today."""
-    raw_side = raw_prices.select(
-        "raw_data_id", "product_config_id", F.struct("source_id", "price_date", "price_value").alias("raw")
+    raw_side = raw_prices.selectExpr(
+        "raw_data_id AS raw_id", "product_config_id", "struct(source_id, price_date, price_value) AS raw"
     )
-    config_side = with_standard_unit(configs, units).select(
-        "product_config_id", F.struct("product_id", "location_id", "input_quantity", "unit_id").alias("config")
+    config_side = with_standard_unit(configs, units).selectExpr(
+        "product_config_id AS config_id", "struct(product_id, location_id, input_quantity, unit_id) AS config"
     )
     raw, config = F.col("raw"), F.col("config")
     comparisons = {
@@ -87,8 +87,8 @@ def disagreements(
         .otherwise(F.array(*differing))
     )
     return (
-        standard_prices.join(raw_side, "raw_data_id", "left")
-        .join(config_side, "product_config_id", "left")
+        standard_prices.join(raw_side, refers_to("raw_data_id", "raw_id", "standard_id"), "left")
+        .join(config_side, refers_to("product_config_id", "config_id", "standard_id"), "left")
         .select("standard_id", F.explode(findings).alias("finding"), "raw_data_id")
         .where(F.col("finding").isNotNull())
     )

@@ -128,17 +128,18 @@ class PriceStore:
     ) -> Written:
         """Add rows under new ids.
 
-        The large, dated tables get `ids_while_writing`, which cost no shuffle. The others get compact ids
-        from `with_new_ids`, by `key`, which defaults to the table's, and `order`.
+        The large, dated tables get `ids_while_writing`, which cost no shuffle. The others, and rows whose ids must
+        follow an `order`, get compact ids from `with_new_ids`, by `key`, which defaults to the table's.
         """
         if "last_update" in table.columns:
             rows = rows.withColumn("last_update", utc_now())
         with self.claim(table):
             above = self.highest_id(table)
-            if table.dated_by:
+            if table.dated_by and not order:
                 numbered = _laid_out(rows, table).withColumn(table.id, ids_while_writing(above))
             else:
-                numbered = with_new_ids(rows, table.id, above, key or table.unique_key, order)
+                numbered = with_new_ids(rows.drop(table.id), table.id, above, key or table.unique_key, order)
+                numbered = _laid_out(numbered, table)
             return self._write(table, numbered, INSERT, batch)
 
     def append(self, table: Table, rows: DataFrame, batch: str = "") -> Written:
@@ -204,13 +205,14 @@ class PriceStore:
         if after >= 0:
             return self._no_rows(table)
         reader = self.spark.read.schema(table.ddl) if table.ddl else self.spark.read
-        return reader.parquet(self.export_path(table))
+        return _flagged(reader.parquet(self.export_path(table)), table)
 
     def _read_changes(self, table: Table, sort: list[Change], dates: Dates | None = None) -> DataFrame:
         """The rows of some additions; or of some upserts, the latest for each key."""
         reader = self.spark.read.option("basePath", self._folder(table))
         if table.ddl:
-            reader = reader.schema(f"{table.ddl}, write int, change string" + (", month date" if table.dated_by else ""))
+            stored = [table.ddl, *(f"{flag} boolean" for flag in table.flags), "write int", "change string"]
+            reader = reader.schema(", ".join([*stored, "month date"] if table.dated_by else stored))
         rows = reader.parquet(*(change.folder for change in sort))
         if dates:
             rows = rows.where(falls_in("month", [(first.replace(day=1), last) for first, last in as_spans(dates)]))
@@ -264,6 +266,10 @@ def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn("month", F.trunc(table.dated_by, "month")).hint("rebalance", "month")
 
 
+def _flagged(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.withColumns({flag: F.expr(test) for flag, test in table.flags.items()}) if table.flags else rows
+
+
 def _declared(rows: DataFrame, table: Table) -> DataFrame:
     """The declared columns with their declared types, absent ones filled with null, then all others."""
     present = rows.columns
@@ -271,7 +277,7 @@ def _declared(rows: DataFrame, table: Table) -> DataFrame:
         f"CAST({column.name if column.name in present else 'NULL'} AS {column.dataType.simpleString()}) {column.name}"
         for column in table.schema
     )
-    return rows.selectExpr(*declared, *(name for name in present if name not in table.columns))
+    return _flagged(rows.selectExpr(*declared, *(name for name in present if name not in table.columns)), table)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -17,7 +17,8 @@ class Table:
     `required` columns are never null. `unique_key` is the business key. `references` maps a column to the
     name of the table whose id it holds. Tables with `dated_by` are laid out by that column's month.
     Upserts match rows on `upsert_key`, which is the id unless stated. `origin` declares further columns in
-    which loads note where a row came from.
+    which loads note where a row came from. `flags` are conditions on large columns, whose answers are written
+    beside them so that a reader can leave those columns alone.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Table:
     dated_by: str | None = None
     upsert_key: tuple[str, ...] = ()
     origin: str | None = None
+    flags: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def id(self) -> str:
@@ -62,7 +64,9 @@ LANDED_PAGES = Table(
     unit_reply string""",
     required=("page_id", "page_kind", "url", "fetched_at"),
     references={"source_id": "sources"},
+    dated_by="page_date",
     origin="run string, attempt int",
+    flags={"has_html": "html IS NOT NULL"},
 )
 PRICE_FEED = Table(
     "price_feed",
