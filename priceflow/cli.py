@@ -5,15 +5,16 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from priceflow.analytics.sketches import store_coverage_sketches
 from priceflow.catalog import named_queries, named_tables
-from priceflow.jobs import backfill, daily, extract, feed, fetch, publish, rates, sheet, warehouse
+from priceflow.jobs import backfill, daily, extract, feed, fetch, publish, rates, rebuild, scrape, sheet, warehouse
 from priceflow.learning import behaviour, forecast, labelling
 from priceflow.pages.tables import PRICE_LAYOUT, TableLayout
-from priceflow.remarks import extraction
+from priceflow.remarks import extraction, stated_prices
 from priceflow.session import build_session
 from priceflow.settings import FIRST_PRICE_DATE
 from priceflow.sources.json_records import write_json_records
@@ -25,7 +26,7 @@ from priceflow.streaming.quotes import start_current_prices, start_price_alerts
 from priceflow.streaming.rates import start_rate_upsert
 from priceflow.streaming.runner import Pace
 from priceflow.streaming.scrapers import start_feed_health, start_scrape_runs
-from priceflow.tables import CONFIG_SHEET, PRICE_FEED, PRODUCT_CONFIGS
+from priceflow.tables import CONFIG_SHEET, PRICE_FEED, PRODUCT_CONFIGS, RECORDED_RESPONSES, SITE_SETTINGS
 
 STREAMS = {
     "feed-load": start_feed_load,
@@ -43,9 +44,17 @@ def _import_exports(store: PriceStore, exports: str) -> None:
     warehouse.import_exports(store, exports).show(truncate=False)
 
 
-def _fetch(store: PriceStore, run_date: date, rate_site: str, only_missing: bool) -> None:
+def _fetch(
+    store: PriceStore, run_date: date, rate_site: str, only_missing: bool, sites: DataFrame | None, run: str | None
+) -> None:
     """Fetch the planned price and rate pages."""
-    fetch.fetch_pages(store, fetch.planned_requests(store, run_date, rate_site, only_missing))
+    fetch.fetch_pages(store, fetch.planned_requests(store, run_date, rate_site, only_missing, sites), run=run)
+
+
+def _scrape(store: PriceStore, run_date: date, recorded: bool, run: str | None) -> None:
+    """Plan, fetch and load the price pages of all sites, each by its own settings."""
+    ask = partial(fetch.replay_pages, recordings=store.read(RECORDED_RESPONSES)) if recorded else fetch.fetch_pages
+    scrape.scrape_sites(store, run_date, store.read_or_empty(SITE_SETTINGS), ask, run)
 
 
 def _load_feed(store: PriceStore, corrections: bool) -> None:
@@ -53,23 +62,27 @@ def _load_feed(store: PriceStore, corrections: bool) -> None:
     (feed.apply_corrections if corrections else feed.load_feed)(store, store.read(PRICE_FEED))
 
 
-def _load_sheet(store: PriceStore, file: str | None, delimiter: str, replay: str | None) -> None:
+def _load_sheet(store: PriceStore, file: str | None, delimiter: str, replay: bool) -> None:
     """Load the product spreadsheet."""
-    rows = file or store.read(CONFIG_SHEET)
-    if replay:
-        sheet.replay_backlog(store, rows, delimiter, batch=replay)
-    else:
-        sheet.load_sheet(store, rows, delimiter)
+    (sheet.replay_backlog if replay else sheet.load_sheet)(store, file or store.read(CONFIG_SHEET), delimiter)
 
 
-def _read_remarks(store: PriceStore, endpoint: str, model: str) -> None:
+def _read_remarks(store: PriceStore, endpoint: str, model: str, callers: int) -> None:
     """Ask a language model for the units in all remarks that have no answer yet."""
-    extraction.ask_model(store, extraction.open_questions(store), ChatModel(endpoint, model))
+    extraction.ask_model(store, extraction.open_questions(store), ChatModel(endpoint, model), callers=callers)
 
 
-def _stream(store: PriceStore, name: str, interval: str | None, files_per_batch: int) -> None:
+def _stream(
+    store: PriceStore,
+    name: str,
+    interval: str | None,
+    files_per_batch: int,
+    layout: TableLayout,
+    sites: DataFrame | None,
+) -> None:
     """Run a stream, until it has caught up or, with an interval, for good."""
-    STREAMS[name](store, Pace(files_per_batch, interval)).awaitTermination()
+    reading = {"layout": layout, "sites": sites} if STREAMS[name] is start_page_load else {}
+    STREAMS[name](store, Pace(files_per_batch, interval), **reading).awaitTermination()
 
 
 def _compact(store: PriceStore, table: str) -> None:
@@ -127,6 +140,13 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--output", help="a new folder to write the result to as Parquet")
         if "run_date" in parameters:
             options.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
+        if "layout" in parameters:
+            headers = {"type": _layout, "default": PRICE_LAYOUT, "metavar": "PRODUCT,CATEGORY"}
+            options.add_argument("--headers", dest="layout", help="what price pages call these columns", **headers)
+        if "sites" in parameters:
+            options.add_argument("--site-settings", dest="sites", action="store_true", help="follow site_settings")
+        if "run" in parameters:
+            options.add_argument("--run", metavar="NAME", help="a stopped run resumes when given the same name")
         return options
 
     command("create", warehouse.create_tables)
@@ -141,28 +161,32 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--source", dest="source_name", help="only the source with this name")
     options.add_argument("--since", type=date.fromisoformat, help="standardize only prices from this day on")
     options.add_argument("--first-date", type=date.fromisoformat, default=FIRST_PRICE_DATE, help="for new sources")
-    options.add_argument("--headers", dest="layout", type=_layout, default=PRICE_LAYOUT, metavar="PRODUCT,CATEGORY")
+    options.add_argument("--full", action="store_true", help="standardize all raw prices, not only the new ones")
 
     options = command("sheet", _load_sheet)
     options.add_argument("--file", help="a delimited file to read instead of the landed sheet")
     options.add_argument("--delimiter", default=",")
-    options.add_argument("--replay", metavar="NAME", help="also recover waiting prices, as a batch of this name")
+    options.add_argument("--replay", action="store_true", help="also recover the prices that waited for new configs")
 
     command("feed", _load_feed).add_argument("--corrections", action="store_true", help="let the last arrival win")
+    command("scrape", _scrape).add_argument("--recorded", action="store_true", help="replay recorded_responses")
     command("backfill", backfill.backfill)
     command("other-dates", extract.backfill_other_dates)
     command("currencies", rates.load_currencies)
     command("rates", rates.load_rates)
     command("dedupe", warehouse.dedupe_standard_prices)
+    command("rebuild", rebuild.rebuild_standard_prices)
     command("board", publish.publish_board)
     command("comparable", publish.publish_comparable_prices)
     command("coverage", store_coverage_sketches)
     command("replies", extraction.store_landed_replies)
+    command("stated-prices", stated_prices.publish_stated_prices)
     command("export-configs", _export_configs).add_argument("folder")
 
     options = command("remarks", _read_remarks)
     options.add_argument("--endpoint", required=True, help="the address of a chat-completions service")
     options.add_argument("--model", required=True)
+    options.add_argument("--callers", type=int, default=extraction.CALLERS, help="how many calls to make at once")
 
     command("forecast", forecast.backtest).add_argument("first_test_date", type=date.fromisoformat)
     command("next-quotes", _next_quotes)
@@ -189,6 +213,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("priceflow").setLevel(logging.INFO)
-    spark = build_session()
-    with scratch_scope(spark):
-        options.pop("job")(PriceStore(spark, options.pop("store")), **options)
+    store = PriceStore(build_session(), options.pop("store"))
+    if "sites" in options:
+        options["sites"] = store.read(SITE_SETTINGS) if options["sites"] else None
+    with scratch_scope(store.spark):
+        options.pop("job")(store, **options)

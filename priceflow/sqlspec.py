@@ -2,7 +2,7 @@
 
 Each package keeps them in its `sql` folder, one file per query. They are written for clarity, not speed,
 and the tests hold the Spark code to them. A file names the statements that it builds on in a line
-`-- uses: a, b`, and may use the shorthands below.
+`-- uses: a, b as c`, where `b` takes the place of any statement or table `c`. It may use the shorthands below.
 """
 
 import re
@@ -32,13 +32,15 @@ def names() -> set[str]:
     return {path.stem for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _load(name: str, loaded: dict[str, str]) -> None:
+def _load(use: str, loaded: dict[str, str]) -> None:
+    name, _, alias = use.partition(" as ")
     (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
     text = path.read_text(encoding="utf-8")
     for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
         for needed in line.split(", "):
             _load(needed, loaded)
-    loaded.setdefault(name, re.sub(r"\$(\w+)\(([\w.]+)\)", lambda m: _SHORTHANDS[m[1]].replace("@", m[2]), text))
+    expanded = re.sub(r"\$(\w+)\(([\w.]+)\)", lambda match: _SHORTHANDS[match[1]].replace("@", match[2]), text)
+    loaded.setdefault(alias or name, expanded)
 
 
 def statement(name: str) -> str:
