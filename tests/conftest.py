@@ -6,7 +6,7 @@ import pytest
 from priceflow.session import build_session
 from priceflow.sources.store import PriceStore
 from tests import market
-from tests.support import write_folder
+from tests.support import rows_of, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +41,9 @@ def make_store(spark, tmp_path):
         return PriceStore(spark, write_folder(tmp_path / f"store-{next(numbers)}", {**market.CATALOGUE, **tables}))
 
     return make
+
+
+@pytest.fixture
+def ask(spark, make_store):
+    """Runs a named query on the small market with the given tables, and returns these expressions of its rows."""
+    return lambda query, *columns, **tables: rows_of(query(spark, make_store(**tables).root), *columns)

@@ -1,6 +1,7 @@
 """A small market, all made up for the tests: its catalogue, and short ways to write its other rows."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 ALPHA, BETA = 1, 2
 COPPER, ZINC, POWER = 1, 2, 3
@@ -63,6 +64,17 @@ def raw(raw_id, config_id, day, price, category="Metals", source=None) -> dict:
     }
 
 
+def series(config_id, prices: Mapping[str, object], **more) -> list[dict]:
+    """A config's raw prices by day, numbered from a hundred times its id. Days without a year are of 2025."""
+    days = (day if len(day) > 5 else f"2025-{day}" for day in prices)
+    return [raw(config_id * 100 + ix, config_id, *quote, **more) for ix, quote in enumerate(zip(days, prices.values()))]
+
+
+def june(config_id, *prices) -> list[dict]:
+    """A config's raw prices from 1 June 2025 on."""
+    return series(config_id, {f"06-{day:02}": price for day, price in enumerate(prices, start=1)})
+
+
 def standard(standard_id, source, product_id, day, price, **more) -> dict:
     key = {"source_id": source, "product_id": product_id, "source_date": day}
     return {"standard_id": standard_id, **key, "price_usd": price, **more}
@@ -117,3 +129,14 @@ def rate_page(page_id, to_code, *rows: Sequence[str], window="2025-05-01", **mor
 def currency_page(page_id, **names: str) -> dict:
     options = "".join(f'<option value="{code}">{name}</option>' for code, name in names.items())
     return page(page_id, "currency", f'<select name="C1">{options}</select>')
+
+
+def reply(default: tuple[str, str], **commodities: tuple[str, str]) -> str:
+    """A model's reply with these pairs of unit and currency."""
+    units = {name: {"weight": unit_code, "price": code} for name, (unit_code, code) in commodities.items()}
+    return json.dumps({"default": {"weight": default[0], "price": default[1]}, "commodities": units})
+
+
+def recorded(response_id, url, status, body=None, try_no=1, method="GET") -> dict:
+    request = {"method": method, "url": url, "try_no": try_no}
+    return {"response_id": response_id, **request, "http_status": status, "body": body}

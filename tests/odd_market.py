@@ -27,6 +27,8 @@ from tests.market import (
     rate,
     rate_page,
     raw,
+    recorded,
+    reply,
     scraped,
     sheet_row,
     standard,
@@ -52,6 +54,11 @@ def _alpha_page(page_id, day, html, **more) -> dict:
     return page(page_id, "price", html, source_id=ALPHA, page_date=day, **more)
 
 
+def _alpha_answer(response_id, day, status, price, headers=("Öl & Ware", "Commodity"), method="POST", **more) -> dict:
+    body = table_html((*headers, f"06-{day}"), ("Zinc", "", "n/a"), ("ZINC", "", price), ("Zinc", "Metals", "0"))
+    return recorded(response_id, f"https://a.example/2025-06{day}.html", status, body, method=method, **more)
+
+
 _PRICE_TEXTS = ["1,234.5", "1 234", "\xa07\t", "-3", "0", ".5", "2.", "1e3", "1.00005", "2.675", "0.125", "-0.005"]
 _BAD_PRICE_TEXTS = [None, "", "nan", "inf", "1_000", "1.5d", "10-12", "１２", "1e15", "1e999", "100000000000000"]
 _BAD_DATE_TEXTS = [None, "", "2025-02-30", "2025-6-1", "2025-06-01T08:00:00", "2025-06-01 25:00:00", "01/06/2025"]
@@ -74,6 +81,24 @@ TABLES = {
         _source(3, "\tQuorvath BOARD\xa0", datetime(2025, 7, 1), datetime(2025, 6, 1)),
         _source(4, "Beta", end=datetime(2025, 2, 1)),
     ],
+    "site_settings": [
+        {"source_id": ALPHA, "method": "Post", "product_header": "Öl & Ware", "category_header": "Commodity"},
+        {"source_id": 4, "method": "", "first_date": "2025-07-01", "form_fields": []},
+        {"source_id": MISSING, "request_headers": [None, {"name": None, "value": None}]},
+    ],
+    "recorded_responses": [
+        _alpha_answer(1, 10, 200, "1"),
+        _alpha_answer(2, 10, 999, "2"),
+        _alpha_answer(3, 10, 200, "3", try_no=2),
+        _alpha_answer(4, 11, 503, "4"),
+        _alpha_answer(5, 11, 304, "5", try_no=3),
+        _alpha_answer(6, 12, None, "6"),
+        _alpha_answer(7, 12, 200, "7", try_no=4),
+        _alpha_answer(8, 13, 200, "8", method="GET"),
+        _alpha_answer(9, 14, 200, "9", headers=("Commodity", "Sectors")),
+        _alpha_answer(10, 15, 204, "10") | {"body": None},
+        _alpha_answer(11, 15, 200, "11", try_no=2),
+    ],
     "products": [*CATALOGUE["products"], product(4, " copper"), product(5, "Öl & <Gas>"), product(6, " ")],
     "locations": [*CATALOGUE["locations"], {"location_id": 2, "location_name": "Inland"}],
     "currencies": [*CATALOGUE["currencies"], currency(4, "usd"), currency(5, "CHF"), currency(6, "XAA")],
@@ -224,5 +249,7 @@ TABLES = {
             for ix, reply in enumerate(_REPLIES)
         ),
         _alpha_page(60, None, None, remarks=" "),
+        price_page(61, "2025-06-22", ("Copper", "8"), ("Zinc", "-1"), ("", "2"), unit_reply=_REPLIES[0]),
+        price_page(62, "2025-06-23", ("Tin", "8"), ("Lead", "1"), unit_reply=reply(("LB", "chf"), tin=("g", "?"))),
     ],
 }

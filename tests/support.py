@@ -9,14 +9,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from priceflow import sqlspec
 from priceflow.sources.store import PriceStore
-from priceflow.tables import LANDED_TABLES, STORED_TABLES, Table
+from priceflow.tables import LANDED_TABLES, SITE_TABLES, STORED_TABLES, Table
 
-ALL_TABLES = (*LANDED_TABLES, *STORED_TABLES.values())
+ALL_TABLES = (*LANDED_TABLES, *SITE_TABLES, *STORED_TABLES.values())
 
 
 def sample_folder(name: str) -> str:
@@ -40,6 +40,10 @@ def arrow_table(table: Table, rows: Sequence[Mapping]) -> pa.Table:
     return pa.table({field.name: column(field) for field in _arrow_schema(table)})
 
 
+def frame_of(spark: SparkSession, table: Table, rows: Sequence[Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows), table.schema)
+
+
 def write_folder(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     """A data folder with these rows, by table name. The other tables are empty."""
     folder.mkdir(exist_ok=True)

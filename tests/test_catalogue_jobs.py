@@ -11,6 +11,8 @@ import pytest
 
 from priceflow.jobs import feed, publish, rates, sheet, warehouse
 from priceflow.jobs.loads import LoadCounts
+from priceflow.remarks.prompts import ANSWER_SCHEMA
+from priceflow.remarks.stated_prices import publish_stated_prices
 from priceflow.sources.json_records import write_json_records
 from priceflow.sources.store import PriceStore
 from priceflow.tables import (
@@ -70,21 +72,40 @@ def test_a_sheet_load_that_stopped_adds_no_duplicates(make_store):
     assert [store.read(table).count() for table in (PRODUCTS, SOURCES, PRODUCT_CONFIGS)] == [4, 3, 5]
 
 
-def test_a_replay_that_stopped_after_the_configs_still_recovers_their_prices(make_store):
+@pytest.fixture
+def backlog_store(make_store):
+    """The feed has been loaded, and its prices of tin and lead rejected. The sheet has a row for each."""
     store = make_store(
-        config_sheet=[market.sheet_row(1, "Tin")],
+        config_sheet=[market.sheet_row(1, "Tin"), market.sheet_row(2, "Lead")],
         price_feed=[market.scraped(1, "tin", "7", "2025-06-01"), market.scraped(2, "Lead", "8", "2025-06-01")],
     )
     feed.load_feed(store, store.read(PRICE_FEED))
+    return store
+
+
+@pytest.mark.parametrize("after", [PRODUCT_CONFIGS, RAW_PRICES], ids=["configs", "prices"])
+def test_a_replay_that_stopped_still_recovers_the_prices_of_its_configs(backlog_store, after):
+    store, first_row = backlog_store, backlog_store.read(CONFIG_SHEET).where("sheet_row = 1")
     with pytest.raises(Stopped):
-        sheet.replay_backlog(StoppingStore(store, after=PRODUCT_CONFIGS), store.read(CONFIG_SHEET), batch="june")
-    configs, _ = sheet.replay_backlog(store, store.read(CONFIG_SHEET), batch="june")
-    _, prices = sheet.replay_backlog(store, store.read(CONFIG_SHEET))
-    assert not prices.counts.succeeded
-    assert rows_of(store.read(RAW_PRICES), "product_config_id") == rows_of(configs.inserted, "product_config_id")
+        sheet.replay_backlog(StoppingStore(store, after), first_row)
+    sheet.replay_backlog(store, first_row)
+    new_configs = store.read(PRODUCT_CONFIGS.traced).where("sheet_row = 1")
+    assert rows_of(store.read(RAW_PRICES), "product_config_id") == rows_of(new_configs, "product_config_id") != []
     assert rows_of(store.read(feed.REJECTED_FEED_ROWS), "product", "rejection") == [("Lead", "unknown_product")]
 
 
+def test_each_replay_of_a_growing_sheet_recovers_just_what_is_new(backlog_store):
+    sheets = (backlog_store.read(CONFIG_SHEET).where(f"sheet_row <= {last}") for last in (1, 2, 2))
+    recovered = [rows_of(sheet.replay_backlog(backlog_store, rows)[1].inserted, "price_value") for rows in sheets]
+    assert recovered == [[(7,)], [(8,)], []]
+
+
+def test_a_rejected_row_leaves_the_log_when_a_later_load_stores_it(backlog_store):
+    sheet.load_sheet(backlog_store, backlog_store.read(CONFIG_SHEET).where("sheet_row = 2"))
+    feed.load_feed(backlog_store, backlog_store.read(PRICE_FEED))
+    assert rows_of(backlog_store.read(feed.REJECTED_FEED_ROWS), "product") == [("tin",)]
+
+
 def test_currencies_keep_their_ids_and_take_the_latest_name(make_store):
     pages = [market.currency_page(1, EUR="Old", JPY="Yen"), market.currency_page(2, EUR="New")]
     store = make_store(landed_pages=pages)
@@ -186,6 +207,26 @@ def test_one_offer_has_one_comparable_price_in_any_unit_and_currency(make_store)
     assert rows_of(exclusions) == [("no_rate", 1), ("price_not_positive", 1)]
 
 
+def test_prices_are_converted_as_their_own_page_states_and_unanswered_pages_get_a_prompt(make_store):
+    # The remarks and replies are made up for the test.
+    reply = market.reply(("kg", "usd"), TIN=("Tonne", "EUR"), tin=("kg", "GBP"), Lead=("stone", "GBP"))
+    quotes = [("Tin", "1,000"), ("Zinc", "3"), ("Lead", "4"), ("Iron", "ask")]
+    pages = [
+        market.price_page(1, "2025-06-02", *quotes, remarks="Tin in euros per tonne.", unit_reply=reply),
+        market.price_page(2, "2025-06-03", quotes[0], remarks="As before.", unit_reply="Sorry"),
+    ]
+    store = make_store(exchange_rates=[market.rate(1, "2025-06-01", USD, EUR, 0.5)], landed_pages=pages)
+    prices, prompts = publish_stated_prices(store)
+    assert rows_of(prices, "page_id", "product", "basis", "rate", "usd_per_unit") == [
+        (1, "Lead", "commodity", None, None),
+        (1, "Tin", "commodity", 0.5, 2),
+        (1, "Zinc", "default", 1, 3),
+        (2, "Tin", "none", None, None),
+    ]
+    ((page_id, prompt),) = rows_of(prompts)
+    assert page_id == 2 and "As before." in prompt and json.dumps(ANSWER_SCHEMA) in prompt
+
+
 def test_json_records_have_every_member(make_store, tmp_path):
     store = make_store(product_configs=[market.config(2**62 + 1, ALPHA, COPPER, source_url="")])
     write_json_records(store.read(PRODUCT_CONFIGS), str(tmp_path / "records"))

@@ -3,10 +3,20 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from priceflow.jobs import backfill, daily, extract, feed, standardize
+from priceflow.jobs import backfill, daily, extract, feed, rebuild, standardize
 from priceflow.jobs.loads import LoadCounts
-from priceflow.tables import PRICE_FEED, PRICE_KEY, PRODUCT_CONFIGS, RAW_PRICES, SOURCES, STANDARD_PRICES, UNITS
+from priceflow.tables import (
+    LANDED_PAGES,
+    PRICE_FEED,
+    PRICE_KEY,
+    PRODUCT_CONFIGS,
+    RAW_PRICES,
+    SOURCES,
+    STANDARD_PRICES,
+    UNITS,
+)
 from tests.market import (
     ALPHA,
     ALPHA_COPPER,
@@ -17,13 +27,15 @@ from tests.market import (
     COPPER,
     KG,
     PORT,
+    ZINC,
+    june,
     price_page,
     raw,
     scraped,
     standard,
     table_html,
 )
-from tests.support import Stopped, StoppingStore, rows_of
+from tests.support import Stopped, StoppingStore, frame_of, rows_of
 
 RUN_DATE = date(2025, 6, 30)
 
@@ -92,6 +104,48 @@ def test_a_daily_run_reports_both_stages_and_adds_nothing_the_second_time(make_d
     assert store.read(standardize.SKIPPED_RAW_PRICES).count() == 2
 
 
+def test_standardizing_looks_only_at_new_prices_and_at_series_whose_config_changed(spark, make_store):
+    store = make_store(raw_prices=june(ALPHA_ZINC, 1, 2) + june(ALPHA_POWER, 3, 4, 5))
+
+    def run(**options) -> LoadCounts:
+        return standardize.standardize_prices(store, **options).counts
+
+    assert [run(), run()] == [LoadCounts(2, 3, 0), LoadCounts(0, 0, 0)]
+    assert spark.read.parquet(store.path("audit", "skipped_raw_prices")).count() == 3
+    store.insert(RAW_PRICES, frame_of(spark, RAW_PRICES, [raw(None, ALPHA_ZINC, "2020-01-01", 6)]))
+    assert run() == LoadCounts(1, 0, 0)
+    power = store.read(PRODUCT_CONFIGS).where(F.col("product_config_id") == ALPHA_POWER)
+    store.upsert(PRODUCT_CONFIGS, power.withColumn("input_unit_id", F.lit(KG)))
+    assert [run(), run(full=True)] == [LoadCounts(3, 0, 0), LoadCounts(0, 6, 0)]
+    assert store.read(standardize.SKIPPED_RAW_PRICES).isEmpty()
+
+
+def test_a_day_is_no_longer_missing_once_its_page_has_landed(spark, make_daily_store):
+    store = make_daily_store()
+    extract.extract_prices(store, RUN_DATE)
+    store.insert(LANDED_PAGES, frame_of(spark, LANDED_PAGES, [price_page(0, "2025-06-30", ("Copper", "3"), source=BETA)]))
+    extract.extract_prices(store, RUN_DATE, "beta")
+    assert rows_of(store.read(extract.MISSING_DAYS), "source_id", "day(request_date)") == [(ALPHA, 29), (BETA, 28)]
+
+
+def test_a_rebuild_survives_a_stop_keeps_ids_and_logs_rows_as_they_were(make_store):
+    sound = standard(1, ALPHA, ZINC, "2025-06-01", 1, quantity=1, unit_id=KG, raw_data_id=1200)
+    others = [standard(number, ALPHA, ZINC, f"2025-06-0{day}", 9) for number, day in {2: 1, 3: 2, 4: 9}.items()]
+    store = make_store(raw_prices=june(ALPHA_ZINC, 1, 2, 3), standard_prices=[sound, *others])
+    before = rows_of(store.read(STANDARD_PRICES))
+    with pytest.raises(Stopped):
+        rebuild.rebuild_standard_prices(StoppingStore(store, after=rebuild.STANDARD_CHANGES))
+    assert rows_of(store.read(STANDARD_PRICES)) == before
+    assert [rebuild.rebuild_standard_prices(store).count() for _ in range(2)] == [4, 0]
+    assert rows_of(store.read(STANDARD_PRICES), "least(standard_id, 5)", "price_usd") == [(1, 1), (3, 2), (5, 3)]
+    assert rows_of(store.read(rebuild.STANDARD_CHANGES), "action", "row_id", "price_usd", "was.price_usd") == [
+        ("deleted", 2, None, 9),
+        ("deleted", 4, None, 9),
+        ("inserted", 1202, 3, None),
+        ("updated", 3, 2, 9),
+    ]
+
+
 def test_a_run_stopped_between_its_stages_ends_like_an_unbroken_one(make_daily_store):
     unbroken, stopped = make_daily_store(), make_daily_store()
     daily.run_daily(unbroken, RUN_DATE)
@@ -162,6 +216,13 @@ def test_a_feed_load_keeps_rejected_text_and_inserts_nothing_the_second_time(mak
     ]
 
 
+def test_columns_named_as_on_the_page_stand_in_for_absent_null_and_empty_values(make_store):
+    store = make_store(price_feed=[scraped(day, "Zinc", text, None) for day, text in enumerate(["1", "", None], start=1)])
+    rows = store.read(PRICE_FEED).drop("price_date").selectExpr("*", "'7' AS Price", "'2025-06-0' || seq AS Date")
+    load, _ = feed.load_feed(store, rows)
+    assert rows_of(load.inserted, "day(price_date)", "price_value") == [(1, 1), (2, 7), (3, 7)]
+
+
 def test_corrections_survive_a_stop_and_keep_id_and_category(make_feed_store):
     store = make_feed_store()
     with pytest.raises(Stopped):

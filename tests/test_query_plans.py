@@ -2,16 +2,19 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from priceflow.catalog import named_queries
+from priceflow.jobs.feed import stage_feed
 from priceflow.operators.joins import join_lookup
 from priceflow.operators.merge import first_absent
 from priceflow.pages.prices import price_rows
-from priceflow.tables import LANDED_PAGES, PRICE_KEY, RAW_PRICES
+from priceflow.sources.store import PriceStore
+from priceflow.tables import LANDED_PAGES, PRICE_FEED, PRICE_KEY, RAW_PRICES
 from tests import market
-from tests.support import sample_folder
+from tests.support import frame_of, rows_of, sample_folder
 
 SERIES_QUERIES = (
     "price_changes",
@@ -72,6 +75,30 @@ def test_reading_a_span_prunes_the_other_months(make_store):
     assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ >= 2025-02-01", plan_of(february))
 
 
+def test_one_old_date_makes_a_load_read_just_one_more_month(make_store):
+    store = make_store(
+        raw_prices=market.series(market.ALPHA_ZINC, {f"0{month}-15": month for month in range(1, 7)}),
+        price_feed=[market.scraped(month, "Zinc", "1", f"2025-0{month}-15") for month in (1, 6)],
+    )
+    store.compact(RAW_PRICES)
+    # The months in between are corrupted on purpose, so that reading them would fail.
+    for path in Path(store.root).glob("raw_data/**/month=2025-0[2-5]-01/*.parquet"):
+        path.write_bytes(b"unreadable")
+    consulted = store.read(RAW_PRICES, stage_feed(store, store.read(PRICE_FEED)).dates)
+    assert rows_of(consulted, "price_value") == [(1,), (6,)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        store.read(RAW_PRICES).collect()
+
+
+def test_failed_fetches_are_told_without_reading_the_stored_pages(spark, tmp_path):
+    store = PriceStore(spark, tmp_path)
+    pages = [market.price_page(1, "2025-06-01"), market.price_page(2, "2025-06-02", html=None)]
+    store.insert(LANDED_PAGES, frame_of(spark, LANDED_PAGES, pages))
+    outcomes = store.read(LANDED_PAGES).select("page_date", "has_html")
+    assert rows_of(outcomes, "day(page_date)", "has_html") == [(1, True), (2, False)]
+    assert "ReadSchema: struct<page_date:date,has_html:boolean>" in plan_of(outcomes)
+
+
 def test_a_lookup_lets_spark_split_a_hot_key(large):
     rows = large.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
     joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])

@@ -1,20 +1,24 @@
 """The store's promises: whole writes, named batches that happen once, and ids that are never taken twice."""
 
+import os
+import threading
+import time
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from priceflow.sources import claims, files
 from priceflow.sources.scratch import materialize, materialize_measured, scratch_scope
 from priceflow.sources.store import PriceStore
-from priceflow.tables import PRODUCTS, RAW_PRICES
-from tests.market import ALPHA, ALPHA_COPPER, COPPER, config, raw, standard
-from tests.support import arrow_table, rows_of
+from priceflow.tables import LANDED_PAGES, PRODUCTS, RAW_PRICES
+from tests.market import ALPHA, ALPHA_COPPER, COPPER, config, price_page, raw, standard
+from tests.support import frame_of, rows_of
 
 
 def prices(spark, *rows):
-    return spark.createDataFrame(arrow_table(RAW_PRICES, rows), RAW_PRICES.schema)
+    return frame_of(spark, RAW_PRICES, rows)
 
 
 def names(spark, *product_names):
@@ -32,7 +36,7 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, make_store):
 
 def test_files_of_an_unfinished_write_never_count(spark, make_store):
     store = make_store()
-    unfinished = Path(store.path("metadata", "products", "write=000000001-append-load"))
+    unfinished = Path(store.path("metadata", "products", "write=000000001", "change=append-load"))
     unfinished.mkdir(parents=True)
     (unfinished / "part-0.parquet").write_bytes(Path(store.export_path(PRODUCTS)).read_bytes())
     assert not store.has_batch(PRODUCTS, "load")
@@ -80,6 +84,61 @@ def test_a_new_member_never_adopts_the_rows_of_a_missing_one(spark, make_store):
     assert store.insert(PRODUCTS, names(spark, "Tin")).rows.first().product_id > 4000
 
 
+def test_ids_stay_unique_when_pages_land_from_outside_between_inserts(spark, tmp_path):
+    def pages(*page_ids):
+        return frame_of(spark, LANDED_PAGES, [price_page(page_id, "2025-06-01") for page_id in page_ids])
+
+    store = PriceStore(spark, tmp_path)
+    pages(1).write.parquet(store.export_path(LANDED_PAGES))
+    taken = store.insert(LANDED_PAGES, pages(0), key=["url"], order=["fetched_at"]).rows.first().page_id
+    pages(*range(taken + 1, taken + 101)).write.parquet(store.export_path(LANDED_PAGES), mode="append")
+    store.insert(LANDED_PAGES, pages(0), key=["url"], order=["fetched_at"])
+    assert len(set(rows_of(store.read(LANDED_PAGES), "page_id"))) == 103
+
+
+def test_a_compaction_waits_for_an_insert_and_loses_none_of_it(spark, make_store, pool):
+    store, claimed = make_store(), threading.Event()
+
+    def slow_insert():
+        with store.claim(PRODUCTS):
+            claimed.set()
+            time.sleep(1)
+            store.insert(PRODUCTS, names(spark, "Tin"))
+
+    inserting = pool.submit(slow_insert)
+    claimed.wait()
+    assert PriceStore(spark, store.root).compact(PRODUCTS).row_count == 4
+    inserting.result()
+    assert store.read(PRODUCTS).count() == 4
+
+
+def test_a_second_writer_fails_loudly_until_a_stopped_jobs_claim_has_lapsed(spark, make_store):
+    store = PriceStore(spark, make_store().root, patience_seconds=0)
+    marker = Path(store.path("metadata", "products", "_claims", "other-job"))
+    marker.parent.mkdir(parents=True)
+    marker.touch()
+    with pytest.raises(claims.ClaimError, match="Another job"):
+        store.insert(PRODUCTS, names(spark, "Tin"))
+    os.utime(marker, (time.time() - claims.LEASE_SECONDS - 5,) * 2)
+    assert store.insert(PRODUCTS, names(spark, "Tin")).row_count == 1
+
+
+def test_many_writes_leave_few_folders_to_read_and_none_to_list_again(spark, make_store, monkeypatch):
+    store = make_store(products=[])
+    for number in range(30):
+        write = store.upsert if number % 2 else store.append
+        write(PRODUCTS, spark.sql(f"SELECT {number // 2} AS product_id, '{number}' AS product_name"))
+    expected = [(number // 2, str(number)) for number in range(1, 30, 2)]
+    assert rows_of(PriceStore(spark, store.root).read(PRODUCTS), "product_id", "product_name") == expected
+    store.append(PRODUCTS, store.read(PRODUCTS).limit(0))
+    store.upsert(PRODUCTS, store.read(PRODUCTS).limit(0))
+    monkeypatch.setattr(files, "matching", None)
+    table = store.read(PRODUCTS)
+    assert rows_of(table, "product_id", "product_name") == expected
+    # The export, and the sixteen writes of either kind in two folds of eight.
+    assert len({Path(file).parent for file in table.inputFiles()}) == 1 + 2 + 2
+
+
 def test_a_trial_leaves_its_data_folder_alone(spark, make_store):
     store = make_store()
     files_before = sorted(Path(store.root).rglob("*"))

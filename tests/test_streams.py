@@ -173,6 +173,19 @@ def test_the_page_stream_picks_up_fetched_pages_and_keeps_what_it_cannot_use(mak
     assert rows_of(store.read(extract.REJECTED_PAGE_ROWS), "product", "rejection") == [("Tin", "unknown_product")]
 
 
+def test_both_load_streams_at_once_store_each_key_and_id_once(make_store):
+    store = make_store(
+        price_feed=[market.scraped(1, "Zinc", "30", "2025-06-01"), market.scraped(2, "Zinc", "32", "2025-06-02")],
+        landed_pages=[market.price_page(1, "2025-06-01", ("Zinc", "31"), ("Copper", "9"))],
+    )
+    streams = [start(PriceStore(store.spark, store.root)) for start in (prices.start_page_load, prices.start_feed_load)]
+    for stream in streams:
+        stream.awaitTermination()
+    ids, *key = zip(*rows_of(store.read(RAW_PRICES), "raw_data_id", "product_config_id", "day(price_date)"))
+    assert len(set(ids)) == 3
+    assert sorted(zip(*key)) == [(market.ALPHA_COPPER, 1), (market.ALPHA_ZINC, 1), (market.ALPHA_ZINC, 2)]
+
+
 def test_the_rate_stream_reports_pages_of_unknown_currencies(make_store):
     store = make_store(landed_pages=[market.rate_page(1, "JPY", ("Friday 2 May 2025", "150", "149", "151"))])
     rates.start_rate_upsert(store).awaitTermination()

@@ -14,12 +14,11 @@ from priceflow.jobs import fetch
 from priceflow.remarks import extraction
 from priceflow.remarks.replies import parse_reply
 from priceflow.sources import web
-from priceflow.sources.web import Response, RetryPolicy
+from priceflow.sources.web import NO_WAITS, Response, RetryPolicy
 from priceflow.tables import LANDED_PAGES
 from tests import market
-from tests.support import rows_of
+from tests.support import Stopped, StoppingStore, rows_of
 
-NO_WAITS = RetryPolicy(min_wait_seconds=0, max_wait_seconds=0)
 VALID_REPLY = '{"default": {"weight": "kg", "price": "USD"}, "commodities": {}}'
 
 
@@ -56,6 +55,14 @@ def test_failures_are_returned_not_raised(answer_with, error, status):
     assert web.send("https://site.example/") == (status, None)
 
 
+def test_a_request_carries_its_sites_headers_and_posts_its_form(answer_with):
+    requests, fields = answer_with(b""), [{"name": "Accept-Language", "value": "de & en"}, None]
+    for method in ("GET", "POST"):
+        web.get_page({"url": "https://site.example/", "method": method, "request_headers": fields, "form_fields": fields})
+    sent = [(request.get_method(), request.get_header("Accept-language"), request.data) for request in requests]
+    assert sent == [("GET", "de & en", None), ("POST", "de & en", b"Accept-Language=de+%26+en")]
+
+
 def test_a_stored_url_cannot_read_local_files(answer_with):
     requests = answer_with(b"secret")
     assert web.send("file:///etc/hostname") == (None, None) and not requests
@@ -101,6 +108,19 @@ def test_every_try_lands_and_landed_pages_need_not_be_asked_for_again(make_store
     ]
 
 
+def test_a_stopped_fetch_keeps_its_finished_chunks(make_store):
+    store = make_store(landed_pages=[market.page(number, "price", None) for number in range(20)])
+
+    def run(writer, text):
+        planned = store.read(LANDED_PAGES).where("page_id < 20")
+        return fetch.fetch_pages(writer, planned, lambda _: Response(200, text), NO_WAITS, run="june", chunk_requests=10)
+
+    with pytest.raises(Stopped):
+        run(StoppingStore(store, after=LANDED_PAGES), "first")
+    urls, texts = zip(*rows_of(run(store, "second"), "url", "html"))
+    assert len(urls) == len(set(urls)) == 20 and set(texts) == {"first", "second"}
+
+
 @pytest.mark.parametrize(
     "reply",
     [
@@ -135,3 +155,19 @@ def test_equal_remarks_are_asked_about_once_and_failed_ones_stay_open(make_store
     assert answers == [(0, "default", "kg"), (1, "default", "kg"), (2, "unanswered", None)]
     assert rows_of(store.read(extraction.REJECTED_ANSWERS), "unit_reply") == [("Sorry",)]
     assert rows_of(extraction.open_questions(store), "prompt LIKE '%Unclear%'") == [(True,)]
+
+
+def test_an_invalid_reply_is_tried_again_and_a_stop_keeps_the_answers_so_far(make_store):
+    store = make_store(landed_pages=[market.page(ix, "price", None, remarks=f"Note {ix}.") for ix in range(20)])
+
+    def run(writer, unit):
+        def model(question):
+            return Response(200, VALID_REPLY.replace("kg", unit) if question["attempt"] == 3 else "Sorry")
+
+        extraction.ask_model(writer, extraction.open_questions(store), model, NO_WAITS, 2, questions_per_caller=5)
+
+    with pytest.raises(Stopped):
+        run(StoppingStore(store, after=extraction.REMARK_ANSWERS), "first")
+    run(store, "second")
+    units = [unit for (unit,) in rows_of(extraction.answers_by_page(store), "weight")]
+    assert len(units) == 20 and set(units) == {"first", "second"}
