@@ -101,7 +101,7 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     digests = materialize(digests)
     firsts = digests.groupBy("digest").agg(F.min(F.struct("doc_id", "url")).alias("original"), F.count("*").alias("n"))
     repeated = join_lookup(digests, firsts.where("n > 1"), ["digest"], "inner")
-    return repeated.where("doc_id != original.doc_id").select(*KEY, "original")
+    return repeated.where("doc_id != original.doc_id").select(*KEY, "original").distinct()
 
 
 def _write_partition(records: Iterator[bytes], folder: str, archive_bytes: int, level: int) -> Iterator[dict]:
@@ -167,9 +167,9 @@ def write_archives(
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` of every archive in or below a folder."""
+    """The `path`, as a URI, of every archive in or below a folder."""
     options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
-    return spark.read.load(folder, "binaryFile", **options).select("path")
+    return spark.read.load(folder, "binaryFile", **options).selectExpr("_metadata.file_path AS path")
 
 
 def _archive_rows(path: str, max_record_bytes: int) -> Iterator[dict]:
