@@ -4,9 +4,8 @@ A term that ends in a space stands for a whole word; any other for all words tha
 """
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.sources.scratch import materialize_measured
@@ -56,11 +55,10 @@ def _term_counts(labelled: DataFrame, folds: int) -> DataFrame:
     return uses.select(terms, "*").groupBy("term").agg(*(F.sum(name).alias(name) for name in uses.columns[1:]))
 
 
-def learn_lexicons(labelled: DataFrame, folds: int, max_terms: int) -> list[list[str]]:
-    """The terms that go with label 1: first without each `fold` in turn, and last from all folds.
+def learn_lexicons(labelled: DataFrame, folds: int) -> list[list[str]]:
+    """The terms that go with label 1 in a bounded sample: first without each `fold` in turn, and last from all folds.
 
-    A term is taken if its log-likelihood ratio exceeds what chance gives among so many terms. `max_terms` bounds the
-    model; the strongest terms come first.
+    A term is taken if its log-likelihood ratio exceeds what chance gives among so many terms.
     """
     toxic_uses, clean_uses = (" + ".join(f"{kind}_{fold}" for fold in range(folds)) for kind in ("toxic", "clean"))
     measures = {"terms": "count(*)", "toxic": f"sum({toxic_uses})", "clean": f"sum({clean_uses})"}
@@ -69,12 +67,7 @@ def learn_lexicons(labelled: DataFrame, folds: int, max_terms: int) -> list[list
     if not 0 < usual < _TOXIC_SHARE:
         return [[] for _ in range(folds + 1)]
     for_term, against = math.log(_TOXIC_SHARE / usual), math.log((1 - usual) / (1 - _TOXIC_SHARE))
-
-    def evidence(used: Sequence[int]) -> Column:
-        return sum(F.col(f"toxic_{fold}") * for_term - F.col(f"clean_{fold}") * against for fold in used)
-
-    def strongest(used: Sequence[int]) -> list[str]:
-        telling = counts.where(evidence(used) > math.log(total["terms"]))
-        return [row.term for row in telling.orderBy(evidence(used).desc(), "term").select("term").take(max_terms)]
-
-    return [strongest([fold for fold in range(folds) if fold != left_out]) for left_out in range(folds + 1)]
+    evidence = [F.col(f"toxic_{fold}") * for_term - F.col(f"clean_{fold}") * against for fold in range(folds)]
+    telling = [sum(evidence) - left_out > math.log(total["terms"]) for left_out in (*evidence, 0)]
+    found = counts.select("term", F.array(*telling).alias("telling")).where("array_contains(telling, true)").collect()
+    return [sorted(row.term for row in found if row.telling[lexicon]) for lexicon in range(folds + 1)]

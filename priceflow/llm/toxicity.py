@@ -63,18 +63,17 @@ def fit_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     max_rows: int = 40_000,
-    max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Fit a model on at most `max_rows` labelled documents, chosen by a hash of the id.
 
-    The learned lexicon holds at most `max_terms` words and stems. Labels other than 0 and 1, null ones too, and rows
-    without an id teach nothing. An id counts once, and of its labels the higher. Without any label, every score is 0.
+    Labels other than 0 and 1, null ones too, and rows without an id teach nothing. An id counts once, and of its
+    labels the higher. Without any label, every score is 0.
     """
     doc_id = F.col(id_column).cast("bigint").alias("doc_id")
     texts = docs.select(doc_id, _valid_text(text_column).alias("text"))
     marks = labels.select(doc_id, F.col(label_column).try_cast("int").alias("label"))
     with temporary(_sample(texts, marks, max_rows)) as sample:
-        lexicons = learn_lexicons(sample, _FOLDS, max_terms)
+        lexicons = learn_lexicons(sample, _FOLDS)
         table = _cross_fitted_features(sample, lexicons)
     rows = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     targets, folds = table["label"].to_numpy(), table["fold"].to_numpy()
