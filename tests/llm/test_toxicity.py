@@ -72,11 +72,12 @@ def test_without_labels_nothing_is_toxic(spark):
 
 def test_held_out_documents_are_judged_well(spark):
     data_dir = sample_folder("sf0.1")
-    toxic = {row["doc_id"]: row["toxic"] for row in read_rows(data_dir, "labels")}
-    scored = rows_of(toxicity_scores(spark, data_dir))
-    held = [(toxic[doc_id], predicted) for doc_id, held_out, _, predicted in scored if held_out and doc_id in toxic]
-    assert mean(predicted for label, predicted in held if label) > 0.95
-    assert mean(label for label, predicted in held if predicted) > 0.95
+    held = dict(rows_of(toxicity_scores(spark, data_dir).where("held_out"), "doc_id", "predicted"))
+    labels = [row for row in read_rows(data_dir, "labels") if row["doc_id"] in held]
+    assert mean(row["toxic"] for row in labels if held[row["doc_id"]]) > 0.95
+    assert mean(held[row["doc_id"]] for row in labels if row["toxic"] and row["quality"]) > 0.98
+    # One toxic label in twenty belongs to a text that was scrambled into junk and has no offensive word left.
+    assert mean(held[row["doc_id"]] for row in labels if row["toxic"]) > 0.9
 
 
 def test_held_out_labels_are_not_learned(spark, tmp_path):
