@@ -9,16 +9,16 @@ import json
 import re
 import struct
 from codecs import charmap_decode
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from priceflow.llm.texts import cut_bytes, flat_bytes
 
-_REMEMBERED_WORDS = 1 << 19
-_REMEMBERED_WORD_BYTES = 64
+_REMEMBERED_BYTES = 1 << 23
 # Words of Latin, Greek or Cyrillic letters, which the tokenizer hands to its BPE model uncut.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏα-ωА-я]+")
 
@@ -69,7 +69,7 @@ def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes batches of UTF-8 texts without adding special tokens. It remembers a bounded number of words."""
+    """Encodes batches of UTF-8 texts without adding special tokens. It remembers a few megabytes of words."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -77,7 +77,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._by_words = _splits_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.table(dict.fromkeys(["word", "ids"], pa.array([], pa.large_binary())))
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
@@ -85,23 +85,24 @@ class Encoder:
             ids = [token.id for token in self._model.tokenize(charmap_decode(word, "strict", _BYTE_SYMBOLS)[0])]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        encoded = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= _REMEMBERED_WORD_BYTES:
-            self._known[word] = encoded
-        return encoded
-
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        encoded = [known or self._encode_word(word) for word, known in zip(words, map(self._known.get, words))]
-        if len(self._known) > _REMEMBERED_WORDS:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words."""
+        ids = self._known["ids"].take(pc.index_in(words, self._known["word"])).combine_chunks()
+        new_words = words.filter(ids.is_null())
+        new_ids = pa.array(map(self._encode_word, new_words.to_numpy(zero_copy_only=False)), pa.large_binary())
+        self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
+        while self._known.nbytes > _REMEMBERED_BYTES:
             # Frequent words turn up early, so the oldest entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
-        return pa.array(encoded, pa.large_binary())
+            self._known = self._known[: len(self._known) * 7 // 8]
+        self._known = self._known.combine_chunks()
+        return pc.replace_with_mask(ids, ids.is_null(), new_ids)
 
     def encode(self, bodies: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids end to end, and the offsets at which each text starts and the last ends."""
         data, offsets = flat_bytes(bodies)
         bounds = _word_bounds(data, offsets) if self._by_words else np.unique(offsets)
         words = cut_bytes(data, bounds).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, word_offsets = flat_bytes(self._look_up(distinct).take(words.indices))
+        ids, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view("<u4"), word_offsets[bounds.searchsorted(offsets)] // 4
