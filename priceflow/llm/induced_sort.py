@@ -7,7 +7,8 @@ External Memory" (2013).
 A suffix is *rising* if it is smaller than the next one, else *falling*, and a *valley* if it rises after a falling
 one. Sorted valleys induce the order of the falling suffixes in an ascending scan, and those the order of the rising
 ones in a descending scan. The valleys are sorted by naming the strings between them and sorting the suffixes of the
-names, recursively.
+names, recursively. Each suffix descends from the next valley to its right, so where only some suffixes are wanted,
+only their valleys are sorted and seeded.
 
 Suffixes travel as tuples of position and common prefix with the tuple before, packed into 64 bits. Tuples pass
 through queues and tapes on disk; the text and the per-symbol tables are mapped files. A task's own memory is a few
@@ -20,7 +21,7 @@ from itertools import chain
 import numpy as np
 
 from priceflow.llm.arrays import run_starts
-from priceflow.llm.spill import BucketQueue, Workspace
+from priceflow.llm.spill import BucketQueue, Tape, Workspace
 
 _PREFIX_BITS = 16
 _PREFIX_MASK = (1 << _PREFIX_BITS) - 1
@@ -79,7 +80,7 @@ class _Level:
     """One text of the recursion. Its symbols run from 1 to `alphabet`, and a 0 follows the last."""
 
     def __init__(self, text: np.ndarray, alphabet: int, space: Workspace):
-        self.text, self.space, self.length = text, space, len(text) - 1
+        self.text, self.alphabet, self.space, self.length = text, alphabet, space, len(text) - 1
         # A suffix's bucket is twice its first symbol, plus one if it rises. Buckets sort like their suffixes.
         self.buckets = space.zeros(len(text), np.min_scalar_type(2 * alphabet + 1))
         for block in reversed(space.blocks(self.length)):
@@ -88,17 +89,29 @@ class _Level:
             deciding = np.where(here != after, np.arange(len(here)), len(here))
             self.buckets[block] = 2 * here + rising[np.minimum.accumulate(deciding[::-1])[::-1]]
 
-        self.ascending_sizes, self.descending_sizes = space.zeros(2 * alphabet + 2), space.zeros(2 * alphabet + 2)
-        valleys, self.valley_count = space.zeros(self.length // 2 + 1), 0
+        valleys = Tape(space)
         for block in space.blocks(self.length):
-            buckets, found = self.buckets[block], self._valleys_among(np.arange(block.start, block.stop))
-            np.add.at(self.descending_sizes, buckets, 1)
-            np.add.at(self.ascending_sizes, self.buckets[found], 1)
-            valleys[self.valley_count : self.valley_count + len(found)] = found
-            self.valley_count += len(found)
-        self.ascending_sizes[::2] = self.descending_sizes[::2]
-        valleys[self.valley_count] = self.length
-        self.valleys = valleys[: self.valley_count + 1]
+            rising = self.buckets[block.start : block.stop + 1] & 1
+            valleys.write(np.flatnonzero(rising[1:] > rising[:-1]) + (block.start + 1))
+        # The empty suffix ends the list, since it induces the suffixes after the last valley.
+        valleys.write([self.length])
+        self.valleys = valleys.finish()
+
+    def _inducing_valleys(self, block: slice) -> np.ndarray:
+        """For each position of a block, the number of the next valley to its right."""
+        first, last = self.valleys.searchsorted([block.start, block.stop - 1], "right")
+        widths = np.diff(np.minimum(self.valleys[first : last + 1], block.stop), prepend=block.start)
+        return np.arange(first, last + 1).repeat(widths)
+
+    def _queue_sizes(self, seeded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many tuples these valleys bring to each bucket, in the ascending and in the descending scan."""
+        ascending, descending = (self.space.zeros(2 * self.alphabet + 2) for _ in range(2))
+        for block in self.space.blocks(self.length):
+            np.add.at(descending, self.buckets[block].compress(seeded[self._inducing_valleys(block)]), 1)
+        for block in self.space.blocks(len(self.valleys) - 1):
+            np.add.at(ascending, self.buckets[self.valleys[block].compress(seeded[block])], 1)
+        ascending[::2] = descending[::2]
+        return ascending, descending[::-1]
 
     def _valleys_among(self, positions: np.ndarray) -> np.ndarray:
         turning = (self.buckets[positions] & 1) > (self.buckets[positions - 1] & 1)
@@ -116,9 +129,8 @@ class _Level:
             pending = pending.compress(most[pending] > matched)
         return common
 
-    def _scan(self, seeds: Tuples, descending: bool, limit: int) -> Iterator[np.ndarray]:
+    def _scan(self, seeds: Tuples, sizes: np.ndarray, descending: bool, limit: int) -> Iterator[np.ndarray]:
         """The seeds and all that they induce, in the scan's order. With a limit of 0, prefixes are left at 0."""
-        sizes = self.descending_sizes[::-1] if descending else self.ascending_sizes
         queue = BucketQueue(sizes, self.space)
         prefixes = _PrefixInducer(len(sizes), limit, self.space)
         place_bits = self.space.block.bit_length()
@@ -141,12 +153,13 @@ class _Level:
             buckets, inducers = by_bucket(before[inducers], inducers)
             induced = positions[inducers] - 1 << _PREFIX_BITS
             if limit:
-                common = tuples & _PREFIX_MASK
-                # Where a symbol's falling and rising suffixes meet, they share only a run of that symbol.
                 scanned, last = np.concatenate(([last], positions)), positions[-1]
                 own = self.buckets[scanned]
-                seams = (own[1:] ^ own[:-1] == 1).nonzero()[0]
-                common[seams] = self._common_prefix(scanned[seams], positions[seams], np.full(len(seams), limit))
+                steps = own[1:] ^ own[:-1]
+                common = (tuples & _PREFIX_MASK) * (steps == 0)
+                # Where a symbol's falling and rising suffixes meet, they share only a run of that symbol.
+                if len(seams := (steps == 1).nonzero()[0]):
+                    common[seams] = self._common_prefix(scanned[seams], positions[seams], np.full(len(seams), limit))
                 induced |= prefixes.induce(common, buckets, inducers)
                 tuples = positions << _PREFIX_BITS | common
             queue.push(buckets, induced)
@@ -154,32 +167,34 @@ class _Level:
 
     def _reversed(self, batches: Tuples) -> Iterator[np.ndarray]:
         """Write tuples to a tape and read it backwards. Each prefix moves to the other tuple of its pair."""
-        tape, size = self.space.zeros(self.length + 2), 0
-        for tuples in batches:
-            tape[size : size + len(tuples)] = tuples
-            size += len(tuples)
-        for block in reversed(self.space.blocks(size)):
-            yield (tape[block] & ~_PREFIX_MASK | tape[block.start + 1 : block.stop + 1] & _PREFIX_MASK)[::-1]
+        tape = Tape(self.space)
+        for tuples in chain(batches, [np.zeros(1)]):
+            tape.write(tuples)
+        written = tape.finish()
+        for block in reversed(self.space.blocks(len(written) - 1)):
+            yield (written[block] & ~_PREFIX_MASK | written[block.start + 1 : block.stop + 1] & _PREFIX_MASK)[::-1]
 
-    def _induce(self, valleys: Tuples, limit: int) -> Iterator[np.ndarray]:
-        """All suffixes in ascending order, as far as the order of the valleys decides it."""
+    def _induce(self, valleys: Tuples, seeded: np.ndarray, limit: int) -> Iterator[np.ndarray]:
+        """The suffixes that descend from the `seeded` valleys, ascending as far as the order of those decides it."""
 
         def falling(tuples: np.ndarray) -> np.ndarray:
             buckets = self.buckets[tuples >> _PREFIX_BITS]
             return tuples.compress((buckets & 1 == 0) & (buckets > 0))
 
-        seeds = map(falling, self._reversed(self._scan(valleys, False, limit)))
-        return self._reversed(self._scan(seeds, True, limit))
+        ascending, descending = self._queue_sizes(seeded)
+        seeds = map(falling, self._reversed(self._scan(valleys, ascending, False, limit)))
+        return self._reversed(self._scan(seeds, descending, True, limit))
 
     def _name_valleys(self) -> tuple[np.ndarray, int]:
         """The next level's text and alphabet: the rank of each string from one valley to the next."""
-        blocks = self.space.blocks(self.valley_count)
-        counter = np.min_scalar_type(self.valley_count)
+        blocks = self.space.blocks(len(self.valleys) - 1)
+        counter = np.min_scalar_type(len(self.valleys))
         numbers, names = self.space.zeros(self.length // 2 + 1, counter), self.space.zeros(len(self.valleys), counter)
         for block in blocks:
             numbers[self.valleys[block] >> 1] = np.arange(block.start, block.stop)
+        unsorted = (self.valleys[block] << _PREFIX_BITS for block in blocks)
         alphabet, last, last_width = 0, self.length, 0
-        for tuples in self._induce((self.valleys[block] << _PREFIX_BITS for block in blocks), 0):
+        for tuples in self._induce(unsorted, np.broadcast_to(True, len(self.valleys)), 0):
             positions = self._valleys_among(tuples >> _PREFIX_BITS)
             if len(positions):
                 number = numbers[positions >> 1].astype(np.int64)
@@ -190,38 +205,53 @@ class _Level:
                 alphabet, last, last_width = int(ranks[-1]), positions[-1], widths[-1]
         return names, alphabet
 
-    def _sorted_valleys(self, limit: int) -> Iterator[np.ndarray]:
-        """The valleys in order, their common prefixes turned from names into symbols of this level."""
+    def _sorted_valleys(self, seeded: np.ndarray, limit: int) -> Iterator[np.ndarray]:
+        """These valleys in order, their common prefixes turned from names into symbols of this level."""
         last = self.length
-        for numbers, common_names in sorted_suffixes(*self._name_valleys(), limit, self.space):
+        for numbers, common_names in sorted_suffixes(*self._name_valleys(), limit, self.space, seeded):
             positions = self.valleys[numbers]
             before, last = np.append(last, positions[:-1]), positions[-1]
             known = np.minimum(self.valleys[numbers + common_names] - positions, limit)
             common = known + self._common_prefix(before + known, positions + known, limit - known)
             yield positions << _PREFIX_BITS | common
 
-    def sort(self, limit: int) -> Iterator[np.ndarray]:
-        return self._induce(self._sorted_valleys(limit), limit)
+    def sort(self, wanted: np.ndarray, limit: int) -> Iterator[np.ndarray]:
+        """The wanted suffixes in order, among the few others that descend from the same valleys."""
+        seeded = self.space.zeros(len(self.valleys), bool)
+        for block in self.space.blocks(self.length):
+            seeded[self._inducing_valleys(block).compress(wanted[block])] = True
+        seeded[-1] = True
+        return self._induce(self._sorted_valleys(seeded, limit), seeded, limit)
+
+
+def _by_first_symbols(text: np.ndarray, alphabet: int, space: Workspace) -> Tuples | None:
+    """If every symbol occurs once, first symbols decide the order. This ends the recursion."""
+    if alphabet != len(text) - 1:
+        return None
+    places = space.zeros(len(text))
+    for block in space.blocks(alphabet):
+        places[text[block]] = np.arange(block.start, block.stop) + 1
+    if np.count_nonzero(places) < alphabet:
+        return None
+    return (places[1:][block] - 1 << _PREFIX_BITS for block in space.blocks(alphabet))
 
 
 def sorted_suffixes(
-    text: np.ndarray, alphabet: int, limit: int, space: Workspace
+    text: np.ndarray, alphabet: int, limit: int, space: Workspace, wanted: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The suffix array in blocks: positions, and each one's common prefix with the one before, counted up to `limit`.
 
-    `text` holds symbols from 1 to `alphabet` and then one 0, which starts no suffix.
+    `text` holds symbols from 1 to `alphabet` and then one 0, which starts no suffix. With a flag for each position in
+    `wanted`, only the flagged suffixes are given.
     """
     if not 0 < limit <= MAX_PREFIX:
         raise ValueError(f"The limit must lie between 1 and {MAX_PREFIX}.")
-    length = len(text) - 1
-    if alphabet == length:
-        places = space.zeros(len(text))
-        for block in space.blocks(length):
-            places[text[block]] = np.arange(block.start, block.stop) + 1
-        # If every symbol occurs once, first symbols decide the order. This ends the recursion.
-        if np.count_nonzero(places) == length:
-            for block in space.blocks(length):
-                yield places[1:][block] - 1, np.zeros(block.stop - block.start, np.int64)
-            return
-    for tuples in _Level(text, alphabet, space).sort(limit):
-        yield tuples >> _PREFIX_BITS, tuples & _PREFIX_MASK
+    wanted = np.broadcast_to(True, len(text)) if wanted is None else wanted
+    since_last = 0
+    for tuples in _by_first_symbols(text, alphabet, space) or _Level(text, alphabet, space).sort(wanted, limit):
+        positions, common = tuples >> _PREFIX_BITS, np.concatenate(([since_last], tuples & _PREFIX_MASK, [limit]))
+        kept = np.flatnonzero(wanted[positions])
+        least = np.minimum.reduceat(common, np.append(0, kept + 2))
+        since_last = least[-1]
+        if len(kept):
+            yield positions[kept], least[:-1]

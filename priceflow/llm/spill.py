@@ -1,5 +1,6 @@
-"""Arrays and a priority queue that live on disk while one task sorts a shard."""
+"""Arrays, tapes and a priority queue that live on disk while one task sorts a shard."""
 
+import io
 import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -11,14 +12,16 @@ from priceflow.llm.arrays import ranges, run_starts
 
 @dataclass(frozen=True)
 class Workspace:
-    """A folder to spill to, and the number of items that any one array may keep in memory."""
+    """A folder to spill to, and the number of items that any one array may keep in memory.
 
-    folder: str
-    block: int = 1 << 16
+    Its files have no names, so they go when their array or their task does. Without a folder nothing is spilled.
+    """
+
+    folder: str | None
+    block: int = 1 << 17
 
     def zeros(self, length: int, dtype: np.typing.DTypeLike = np.int64) -> np.ndarray:
-        """An array that, if longer than a block, lies in a nameless file, which goes when the array or its task does."""
-        if length <= self.block:
+        if length <= self.block or not self.folder:
             return np.zeros(length, dtype)
         with tempfile.TemporaryFile(dir=self.folder) as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=length))
@@ -27,6 +30,25 @@ class Workspace:
         return [slice(start, min(start + self.block, length)) for start in range(0, length, self.block)]
 
 
+class Tape:
+    """An array of unknown length that is written once, from start to end."""
+
+    def __init__(self, space: Workspace, dtype: np.typing.DTypeLike = np.int64):
+        self._dtype = dtype
+        self._file = tempfile.TemporaryFile(dir=space.folder) if space.folder else io.BytesIO()
+
+    def write(self, items: np.typing.ArrayLike) -> None:
+        self._file.write(np.ascontiguousarray(items, self._dtype))
+
+    def finish(self) -> np.ndarray:
+        """All that was written, which must be at least one item."""
+        with self._file as file:
+            if isinstance(file, io.BytesIO):
+                return np.frombuffer(file.getvalue(), self._dtype)
+            file.flush()
+            return np.asarray(np.memmap(file, self._dtype, "r"))
+
+
 def _claim(heads: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     """The next free places of these buckets, which are given in ascending order."""
     first = run_starts(buckets)

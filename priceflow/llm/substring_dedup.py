@@ -8,9 +8,10 @@ segments are sorted as one with a count, and not at all if their anchor leaves n
 with very many different segments, as at the edge of a boilerplate passage, is split by longer anchors.
 """
 
-import os
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -18,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceflow.llm.arrays import ranges, run_starts
+from priceflow.llm.arrays import run_starts
 from priceflow.llm.induced_sort import MAX_PREFIX, sorted_suffixes
 from priceflow.llm.segments import cut_segments
-from priceflow.llm.spill import Workspace
+from priceflow.llm.spill import Tape, Workspace
 from priceflow.llm.texts import KEY, KEY_SCHEMA, by_bytes, flat_bytes, keyed, shuffle_partitions
 from priceflow.operators.joins import join_lookup
 from priceflow.sources import files
@@ -29,57 +30,63 @@ from priceflow.sources.scratch import materialize, materialize_measured, shared_
 
 _TEXT = [*KEY, "origin"]
 _BATCH_BYTES = 1 << 18
-# In a shard, 0 ends the text, 1 ends a segment, and the 256 byte values follow.
-_SEPARATOR, _ALPHABET = 1, 257
+# In a shard, 0 ends the text and the byte values follow.
+_ALPHABET = 256
 
 
-def _shard_repeats(shard: list[pa.RecordBatch], window: int, space: Workspace) -> Iterator[pa.RecordBatch]:
-    """The bytes of a shard's segments that lie in a window which starts at two places of the shard."""
-    text = space.zeros(sum(len(flat_bytes(batch["body"])[0]) + len(batch) for batch in shard) + 1, np.uint16)
-    layout, size = [], 0
+def _lay_out(shard: Iterable[pa.RecordBatch], window: int, space: Workspace) -> dict[str, np.ndarray]:
+    """Stream segments to disk: their `text`, where a window `starts` in it, and each one's key, origin and `place`."""
+    types = {"text": np.uint16, "starts": bool, "place": np.int64, "doc_id": np.int64}
+    tapes = {name: Tape(space, types.get(name, np.int32)) for name in {*types, *_TEXT}}
+    size = 0
     for batch in shard:
         data, offsets = flat_bytes(batch["body"])
-        symbols = np.insert(data.astype(np.uint16) + _SEPARATOR + 1, offsets[1:], _SEPARATOR)
-        text[size : size + len(symbols)] = symbols
-        layout.append((size + offsets[:-1] + np.arange(len(batch)), np.diff(offsets) - window + 1))
-        size += len(symbols)
-
-    repeated, last = space.zeros(len(text), bool), 0
-    for positions, common in sorted_suffixes(text, _ALPHABET, window, space):
+        tapes["text"].write(data.astype(np.uint16) + 1)
+        tapes["starts"].write(offsets[1:].repeat(np.diff(offsets)) - np.arange(len(data)) >= window)
+        tapes["place"].write(size + offsets[:-1])
+        for name in _TEXT:
+            tapes[name].write(batch[name])
+        size += len(data)
+    tapes["text"].write([0])
+    return {name: tape.finish() for name, tape in tapes.items()}
+
+
+def shard_repeats(shard: Iterable[pa.RecordBatch], window: int, space: Workspace) -> Iterator[pa.RecordBatch]:
+    """The spans of a shard's segments that lie in a window which starts at two places of the shard."""
+    laid = _lay_out(shard, window, space)
+    repeated, last = space.zeros(len(laid["text"]), bool), 0
+    for positions, common in sorted_suffixes(laid["text"], _ALPHABET, window, space, laid["starts"]):
         equal = common == window
         repeated[positions[equal]] = repeated[np.append(last, positions[:-1])[equal]] = True
         last = positions[-1]
 
-    for batch, (begins, windows) in zip(shard, layout):
-        places = ranges(begins, windows)
-        places = places[repeated[places]]
-        first = run_starts(places - np.arange(len(places)))
-        rows = begins.searchsorted(places[first], "right") - 1
-        starts = places[first] - begins[rows] + batch["origin"].to_numpy()[rows]
+    for block in space.blocks(len(repeated)):
+        places = np.flatnonzero(repeated[block]) + block.start
+        rows = laid["place"].searchsorted(places, "right") - 1
+        first = run_starts(places - np.arange(len(places)) + rows)
+        rows = rows[first]
+        starts = places[first] - laid["place"][rows] + laid["origin"][rows]
         stops = starts + np.diff(first, append=len(places)) + window - 1
         spans = {"start": starts.astype(np.int32), "stop": stops.astype(np.int32)}
-        yield pa.record_batch({name: batch[name].take(rows) for name in KEY} | spans)
+        yield pa.record_batch({name: laid[name][rows] for name in KEY} | spans)
 
 
-def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[list[pa.RecordBatch]]:
-    """Segments in order of their anchors, cut between two anchors into shards of about `shard_bytes`."""
-    shard, size = [], 0
+def _in_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Segments in order of their anchors, numbered by shard. A shard ends with an anchor, after about `shard_bytes`."""
+    shard, size = 0, 0
     for batch in by_bytes(batches, _BATCH_BYTES):
         size += len(flat_bytes(batch["body"])[0])
         last_anchor = run_starts(batch["anchor"].to_numpy())[-1]
         if size >= shard_bytes and last_anchor:
-            yield [*shard, batch[:last_anchor]]
-            shard, size, batch = [], 0, batch[last_anchor:]
-        shard.append(batch)
-    if shard:
-        yield shard
+            yield shard, batch[:last_anchor]
+            shard, size, batch = shard + 1, 0, batch[last_anchor:]
+        yield shard, batch
 
 
 def _sorted_repeats(segments: DataFrame, window: int, shard_bytes: int, space: Workspace) -> DataFrame:
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.makedirs(space.folder, exist_ok=True)
-        for shard in _shards(batches, shard_bytes):
-            yield from _shard_repeats(shard, window, space)
+        for _, shard in groupby(_in_shards(batches, shard_bytes), itemgetter(0)):
+            yield from shard_repeats(map(itemgetter(1), shard), window, space)
 
     dealt = segments.repartition(shuffle_partitions(segments), "anchor").sortWithinPartitions("anchor")
     return dealt.select(*_TEXT, "anchor", "body").mapInArrow(search, f"{KEY_SCHEMA}, start int, stop int")
@@ -112,11 +119,9 @@ def _with_bodies(segments: DataFrame, texts: DataFrame) -> DataFrame:
     ).dropDuplicates(_TEXT)
 
 
-def _mounted_shared_folder(spark: SparkSession) -> str:
+def _mounted_shared_folder(spark: SparkSession) -> str | None:
     address = urlparse(files.qualified(spark, shared_folder(spark)))
-    if address.scheme != "file":
-        raise ValueError("Executors cannot map files in spark.checkpoint.dir. Name a mounted folder as spill_folder.")
-    return unquote(address.path)
+    return unquote(address.path) if address.scheme == "file" else None
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,10 +147,10 @@ def remove_repeats(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    shard_bytes: int = 1 << 21,
+    shard_bytes: int = 1 << 23,
     crowd: int = 256,
     spill_folder: str | None = None,
-    block_items: int = 1 << 16,
+    block_items: int = Workspace.block,
 ) -> DataFrame:
     """Remove every byte that lies in a string of `min_bytes` which also starts anywhere else in the corpus.
 
@@ -154,8 +159,9 @@ def remove_repeats(
     those within one document. Strings never cross documents, and are judged on the input.
 
     Anchors with more than `crowd` different segments are split. The sort keeps `block_items` items of an array in
-    memory, and the rest in nameless files in `spill_folder`, which defaults to the shared checkpoint folder. None of
-    these settings, nor `shard_bytes`, changes the result.
+    memory, and the rest in nameless files in the existing `spill_folder`, by default the shared checkpoint folder. If
+    that is no mounted folder, shards are sorted in memory, about 30 bytes for each of `shard_bytes`. None of these
+    settings changes the result.
 
     A null text is empty, and texts under `min_bytes` stay whole. Repeated rows are copies of each other, and each is
     returned. Rows without an id take no part, other columns are ignored, and an empty table gives no rows.

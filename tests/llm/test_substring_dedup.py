@@ -5,6 +5,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from priceflow.llm.induced_sort import sorted_suffixes
 from priceflow.llm.queries import repeated_passages
 from priceflow.llm.spill import BucketQueue, Workspace
-from priceflow.llm.substring_dedup import remove_repeats
+from priceflow.llm.substring_dedup import remove_repeats, shard_repeats
 from tests.llm.corpus import documents, prose, read_rows, with_clashing_columns
 from tests.support import rows_of, sample_folder
 
@@ -49,33 +50,44 @@ def test_the_queue_serves_low_buckets_and_early_pushes_first(spill_folder):
     queue, served = BucketQueue(np.array([1, 0, 3, 2]), Workspace(spill_folder, block=2)), []
     queue.push(np.array([0, 2, 3]), np.array([10, 20, 30]))
     for items in queue.drain():
-        served += items.tolist()
-        if served == [10]:
+        if not served:
             queue.push(np.array([2, 2, 3]), np.array([21, 22, 31]))
+        served += items.tolist()
     assert served == [10, 20, 21, 22, 30, 31]
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.integers(1, 4), max_size=25), st.integers(1, 5), st.sampled_from([1, 3, 400]), st.integers(1, 40))
-def test_suffixes_and_prefixes_equal_a_plain_sort(spill_folder, unit, times, limit, block):
+@settings(max_examples=500, deadline=None)
+@given(
+    unit=st.lists(st.integers(1, 4), max_size=25),
+    times=st.integers(1, 5),
+    flags=st.just([True]) | st.lists(st.booleans(), min_size=1, max_size=20),
+    limit=st.sampled_from([1, 3, 400]),
+    block=st.integers(1, 40),
+    spilled=st.booleans(),
+)
+def test_suffixes_and_prefixes_equal_a_plain_sort(spill_folder, unit, times, flags, limit, block, spilled):
     text = unit * times
-    found = sorted_suffixes(np.array([*text, 0], np.uint8), 4, limit, Workspace(spill_folder, block))
-    order = sorted(range(len(text)), key=lambda start: text[start:])
+    wanted, space = np.resize(flags, len(text)), Workspace(spill_folder if spilled else None, block)
+    found = sorted_suffixes(np.array([*text, 0], np.uint8), 4, limit, space, wanted)
+    order = sorted(np.flatnonzero(wanted), key=lambda start: text[start:])
     common = [len(os.path.commonprefix([text[low:], text[high:]])) for low, high in zip([len(text), *order], order)]
     expected = [(start, min(shared, limit)) for start, shared in zip(order, common)]
     assert [pair for positions, shared in found for pair in zip(positions, shared)] == expected
 
 
-def test_a_shard_is_sorted_in_less_memory_than_its_suffix_array(spill_folder):
-    space, length = Workspace(spill_folder, block=1024), 300_000
-    text = space.zeros(length + 1, np.uint8)
-    text[:-1] = np.random.default_rng(0).integers(1, 30, length)
+def test_a_shard_is_searched_in_less_memory_than_its_text(spill_folder):
+    def shard():
+        for doc_id in range(600):
+            body = np.random.default_rng(doc_id % 599).integers(97, 123, 1000, np.uint8).tobytes()
+            yield pa.record_batch({"doc_id": [doc_id], "variant": [0], "origin": [7], "body": [body]})
+
+    next(shard())
     tracemalloc.start()
-    total = sum(int(positions.sum()) for positions, _ in sorted_suffixes(text, 30, 400, space))
+    spans = [span for batch in shard_repeats(shard(), 400, Workspace(spill_folder, 1000)) for span in batch.to_pylist()]
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
-    assert total == length * (length - 1) // 2
-    assert peak < 2 * length
+    assert [(span["doc_id"], span["start"], span["stop"]) for span in spans] == [(0, 7, 1007), (599, 7, 1007)]
+    assert peak < 600 * 1000
     assert not os.listdir(spill_folder)
 
 
