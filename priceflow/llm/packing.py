@@ -13,7 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceflow.llm.arrays import ranges
@@ -26,8 +26,8 @@ from priceflow.sources.scratch import materialize
 MAX_CAPACITY = 8192
 _BATCH_BYTES = 1 << 22
 _ID_BYTES = 4
+_SLICES_PER_PARTITION = 16
 _PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary"
-_PLACED = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -80,71 +80,64 @@ def tokenize_pieces(
     return texts.mapInArrow(tokenize, _PIECE_SCHEMA)
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, in the order of a hash. A length is split by ranges of that hash."""
+def _ranked(pieces: DataFrame, histogram: Counter[int], capacity: int) -> DataFrame:
+    """Number the pieces of each length from 0, in the order of a hash.
+
+    A length is cut into slices by ranges of that hash, the more the commoner it is. There are a few slices for each
+    shuffle partition and one more for each length at most, so their table is broadcast.
+    """
+    wanted = _SLICES_PER_PARTITION * shuffle_partitions(pieces)
+    by_length = (wanted * histogram[length] // max(histogram.total(), 1) + 1 for length in range(capacity + 1))
     sliced = pieces.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "start", "ids_crc32"), 32))
-    sliced = sliced.withColumn("slice", F.shiftright(F.col("draw") * shuffle_partitions(pieces), 32))
+    sliced = sliced.withColumn("slice", F.expr(f"shiftright(draw * array({', '.join(map(str, by_length))})[length], 32)"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
     slices = sliced.groupBy("length", "slice").count().select("length", "slice", before.alias("before"))
     within = Window.partitionBy("length", "slice").orderBy("draw", "doc_id", "start", "ids_crc32", "doc_tokens")
     numbered = sliced.withColumn("number", F.row_number().over(within))
-    return numbered.join(slices, ["length", "slice"]).withColumn("rank", F.expr("before + number - 1"))
+    return numbered.join(F.broadcast(slices), ["length", "slice"]).withColumn("rank", F.expr("before + number - 1"))
 
 
-def _bounded_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
-    """A table of the plan, whose size depends on the capacity alone and which may therefore be broadcast."""
-    names = columns.split()
-    values = np.array(rows, np.int64).reshape(-1, len(names))
-    return F.broadcast(spark.createDataFrame(pa.table(dict(zip(names, values.T)))))
+def _slots(plan: Mapping[Pattern, int], loose: Counter[int], capacity: int) -> pa.Table:
+    """Where each range of a length's ranks goes, as a `position` in all sequences laid end to end.
 
+    So many pieces as `each` follow each other, and the next as many start one sequence on. The plan has a few
+    patterns for each length, so the size of this table depends on the capacity alone.
+    """
+    slots, taken = [], Counter()
 
-def _by_patterns(pieces: DataFrame, plan: Mapping[Pattern, int]) -> DataFrame:
-    """Give the lowest ranks of each length to the patterns that hold it."""
-    slots, taken, first_sequence = [], Counter(), 0
-    for pattern, uses in sorted(plan.items(), reverse=True):
-        first_offset = 0
-        for length, each in Counter(pattern).items():
-            slots.append((length, taken[length], taken[length] + each * uses, each, first_sequence, first_offset))
+    def place(lengths: Counter[int], position: int, uses: int) -> None:
+        for length, each in sorted(lengths.items(), reverse=True):
+            slots.append((length, taken[length], taken[length] + each * uses, each, position))
             taken[length] += each * uses
-            first_offset += each * length
-        first_sequence += uses
-    table = _bounded_table(pieces.sparkSession, slots, "length first_rank end_rank each first_sequence first_offset")
-    placed = _ranked(pieces).join(table, "length").where("rank >= first_rank AND rank < end_rank")
-    return placed.withColumns(
-        {
-            "sequence_id": F.expr("first_sequence + (rank - first_rank) div each"),
-            "offset": F.expr("first_offset + (rank - first_rank) % each * length"),
-        }
-    ).select(_PLACED)
-
-
-def _end_to_end(pieces: DataFrame, ranks: Mapping[int, range], first_sequence: int, capacity: int) -> DataFrame:
-    """Lay these ranks of each length end to end. A piece that meets the end of a sequence is cut there."""
-    runs, position = [], first_sequence * capacity
-    for length, loose in sorted(ranks.items(), reverse=True):
-        runs.append((length, loose.start, position))
-        position += length * len(loose)
-    table = _bounded_table(pieces.sparkSession, runs, "length first_rank first_position")
-    laid = (
-        _ranked(pieces.where(f"length IN ({', '.join(map(str, ranks))})"))
-        .join(table, "length")
-        .where("rank >= first_rank")
-        .withColumn("position", F.expr("first_position + (rank - first_rank) * length"))
-        .withColumn("head", F.expr(f"least(length, {capacity} - position % {capacity})"))
-        .selectExpr("*", "stack(2, 0L, head, head, length - head) AS (skip, size)")
+            position += each * length
+
+    sequences = 0
+    for pattern, uses in sorted(plan.items(), reverse=True):
+        place(Counter(pattern), sequences * capacity, uses)
+        sequences += uses
+    place(loose, sequences * capacity, 1)
+    names = ["length", "first_rank", "end_rank", "each", "position"]
+    return pa.table(dict(zip(names, np.array(slots, np.int64).reshape(-1, len(names)).T)))
+
+
+def _cut_at_sequence_ends(laid: DataFrame, capacity: int) -> DataFrame:
+    """Turn each `position` into a sequence and an offset. A piece that runs over the end of a sequence becomes two."""
+    parts = (
+        laid.withColumn("head", F.expr(f"least(length, {capacity} - position % {capacity})"))
+        .selectExpr("*", "inline(array(struct(0L AS skip, head AS size), struct(head AS skip, length - head AS size)))")
         .where("size > 0")
     )
-    ids = F.expr(f"substring(ids, {_ID_BYTES} * skip + 1, {_ID_BYTES} * size)")
-    return laid.withColumns(
-        {
-            "start": F.expr("start + skip"),
-            "length": F.col("size"),
-            "ids": ids,
-            "ids_crc32": F.crc32(ids),
-            "sequence_id": F.expr(f"(position + skip) div {capacity}"),
-            "offset": F.expr(f"(position + skip) % {capacity}"),
-        }
-    ).select(_PLACED)
+    ids = f"substring(loose_ids, {_ID_BYTES} * skip + 1, {_ID_BYTES} * size)"
+    return parts.selectExpr(
+        "doc_id",
+        "start + skip AS start",
+        "size AS length",
+        f"if(size = length, ids_crc32, crc32({ids})) AS ids_crc32",
+        "doc_tokens",
+        f"(position + skip) div {capacity} AS sequence_id",
+        f"(position + skip) % {capacity} AS offset",
+        f"if(size = length, ids, {ids}) AS ids",
+    )
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, max_padding: float = 0.05) -> DataFrame:
@@ -160,18 +153,19 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_padding: float = 0.05) ->
     if not 0 < capacity <= MAX_CAPACITY:
         raise ValueError(f"The capacity must lie between 1 and {MAX_CAPACITY}.")
     pieces = materialize(pieces)
-    histogram = dict(pieces.groupBy("length").count().collect())
+    histogram = Counter(dict(pieces.groupBy("length").count().collect()))
     plan, loose = {}, Counter()
     for pattern, uses in plan_patterns(histogram, capacity).items():
         if capacity - sum(pattern) <= max_padding * capacity:
             plan[pattern] = uses
         else:
             loose.update({length: each * uses for length, each in Counter(pattern).items()})
-    placed = _by_patterns(pieces, plan)
-    if not loose:
-        return placed
-    ranks = {length: range(histogram[length] - count, histogram[length]) for length, count in loose.items()}
-    return placed.union(_end_to_end(pieces, ranks, sum(plan.values()), capacity))
+    # Only pieces that may be cut need their ids to be placed, so a caller who drops `ids` moves no others.
+    pieces = pieces.withColumn("loose_ids", F.expr(f"if(length IN ({', '.join(map(str, [0, *loose]))}), ids, NULL)"))
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan, loose, capacity)))
+    slotted = _ranked(pieces, histogram, capacity).join(slots, "length").where("rank >= first_rank AND rank < end_rank")
+    position = f"position + (rank - first_rank) div each * {capacity} + (rank - first_rank) % each * length"
+    return _cut_at_sequence_ends(slotted.withColumn("position", F.expr(position)), capacity)
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
