@@ -1,6 +1,6 @@
 """Language identification, by multinomial naive Bayes over hashed character n-grams."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -16,6 +16,8 @@ UNDETERMINED = "und"
 
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
+# A language's counts are those of its buckets, and then that of its documents.
+_CELLS = _BUCKETS + 1
 _BLOCK_CHARACTERS = 1 << 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _LANGUAGES_PER_FLUSH = 32
@@ -54,19 +56,20 @@ def _ngrams(texts: list[str], max_order: int) -> Iterator[np.ndarray]:
 
 def _partial_counts(batches: Iterable[pa.RecordBatch], max_order: int) -> Iterator[pa.RecordBatch]:
     """A task's n-gram counts by language and bucket, handed on whenever it holds too many languages."""
-    held: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
+    held: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(_CELLS, np.int64))
 
     def flush() -> Iterator[pa.RecordBatch]:
         while held:
             language, counts = held.popitem()
-            buckets = counts.nonzero()[0]
-            yield pa.record_batch({"cell": language * _BUCKETS + buckets, "n": counts[buckets]})
+            cells = counts.nonzero()[0]
+            yield pa.record_batch({"cell": pa.array(language * _CELLS + cells, pa.int32()), "n": counts[cells]})
 
     for batch in by_bytes(batches, 16 * _BLOCK_CHARACTERS):
         languages = batch["language"].to_numpy()
         for language in np.unique(languages).tolist():
             for ngrams in _ngrams(_decoded(batch["body"].filter(languages == language)), max_order):
                 np.add.at(held[language], ngrams & _BUCKETS - 1, 1)
+            held[language][-1] += np.count_nonzero(languages == language)
             if len(held) > _LANGUAGES_PER_FLUSH:
                 yield from flush()
     yield from flush()
@@ -87,25 +90,23 @@ def fit_languages(
     text teach nothing, and repeated rows count each time. N-grams that no language has shown carry no weight.
     """
     labelled = docs.select(F.col(label_column).cast("string").alias("label"), as_bytes(text_column).alias("body"))
-    labelled = labelled.where("label IS NOT NULL AND length(body) > 0")
-    documents = Counter(dict(labelled.groupBy("label").count().limit(max_languages + 1).collect()))
-    if len(documents) > max_languages:
+    labels = sorted(label for (label,) in labelled.select("label").dropna().distinct().take(max_languages + 1))
+    if len(labels) > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages.")
-    languages = sorted(documents)
-    if not languages:
-        return LanguageModel((), np.empty(0), np.empty((0, _BUCKETS), np.float32), max_order)
-
-    numbered = labelled.select((F.array_position(F.lit(languages), F.col("label")) - 1).alias("language"), "body")
-    partial = numbered.mapInArrow(lambda batches: _partial_counts(batches, max_order), "cell bigint, n bigint")
-    cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), _BUCKETS), np.float32)
-    counts.put(cells["cell"].to_numpy(), cells["n"].to_numpy())
-    seen = counts.any(axis=0)
-    for row in counts:
+
+    number = (F.array_position(F.lit(labels).cast("array<string>"), F.col("label")) - 1).alias("language")
+    numbered = labelled.where("label IS NOT NULL AND length(body) > 0").select(number, "body")
+    partial = numbered.mapInArrow(lambda batches: _partial_counts(batches, max_order), "cell int, n bigint")
+    cells = partial.groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    counts = np.zeros((len(labels), _CELLS), np.float32)
+    counts.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    taught = np.flatnonzero(counts[:, -1])
+    weights, documents = counts[taught, :-1], counts[taught, -1].astype(np.float64)
+    seen = weights.any(axis=0)
+    for row in weights:
         smoothed = row[seen].astype(np.float64) + smoothing
         row[seen] = np.log(smoothed / smoothed.sum())
-    priors = np.array([documents[language] for language in languages]) / documents.total()
-    return LanguageModel(tuple(languages), np.log(priors), counts, max_order)
+    return LanguageModel(tuple(labels[each] for each in taught), np.log(documents / documents.sum()), weights, max_order)
 
 
 def _predict(model: LanguageModel, texts: list[str]) -> list[tuple[str, float]]:
