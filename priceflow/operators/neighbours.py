@@ -16,10 +16,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceflow.operators.batches import in_pieces
+from priceflow.operators.tiles import in_tiles
 from priceflow.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -143,30 +144,11 @@ class _Index:
         return visits
 
     def search(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
-        """The best pairs in each query's first cells, or with a column `to_beat` in its further ones.
-
-        A bin's members and visitors meet in tiles, so that no task gets all of a crowded cell.
-        """
+        """The best pairs in each query's first cells, or with a column `to_beat` in its further ones."""
         axes, visits = self.axes, self._visits(queries, k, recall)
         filed = self.filed.withColumn("bin", F.expr(f"cell div {self.cells_per_bin}"))
-        strips = F.ceil(F.count("*") / self.tile_rows)
-        grid = filed.groupBy("bin").agg(strips.alias("member_strips"))
-        grid = materialize(grid.join(visits.groupBy("bin").agg(strips.alias("query_strips")), "bin"))
-
-        def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-            tiled = (
-                rows.join(grid, "bin")
-                .withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            )
-            # Both sides come from one table, so their columns need identities of their own to be cogrouped.
-            return tiled.toDF(*tiled.columns).groupBy("bin", "member_strips", "query_strips")
-
-        def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            return _best_pairs(visitors, members, axes, k)
-
-        pairs = tiles(visits, "query_strips", "member_strips").cogroup(tiles(filed, "member_strips", "query_strips"))
-        return pairs.applyInArrow(compare, _FOUND)
+        tiles = in_tiles(visits, filed, "bin", self.tile_rows, self.tile_rows)
+        return tiles.applyInArrow(lambda visitors, members: _best_pairs(visitors, members, axes, k), _FOUND)
 
 
 def _best_pairs(visitors: pa.Table, members: pa.Table, axes: np.ndarray, k: int) -> pa.Table:
