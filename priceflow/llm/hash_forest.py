@@ -1,17 +1,17 @@
 """Approximate nearest neighbours by inner product, in a forest of sorted hash strings.
 
 After Bawa, Condie and Ganesan, "LSH Forest" (2005). Each tree is a sorted array of the vectors' strings of
-random-hyperplane bits. A query descends to its longest matching prefix in every tree, and then all trees ascend
-together, a bit at a time, and hand in the vectors that newly share the prefix. These are scored exactly.
+random-hyperplane bits. A query descends to its longest matching prefix, and then all trees ascend together and hand in
+the vectors that share the shorter prefix. These are scored exactly.
 
 There is no fixed number of candidates. As in Aumüller et al., "PUFFINN" (2019), the ascent ends when a vector as
 good as the worst one kept would have been met with the wanted probability, whatever the data. So the work adapts:
 it is small where neighbours stand out, and approaches a full scan where they don't.
 
-The index is dealt into shards of bounded size, and the queries visit them in blocks of bounded size.
+The sorted arrays are cut into shards by their first bits. The trees of a *grove* agree in those bits, and so share one
+copy of the vectors. A query visits its own shard in each grove, and others only if it has to ascend above that.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -20,44 +20,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceflow.llm.arrays import ranges, run_starts
-from priceflow.llm.texts import cut_bytes, flat_bytes
+from priceflow.llm.hash_trees import Layout, Search, as_matrix
 from priceflow.operators.batches import in_pieces
-from priceflow.sources.scratch import materialize_measured
+from priceflow.operators.tiles import in_tiles
+from priceflow.sources.scratch import materialize, materialize_measured
 
-# An entry holds its tree, its hash string and its row in 64 bits, so that all trees lie in one sorted array.
-_TREE_BITS, _HASH_BITS, _ROW_BITS = 8, 32, 24
-MAX_TREES = 1 << _TREE_BITS
-
-
-@dataclass(frozen=True)
-class Hasher:
-    dimensions: int
-    trees: int
-    seed: int
-
-    def add_hashes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shape = (self.dimensions, self.trees * _HASH_BITS)
-        planes = np.random.default_rng(self.seed).standard_normal(shape, np.float32)
-        for batch in in_pieces(batches, 256):
-            matrix = _matrix(batch["vector"])
-            scaled = (matrix / abs(matrix).max(axis=1, keepdims=True)).astype(np.float32)
-            strings = np.packbits(scaled @ planes > 0, axis=1)
-            hashes = cut_bytes(strings.ravel(), np.arange(len(batch) + 1) * strings.shape[1])
-            yield batch.append_column("hashes", hashes.cast(pa.binary()))
+_BATCH_ROWS = 4096
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "scored": pa.int64()})
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The indexed `rows`, their number, and how they were hashed."""
+    """The indexed `rows`, how they are hashed, and the `extremes` of their norms."""
 
     rows: DataFrame
-    size: int
-    hasher: Hasher
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    layout: Layout
+    extremes: tuple[float, float]
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -68,74 +46,17 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     return rows.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
 
-def _hashed(usable: DataFrame, hasher: Hasher) -> tuple[DataFrame, int]:
-    """One vector of the right length for each id, with the `hashes` of all trees, written out; and their number."""
-    fitting = usable.where(F.size("vector") == hasher.dimensions).groupBy("id").agg(F.max("vector").alias("vector"))
-    rows = fitting.mapInArrow(hasher.add_hashes, "id bigint, vector array<double>, hashes binary")
-    written, measured = materialize_measured(rows, {"size": "count(*)"})
-    return written, measured["size"]
-
-
-def _entries(hashes: pa.ChunkedArray) -> np.ndarray:
-    """For each tree, each vector's entry without its row."""
-    strings = flat_bytes(hashes.combine_chunks())[0].view(">u4").reshape(len(hashes), -1)
-    entries = strings.T.astype(np.uint64, order="C")
-    entries |= np.arange(len(entries), dtype=np.uint64)[:, None] << _HASH_BITS
-    entries <<= _ROW_BITS
-    return entries
-
-
-class _Shard:
-    def __init__(self, rows: pa.Table):
-        self.ids, self.vectors = rows["id"].to_numpy(), _matrix(rows["vector"].combine_chunks())
-        norms = np.linalg.norm(self.vectors, axis=1)
-        self.shortest, self.longest = norms.min(), norms.max()
-        trees = _entries(rows["hashes"])
-        trees |= np.arange(len(rows), dtype=np.uint64)
-        trees.sort(axis=1)
-        self.entries = trees.ravel()
-
-    def _ascend(self, own: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """From the longest matching prefix to the empty one: its length, and the rows that newly match in any tree."""
-        low = self.entries.searchsorted(own)
-        high = low.copy()
-        depth = _HASH_BITS + 1
-        while depth:
-            beside = np.minimum(self.entries[low - 1] ^ own, self.entries.take(high, mode="wrap") ^ own) >> _ROW_BITS
-            depth = max(min(depth - 1, _HASH_BITS - int(beside.min()).bit_length()), 0)
-            trees = np.flatnonzero(beside >> _HASH_BITS - depth == 0)
-            free = np.uint64((1 << _ROW_BITS + _HASH_BITS - depth) - 1)
-            first = self.entries.searchsorted(own[trees] & ~free)
-            last = self.entries.searchsorted(own[trees] | free, "right")
-            places = ranges(np.append(first, high[trees]), np.append(low[trees] - first, last - high[trees]))
-            low[trees], high[trees] = first, last
-            yield depth, (self.entries[places] & (1 << _ROW_BITS) - 1).astype(np.int32)
-
-    def _chance_to_miss(self, score: float, norm: float, depth: int, trees: int) -> float:
-        """The chance, at most, that a vector with at least this score shares a prefix of this length in no tree."""
-        lengths = norm * (self.longest if score > 0 else self.shortest)
-        cosine = min(max(score / lengths, -1.0), 1.0) if 0 < lengths < math.inf else -1.0
-        return (1 - (1 - math.acos(cosine) / math.pi) ** depth) ** trees
-
-    def search(
-        self, vector: np.ndarray, own: np.ndarray, barred: int | None, count: int, recall: float
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best vectors met, and how many were scored."""
-        seen, norm, scored = self.ids == barred, np.linalg.norm(vector), 0
-        ids, scores = np.empty(0, np.int64), np.empty(0)
-        for depth, rows in self._ascend(own):
-            rows = np.sort(rows.compress(~seen.take(rows)))
-            rows = rows[run_starts(rows)]
-            seen[rows], scored = True, scored + len(rows)
-            # Unlike a matrix product, this adds up each row in the same order, so that equal vectors tie exactly.
-            fresh = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), vector)
-            contending = fresh >= (scores[-1] if len(scores) == count else -np.inf)
-            ids, scores = np.append(ids, self.ids[rows[contending]]), np.append(scores, fresh[contending])
-            best = np.lexsort((ids, -scores))[:count]
-            ids, scores = ids[best], scores[best]
-            if len(ids) == count and self._chance_to_miss(scores[-1], norm, depth, len(own)) <= 1 - recall:
-                break
-        return ids, scores, scored
+def _housed(usable: DataFrame, layout: Layout) -> DataFrame:
+    """One vector of the right length for each id, with its `norm` and its shard in each grove, its `homes`."""
+
+    def house(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches, _BATCH_ROWS):
+            matrix = as_matrix(batch["vector"])
+            homes = pa.array(list(layout.homes(matrix)))
+            yield batch.append_column("norm", pa.array(np.linalg.norm(matrix, axis=1))).append_column("homes", homes)
+
+    fitting = usable.where(F.size("vector") == layout.dimensions).groupBy("id").agg(F.max("vector").alias("vector"))
+    return fitting.mapInArrow(house, "id bigint, vector array<double>, norm double, homes array<bigint>")
 
 
 def build_forest(
@@ -143,28 +64,53 @@ def build_forest(
     *,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    trees: int = MAX_TREES,
+    trees: int = 128,
+    shard_rows: int = 1 << 16,
+    max_groves: int = 64,
     seed: int = 0,
 ) -> Forest:
-    """Index every usable vector. Nothing is fitted.
+    """Index every usable vector, in shards of at most `shard_rows` on average. Nothing is fitted.
+
+    The more shards, the more groves it takes for neighbours to share one. A search moves each vector once per grove.
 
     Vectors that are null, zero, of another than the commonest length, or hold a null or non-finite component take no
     part, nor do rows without an id. Of the rows of one id, that with the largest vector counts. Other columns are
     ignored.
     """
-    if not 0 < trees <= MAX_TREES:
-        raise ValueError(f"There must be between 1 and {MAX_TREES} trees.")
+    if min(trees, shard_rows, max_groves) < 1:
+        raise ValueError("trees, shard_rows and max_groves must be positive.")
     usable = _usable(vectors, id_column, vector_column)
-    dimensions = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
-    hasher = Hasher(dimensions, trees, seed)
-    return Forest(*_hashed(usable, hasher), hasher)
+    size, dimensions = usable.agg(F.count("*"), F.mode(F.size("vector"), deterministic=True)).first()
+    shard_bits = (size // shard_rows).bit_length()
+    groves = min(4**shard_bits, max_groves, trees)
+    layout = Layout(dimensions or 1, shard_bits, groves, trees // groves, seed)
+    rows, norms = materialize_measured(_housed(usable, layout), {"least": "min(norm)", "greatest": "max(norm)"})
+    return Forest(rows, layout, (norms["least"] or 1.0, norms["greatest"] or 1.0))
+
+
+def _further_visits(forest: Forest, queries: DataFrame, recall: float) -> DataFrame:
+    """For the queries whose `bar` is not safe within their own shards, all others under the prefix at which it is."""
+    layout, extremes = forest.layout, forest.extremes
+
+    def safe_depths(bars: pa.Array, norms: pa.Array) -> pa.Array:
+        return pa.array(layout.safe_depths(bars.to_numpy(), norms.to_numpy(), extremes, recall))
+
+    high = queries.withColumn("depth", F.arrow_udf(safe_depths, "bigint")("bar", "norm"))
+    # Where the groves together would hand in more vectors than there are, the whole of one grove is searched instead.
+    whole = f"shiftleft(1L, int(depth)) <= {layout.groves}"
+    homes = high.where(F.col("depth") < layout.shard_bits).selectExpr(
+        "*",
+        f"shiftleft(1L, {layout.shard_bits} - if({whole}, 0, int(depth))) - 1 AS free",
+        f"explode(if({whole}, slice(homes, 1, 1), homes)) AS home",
+    )
+    visits = homes.selectExpr("id", "vector", "bar", "home", "explode(sequence(home & ~free, home | free)) AS shard")
+    return visits.where("shard != home").drop("home")
 
 
-def _dealt(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
-    """Each row in one of its own side's parts, once for each part of the other side."""
-    own_part = f"pmod(xxhash64(id), {own_parts}) AS {own}"
-    cells = rows.selectExpr("*", own_part, f"explode(sequence(0L, {other_parts - 1})) AS {other}")
-    return cells.repartition(min(4 * own_parts * other_parts, 1 << 20), "shard", "block")
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    distinct = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.max("scored").alias("scored"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return distinct.select("query_id", rank.alias("rank"), "vec_id", "score", "scored").where(F.col("rank") <= count)
 
 
 def nearest_neighbours(
@@ -176,36 +122,41 @@ def nearest_neighbours(
     vector_column: str = "embedding",
     recall: float = 0.92,
     exclude_self: bool = True,
-    shard_rows: int = 1 << 15,
-    block_rows: int = 1 << 12,
+    tile_queries: int = 1 << 12,
+    tile_vectors: int = 1 << 15,
 ) -> DataFrame:
     """Each query's `count` indexed vectors of largest inner product; each is found with probability `recall` or more.
 
     Returns `query_id`, `rank` from 1, `vec_id`, the exact `score` in double precision, and the number of vectors that
-    were `scored` in that neighbour's shard. Ties go to the smaller id. With `exclude_self`, the vector with a query's
-    own id is no candidate. If there are fewer candidates than `count`, all are returned.
+    were `scored` in that neighbour's tile. Ties go to the smaller id. With `exclude_self`, the vector with a query's
+    own id is no candidate. If there are fewer candidates than `count`, all are returned. A `recall` of 1 compares all
+    pairs, which gives the truth to measure against. A task holds a byte for each pair of its tile.
 
     Queries are usable by the same rules as indexed vectors. An empty index or query table gives no rows.
     """
-    if not 0 < shard_rows <= 1 << _ROW_BITS - 1:
-        raise ValueError(f"shard_rows must lie between 1 and {1 << _ROW_BITS - 1}.")
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "scored": pa.int64()})
-
-    def search(indexed: pa.Table, asking: pa.Table) -> pa.Table:
-        if not len(indexed) or not len(asking):
-            return schema.empty_table()
-        shard, query_ids = _Shard(indexed), asking["id"].to_numpy()
-        asked = zip(query_ids, _matrix(asking["vector"].combine_chunks()), _entries(asking["hashes"]).T.copy())
-        found = [shard.search(vector, own, id_ if exclude_self else None, count, recall) for id_, vector, own in asked]
-        ids, scores, scored = zip(*found)
-        sizes = list(map(len, ids))
-        columns = query_ids.repeat(sizes), np.concatenate(ids), np.concatenate(scores), np.repeat(scored, sizes)
-        return pa.table(list(columns), schema)
-
-    asking, asked = _hashed(_usable(queries, id_column, vector_column), forest.hasher)
-    shards, blocks = forest.size // shard_rows + 1, asked // block_rows + 1
-    indexed = _dealt(forest.rows, "shard", shards, "block", blocks).groupBy("shard", "block")
-    visiting = _dealt(asking, "block", blocks, "shard", shards).groupBy("shard", "block")
-    met = indexed.cogroup(visiting).applyInArrow(search, "query_id bigint, vec_id bigint, score double, scored bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return met.select("query_id", rank.alias("rank"), "vec_id", "score", "scored").where(F.col("rank") <= count)
+    layout = forest.layout
+    # Of equal vectors, no more than those with the lowest ids can ever be returned.
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
+    members = materialize(forest.rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1))
+    members = members.selectExpr("id", "vector", "explode(homes) AS shard")
+
+    def met(visits: DataFrame, at_home: bool) -> DataFrame:
+        def search_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            if not len(visitors) or not len(residents):
+                return _FOUND.empty_table()
+            search = Search(visitors, residents, count, exclude_self)
+            if at_home:
+                search.ascend(layout, residents["shard"][0].as_py(), recall)
+            else:
+                search.meet_everything(np.arange(len(visitors)))
+            return search.results()
+
+        tiles = in_tiles(visits, members, "shard", tile_queries, tile_vectors)
+        return tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double, scored bigint")
+
+    asking = materialize(_housed(_usable(queries, id_column, vector_column), layout))
+    home_visits = asking.selectExpr("id", "vector", "double('-inf') AS bar", "explode(homes) AS shard")
+    found = materialize(_best(met(home_visits, at_home=True), count))
+    bars = found.where(F.col("rank") == count).selectExpr("query_id AS id", "score AS bar")
+    visits = materialize(_further_visits(forest, asking.join(bars, "id", "left").fillna({"bar": -np.inf}), recall))
+    return found if visits.isEmpty() else _best(found.drop("rank").union(met(visits, at_home=False)), count)

@@ -35,12 +35,24 @@ def test_clustered_vectors_of_uneven_length_are_found_by_scoring_few(spark):
     matrix *= chance.uniform(0.9, 1.1, (3000, 1)) / np.linalg.norm(matrix, axis=1, keepdims=True)
     vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
     queries = vectors.where("vec_id % 30 = 0")
-    found = rows_of(nearest_neighbours(build_forest(vectors), queries, 5, shard_rows=2000, block_rows=40))
+    found = rows_of(nearest_neighbours(build_forest(vectors), queries, 5, tile_queries=40, tile_vectors=2000))
     assert len(found) == 500
     assert recall([row[:4] for row in found], matrix, 5) >= 0.9
     assert np.mean([scored for *_, scored in found]) < 100
 
 
+@pytest.mark.parametrize(("noise", "wanted"), [(0.3, 0.92), (30, 0.92), (30, 1)], ids=["clustered", "random", "exact"])
+def test_queries_leave_their_own_shards_as_far_as_the_recall_needs(spark, noise, wanted):
+    chance = np.random.default_rng(1)
+    matrix = chance.normal(size=(100, 24)).repeat(20, axis=0) + noise * chance.normal(size=(2000, 24))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
+    forest = build_forest(vectors, shard_rows=20, max_groves=8)
+    found = rows_of(nearest_neighbours(forest, vectors.where("vec_id % 20 = 0"), 5, recall=wanted), *RESULT)
+    assert forest.layout.shard_bits == 7 and len(found) == 500
+    assert recall(found, matrix, 5) >= wanted
+
+
 def test_odd_rows_ties_and_few_candidates(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [2.0, 1.0]), (3, [2.0, 1.0]), (2, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
@@ -52,5 +64,5 @@ def test_odd_rows_ties_and_few_candidates(spark):
 
 def test_of_many_copies_the_smallest_ids_are_nearest(spark):
     vectors = spark.range(500).selectExpr("id AS vec_id", "array(0.1d, 0.7d, -0.3d) AS embedding")
-    found = nearest_neighbours(build_forest(vectors, trees=3), vectors.where("vec_id = 1"), 3, shard_rows=200)
+    found = nearest_neighbours(build_forest(vectors, trees=3), vectors.where("vec_id = 1"), 3, tile_vectors=2)
     assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
