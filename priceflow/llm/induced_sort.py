@@ -10,9 +10,12 @@ ones in a descending scan. The valleys are sorted by naming the strings between
 names, recursively. Each suffix descends from the next valley to its right, so where only some suffixes are wanted,
 only their valleys are sorted and seeded.
 
+A suffix's *bucket* is given by its first symbol, its direction, and how often that symbol repeats. So the suffixes of
+a run all have different buckets, and are induced together by the suffix that follows the run.
+
 Suffixes travel as tuples of position and common prefix with the tuple before, packed into 64 bits. Tuples pass
 through queues and tapes on disk; the text and the per-symbol tables are mapped files. A task's own memory is a few
-blocks for each level of recursion, whatever the shard's size.
+blocks for each level of recursion and its longest run, whatever the shard's size.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +23,7 @@ from itertools import chain
 
 import numpy as np
 
-from priceflow.llm.arrays import run_starts
+from priceflow.llm.arrays import ranges, run_starts
 from priceflow.llm.spill import BucketQueue, Tape, Workspace
 
 _PREFIX_BITS = 16
@@ -45,8 +48,8 @@ def _range_minima(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np
 class _PrefixInducer:
     """Gives each induced suffix its common prefix with the one that entered its bucket before it.
 
-    That is one more than the least value scanned between the two suffixes that induced them. Of earlier batches, only
-    values below all later ones can be that minimum, and the limit bounds their number.
+    That is their run, plus the least value scanned between the two suffixes that induced them. Of earlier batches,
+    only values below all later ones can be that minimum, and the limit bounds their number.
     """
 
     def __init__(self, buckets: int, limit: int, space: Workspace):
@@ -54,7 +57,7 @@ class _PrefixInducer:
         self._last_push = space.zeros(buckets)
         self._times, self._values = np.empty(0, np.int64), np.empty(0, np.uint16)
 
-    def induce(self, scanned: np.ndarray, buckets: np.ndarray, inducers: np.ndarray) -> np.ndarray:
+    def induce(self, scanned: np.ndarray, buckets: np.ndarray, inducers: np.ndarray, runs: np.ndarray) -> np.ndarray:
         """`scanned` holds a batch's own prefixes, and `inducers` the places in it that push into `buckets`."""
         values = np.concatenate((self._values, scanned.astype(np.uint16)))
         common = np.empty(0, np.uint16)
@@ -65,7 +68,7 @@ class _PrefixInducer:
             right = inducers + len(self._values)
             left = np.concatenate(([0], right[:-1] + 1))
             left[first] = self._times.searchsorted(earlier, "right")
-            common = np.minimum(_range_minima(values, left, right) + 1, self._limit)
+            common = np.minimum(_range_minima(values, left, right) + runs, self._limit)
             common[first[earlier == 0]] = 0
             self._last_push[used] = self._clock + inducers[np.concatenate((first[1:], [0])) - 1]
         floor = np.minimum.accumulate(values[::-1])[::-1]
@@ -80,23 +83,41 @@ class _Level:
     """One text of the recursion. Its symbols run from 1 to `alphabet`, and a 0 follows the last."""
 
     def __init__(self, text: np.ndarray, alphabet: int, space: Workspace):
-        self.text, self.alphabet, self.space, self.length = text, alphabet, space, len(text) - 1
-        # A suffix's bucket is twice its first symbol, plus one if it rises. Buckets sort like their suffixes.
-        self.buckets = space.zeros(len(text), np.min_scalar_type(2 * alphabet + 1))
-        for block in reversed(space.blocks(self.length)):
-            here, after = text[block].astype(self.buckets.dtype), text[block.start + 1 : block.stop + 1]
-            rising = np.append(here < after, bool(self.buckets[block.stop] & 1))
-            deciding = np.where(here != after, np.arange(len(here)), len(here))
-            self.buckets[block] = 2 * here + rising[np.minimum.accumulate(deciding[::-1])[::-1]]
-
+        self.text, self.space, self.length = text, space, len(text) - 1
+        self.rising, self.repeats = self._directions()
+        self.run_before, longest_runs = space.zeros(len(text), self.repeats.dtype), space.zeros(alphabet + 1)
         valleys = Tape(space)
         for block in space.blocks(self.length):
-            rising = self.buckets[block.start : block.stop + 1] & 1
-            valleys.write(np.flatnonzero(rising[1:] > rising[:-1]) + (block.start + 1))
+            starts = np.flatnonzero(np.diff(text[block], prepend=text[block.start - 1]) != 0) + block.start
+            lengths = self.repeats[starts].astype(np.int64)
+            self.run_before[starts + lengths] = lengths
+            np.maximum.at(longest_runs, text[starts], lengths)
+            valleys.write(self._valleys_among(starts))
         # The empty suffix ends the list, since it induces the suffixes after the last valley.
         valleys.write([self.length])
         self.valleys = valleys.finish()
 
+        # A symbol's falling suffixes sort by growing runs, and then its rising ones by shrinking runs.
+        ends = np.cumsum(longest_runs, out=longest_runs)
+        self.bucket_count = 2 * int(ends[-1])
+        self.buckets = space.zeros(len(text), np.min_scalar_type(self.bucket_count))
+        for block in space.blocks(self.length):
+            rising, repeats = self.rising[block], self.repeats[block].astype(np.int64)
+            self.buckets[block] = 2 * ends.take(text[block] - ~rising) + np.where(rising, -repeats, repeats - 1)
+        self.buckets[-1] = self.bucket_count
+
+    def _directions(self) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each suffix rises, as the empty one is taken to, and how many equal symbols it begins with."""
+        rising, repeats = (self.space.zeros(len(self.text), kind) for kind in (bool, np.min_scalar_type(self.length)))
+        rising[-1] = True
+        for block in reversed(self.space.blocks(self.length)):
+            here, after = self.text[block], self.text[block.start + 1 : block.stop + 1]
+            places = np.arange(len(here))
+            run_ends = np.minimum.accumulate(np.where(here != after, places, len(here))[::-1])[::-1]
+            rising[block] = np.append(here < after, rising[block.stop])[run_ends]
+            repeats[block] = run_ends - places + np.where(run_ends < len(here), 1, repeats[block.stop])
+        return rising, repeats
+
     def _inducing_valleys(self, block: slice) -> np.ndarray:
         """For each position of a block, the number of the next valley to its right."""
         first, last = self.valleys.searchsorted([block.start, block.stop - 1], "right")
@@ -105,17 +126,17 @@ class _Level:
 
     def _queue_sizes(self, seeded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many tuples these valleys bring to each bucket, in the ascending and in the descending scan."""
-        ascending, descending = (self.space.zeros(2 * self.alphabet + 2) for _ in range(2))
+        ascending, descending = (self.space.zeros(self.bucket_count) for _ in range(2))
         for block in self.space.blocks(self.length):
-            np.add.at(descending, self.buckets[block].compress(seeded[self._inducing_valleys(block)]), 1)
+            reached = seeded[self._inducing_valleys(block)]
+            np.add.at(ascending, self.buckets[block].compress(reached & ~self.rising[block]), 1)
+            np.add.at(descending, self.buckets[block].compress(reached), 1)
         for block in self.space.blocks(len(self.valleys) - 1):
             np.add.at(ascending, self.buckets[self.valleys[block].compress(seeded[block])], 1)
-        ascending[::2] = descending[::2]
         return ascending, descending[::-1]
 
     def _valleys_among(self, positions: np.ndarray) -> np.ndarray:
-        turning = (self.buckets[positions] & 1) > (self.buckets[positions - 1] & 1)
-        return positions.compress(turning & (positions > 0))
+        return positions.compress(self.rising[positions] > self.rising[positions - 1])
 
     def _common_prefix(self, left: np.ndarray, right: np.ndarray, most: np.ndarray) -> np.ndarray:
         """Compare pairs of different suffixes symbol by symbol, for at most `most` symbols."""
@@ -129,38 +150,53 @@ class _Level:
             pending = pending.compress(most[pending] > matched)
         return common
 
+    def _with_runs(self, batches: Tuples, rising: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tuples, and how many suffixes each induces. Batches that would induce more than two blocks are cut up."""
+        for tuples in batches:
+            positions = tuples >> _PREFIX_BITS
+            lengths = np.multiply(self.run_before[positions], self.rising[positions - 1] == rising, dtype=np.int64)
+            if lengths.sum() <= 2 * self.space.block:
+                yield tuples, lengths
+            else:
+                cuts = run_starts(lengths.cumsum() // self.space.block)[1:]
+                yield from zip(np.split(tuples, cuts), np.split(lengths, cuts))
+
+    def _across_buckets(self, tuples: np.ndarray, last: int, limit: int) -> np.ndarray:
+        """The tuples' common prefixes. The first of a bucket shares with the one before no more than a run."""
+        scanned, common = np.concatenate(([last], tuples >> _PREFIX_BITS)), tuples & _PREFIX_MASK
+        seams = run_starts(self.buckets[scanned])[1:]
+        left, right = scanned[seams - 1], scanned[seams]
+        common[seams - 1] = np.minimum(self.repeats[left], self.repeats[right]) * (self.text[left] == self.text[right])
+        return np.minimum(common, limit)
+
     def _scan(self, seeds: Tuples, sizes: np.ndarray, descending: bool, limit: int) -> Iterator[np.ndarray]:
         """The seeds and all that they induce, in the scan's order. With a limit of 0, prefixes are left at 0."""
         queue = BucketQueue(sizes, self.space)
         prefixes = _PrefixInducer(len(sizes), limit, self.space)
-        place_bits = self.space.block.bit_length()
 
-        def by_bucket(buckets: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            keys = (len(sizes) - 1 - buckets if descending else buckets).astype(np.int64) << place_bits | places
+        def by_bucket(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            places, place_bits = np.arange(len(buckets)), len(buckets).bit_length()
+            buckets = buckets.astype(np.int64)
+            keys = (len(sizes) - 1 - buckets if descending else buckets) << place_bits | places
             keys.sort()
             return keys >> place_bits, keys & ((1 << place_bits) - 1)
 
         for tuples in seeds:
-            buckets, places = by_bucket(self.buckets[tuples >> _PREFIX_BITS], np.arange(len(tuples)))
-            queue.push(buckets, tuples[places])
+            buckets, order = by_bucket(self.buckets[tuples >> _PREFIX_BITS])
+            queue.push(buckets, tuples[order])
 
         empty_suffix = [] if descending else [np.array([self.length << _PREFIX_BITS])]
         last = self.length
-        for tuples in chain(empty_suffix, queue.drain()):
+        for tuples, lengths in self._with_runs(chain(empty_suffix, queue.drain()), descending):
             positions = tuples >> _PREFIX_BITS
-            before = self.buckets[positions - 1]
-            inducers = ((before & 1 == descending) & (before > 0)).nonzero()[0]
-            buckets, inducers = by_bucket(before[inducers], inducers)
-            induced = positions[inducers] - 1 << _PREFIX_BITS
+            preceding = ranges(positions - lengths, lengths)
+            buckets, order = by_bucket(self.buckets[preceding])
+            preceding = preceding[order]
+            induced = preceding << _PREFIX_BITS
             if limit:
-                scanned, last = np.concatenate(([last], positions)), positions[-1]
-                own = self.buckets[scanned]
-                steps = own[1:] ^ own[:-1]
-                common = (tuples & _PREFIX_MASK) * (steps == 0)
-                # Where a symbol's falling and rising suffixes meet, they share only a run of that symbol.
-                if len(seams := (steps == 1).nonzero()[0]):
-                    common[seams] = self._common_prefix(scanned[seams], positions[seams], np.full(len(seams), limit))
-                induced |= prefixes.induce(common, buckets, inducers)
+                common, last = self._across_buckets(tuples, last, limit), positions[-1]
+                inducers = np.arange(len(tuples)).repeat(lengths)[order]
+                induced |= prefixes.induce(common, buckets, inducers, positions[inducers] - preceding)
                 tuples = positions << _PREFIX_BITS | common
             queue.push(buckets, induced)
             yield tuples
@@ -178,8 +214,7 @@ class _Level:
         """The suffixes that descend from the `seeded` valleys, ascending as far as the order of those decides it."""
 
         def falling(tuples: np.ndarray) -> np.ndarray:
-            buckets = self.buckets[tuples >> _PREFIX_BITS]
-            return tuples.compress((buckets & 1 == 0) & (buckets > 0))
+            return tuples.compress(~self.rising[tuples >> _PREFIX_BITS])
 
         ascending, descending = self._queue_sizes(seeded)
         seeds = map(falling, self._reversed(self._scan(valleys, ascending, False, limit)))

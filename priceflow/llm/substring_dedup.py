@@ -147,7 +147,7 @@ def remove_repeats(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    shard_bytes: int = 1 << 23,
+    shard_bytes: int = 1 << 20,
     crowd: int = 256,
     spill_folder: str | None = None,
     block_items: int = Workspace.block,

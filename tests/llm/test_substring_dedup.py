@@ -58,15 +58,15 @@ def test_the_queue_serves_low_buckets_and_early_pushes_first(spill_folder):
 
 @settings(max_examples=500, deadline=None)
 @given(
-    unit=st.lists(st.integers(1, 4), max_size=25),
+    runs=st.lists(st.tuples(st.lists(st.integers(1, 4), max_size=5), st.sampled_from([1, 1, 2, 9])), max_size=8),
     times=st.integers(1, 5),
     flags=st.just([True]) | st.lists(st.booleans(), min_size=1, max_size=20),
     limit=st.sampled_from([1, 3, 400]),
     block=st.integers(1, 40),
     spilled=st.booleans(),
 )
-def test_suffixes_and_prefixes_equal_a_plain_sort(spill_folder, unit, times, flags, limit, block, spilled):
-    text = unit * times
+def test_suffixes_and_prefixes_equal_a_plain_sort(spill_folder, runs, times, flags, limit, block, spilled):
+    text = [symbol for unit, repeats in runs for symbol in unit * repeats] * times
     wanted, space = np.resize(flags, len(text)), Workspace(spill_folder if spilled else None, block)
     found = sorted_suffixes(np.array([*text, 0], np.uint8), 4, limit, space, wanted)
     order = sorted(np.flatnonzero(wanted), key=lambda start: text[start:])
