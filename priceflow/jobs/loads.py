@@ -14,7 +14,7 @@ from priceflow.jobs.logs import update_log
 from priceflow.operators.merge import first_absent
 from priceflow.operators.together import together
 from priceflow.sources.measures import Measures, month_measures, month_spans
-from priceflow.sources.scratch import materialize_measured
+from priceflow.sources.scratch import materialize, materialize_measured
 from priceflow.sources.store import PriceStore, Written
 from priceflow.tables import PRICE_KEY, RAW_PRICES, Table
 
@@ -74,17 +74,29 @@ def stage(checked: DataFrame, counted: str = "true") -> Staged:
     return Staged(rows, measured["row_count"], measured["failed"], month_spans(measured))
 
 
+def stored_rivals(store: PriceStore, table: Table, staged: Staged) -> DataFrame:
+    """The stored prices that may hold a staged row's key: in each month, those of the days that their source covers.
+
+    Other months are not read, and other sources and days are dropped before any shuffle by key.
+    """
+    day = F.col(table.dated_by)
+    month = F.trunc(day, "month")
+    touched = staged.rows.where(is_valid()).groupBy(F.col("source_id").alias("source"), month.alias("month"))
+    touched = materialize(touched.agg(F.min(day).alias("first"), F.max(day).alias("last")))
+    near = [F.col("source_id") == touched.source, month == touched.month, day.between(F.col("first"), F.col("last"))]
+    return store.read(table, staged.dates).join(touched, near, "left_semi")
+
+
 def insert_first_arrivals(
     store: PriceStore, staged: Staged, order: Sequence[str], batch: str = "", stream: str | None = None
 ) -> Written:
     """Store the first valid row, by `order`, of each key that has no price yet.
 
-    Stored prices are consulted only in the months that the rows touch. The `order` columns, and the name of
-    the `stream` if one is writing, stay with each price as its origin.
+    The `order` columns, and the name of the `stream` if one is writing, stay with each price as its origin.
     """
     valid = staged.rows.where(is_valid()).select(*PRICE_KEY, "price_value", "product_category", *order)
     with store.claim(RAW_PRICES):
-        new = first_absent(valid, store.read(RAW_PRICES, staged.dates), PRICE_KEY, order)
+        new = first_absent(valid, stored_rivals(store, RAW_PRICES, staged), PRICE_KEY, order)
         return store.insert(RAW_PRICES, new.withColumn("stream", F.lit(stream)) if stream else new, batch)
 
 

@@ -1,6 +1,7 @@
 """From raw prices to standardized ones: one per source, product, location and day."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -9,13 +10,13 @@ from priceflow.conversion.si_units import si_price, with_standard_unit
 from priceflow.functions.dates import Dates
 from priceflow.intake.feed import is_valid
 from priceflow.intake.matching import chosen_sources
-from priceflow.jobs.loads import Load, Staged, report_counts
+from priceflow.jobs.loads import Load, Staged, report_counts, stored_rivals
 from priceflow.jobs.logs import update_log
 from priceflow.operators.columns import require_columns
 from priceflow.operators.together import together
 from priceflow.sources.measures import month_measures, month_spans
 from priceflow.sources.scratch import materialize, materialize_measured
-from priceflow.sources.store import PriceStore
+from priceflow.sources.store import PriceStore, Written
 from priceflow.tables import PRODUCT_CONFIGS, RAW_PRICES, SERIES, SOURCES, STANDARD_PRICES, UNITS, Table
 from priceflow.views.lookups import with_config
 
@@ -99,13 +100,14 @@ def _stage(store: PriceStore, raw_prices: DataFrame) -> Staged:
 
 def _load(store: PriceStore, staged: Staged, batch: str = "") -> Load:
     skipped = staged.rows.where(~is_valid()).select("raw_data_id", *SERIES, "rejection")
-    with store.claim(STANDARD_PRICES):
-        new = new_rows(staged.rows, store.read(STANDARD_PRICES, staged.dates))
-        inserted, _ = together(
-            store.spark,
-            lambda: store.insert(STANDARD_PRICES, new, batch),
-            lambda: update_log(store, SKIPPED_RAW_PRICES, skipped, staged.rows, batch),
-        )
+
+    def insert() -> Written:
+        with store.claim(STANDARD_PRICES):
+            new = new_rows(staged.rows, stored_rivals(store, STANDARD_PRICES, staged))
+            return store.insert(STANDARD_PRICES, new, batch)
+
+    log_skipped = partial(update_log, store, SKIPPED_RAW_PRICES, skipped, staged.rows, batch)
+    inserted, _ = together(store.spark, insert, log_skipped)
     counts = report_counts(STANDARD_PRICES, staged.row_count, inserted.row_count, staged.failed)
     return Load(inserted.rows, skipped, counts)
 
@@ -121,7 +123,9 @@ def insert_standard_prices(store: PriceStore, raw_prices: DataFrame, batch: str
 
 def _pending_prices(store: PriceStore, dates: Dates | None) -> DataFrame:
     """The raw prices written since the last complete run, and all those of the series whose terms have changed."""
-    series = store.read_or_empty(STANDARDIZED_SERIES)
+    if not store.has(STANDARDIZED_SERIES):
+        return store.read(RAW_PRICES, dates)
+    series = store.read(STANDARDIZED_SERIES)
     raw_version, standard_version = series.agg(F.max("raw_version"), F.max("standard_version")).first()
     if raw_version is None or store.replaced_at(STANDARD_PRICES) > standard_version:
         return store.read(RAW_PRICES, dates)

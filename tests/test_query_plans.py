@@ -8,6 +8,7 @@ import pytest
 
 from priceflow.catalog import named_queries
 from priceflow.jobs.feed import stage_feed
+from priceflow.jobs.loads import stored_rivals
 from priceflow.operators.joins import join_lookup
 from priceflow.operators.merge import first_absent
 from priceflow.pages.prices import price_rows
@@ -76,16 +77,17 @@ def test_reading_a_span_prunes_the_other_months(make_store):
 
 
 def test_one_old_date_makes_a_load_read_just_one_more_month(make_store):
+    quotes = {f"0{month}-{day}": month * 100 + day for month in range(1, 7) for day in (10, 15, 20)}
     store = make_store(
-        raw_prices=market.series(market.ALPHA_ZINC, {f"0{month}-15": month for month in range(1, 7)}),
+        raw_prices=market.series(market.ALPHA_ZINC, quotes) + market.series(market.BETA_COPPER, quotes),
         price_feed=[market.scraped(month, "Zinc", "1", f"2025-0{month}-15") for month in (1, 6)],
     )
     store.compact(RAW_PRICES)
     # The months in between are corrupted on purpose, so that reading them would fail.
     for path in Path(store.root).glob("raw_data/**/month=2025-0[2-5]-01/*.parquet"):
         path.write_bytes(b"unreadable")
-    consulted = store.read(RAW_PRICES, stage_feed(store, store.read(PRICE_FEED)).dates)
-    assert rows_of(consulted, "price_value") == [(1,), (6,)]
+    consulted = stored_rivals(store, RAW_PRICES, stage_feed(store, store.read(PRICE_FEED)))
+    assert rows_of(consulted, "price_value") == [(115,), (615,)]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         store.read(RAW_PRICES).collect()
 
