@@ -1,5 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,14 +18,16 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session that has none is given a temporary one."""
+    """The session's checkpoint folder. Only a local session that has none gets a temporary one, until Python ends."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="priceflow-"))
+    made = tempfile.mkdtemp(prefix="priceflow-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 
