@@ -2,17 +2,22 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 rows of their input, with all its columns, whatever those are named. In every stage a null text counts as empty, and
-an empty table stays empty.
+an empty table stays empty. A row without an id is never taken for a copy.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from priceflow.llm import queries
 from priceflow.llm.exact_dedup import drop_exact_duplicates
 from priceflow.llm.mixing import repeat_documents, word_count
+from priceflow.llm.packing import assemble_sequences
 from priceflow.llm.simhash import drop_near_duplicates
 from priceflow.llm.toxicity import drop_toxic
-from priceflow.sources.scratch import materialize
+from priceflow.session import build_session
+from priceflow.sources.scratch import materialize, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,12 +26,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A to Z, keep one row with the largest id. Rows without an id go."""
+    """Of texts that are equal but for the case of A to Z, keep one row with the largest id."""
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies by SimHash, keep one row with the smallest id. Rows without an id go."""
+    """Of each group of near copies by SimHash, keep one row with the smallest id."""
     return drop_near_duplicates(docs, shingle_words=queries.SHINGLE_WORDS, radius=queries.SIMHASH_RADIUS)
 
 
@@ -55,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder to write the sequences to as Parquet")
+    options, spark = parser.parse_args(arguments), build_session()
+    with scratch_scope(spark):
+        assemble_sequences(run(spark, options.data_dir), queries.SEQUENCE_TOKENS).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -88,7 +88,8 @@ def _unlike_their_leader(claims: DataFrame, chunks: DataFrame, fold_case: bool)
     claimed = chunks.join(claims.where("members > 1").select(*KEY, "leader", lanes), KEY)
     parts = materialize(claimed.select(*KEY, "leader", "lanes", "offset", body.alias("body")))
     leads = F.struct(*KEY) == F.col("leader")
-    expected = parts.where(leads).selectExpr("leader", "offset", "explode(sequence(0, lanes - 1)) lane", "body expected")
+    every_lane = "explode(sequence(0, lanes - 1)) AS lane"
+    expected = parts.where(leads).selectExpr("leader", "offset", every_lane, "body AS expected")
     found = parts.where(~leads).withColumn("lane", F.pmod(F.xxhash64("doc_id"), "lanes"))
     return found.join(expected, ["leader", "offset", "lane"]).where("body != expected").select(KEY).distinct()
 
@@ -134,6 +135,6 @@ def exact_duplicates(
 def drop_exact_duplicates(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options
 ) -> DataFrame:
-    """One row, with all its columns, of each document that `exact_duplicates` keeps."""
+    """One row, with all its columns, of each document that `exact_duplicates` keeps. Rows without an id all stay."""
     groups = exact_duplicates(docs, id_column=id_column, text_column=text_column, **options)
     return keep_documents(docs, groups.where("kept"), id_column, text_column)

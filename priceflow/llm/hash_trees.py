@@ -28,7 +28,7 @@ def _slices(rows: int, columns: int) -> list[slice]:
 
 @dataclass(frozen=True)
 class Layout:
-    """A hash string begins with `shard_bits` that the `trees` of one of the `groves` share, and goes on with its own."""
+    """A hash string begins with `shard_bits` that all `trees` of its grove share, and goes on with bits of its own."""
 
     dimensions: int
     shard_bits: int
@@ -52,7 +52,9 @@ class Layout:
         """For each tree of the shard's grove, the rest of each vector's string."""
         return self._strings(vectors, 1 + (shard >> self.shard_bits), self.trees).T.copy()
 
-    def safe_depths(self, bars: np.ndarray, norms: np.ndarray, extremes: tuple[float, float], recall: float) -> np.ndarray:
+    def safe_depths(
+        self, bars: np.ndarray, norms: np.ndarray, extremes: tuple[float, float], recall: float
+    ) -> np.ndarray:
         """For each query, the longest prefix that a vector which reaches its bar shares in some tree, with `recall`.
 
         `extremes` are the least and greatest norm of such a vector, which bound its angle to the query.

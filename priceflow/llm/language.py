@@ -106,7 +106,8 @@ def fit_languages(
     for row in weights:
         smoothed = row[seen].astype(np.float64) + smoothing
         row[seen] = np.log(smoothed / smoothed.sum())
-    return LanguageModel(tuple(labels[each] for each in taught), np.log(documents / documents.sum()), weights, max_order)
+    languages = tuple(labels[number] for number in taught)
+    return LanguageModel(languages, np.log(documents / documents.sum()), weights, max_order)
 
 
 def _predict(model: LanguageModel, texts: list[str]) -> list[tuple[str, float]]:

@@ -89,7 +89,8 @@ def _ranked(pieces: DataFrame, histogram: Counter[int], capacity: int) -> DataFr
     wanted = _SLICES_PER_PARTITION * shuffle_partitions(pieces)
     by_length = (wanted * histogram[length] // max(histogram.total(), 1) + 1 for length in range(capacity + 1))
     sliced = pieces.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "start", "ids_crc32"), 32))
-    sliced = sliced.withColumn("slice", F.expr(f"shiftright(draw * array({', '.join(map(str, by_length))})[length], 32)"))
+    own_slices = f"array({', '.join(map(str, by_length))})[length]"
+    sliced = sliced.withColumn("slice", F.expr(f"shiftright(draw * {own_slices}, 32)"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
     slices = sliced.groupBy("length", "slice").count().select("length", "slice", before.alias("before"))
     within = Window.partitionBy("length", "slice").orderBy("draw", "doc_id", "start", "ids_crc32", "doc_tokens")

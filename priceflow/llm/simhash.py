@@ -172,6 +172,6 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options
 ) -> DataFrame:
-    """One row, with all its columns, of each group that `near_duplicates` finds: that with the smallest id."""
+    """Of each group of `near_duplicates`, the whole row with the smallest id. Rows without an id all stay."""
     groups = near_duplicates(docs, id_column=id_column, text_column=text_column, **options)
     return keep_documents(docs, groups.where("kept"), id_column, text_column)

@@ -29,9 +29,10 @@ def keyed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row of `docs`, with all its columns, for each `KEY` in `keys`."""
+    """One row of `docs`, with all its columns, for each `KEY` in `keys`; and all rows without an id."""
     rows = docs.select(*key_columns(id_column, text_column), F.struct("*").alias("row"))
-    return rows.join(keys.select(KEY), KEY, "left_semi").dropDuplicates(KEY).select("row.*")
+    kept = rows.dropna(subset=["doc_id"]).join(keys.select(KEY), KEY, "left_semi").dropDuplicates(KEY)
+    return kept.select("row.*").union(docs.where(F.isnull(id_column)))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -97,7 +97,8 @@ def judge_urls(
     trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
 
     def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        found = [longest_match(trie.value, *url) or (None, default) for url in zip(hosts.to_pylist(), paths.to_pylist())]
+        urls = zip(hosts.to_pylist(), paths.to_pylist())
+        found = [longest_match(trie.value, *url) or (None, default) for url in urls]
         return pa.array(found, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
 
     host, path = host_and_path(url_column)

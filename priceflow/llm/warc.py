@@ -37,6 +37,7 @@ SUFFIX = ".warc.zst"
 _BATCH_BYTES = 1 << 22
 _DICTIONARY_BYTES = 1 << 15
 _SAMPLES, _SAMPLE_BYTES = 128, 1 << 13
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNFIT_FOR_HEADERS = re.compile(r"[\x00-\x20\x7f]")
 _RECORD_SCHEMA = pa.schema(
@@ -82,7 +83,7 @@ def _page_record(page: dict, date: str) -> bytes:
         "WARC-Payload-Digest": labelled_digest(page["body"]),
         "Content-Type": "application/http;msgtype=response",
     }
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(page["body"])
+    head = _HTTP_HEAD % len(page["body"])
     if not page["original"]:
         return format_record(fields, head + page["body"])
     revisit = {

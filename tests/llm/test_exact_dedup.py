@@ -44,7 +44,7 @@ def test_odd_rows(spark):
     ]
     kept = drop_exact_duplicates(docs, fold_case=False)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "kept") == [(doc_id, "my kept") for doc_id in (2, 3, 4, 5, 6, 7, 7, 8, 9, 10)]
+    assert rows_of(kept, "doc_id", "kept") == [(doc_id, "my kept") for doc_id in (2, 3, 4, 5, 6, 7, 7, 8, 9, 10, None)]
 
 
 def test_the_sample_corpus_equals_its_sql(spark):

@@ -34,7 +34,8 @@ def test_scores_are_those_of_naive_bayes_without_hashing(spark):
 
 def test_odd_rows_and_whole_texts(spark):
     training = [(prose(1, 300, syllables), lang) for lang, syllables in SYLLABLES.items()]
-    model = fit_languages(with_clashing_columns(spark.createDataFrame([*training, (None, "zz"), ("a", None)], LABELLED)))
+    training += [(None, "zz"), ("a", None)]
+    model = fit_languages(with_clashing_columns(spark.createDataFrame(training, LABELLED)))
     mostly_later = f"{prose(2, 30_000, SYLLABLES['xx'])} {prose(3, 200_000, SYLLABLES['yy'])}"
     rows = [(1, None), (2, ""), (3, "12 + 3!"), (4, "KALO"), (4, "KALO"), (5, mostly_later), (None, "ßeüb")]
     found = identify_languages(with_clashing_columns(documents(spark, rows)), model)

@@ -29,7 +29,8 @@ def test_the_excess_of_full_sources_is_shared_again(spark, share, targets):
 
 
 def test_documents_get_the_whole_rate_and_a_draw_for_the_fraction(spark):
-    docs, plan = spark.range(20_000).selectExpr("id AS doc_id", "'a' AS source"), spark.createDataFrame([("a", 2.3)], PLAN)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'a' AS source")
+    plan = spark.createDataFrame([("a", 2.3)], PLAN)
     emitted = rows_of(repeat_documents(docs, plan, copy_column="copy"), "doc_id", "copy")
     assert Counter(copy for _, copy in emitted) == {0: 20_000, 1: 20_000, 2: pytest.approx(6000, rel=0.05)}
     assert rows_of(repeat_documents(docs.repartition(3), plan, copy_column="copy"), "doc_id", "copy") == emitted

@@ -6,7 +6,7 @@ import corpus_pipeline
 from priceflow.llm import queries
 from priceflow.sources.scratch import materialize
 from tests.llm.corpus import prose, with_clashing_columns, write_tables
-from tests.llm.test_packing import PIECE, check_packing
+from tests.llm.test_packing import PIECE, check_packing, token_ids
 from tests.support import rows_of
 
 COLUMNS = {
@@ -52,7 +52,17 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
         kept.append(Counter(doc_id for (doc_id,) in rows_of(docs, "doc_id")))
     clean, distinct, unlike, mixed = kept
     assert Counter(row[0] for row in rows) - clean == Counter(toxic)
-    assert clean - distinct == Counter([1, 2, 201, None])
+    assert clean - distinct == Counter([1, 2, 201])
     assert distinct - unlike == Counter([204])
-    assert mixed.keys() <= unlike.keys() and all(mixed[doc_id] == 2 for doc_id in unlike if doc_id <= 200)
+    assert mixed.keys() <= unlike.keys() and all(mixed[doc_id] == 2 for doc_id in unlike if doc_id in range(201))
     check_packing(rows_of(pack(spark, docs, data_dir), *PIECE), rows_of(docs, "doc_id", "text"), 1024)
+
+
+def test_the_command_writes_padded_sequences(spark, tmp_path):
+    # Two sources of equal size are taken twice and once.
+    texts = {"a": prose(1, 700), "b": prose(2, 700)}
+    data_dir = write_tables(tmp_path, documents=[(ord(source), text, None, source) for source, text in texts.items()])
+    corpus_pipeline.main([data_dir, str(tmp_path / "sequences")])
+    tokens, widths = zip(*rows_of(spark.read.parquet(str(tmp_path / "sequences")), "tokens", "length(ids) / 4"))
+    assert sum(tokens) == 2 * len(token_ids(texts["a"])) + len(token_ids(texts["b"]))
+    assert set(widths) == {1024}

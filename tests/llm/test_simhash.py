@@ -45,7 +45,8 @@ def clustered_fingerprints() -> list[int]:
 def test_a_tree_finds_what_a_scan_does(radius):
     values = np.array(clustered_fingerprints())
     nodes, edges = build_tree(values)
-    found = [pair for asking, met in search_tree(nodes, edges, values, radius) for pair in zip(values[asking], nodes[met])]
+    levels = search_tree(nodes, edges, values, radius)
+    found = [pair for asking, met in levels for pair in zip(values[asking], nodes[met])]
     near = [(left, right) for left in values.tolist() for right in values.tolist() if bits_apart(left, right) <= radius]
     assert sorted(found) == sorted(near)
 
@@ -69,7 +70,7 @@ def test_odd_rows(spark):
     assert [component for *_, component in found] == [1, 1, 1, 4, 5, 5, 7, 8, 8, 10, 10]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id") == [(1,), (4,), (5,), (7,), (8,), (10,)]
+    assert rows_of(kept, "doc_id") == [(1,), (4,), (5,), (7,), (8,), (10,), (None,)]
 
 
 def test_the_sample_corpus_equals_brute_force(spark):

@@ -9,7 +9,14 @@ from pyspark.errors import PythonException
 
 from priceflow.llm.queries import archived_pages
 from priceflow.llm.warc import list_archives, page_id_of, read_archives, write_archives
-from priceflow.llm.warc_format import FrameReader, WarcError, archive_frames, format_record, parse_record, train_dictionary
+from priceflow.llm.warc_format import (
+    FrameReader,
+    WarcError,
+    archive_frames,
+    format_record,
+    parse_record,
+    train_dictionary,
+)
 from tests.llm.corpus import prose, read_rows, with_clashing_columns, write_tables
 from tests.support import rows_of, sample_folder
 
@@ -71,10 +78,12 @@ def test_faults_fail_the_job_or_are_reported(spark, tmp_path):
 
 
 def test_odd_pages_come_back_whole_from_rolled_archives(spark, tmp_path):
-    rows = [(1, None, None), (2, "a b\r\nWARC-Type: x", ""), (-3, "é", "\r\n\r\nWARC/1.1\r\n"), (4, "", prose(1, 400_000))]
+    rows = [(1, None, None), (2, "a b\r\nWARC-Type: x", ""), (-3, "é", "\r\n\r\nWARC/1.1\r\n")]
+    rows += [(4, "", prose(1, 400_000))]
     rows += [(5, "u", "copy"), (5, "u", "copy"), (6, "v", "copy"), (6, "v", "copy"), (6, "w", "other")]
     pages = spark.createDataFrame([*rows, (None, "u", "x")], "page_id bigint, url string, html string")
-    archives = write_archives(with_clashing_columns(pages), str(tmp_path / "my out"), revisit_min_bytes=1, archive_bytes=1)
+    folder = str(tmp_path / "my out")
+    archives = write_archives(with_clashing_columns(pages), folder, revisit_min_bytes=1, archive_bytes=1)
     assert rows_of(archives, "records") == [(1,)] * len(rows)
     records = read_archives(archives).withColumns({"page_id": page_id_of("record_id"), "to": page_id_of("refers_to")})
     assert rows_of(records, "page_id", "target_uri", "string(payload)", "to") == [
@@ -87,7 +96,7 @@ def test_odd_pages_come_back_whole_from_rolled_archives(spark, tmp_path):
         (6, "w", "other", None),
     ]
     with pytest.raises(FileExistsError):
-        write_archives(pages, str(tmp_path / "my out"))
+        write_archives(pages, folder)
 
 
 def test_the_sample_pages_and_their_copies_make_a_round_trip(spark, tmp_path):
@@ -95,7 +104,7 @@ def test_the_sample_pages_and_their_copies_make_a_round_trip(spark, tmp_path):
     htmls += [None, "", *[htmls[7]] * 120]
     data_dir = write_tables(tmp_path, pages=[(page_id, "u", html) for page_id, html in enumerate(htmls)])
     firsts = [[each or "" for each in htmls].index(html or "") for html in htmls]
+    kinds = [("revisit", first) if first < page_id else ("response", None) for page_id, first in enumerate(firsts)]
     assert rows_of(archived_pages(spark, data_dir)) == [
-        (page_id, len((html or "").encode()), sha1(html), *(("revisit", first) if first < page_id else ("response", None)))
-        for page_id, (html, first) in enumerate(zip(htmls, firsts))
+        (page_id, len((html or "").encode()), sha1(html), *kinds[page_id]) for page_id, html in enumerate(htmls)
     ]
