@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from priceflow.conversion import dollars
 from priceflow.conversion.rates import monthly_summary, with_codes
 from priceflow.intake.sheet import read_cells
-from priceflow.jobs import backfill, daily, extract, feed, publish, rates, rebuild, scrape, sheet, standardize, warehouse
+from priceflow.jobs import backfill, daily, extract, feed, publish, rates, rebuild, sheet, standardize, warehouse
 from priceflow.jobs.fetch import replay_pages
+from priceflow.jobs.scrape import scrape_sites
 from priceflow.pages.rates import RATE_HEADERS
 from priceflow.settings import RUN_DATE
 from priceflow.sources.scratch import materialize
@@ -42,7 +43,7 @@ def multi_site_scrape(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     """The raw prices that scraping all sites by their own settings adds, when they answer as was recorded."""
     store = PriceStore.trial(spark, data_dir)
     replay = partial(replay_pages, recordings=store.read(RECORDED_RESPONSES))
-    inserted = scrape.scrape_sites(store, run_date, store.read(SITE_SETTINGS), replay).load.inserted
+    inserted = scrape_sites(store, run_date, store.read(SITE_SETTINGS), replay).load.inserted
     return inserted.select(*PRICE_KEY, "price_value", "product_category")
 
 

@@ -32,8 +32,9 @@ def _required_headers(pages: DataFrame, layout: TableLayout) -> Column:
 def _parse(pages: DataFrame, layout: TableLayout) -> DataFrame:
     """Price pages with their tables, the `price_label` that heads their own day's column, and a `status`."""
     own_day = F.filter("page_headers", lambda header: label_month_day(header) == month_day(F.col("page_date")))
+    needed = pages.select(*_PAGE, "page_date", "page_kind", "html", _required_headers(pages, layout))
     return (
-        with_data_tables(pages.select(*_PAGE, "page_date", "page_kind", "html", _required_headers(pages, layout)), layout)
+        with_data_tables(needed, layout)
         .withColumn("price_label", F.when(~F.col("ragged"), F.get(own_day, 0)))
         .withColumn("lacking_headers", F.array_except("required_headers", "page_headers"))
         .withColumn("status", F.expr(_STATUS))

@@ -80,7 +80,8 @@ def get_page(request: Mapping[str, Any]) -> Response:
     """The transport for requests with a `url`, and optionally a `method`, `request_headers` and `form_fields`."""
 
     def pairs(setting: str) -> list[tuple[str, str]]:
-        return [(field["name"], field["value"] or "") for field in request.get(setting) or () if field and field["name"]]
+        fields = request.get(setting) or ()
+        return [(field["name"], field["value"] or "") for field in fields if field and field["name"]]
 
     form = urlencode(pairs("form_fields")).encode() if request.get("method") == "POST" else None
     return send(request["url"], dict(pairs("request_headers")), form)

@@ -75,7 +75,8 @@ def test_a_price_is_restated_for_one_expected_unit(ask):
 
 def test_the_rate_summary_takes_landed_revisions_and_keeps_a_pair_from_its_inverse(ask):
     rates = [*euro_rates({"05-01": 0.5, "05-02": 9.0, "05-31": 0.0}), rate(4, "2025-05-01", EUR, USD, 2.0)]
-    summary = ask(jobs.monthly_rate_summary, exchange_rates=rates, landed_pages=euro_page({"2 May": "0.75", "1 June": "1"}))
+    pages = euro_page({"2 May": "0.75", "1 June": "1"})
+    summary = ask(jobs.monthly_rate_summary, exchange_rates=rates, landed_pages=pages)
     assert [(source, target, month.month, *values) for source, target, month, *values in summary] == [
         ("EUR", "USD", 5, 1, 2, 2, 2, 2, 2),
         ("USD", "EUR", 5, 2, 0.5, 0.75, 0.625, 0.5, 0.75),

@@ -6,6 +6,7 @@ import statistics
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from priceflow.operators import columns, merge
@@ -15,6 +16,7 @@ from priceflow.operators.joins import join_lookup
 from priceflow.operators.median import range_and_median
 from priceflow.operators.neighbours import nearest_neighbours
 from priceflow.operators.ordering import with_neighbours
+from priceflow.operators.tiles import in_tiles
 from priceflow.operators.together import together
 from tests import brute_force
 from tests.support import rows_of
@@ -108,6 +110,16 @@ def test_no_close_match_is_missed_however_crowded_the_buckets(spark, max_bucket_
     assert rows_of(found) == sorted(expected)
 
 
+def test_all_pairs_of_a_key_meet_once_in_small_tiles(spark):
+    def measure(left: pa.Table, right: pa.Table) -> pa.Table:
+        return pa.table({"pairs": [len(left) * len(right)]})
+
+    keys = skewed_groups(900)
+    rows = spark.createDataFrame(list(enumerate(keys)), ["id", "key"])
+    pairs = [count for (count,) in rows_of(in_tiles(rows, rows, "key", 50, 30).applyInArrow(measure, "pairs bigint"))]
+    assert sum(pairs) == sum(map(keys.count, keys)) and max(pairs) < 2 * 50 * 30
+
+
 def check_nearest_neighbours(spark, points: np.ndarray, **options) -> None:
     points = points / np.linalg.norm(points, axis=1, keepdims=True)
     vectors = [(ix, list(range(len(point))), point.tolist()) for ix, point in enumerate(points)]

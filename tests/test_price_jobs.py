@@ -123,7 +123,8 @@ def test_standardizing_looks_only_at_new_prices_and_at_series_whose_config_chang
 def test_a_day_is_no_longer_missing_once_its_page_has_landed(spark, make_daily_store):
     store = make_daily_store()
     extract.extract_prices(store, RUN_DATE)
-    store.insert(LANDED_PAGES, frame_of(spark, LANDED_PAGES, [price_page(0, "2025-06-30", ("Copper", "3"), source=BETA)]))
+    late_page = price_page(0, "2025-06-30", ("Copper", "3"), source=BETA)
+    store.insert(LANDED_PAGES, frame_of(spark, LANDED_PAGES, [late_page]))
     extract.extract_prices(store, RUN_DATE, "beta")
     assert rows_of(store.read(extract.MISSING_DAYS), "source_id", "day(request_date)") == [(ALPHA, 29), (BETA, 28)]
 
@@ -217,7 +218,7 @@ def test_a_feed_load_keeps_rejected_text_and_inserts_nothing_the_second_time(mak
 
 
 def test_columns_named_as_on_the_page_stand_in_for_absent_null_and_empty_values(make_store):
-    store = make_store(price_feed=[scraped(day, "Zinc", text, None) for day, text in enumerate(["1", "", None], start=1)])
+    store = make_store(price_feed=[scraped(day, "Zinc", text, None) for day, text in [(1, "1"), (2, ""), (3, None)]])
     rows = store.read(PRICE_FEED).drop("price_date").selectExpr("*", "'7' AS Price", "'2025-06-0' || seq AS Date")
     load, _ = feed.load_feed(store, rows)
     assert rows_of(load.inserted, "day(price_date)", "price_value") == [(1, 1), (2, 7), (3, 7)]

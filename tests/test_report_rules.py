@@ -45,10 +45,10 @@ def test_a_layout_drifts_by_the_case_of_a_header_but_not_by_its_dates(ask):
 
 
 def test_a_config_is_checked_against_the_last_reply_that_names_its_product(ask):
-    usual = ("kg", "GBP")
+    usual, earlier = ("kg", "GBP"), "2025-06-01 06:00:00"
     landed = [
         market.price_page(1, "2025-06-02", unit_reply=market.reply(usual, COPPER=(" Tonne", "EUR"), Tin=usual)),
-        market.price_page(2, "2025-06-01", unit_reply=market.reply(usual, Copper=usual), fetched_at="2025-06-01 06:00:00"),
+        market.price_page(2, "2025-06-01", unit_reply=market.reply(usual, Copper=usual), fetched_at=earlier),
         market.price_page(3, "2025-06-03", unit_reply=market.reply(usual)),
     ]
     checked = ask(remarks.reply_config_check, landed_pages=landed)
@@ -59,12 +59,13 @@ def test_remarks_enter_their_prompt_literally(ask):
     texts = ["\xa0{{schema}} $1 \\ \"t\"\n", " ", None]
     landed = [market.page(number, "price", None, remarks=text) for number, text in enumerate(texts)]
     start = 'Answer in JSON like {"default":{"weight":"","price":""},"commodities":{}} Input: '
-    assert ask(remarks.remark_prompts, landed_pages=landed) == [(0, start + '"{{schema}} $1 \\ "t""'), (1, start + '""')]
+    prompts = ask(remarks.remark_prompts, landed_pages=landed)
+    assert prompts == [(0, start + '"{{schema}} $1 \\ "t""'), (1, start + '""')]
 
 
 def test_a_sources_prices_are_read_with_the_codes_of_their_input_unit_and_currency(ask):
     tables = {
-        "sources": [{"source_id": ALPHA, "source_name": "\tquorvath board"}, {"source_id": BETA, "source_name": "Other"}],
+        "sources": [{"source_id": ALPHA, "source_name": "\tquorvath board"}, {"source_id": BETA, "source_name": "B"}],
         "product_configs": [market.config(11, ALPHA, COPPER, currency=MISSING), market.config(21, BETA, COPPER)],
         "raw_prices": june(11, "1.5") + june(12, 2) + june(21, 3),
     }

@@ -10,7 +10,8 @@ from tests.market import ALPHA, ALPHA_COPPER, ALPHA_POWER, ALPHA_ZINC, BETA_COPP
 
 def test_a_change_is_taken_against_the_previous_quote_however_old_or_odd(ask):
     prices = series(ALPHA_COPPER, {"2024-01-01": 100, "06-01": 0, "06-02": -5, "06-03": 5}) + june(ALPHA_ZINC, 7)
-    assert ask(queries.price_changes, "raw_data_id", "previous_price", "price_change", "change_pct", raw_prices=prices) == [
+    columns = ("raw_data_id", "previous_price", "price_change", "change_pct")
+    assert ask(queries.price_changes, *columns, raw_prices=prices) == [
         (1100, None, None, None),
         (1101, 100, -100, -100),
         (1102, 0, -5, None),
@@ -79,8 +80,9 @@ def test_a_trend_needs_ten_positive_prices_and_counts_calendar_days(ask):
 
 def test_top_movers_run_from_sunday_to_monday_and_round_halves_away_from_zero(ask):
     closes = dict.fromkeys(range(100, 111), 1100) | {111: "999.95", 112: "999.96"}
-    prices = [row for config, to in closes.items() for row in series(config, {"06-01": 1000, "06-02": to}, source=ALPHA)]
-    prices += series(ALPHA_ZINC, {"05-25": 9, "06-02": 1}) + series(ALPHA_POWER, {"06-01": 9, "06-02": 1}, category=" ")
+    prices = series(ALPHA_ZINC, {"05-25": 9, "06-02": 1}) + series(ALPHA_POWER, {"06-01": 9, "06-02": 1}, category=" ")
+    for config, close in closes.items():
+        prices += series(config, {"06-01": 1000, "06-02": close}, source=ALPHA)
     columns = ("sector", "direction", "place", "product_config_id", "change_pct")
     assert ask(queries.weekly_top_movers, *columns, raw_prices=prices) == [
         ("metals", "down", 1, 111, Decimal("-0.01")),

@@ -57,8 +57,9 @@ def test_failures_are_returned_not_raised(answer_with, error, status):
 
 def test_a_request_carries_its_sites_headers_and_posts_its_form(answer_with):
     requests, fields = answer_with(b""), [{"name": "Accept-Language", "value": "de & en"}, None]
+    site = {"url": "https://site.example/", "request_headers": fields, "form_fields": fields}
     for method in ("GET", "POST"):
-        web.get_page({"url": "https://site.example/", "method": method, "request_headers": fields, "form_fields": fields})
+        web.get_page(site | {"method": method})
     sent = [(request.get_method(), request.get_header("Accept-language"), request.data) for request in requests]
     assert sent == [("GET", "de & en", None), ("POST", "de & en", b"Accept-Language=de+%26+en")]
 
@@ -113,7 +114,8 @@ def test_a_stopped_fetch_keeps_its_finished_chunks(make_store):
 
     def run(writer, text):
         planned = store.read(LANDED_PAGES).where("page_id < 20")
-        return fetch.fetch_pages(writer, planned, lambda _: Response(200, text), NO_WAITS, run="june", chunk_requests=10)
+        options = {"run": "june", "chunk_requests": 10}
+        return fetch.fetch_pages(writer, planned, lambda request: Response(200, text), NO_WAITS, **options)
 
     with pytest.raises(Stopped):
         run(StoppingStore(store, after=LANDED_PAGES), "first")
