@@ -10,34 +10,47 @@ it is small where neighbours stand out, and approaches a full scan where they do
 
 The sorted arrays are cut into shards by their first bits. The trees of a *grove* agree in those bits, and so share one
 copy of the vectors. A query visits its own shard in each grove, and others only if it has to ascend above that.
+
+A long vector can win from a wide angle, so a few of them would make every query ascend to the root. Vectors are
+therefore indexed in *bands* of like norm (Yan et al., "Norm-Ranging LSH", 2018). The longest are searched first, and
+a query passes over the bands that cannot beat what it has.
 """
 
-from collections.abc import Iterable, Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from priceflow.llm.hash_trees import Layout, Search, as_matrix
-from priceflow.operators.batches import in_pieces
 from priceflow.operators.tiles import in_tiles
 from priceflow.sources.scratch import materialize, materialize_measured
 
-_BATCH_ROWS = 4096
+# An inner product may exceed the product of the two norms by rounding.
+_SLACK = 1 + 1e-9
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "scored": pa.int64()})
 
 
 @dataclass(frozen=True)
-class Forest:
-    """The indexed `rows`, how they are hashed, and the `extremes` of their norms."""
+class Band:
+    """Indexed `rows` of like norm, how they are hashed, and the `extremes` of their norms."""
 
     rows: DataFrame
     layout: Layout
     extremes: tuple[float, float]
 
 
+@dataclass(frozen=True)
+class Forest:
+    """The `bands` from the longest vectors to the shortest."""
+
+    dimensions: int
+    bands: tuple[Band, ...]
+
+
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = vectors.select(
         F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")
@@ -46,17 +59,23 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     return rows.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
 
-def _housed(usable: DataFrame, layout: Layout) -> DataFrame:
-    """One vector of the right length for each id, with its `norm` and its shard in each grove, its `homes`."""
+def _one_each(usable: DataFrame, dimensions: int) -> DataFrame:
+    """One vector of the right length for each id, with its `norm`."""
+
+    def norms(vectors: pa.Array) -> pa.Array:
+        return pa.array(np.hypot.reduce(as_matrix(vectors), axis=1, initial=0))
+
+    fitting = usable.where(F.size("vector") == dimensions).groupBy("id").agg(F.max("vector").alias("vector"))
+    return fitting.withColumn("norm", F.arrow_udf(norms, "double")("vector"))
+
+
+def _housed(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Add each vector's shard in each grove, its `homes`."""
 
-    def house(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, _BATCH_ROWS):
-            matrix = as_matrix(batch["vector"])
-            homes = pa.array(list(layout.homes(matrix)))
-            yield batch.append_column("norm", pa.array(np.linalg.norm(matrix, axis=1))).append_column("homes", homes)
+    def homes(vectors: pa.Array) -> pa.Array:
+        return pa.array(list(layout.homes(as_matrix(vectors))), pa.list_(pa.int64()))
 
-    fitting = usable.where(F.size("vector") == layout.dimensions).groupBy("id").agg(F.max("vector").alias("vector"))
-    return fitting.mapInArrow(house, "id bigint, vector array<double>, norm double, homes array<bigint>")
+    return rows.withColumn("homes", F.arrow_udf(homes, "array<bigint>")("vector"))
 
 
 def build_forest(
@@ -67,11 +86,13 @@ def build_forest(
     trees: int = 128,
     shard_rows: int = 1 << 16,
     max_groves: int = 64,
+    norm_ratio: float = 1.5,
     seed: int = 0,
 ) -> Forest:
     """Index every usable vector, in shards of at most `shard_rows` on average. Nothing is fitted.
 
     The more shards, the more groves it takes for neighbours to share one. A search moves each vector once per grove.
+    The norms within a band differ by a factor of at most `norm_ratio`.
 
     Vectors that are null, zero, of another than the commonest length, or hold a null or non-finite component take no
     part, nor do rows without an id. Of the rows of one id, that with the largest vector counts. Other columns are
@@ -79,18 +100,27 @@ def build_forest(
     """
     if min(trees, shard_rows, max_groves) < 1:
         raise ValueError("trees, shard_rows and max_groves must be positive.")
+    if norm_ratio <= 1:
+        raise ValueError("norm_ratio must exceed 1.")
     usable = _usable(vectors, id_column, vector_column)
-    size, dimensions = usable.agg(F.count("*"), F.mode(F.size("vector"), deterministic=True)).first()
-    shard_bits = (size // shard_rows).bit_length()
-    groves = min(4**shard_bits, max_groves, trees)
-    layout = Layout(dimensions or 1, shard_bits, groves, trees // groves, seed)
-    rows, norms = materialize_measured(_housed(usable, layout), {"least": "min(norm)", "greatest": "max(norm)"})
-    return Forest(rows, layout, (norms["least"] or 1.0, norms["greatest"] or 1.0))
-
-
-def _further_visits(forest: Forest, queries: DataFrame, recall: float) -> DataFrame:
+    dimensions = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
+    rows, norms = materialize_measured(_one_each(usable, dimensions), {"greatest": "max(norm)"})
+    below_greatest = F.log(F.lit(norms["greatest"] or 1.0)) - F.log("norm")
+    rows = rows.withColumn("band", F.floor(below_greatest / math.log(norm_ratio)))
+    # The range of a double bounds the number of bands.
+    measured = rows.groupBy("band").agg(F.count("*"), F.min("norm"), F.max("norm")).collect()
+    bands = []
+    for number, size, *extremes in sorted(measured):
+        shard_bits = (size // shard_rows).bit_length()
+        groves = min(4**shard_bits, max_groves, trees)
+        layout = Layout(dimensions, shard_bits, groves, trees // groves, seed)
+        bands.append(Band(rows.where(F.col("band") == number).select("id", "vector"), layout, tuple(extremes)))
+    return Forest(dimensions, tuple(bands))
+
+
+def _further_visits(band: Band, queries: DataFrame, recall: float) -> DataFrame:
     """For the queries whose `bar` is not safe within their own shards, all others under the prefix at which it is."""
-    layout, extremes = forest.layout, forest.extremes
+    layout, extremes = band.layout, band.extremes
 
     def safe_depths(bars: pa.Array, norms: pa.Array) -> pa.Array:
         return pa.array(layout.safe_depths(bars.to_numpy(), norms.to_numpy(), extremes, recall))
@@ -113,6 +143,19 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
     return distinct.select("query_id", rank.alias("rank"), "vec_id", "score", "scored").where(F.col("rank") <= count)
 
 
+def _with_bars(queries: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    """Set each query's `bar` to the score that a further neighbour has to reach."""
+    bars = found.where(F.col("rank") == count).selectExpr("query_id AS id", "score AS bar")
+    return queries.drop("bar").join(bars, "id", "left").fillna({"bar": -np.inf})
+
+
+def _members(band: Band, count: int) -> DataFrame:
+    """A band's vectors by `shard`. Of equal vectors, no more than those with the lowest ids can ever be returned."""
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
+    eligible = band.rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1)
+    return materialize(_housed(eligible, band.layout)).selectExpr("id", "vector", "explode(homes) AS shard")
+
+
 def nearest_neighbours(
     forest: Forest,
     queries: DataFrame,
@@ -134,29 +177,32 @@ def nearest_neighbours(
 
     Queries are usable by the same rules as indexed vectors. An empty index or query table gives no rows.
     """
-    layout = forest.layout
-    # Of equal vectors, no more than those with the lowest ids can ever be returned.
-    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
-    members = materialize(forest.rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1))
-    members = members.selectExpr("id", "vector", "explode(homes) AS shard")
 
-    def met(visits: DataFrame, at_home: bool) -> DataFrame:
+    def met(found: DataFrame, visits: DataFrame, members: DataFrame, home_layout: Layout | None) -> DataFrame:
         def search_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             if not len(visitors) or not len(residents):
                 return _FOUND.empty_table()
             search = Search(visitors, residents, count, exclude_self)
-            if at_home:
-                search.ascend(layout, residents["shard"][0].as_py(), recall)
+            if home_layout:
+                search.ascend(home_layout, residents["shard"][0].as_py(), recall)
             else:
                 search.meet_everything(np.arange(len(visitors)))
             return search.results()
 
         tiles = in_tiles(visits, members, "shard", tile_queries, tile_vectors)
-        return tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double, scored bigint")
-
-    asking = materialize(_housed(_usable(queries, id_column, vector_column), layout))
-    home_visits = asking.selectExpr("id", "vector", "double('-inf') AS bar", "explode(homes) AS shard")
-    found = materialize(_best(met(home_visits, at_home=True), count))
-    bars = found.where(F.col("rank") == count).selectExpr("query_id AS id", "score AS bar")
-    visits = materialize(_further_visits(forest, asking.join(bars, "id", "left").fillna({"bar": -np.inf}), recall))
-    return found if visits.isEmpty() else _best(found.drop("rank").union(met(visits, at_home=False)), count)
+        return materialize(_best(found.drop("rank").union(tiles.applyInArrow(search_tile, schema)), count))
+
+    schema = from_arrow_schema(_FOUND)
+    asking = materialize(_one_each(_usable(queries, id_column, vector_column), forest.dimensions))
+    found = _best(queries.sparkSession.createDataFrame([], schema).limit(0), count)
+    for band in forest.bands:
+        hopeful = _with_bars(asking, found, count).where(F.col("bar") <= F.col("norm") * band.extremes[1] * _SLACK)
+        asking = materialize(_housed(hopeful, band.layout))
+        if asking.isEmpty():
+            break
+        members = _members(band, count)
+        found = met(found, asking.selectExpr("id", "vector", "bar", "explode(homes) AS shard"), members, band.layout)
+        if band.layout.shard_bits:
+            visits = materialize(_further_visits(band, _with_bars(asking, found, count), recall))
+            found = found if visits.isEmpty() else met(found, visits, members, None)
+    return found

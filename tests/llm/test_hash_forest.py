@@ -49,10 +49,29 @@ def test_queries_leave_their_own_shards_as_far_as_the_recall_needs(spark, noise,
     vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
     forest = build_forest(vectors, shard_rows=20, max_groves=8)
     found = rows_of(nearest_neighbours(forest, vectors.where("vec_id % 20 = 0"), 5, recall=wanted), *RESULT)
-    assert forest.layout.shard_bits == 7 and len(found) == 500
+    assert [band.layout.shard_bits for band in forest.bands] == [7] and len(found) == 500
     assert recall(found, matrix, 5) >= wanted
 
 
+def test_a_few_long_vectors_do_not_turn_the_search_into_a_scan(spark):
+    chance = np.random.default_rng(2)
+    matrix = chance.normal(size=(60, 32)).repeat(50, axis=0) + 0.3 * chance.normal(size=(3000, 32))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[[7, 1507]] *= 1000
+    matrix[1::10] /= 1000
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
+    found = rows_of(nearest_neighbours(build_forest(vectors), vectors.where("vec_id % 30 = 0"), 5))
+    assert len(found) == 500
+    assert recall([row[:4] for row in found], matrix, 5) >= 0.9
+    assert np.mean([scored for *_, scored in found]) < 100
+
+
+def test_short_vectors_are_nearest_where_all_products_are_negative(spark):
+    vectors = spark.createDataFrame([(0, [1.0]), (1, [-100.0]), (2, [-3.0]), (3, [-1e-200])], VECTORS)
+    found = nearest_neighbours(build_forest(vectors), vectors.where("vec_id = 0"), 2)
+    assert found.select(*RESULT).sort("rank").collect() == [(0, 1, 3, -1e-200), (0, 2, 2, -3.0)]
+
+
 def test_odd_rows_ties_and_few_candidates(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [2.0, 1.0]), (3, [2.0, 1.0]), (2, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
