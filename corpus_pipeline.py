@@ -6,7 +6,8 @@ an empty table stays empty. A row without an id is never taken for a copy.
 """
 
 import argparse
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,10 @@ from priceflow.llm.packing import assemble_sequences
 from priceflow.llm.simhash import drop_near_duplicates
 from priceflow.llm.toxicity import drop_toxic
 from priceflow.session import build_session
-from priceflow.sources.scratch import materialize, scratch_scope
+from priceflow.sources import files
+from priceflow.sources.scratch import new_folder, scratch_scope
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +49,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return queries.packed(docs)
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("toxicity", remove_toxic),
     ("exact_dedup", remove_exact_copies),
     ("simhash_near_dedup", remove_near_copies),
@@ -54,11 +58,49 @@ STAGES = [
 ]
 
 
+def _apply(stage: Stage, docs: DataFrame, sf_dir: str, path: str) -> DataFrame:
+    """Write a stage's result to a new folder and read it again. The stage's intermediate tables are removed."""
+    spark = docs.sparkSession
+    with scratch_scope(spark):
+        stage(spark, docs, sf_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read again, and removed once the next is whole. So no more than
+    two copies of the corpus lie there at a time.
+    """
+    docs, previous = queries.read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        path = new_folder(spark, name)
+        docs = _apply(stage, docs, sf_dir, path)
+        if previous:
+            files.remove(spark, previous)
+        previous = path
+    return docs
+
+
+def _input_stamp(spark: SparkSession, sf_dir: str) -> str:
+    """A hash of the input files' names, sizes and times. Their contents are not read."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")]
+    listed = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return listed.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like `run`, but keep every stage's result in `work_dir`, and reuse those that an earlier call finished there.
+
+    Results are filed under a stamp of the input files, so changed inputs start afresh. Changed settings need a new
+    `work_dir`. Every attempt writes to a folder of its own, and nothing in `work_dir` is overwritten or removed.
+    """
+    docs, root = queries.read_table(spark, sf_dir, "documents"), f"{work_dir}/{_input_stamp(spark, sf_dir)}"
+    for name, stage in STAGES:
+        if finished := files.matching(spark, f"{root}/{name}/*/_SUCCESS"):
+            docs = spark.read.parquet(min(finished).removesuffix("/_SUCCESS"))
+        else:
+            docs = _apply(stage, docs, sf_dir, f"{root}/{name}/{uuid.uuid4().hex}")
     return docs
 
 
@@ -66,9 +108,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder to write the sequences to as Parquet")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and resume from those that are finished")
     options, spark = parser.parse_args(arguments), build_session()
+    if files.exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
     with scratch_scope(spark):
-        assemble_sequences(run(spark, options.data_dir), queries.SEQUENCE_TOKENS).write.parquet(options.output)
+        data_dir, work_dir = options.data_dir, options.work_dir
+        pieces = run_resumably(spark, data_dir, work_dir) if work_dir else run(spark, data_dir)
+        assemble_sequences(pieces, queries.SEQUENCE_TOKENS).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -2,9 +2,12 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from priceflow.llm import queries
-from priceflow.sources.scratch import materialize
+from priceflow.sources import files
+from priceflow.sources.scratch import materialize, shared_folder
 from tests.llm.corpus import prose, with_clashing_columns, write_tables
 from tests.llm.test_packing import PIECE, check_packing, token_ids
 from tests.support import rows_of
@@ -58,6 +61,36 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     check_packing(rows_of(pack(spark, docs, data_dir), *PIECE), rows_of(docs, "doc_id", "text"), 1024)
 
 
+def marking_stage(name: str, calls: list[str], failing: bool = False) -> tuple:
+    def mark(spark, docs, sf_dir):
+        calls.append(name)
+        return materialize(docs).selectExpr("doc_id", f"if({failing}, raise_error('stop'), text || '{name}') AS text")
+
+    return name, mark
+
+
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [marking_stage(name, []) for name in "abc"])
+    before = set(files.matching(spark, f"{shared_folder(spark)}/*"))
+    assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path, documents=[(1, "")]))) == [(1, "abc")]
+    assert len(set(files.matching(spark, f"{shared_folder(spark)}/*")) - before) == 1
+    assert (tmp_path / "documents.parquet").exists()
+
+
+def test_a_stopped_run_resumes_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    data_dir, work_dir, calls = write_tables(tmp_path, documents=[(1, "")]), str(tmp_path / "work"), []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [marking_stage(name, calls, name == "b") for name in "abc"])
+    with pytest.raises(Exception, match="stop"):
+        corpus_pipeline.run_resumably(spark, data_dir, work_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [marking_stage(name, calls) for name in "abc"])
+    assert rows_of(corpus_pipeline.run_resumably(spark, data_dir, work_dir)) == [(1, "abc")]
+    assert calls == ["a", "b", "b", "c"]
+
+    write_tables(tmp_path, documents=[(2, "other ")])
+    assert rows_of(corpus_pipeline.run_resumably(spark, data_dir, work_dir)) == [(2, "other abc")]
+
+
 def test_the_command_writes_padded_sequences(spark, tmp_path):
     # Two sources of equal size are taken twice and once.
     texts = {"a": prose(1, 700), "b": prose(2, 700)}
