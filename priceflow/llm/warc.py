@@ -1,7 +1,7 @@
 """Writing pages to Zstandard WARC archives, and reading such archives.
 
 Tasks stream the files through PyArrow, so archives may be of any size, and lie on any file system that it knows and
-that all executors reach.
+that all executors reach. From a file system that only Spark knows, Spark can hand the reader whole files instead.
 """
 
 import re
@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, islice
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -168,41 +169,57 @@ def write_archives(
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path`, as a URI, of every archive in or below a folder."""
+    """The `path`, as a URI, of every archive in or below a folder, and its `content`, which is read only if used."""
     options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
-    return spark.read.load(folder, "binaryFile", **options).selectExpr("_metadata.file_path AS path")
-
-
-def _archive_rows(path: str, max_record_bytes: int) -> Iterator[dict]:
-    file_system, inner_path = FileSystem.from_uri(path)
-    with file_system.open_input_stream(inner_path, None, _BATCH_BYTES) as stream:
-        frames = FrameReader(stream, max_record_bytes)
-        try:
-            for record in frames:
-                try:
-                    fields, http_head, payload = parse_record(record)
-                except WarcError as error:
-                    yield {"path": path, "offset": frames.offset, "error": str(error)}
-                    continue
-                row = {"path": path, "offset": frames.offset, "http_head": http_head.decode("latin-1")}
-                yield row | {column: fields.get(name) for column, name in _FIELD_COLUMNS.items()} | {"payload": payload}
-        except WarcError as error:
-            yield {"path": path, "offset": frames.offset, "error": str(error)}
-
-
-def read_archives(archives: DataFrame, *, strict: bool = True, max_record_bytes: int = 1 << 30) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", **options).selectExpr("_metadata.file_path AS path", "content")
+
+
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
+    """Each archive's path and a stream over its `content`, or over its file if the batches don't carry that."""
+    for batch in batches:
+        for row, path in enumerate(batch["path"].to_pylist()):
+            if "content" in batch.column_names:
+                stream = pa.BufferReader(batch["content"][row].as_buffer())
+            else:
+                file_system, inner_path = FileSystem.from_uri(path)
+                stream = file_system.open_input_stream(inner_path, None, _BATCH_BYTES)
+            with stream:
+                yield path, stream
+
+
+def _archive_rows(path: str, stream: BinaryIO, max_record_bytes: int) -> Iterator[dict]:
+    frames = FrameReader(stream, max_record_bytes)
+    try:
+        for record in frames:
+            try:
+                fields, http_head, payload = parse_record(record)
+            except WarcError as error:
+                yield {"path": path, "offset": frames.offset, "error": str(error)}
+                continue
+            row = {"path": path, "offset": frames.offset, "http_head": http_head.decode("latin-1")}
+            yield row | {column: fields.get(name) for column, name in _FIELD_COLUMNS.items()} | {"payload": payload}
+    except WarcError as error:
+        yield {"path": path, "offset": frames.offset, "error": str(error)}
+
+
+def read_archives(
+    archives: DataFrame, *, content_column: str | None = None, strict: bool = True, max_record_bytes: int = 1 << 30
+) -> DataFrame:
     """The records of the archives in the column `path`: main fields, `http_head`, `payload`, and the frame's `offset`.
 
     Frame checksums, mandatory fields, lengths and digests are all checked. With `strict`, a fault fails the job.
     Otherwise it gives a row with an `error`: a bad record is passed over, and a bad frame ends its archive.
 
-    Null paths are ignored, a repeated path is read each time, and an empty file has no records.
+    With a `content_column`, as `list_archives` gives, the bytes are taken from there and no file is opened. That works
+    wherever Spark can read, but a task then holds whole archives, which must be under 2 GB.
+
+    Null paths are ignored, a repeated path is read each time, and an empty file or null content has no records.
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            for row in _archive_rows(path, max_record_bytes):
+        for path, stream in _opened(batches):
+            for row in _archive_rows(path, stream, max_record_bytes):
                 if strict and "error" in row:
                     raise WarcError("{path}, at byte {offset}: {error}".format(**row))
                 rows.append(row)
@@ -212,5 +229,9 @@ def read_archives(archives: DataFrame, *, strict: bool = True, max_record_bytes:
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
 
-    paths = archives.select("path").where("path IS NOT NULL").repartition(shuffle_partitions(archives))
-    return paths.mapInArrow(read, from_arrow_schema(_RECORD_SCHEMA))
+    named = archives.where("path IS NOT NULL")
+    if content_column:
+        sources = named.select("path", as_bytes(content_column).alias("content"))
+    else:
+        sources = named.select("path").repartition(shuffle_partitions(archives))
+    return sources.mapInArrow(read, from_arrow_schema(_RECORD_SCHEMA))

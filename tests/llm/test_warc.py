@@ -77,6 +77,14 @@ def test_faults_fail_the_job_or_are_reported(spark, tmp_path):
         read_archives(archives).collect()
 
 
+def test_archives_can_be_read_from_contents_that_spark_fetched(spark, tmp_path):
+    (tmp_path / "two.warc.zst").write_bytes(b"".join(archive_frames([RECORD] * 2, train_dictionary([RECORD], 4096), 3)))
+    fetched = list_archives(spark, str(tmp_path)).selectExpr("'unknown://host/two' AS path", "content")
+    odd = spark.createDataFrame([("unknown://host/null", None), ("unknown://host/empty", b""), (None, b"x")])
+    records = read_archives(fetched.union(odd), content_column="content")
+    assert rows_of(records, "path", "payload") == [("unknown://host/two", b"hello")] * 2
+
+
 def test_odd_pages_come_back_whole_from_rolled_archives(spark, tmp_path):
     rows = [(1, None, None), (2, "a b\r\nWARC-Type: x", ""), (-3, "é", "\r\n\r\nWARC/1.1\r\n")]
     rows += [(4, "", prose(1, 400_000))]
