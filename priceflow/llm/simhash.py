@@ -2,12 +2,14 @@
 
 One tree over a whole corpus would visit a fixed share of it for every probe. So the distinct fingerprints are first
 sharded by blocks of their bits: two that differ in at most `radius` bits agree in at least two of `radius + 2`
-blocks (Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007). Each shard becomes one or
-more trees of bounded size, which are sent to the shard's probes.
+blocks (Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007). A crowded bucket, as a large
+family of near copies makes, is split again by the same rule on the bits in which its members differ. Each shard
+becomes a few trees of bounded size, which are sent to the shard's probes.
 """
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -64,13 +66,42 @@ def simhash(body: Column | str, shingle_words: int = 3) -> Column:
     return F.arrow_udf(fingerprint, "bigint")(body)
 
 
-def _block_masks(radius: int) -> list[int]:
-    """Bit masks, under at least one of which two fingerprints within the radius are equal."""
-    bounds = [64 * block // (radius + 2) for block in range(radius + 3)]
-    blocks = [(1 << high) - (1 << low) for low, high in zip(bounds, bounds[1:])]
+def _block_masks(bits: int, radius: int) -> list[int]:
+    """Masks over these bits, under at least one of which two fingerprints within the radius are equal."""
+    places = [1 << place for place in range(64) if bits >> place & 1]
+    blocks = [sum(places[block :: radius + 2]) for block in range(radius + 2)]
     return np.array([first | second for first, second in combinations(blocks, 2)], np.uint64).view(np.int64).tolist()
 
 
+def shared_buckets(fingerprints: DataFrame, radius: int, tree_size: int) -> tuple[DataFrame, int]:
+    """Rows of `fingerprint`, `bucket` and its `size`, and their number. Any two within the radius share a bucket.
+
+    A fingerprint that is alone in a bucket has no row for it. A split repeats the members once for each mask, so it
+    is made as soon as a probe would have to visit more trees than that on average.
+    """
+
+    def block_masks(varying: pa.Array) -> pa.Array:
+        return pa.array([_block_masks(bits, radius) for bits in varying.to_pylist()], pa.list_(pa.int64()))
+
+    masks = _block_masks(-1, radius)
+    crowded = f"(size > {2 * len(masks) * tree_size} AND bit_count(varying) >= {radius + 2})"
+    measures = {"entries": f"coalesce(sum(if({crowded}, 0, size)), 0)", "crowded": f"count_if({crowded})"}
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    members = fingerprints.select("fingerprint", F.lit(0).alias("bucket"), F.lit(masks).alias("masks"))
+    settled, total = [], 0
+    while True:
+        masked = members.select("fingerprint", "bucket", F.explode("masks").alias("mask"))
+        entries = masked.selectExpr("fingerprint", "xxhash64(bucket, mask, fingerprint & mask) AS bucket")
+        shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), varying).where("size > 1")
+        sizes, measured = materialize_measured(shared, measures)
+        settled.append(entries.join(sizes.where(f"NOT {crowded}").drop("varying"), "bucket"))
+        total += measured["entries"]
+        if not measured["crowded"]:
+            return reduce(DataFrame.union, settled), total
+        own_masks = F.arrow_udf(block_masks, "array<bigint>")("varying").alias("masks")
+        members = materialize(entries.join(sizes.where(crowded).select("bucket", own_masks), "bucket"))
+
+
 def _build_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         trees = [build_tree(members.values.to_numpy()) for members in batch["members"]]
@@ -81,22 +112,18 @@ def _build_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _forest(fingerprints: DataFrame, radius: int, tree_size: int) -> tuple[DataFrame, int]:
     """The trees, by `shard` and `part`, and their size in bytes.
 
-    A fingerprint that is alone under a mask needs no tree there. Small buckets share a shard. One that is larger than
-    a tree gets a shard of its own, in parts.
+    Small buckets share a shard. One that is larger than a tree gets a shard of its own, in parts.
     """
-    masked = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in _block_masks(radius)]
-    entries = fingerprints.select("fingerprint", F.explode(F.array(*masked)).alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    sizes, measured = materialize_measured(shared, {"entries": "coalesce(sum(size), 0)"})
-    common_shards = measured["entries"] // tree_size + 1
-    placed = entries.join(sizes, "bucket").selectExpr(
+    entries, total = shared_buckets(fingerprints, radius, tree_size)
+    common_shards = total // tree_size + 1
+    placed = entries.selectExpr(
         "fingerprint",
         f"if(size > {tree_size}, bucket | shiftleft(1L, 63), pmod(bucket, {common_shards})) AS shard",
         f"pmod(xxhash64(fingerprint), ceil(size / {tree_size})) AS part",
     )
     parts = placed.groupBy("shard", "part").agg(F.collect_set("fingerprint").alias("members"))
     trees = parts.mapInArrow(_build_trees, "shard bigint, part bigint, nodes array<bigint>, edges array<bigint>")
-    return materialize(trees), measured["entries"] * _NODE_BYTES
+    return materialize(trees), total * _NODE_BYTES
 
 
 def _spanning_links(nodes: np.ndarray, edges: np.ndarray, probes: np.ndarray, radius: int) -> pa.RecordBatch:

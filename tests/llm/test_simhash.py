@@ -1,5 +1,6 @@
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ import xxhash
 
 from priceflow.llm.bktree import build_tree, search_tree
 from priceflow.llm.queries import near_duplicate_groups
-from priceflow.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
+from priceflow.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates, shared_buckets
 from tests.llm.corpus import documents, prose, read_rows, with_clashing_columns
 from tests.support import rows_of, sample_folder
 
@@ -60,6 +61,22 @@ def test_no_link_is_lost_to_shards_or_to_split_buckets(spark, tree_size, max_bro
     assert lowest_reachable(values, links) == lowest_reachable(values, near)
 
 
+def test_a_large_family_of_near_copies_is_split_until_its_buckets_are_small(spark):
+    chance = random.Random(2)
+    centre, weak_bits = chance.getrandbits(64), [63, *chance.sample(range(63), 23)]
+    family = {centre ^ sum(1 << bit for bit in chance.sample(weak_bits, chance.randint(1, 5))) for _ in range(2500)}
+    values = np.array(sorted(family), np.uint64)
+    near = values.view(np.int64)[np.argwhere(np.bitwise_count(values[:, None] ^ values) <= 3)].tolist()
+    table = spark.createDataFrame([(value,) for value in values.view(np.int64).tolist()], "fingerprint bigint")
+
+    entries, total = shared_buckets(table, radius=3, tree_size=2)
+    rows, buckets = rows_of(entries, "fingerprint", "bucket", "size"), defaultdict(set)
+    for fingerprint, bucket, _ in rows:
+        buckets[fingerprint].add(bucket)
+    assert total == len(rows) and max(size for *_, size in rows) <= 40
+    assert all(buckets[left] & buckets[right] for left, right in near if left != right)
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 450_000)
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One"), (5, "one\x0bTWO"), (6, "ONE two"), (7, "Ä\xa0b c d")]
