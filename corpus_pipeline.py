@@ -49,7 +49,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return queries.packed(docs)
 
 
-STAGES: list[tuple[str, Stage]] = [
+STAGES = [
     ("toxicity", remove_toxic),
     ("exact_dedup", remove_exact_copies),
     ("simhash_near_dedup", remove_near_copies),
