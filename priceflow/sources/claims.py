@@ -9,10 +9,11 @@ import threading
 import time
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from types import MappingProxyType
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 from priceflow.sources import files
@@ -46,8 +47,17 @@ class _Marker:
         return all(own - other > LEASE_SECONDS for other in times.values())
 
     def renew_until(self, done: threading.Event) -> None:
+        """A lease outlasts two failed renewals, so a passing fault of the file system doesn't cost the claim."""
         while not done.wait(LEASE_SECONDS / 4) and not self.lapsed:
-            self._put()
+            with suppress(Py4JError):
+                self._put()
+
+    def confirm(self) -> None:
+        if self.lapsed:
+            raise ClaimError(
+                f"The claim in {self._folder} could not be renewed in time, so another job may have written too. "
+                "Audit the table's keys and run the job again."
+            )
 
     def take_back(self) -> None:
         files.remove(self._spark, f"{self._folder}/{self._name}")
@@ -58,11 +68,14 @@ _held: ContextVar[Mapping[str, _Marker]] = ContextVar("held_claims", default=Map
 
 @contextmanager
 def claimed(spark: SparkSession, folder: str, patience_seconds: float) -> Iterator[None]:
-    """Hold the folder for the block, after waiting at most so long for it. Blocks may be nested."""
-    if folder in _held.get():
-        if _held.get()[folder].lapsed:
-            raise ClaimError(f"The claim on {folder} could not be renewed in time. Run the job again.")
+    """Hold the folder for the block, after waiting at most so long for it. Blocks may be nested.
+
+    A block during which the claim lapsed ends in a `ClaimError`, although what it wrote stays.
+    """
+    if held := _held.get().get(folder):
+        held.confirm()
         yield
+        held.confirm()
         return
 
     marker, deadline = _Marker(spark, folder), time.monotonic() + patience_seconds
@@ -77,6 +90,7 @@ def claimed(spark: SparkSession, folder: str, patience_seconds: float) -> Iterat
     token = _held.set({**_held.get(), folder: marker})
     try:
         yield
+        marker.confirm()
     finally:
         _held.reset(token)
         done.set()

@@ -7,6 +7,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JError
 from pyspark.sql import functions as F
 
 from priceflow.sources import claims, files
@@ -123,6 +124,26 @@ def test_a_second_writer_fails_loudly_until_a_stopped_jobs_claim_has_lapsed(spar
     assert store.insert(PRODUCTS, names(spark, "Tin")).row_count == 1
 
 
+def test_a_claim_outlasts_a_failed_renewal_but_never_lapses_silently(spark, tmp_path, monkeypatch):
+    faults, touch = [], files.touch
+
+    def faulty_touch(*arguments):
+        if faults:
+            raise faults.pop()
+        touch(*arguments)
+
+    def hold(failed_renewals: int):
+        with claims.claimed(spark, str(tmp_path), patience_seconds=0):
+            faults.extend([Py4JError("unreachable")] * failed_renewals)
+            time.sleep(2.5)
+
+    monkeypatch.setattr(claims, "LEASE_SECONDS", 2)
+    monkeypatch.setattr(files, "touch", faulty_touch)
+    hold(failed_renewals=1)
+    with pytest.raises(claims.ClaimError, match="could not be renewed"):
+        hold(failed_renewals=10)
+
+
 def test_many_writes_leave_few_folders_to_read_and_none_to_list_again(spark, make_store, monkeypatch):
     store = make_store(products=[])
     for number in range(30):
