@@ -1,6 +1,9 @@
+import cProfile
+import pstats
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from priceflow.llm import tokens
 from priceflow.llm.cutting_stock import plan_patterns, solve_relaxation
 from priceflow.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces, tokenizer_file
 from priceflow.llm.queries import TOKENIZER, packed_pieces
@@ -57,6 +61,35 @@ def test_ids_are_those_of_the_whole_text(name, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(TRICKY | st.sampled_from("\n\r#|<@-×÷ÿωЯ\u0301"), max_size=12).map("".join), max_size=4))
+def test_marks_line_breaks_and_copies_keep_the_ids_of_the_whole_text(texts):
+    texts = [*texts, "end\n\n", "start", *texts]
+    ids, offsets = encoder(TOKENIZER).encode(pa.array([text.encode() for text in texts], pa.binary()))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [token_ids(text)[:-1].tolist() for text in texts]
+
+
+def test_new_words_are_encoded_in_bulk():
+    words = list(map("".join, product("abcdeéfghi", repeat=4)))
+    text = "".join(f" {word}, {word}***\n{word}" for word in words)
+    fresh, profile = Encoder(tokenizer().to_str()), cProfile.Profile()
+    ids, _ = profile.runcall(fresh.encode, pa.array([text.encode()]))
+    assert ids.tolist() == token_ids(text)[:-1].tolist()
+    assert pstats.Stats(profile).total_calls < len(words) / 4
+
+
+@pytest.mark.parametrize("added", [[], ["ab"], ["a#b", "é!"]])
+def test_ids_hold_with_added_tokens_and_while_words_are_forgotten(monkeypatch, added):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2000)
+    extended = Tokenizer.from_str(tokenizer().to_str())
+    extended.add_tokens(added)
+    forgetful = Encoder(extended.to_str())
+    for seed in (1, 2, 1, 3, 2):
+        text = f"{prose(seed, 200)} cabs\n\na#b café!"
+        ids, _ = forgetful.encode(pa.array([text.encode()]))
+        assert ids.tolist() == extended.encode(text, add_special_tokens=False).ids
+
+
 def test_generated_patterns_beat_first_fit():
     # First-fit decreasing needs 1,100 sequences for this histogram; the optimum is 900.
     demand = {51: 600, 27: 600, 26: 600, 23: 1200}
