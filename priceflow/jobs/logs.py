@@ -7,18 +7,27 @@ from priceflow.sources.store import PriceStore
 from priceflow.tables import Table
 
 
-def update_log(store: PriceStore, log: Table, entries: DataFrame, examined: DataFrame, batch: str = "") -> None:
+def update_log(
+    store: PriceStore, log: Table, entries: DataFrame, examined: DataFrame, batch: str = "", broadcast: bool = True
+) -> None:
     """Make the log say just `entries` about the keys of the `examined` rows.
 
     Only new and changed entries are written, and those that the run has resolved are withdrawn. Of the log, only the
-    range that the first key column covers is read.
+    range that the first key column covers is read. A job that meets the whole log again and again should turn
+    `broadcast` off, or Spark may collect the log each time.
     """
+
+    def lookup(rows: DataFrame) -> DataFrame:
+        return rows if broadcast else rows.hint("merge")
+
     key = list(log.upsert_key)
     with store.claim(log):
         resolved = None
         if store.has(log):
             lowest, highest = examined.agg(F.min(key[0]), F.max(key[0])).first()
             standing = store.read(log).where(F.col(key[0]).between(lowest, highest))
-            resolved = standing.join(entries, key, "left_anti").join(examined, key, "left_semi")
-            entries = entries.subtract(standing.select(entries.columns))
+            resolved = standing.join(lookup(entries), key, "left_anti").join(lookup(examined), key, "left_semi")
+            entry = F.struct(*entries.columns)
+            logged = lookup(standing.select(entry.alias("_logged")))
+            entries = entries.join(logged, entry == F.col("_logged"), "left_anti").distinct()
         store.upsert(log, entries, batch, withdrawn=resolved)

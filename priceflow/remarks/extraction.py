@@ -35,14 +35,15 @@ def keyed_remarks(pages: DataFrame) -> DataFrame:
     return pages.where(is_filled("remarks")).withColumn("remarks_key", F.sha2(trimmed("remarks"), 256))
 
 
+def _unanswered(store: PriceStore, rows: DataFrame) -> DataFrame:
+    """The rows whose footnote has no stored answer. Every chunk asks this, so the answers are never broadcast."""
+    return rows.join(store.read_or_empty(REMARK_ANSWERS).hint("merge"), "remarks_key", "left_anti")
+
+
 def open_questions(store: PriceStore, template: PromptTemplate = EXTRACTION_PROMPT) -> DataFrame:
     """One prompt per distinct footnote that has no valid answer yet. Sites repeat theirs daily."""
-    return (
-        keyed_remarks(store.read(LANDED_PAGES))
-        .select("remarks_key", template.render("remarks").alias("prompt"))
-        .distinct()
-        .join(store.read_or_empty(REMARK_ANSWERS), "remarks_key", "left_anti")
-    )
+    prompts = keyed_remarks(store.read(LANDED_PAGES)).select("remarks_key", template.render("remarks").alias("prompt"))
+    return _unanswered(store, prompts.distinct())
 
 
 def ask_model(
@@ -73,9 +74,9 @@ def ask_model(
         replies = chunk.repartition(callers, "remarks_key").mapInArrow(call, "remarks_key string, unit_reply string")
         with temporary(flatten_replies(replies, "remarks_key")) as entries:
             with store.claim(REMARK_ANSWERS):
-                new = entries.where(~rejected).join(store.read_or_empty(REMARK_ANSWERS), "remarks_key", "left_anti")
-                store.append(REMARK_ANSWERS, new.drop("unit_reply"))
-            update_log(store, REJECTED_ANSWERS, entries.where(rejected).select("remarks_key", "unit_reply"), entries)
+                store.append(REMARK_ANSWERS, _unanswered(store, entries.where(~rejected)).drop("unit_reply"))
+            failures = entries.where(rejected).select("remarks_key", "unit_reply")
+            update_log(store, REJECTED_ANSWERS, failures, entries, broadcast=False)
 
 
 def answers_by_page(store: PriceStore) -> DataFrame:

@@ -173,3 +173,21 @@ def test_an_invalid_reply_is_tried_again_and_a_stop_keeps_the_answers_so_far(mak
     run(store, "second")
     units = [unit for (unit,) in rows_of(extraction.answers_by_page(store), "weight")]
     assert len(units) == 20 and set(units) == {"first", "second"}
+
+
+def test_asking_in_chunks_broadcasts_neither_answers_nor_failures(make_store, monkeypatch, capsys):
+    store = make_store(landed_pages=[market.page(ix, "price", None, remarks=f"Note {ix}.") for ix in range(20)])
+    write = store._write
+
+    def explain_and_write(table, rows, kind, batch):
+        rows.explain()
+        return write(table, rows, kind, batch)
+
+    def model(question):
+        return Response(200, "Sorry" if "Note 1" in question["prompt"] else VALID_REPLY)
+
+    monkeypatch.setattr(store, "_write", explain_and_write)
+    extraction.ask_model(store, extraction.open_questions(store), model, NO_WAITS, 2, questions_per_caller=5)
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert [store.read(table).count() for table in (extraction.REMARK_ANSWERS, extraction.REJECTED_ANSWERS)] == [9, 11]
