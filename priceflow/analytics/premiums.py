@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.analytics.markets import MARKET_DAY
-from priceflow.operators.joins import join_lookup
 from priceflow.sources.scratch import materialize, materialize_measured
 
 MAX_ITERATIONS = 1000
@@ -26,43 +25,64 @@ _STEP_MEASURES = {
     "curvature": "covar_pop(scaled, product) * count(*)",
 }
 
+_MARKET_MONTH = ("product_id", "root_unit_id", "month")
+_OVER_SOURCES = f"OVER (PARTITION BY {', '.join(_MARKET_MONTH)})"
+_DAYS = range(1, 32)
 
-def _panels(quotes: DataFrame) -> DataFrame:
-    """One row per source and panel, a panel being a set of sources that quoted against each other.
 
-    The same sources meet day after day, so the iterations run over far fewer rows than there are quotes.
-    `days` counts a panel's market days and `excess` sums the source's log quotes over their means. A panel
-    is known by a 128-bit digest of its members, which unlike their list can be aggregated in pieces.
+def _sum_over_days(term: str) -> str:
+    """SQL for the sum of a term over a month's days, for which `#` stands. A null term adds nothing."""
+    return " + ".join(f"coalesce({term.replace('#', str(day))}, 0)" for day in _DAYS)
+
+
+def _listings(quotes: DataFrame) -> DataFrame:
+    """One row per source, market and month in which it quoted against other sources.
+
+    The iterations move these rows instead of the quotes, however the sources that meet change from day to day. `days`
+    has a bit for each day with a rival. Over those days, `weight` sums the rivals' share of the quotes, and `excess`
+    the source's log quotes over their means.
     """
-    logs = quotes.withColumn("log_quote", F.log("quote"))
-    digest = F.struct(*(F.bit_xor(F.xxhash64("source_id", F.lit(half))).alias(half) for half in ("high", "low")))
-    markets = logs.groupBy(*MARKET_DAY).agg(
-        digest.alias("panel"), F.count("*").alias("members"), F.avg("log_quote").alias("mean")
+    key = [*_MARKET_MONTH, "source_id"]
+    logs = quotes.dropna(subset=list(MARKET_DAY)).withColumn("month", F.trunc("price_date", "month"))
+    # A key has a month of quotes at most. They are shuffled as they are, since partly filled months would be larger.
+    months = (
+        logs.selectExpr(*key, "day(price_date) AS day", "ln(quote) AS log_quote")
+        .repartition(*key)
+        .groupBy(*key)
+        .agg(
+            F.expr("bit_or(shiftleft(1L, day)) AS quoted"),
+            *(F.expr(f"max(if(day = {day}, log_quote, NULL)) AS log_{day}") for day in _DAYS),
+        )
     )
-    return (
-        join_lookup(logs, markets.where("members >= 2"), MARKET_DAY, "inner")
-        .groupBy("panel", "members", "source_id")
-        .agg(F.count("*").alias("days"), F.sum(F.col("log_quote") - F.col("mean")).alias("excess"))
+    markets = months.selectExpr(
+        "*",
+        *(f"sum(getbit(quoted, {day})) {_OVER_SOURCES} AS members_{day}" for day in _DAYS),
+        *(f"avg(log_{day}) {_OVER_SOURCES} AS mean_{day}" for day in _DAYS),
     )
+    terms = {"days": "shiftleft(1L, #)", "weight": "1 - 1 / members_#", "excess": "log_# - mean_#"}
+    has_rival = "getbit(quoted, #) = 1 AND members_# >= 2"
+    sums = (_sum_over_days(f"if({has_rival}, {term}, NULL)") + f" AS {name}" for name, term in terms.items())
+    return materialize(markets.selectExpr(*key, *sums)).where("days != 0")
 
 
-def _with_product(state: DataFrame, panels: DataFrame) -> DataFrame:
+def _with_product(state: DataFrame, listings: DataFrame) -> DataFrame:
     """Add `scaled`, the residual over the diagonal of A, and `product`, which is A times that."""
     state = state.selectExpr("*", "residual / diagonal AS scaled")
-    means = panels.join(state, "source_id").groupBy("panel").agg(F.avg("scaled").alias("mean"))
-    shared = join_lookup(panels, means, ["panel"]).groupBy("source_id").agg(F.expr("sum(days * mean) AS shared"))
+    means = _sum_over_days(f"getbit(days, #) * avg(if(getbit(days, #) = 1, scaled, NULL)) {_OVER_SOURCES}")
+    by_listing = listings.join(state, "source_id").selectExpr("source_id", f"{means} AS means")
+    shared = by_listing.groupBy("source_id").agg(F.sum("means").alias("shared"))
     return state.join(shared, "source_id").selectExpr(*state.columns, "(quote_count + 1) * scaled - shared AS product")
 
 
-def _solve(system: DataFrame, panels: DataFrame, tolerance: float) -> DataFrame:
-    """Conjugate gradients for any number of sources: the vectors are columns, and a step joins them to the panels.
+def _solve(system: DataFrame, listings: DataFrame, tolerance: float) -> DataFrame:
+    """Conjugate gradients for any number of sources: the vectors are columns, and a step joins them to the listings.
 
     The recurrence is that of Chronopoulos and Gear (1989), which takes one pass over the state per step.
     """
     state = system.withColumns(dict.fromkeys(["premium", "direction", "pull"], F.lit(0.0)))
     previous_norm = step = float("inf")
     for _ in range(MAX_ITERATIONS):
-        state, measured = materialize_measured(_with_product(state, panels), _STEP_MEASURES)
+        state, measured = materialize_measured(_with_product(state, listings), _STEP_MEASURES)
         worst, centre, norm, curvature = (measured[name] for name in _STEP_MEASURES)
         if worst is None or worst <= tolerance:
             return state
@@ -77,11 +97,11 @@ def _solve(system: DataFrame, panels: DataFrame, tolerance: float) -> DataFrame:
 
 def source_premiums(quotes: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """Each source's `premium_factor`, from `source_quotes`; its logarithm is right to within `tolerance`."""
-    panels = materialize(_panels(quotes))
-    system = panels.groupBy("source_id").agg(
-        F.sum("days").alias("quote_count"),
-        F.expr("1 + sum(days * (1 - 1 / members))").alias("diagonal"),
+    listings = _listings(quotes)
+    system = listings.groupBy("source_id").agg(
+        F.sum(F.bit_count("days")).alias("quote_count"),
+        (1 + F.sum("weight")).alias("diagonal"),
         F.sum("excess").alias("residual"),
     )
-    solved = _solve(materialize(system), panels, tolerance)
+    solved = _solve(materialize(system), listings, tolerance)
     return solved.selectExpr("source_id", "quote_count", "exp(premium) AS premium_factor")

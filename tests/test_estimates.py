@@ -10,7 +10,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from priceflow.analytics import queries, sketches
+from priceflow.analytics import premiums, queries, sketches
 from priceflow.quality.queries import product_name_clusters
 from tests import brute_force, market, odd_market
 from tests.market import ALPHA_COPPER, ALPHA_ZINC, BETA_COPPER
@@ -61,6 +61,28 @@ def test_premiums_are_the_least_squares_ones(spark, make_store, tables):
     assert rows_of(queries.source_premium_fit(spark, folder)) == expected
 
 
+def test_the_fit_moves_a_row_per_month_although_rivals_change_daily(spark, monkeypatch):
+    chance = random.Random(4)
+    days = [{"product_id": 1, "root_unit_id": 1, "price_date": MONDAY + timedelta(day)} for day in range(-31, 31)]
+    quotes = [
+        day | {"source_id": source, "quote": source * chance.uniform(9, 11)}
+        for day in days
+        for source in chance.sample(range(1, 13), chance.randint(1, 8))
+    ]
+    moved, solve = [], premiums._solve
+
+    def count_and_solve(system, rows, tolerance):
+        moved.append(rows.count())
+        return solve(system, rows, tolerance)
+
+    monkeypatch.setattr(premiums, "_solve", count_and_solve)
+    assert rows_of(premiums.source_premiums(spark.createDataFrame(quotes))) == [
+        (source, count, pytest.approx(factor, rel=1e-3))
+        for source, (count, factor) in least_squares_premiums(quotes).items()
+    ]
+    assert moved == [12 * 2]
+
+
 def test_comoving_products_have_the_highest_cosines(spark, make_store):
     chance = random.Random(2)
     weeks = 14
