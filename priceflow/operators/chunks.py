@@ -6,12 +6,19 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceflow.sources.scratch import materialize_measured
+from priceflow.sources.scratch import materialize
 
+MAX_CHUNKS = 16
 
-def in_chunks(rows: DataFrame, key: str, chunk_rows: int) -> Iterator[DataFrame]:
-    """The rows as they are now, in chunks of about `chunk_rows` by a hash of `key`."""
-    rows, measured = materialize_measured(rows, {"size": "count(*)"})
-    chunks = math.ceil(measured["size"] / chunk_rows)
+
+def in_chunks(rows: DataFrame, key: str, chunk_rows: int, max_chunks: int = MAX_CHUNKS) -> Iterator[DataFrame]:
+    """All rows as they are now, by a hash of `key` in chunks of about `chunk_rows`, or in `max_chunks` larger ones.
+
+    A chunk costs its caller a few Spark jobs and a look at what is stored, however small it is, so their number must
+    not grow with the rows. Each chunk reads only its own files.
+    """
+    part = F.pmod(F.xxhash64(F.lit("chunk"), key), F.lit(max_chunks))
+    parts = materialize(rows.withColumn("chunk_part", part), partition_by="chunk_part")
+    chunks = min(math.ceil(parts.count() / chunk_rows), max_chunks)
     for number in range(chunks):
-        yield rows.where(F.pmod(F.xxhash64(F.lit("chunk"), key), F.lit(chunks)) == number)
+        yield parts.where(F.col("chunk_part") % chunks == number).drop("chunk_part")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from priceflow.functions.text import is_filled, trimmed
 from priceflow.jobs.logs import update_log
-from priceflow.operators.chunks import in_chunks
+from priceflow.operators.chunks import MAX_CHUNKS, in_chunks
 from priceflow.remarks.prompts import EXTRACTION_PROMPT, PromptTemplate
 from priceflow.remarks.replies import ENTRY_COLUMNS, flatten_replies, is_valid_reply
 from priceflow.sources.scratch import temporary
@@ -53,11 +53,13 @@ def ask_model(
     retry: RetryPolicy = RetryPolicy(),
     callers: int = CALLERS,
     questions_per_caller: int = 500,
+    max_chunks: int = MAX_CHUNKS,
 ) -> None:
     """Put the questions to the model from `callers` tasks, and store its answers and failures.
 
     A missing or invalid reply is tried again, and if no try brings a valid one the question stays open for the next
-    run. Calls cost money, so answers are stored whenever each caller has asked about `questions_per_caller`.
+    run. Calls cost money, so answers are stored whenever each caller has asked about `questions_per_caller`. A run that
+    would store more than `max_chunks` times makes its chunks larger instead.
     """
 
     def ask(question: dict) -> str:
@@ -70,7 +72,7 @@ def ask_model(
             yield batch.select(["remarks_key"]).append_column("unit_reply", replies)
 
     rejected = F.col("entry") == "rejected"
-    for chunk in in_chunks(questions, "remarks_key", callers * questions_per_caller):
+    for chunk in in_chunks(questions, "remarks_key", callers * questions_per_caller, max_chunks):
         replies = chunk.repartition(callers, "remarks_key").mapInArrow(call, "remarks_key string, unit_reply string")
         with temporary(flatten_replies(replies, "remarks_key")) as entries:
             with store.claim(REMARK_ANSWERS):

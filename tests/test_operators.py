@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from priceflow.operators import columns, merge
+from priceflow.operators.chunks import in_chunks
 from priceflow.operators.components import connected_components
 from priceflow.operators.edit_distance import close_matches
 from priceflow.operators.joins import join_lookup
@@ -156,3 +157,11 @@ def test_steps_run_together_all_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1 / 0, lambda: ended.append(spark.range(3).count()))
     assert ended == [3]
+
+
+@pytest.mark.parametrize(("size", "chunk_rows", "chunks"), [(0, 10, 0), (300, 300, 1), (300, 100, 3), (300, 10, 16)])
+def test_chunks_are_bounded_in_number_and_hold_every_row_once(spark, size, chunk_rows, chunks):
+    rows = spark.range(size, numPartitions=2).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+    found = [rows_of(chunk) for chunk in in_chunks(rows, "key", chunk_rows)]
+    assert len(found) == chunks
+    assert sorted(itertools.chain(*found)) == rows_of(rows)
