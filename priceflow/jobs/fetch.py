@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
+from itertools import chain, repeat
 from typing import Any
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from priceflow.operators.batches import in_pieces
-from priceflow.operators.chunks import in_chunks
+from priceflow.operators.chunks import MAX_CHUNKS, in_chunks
 from priceflow.operators.joins import join_lookup
 from priceflow.plans import requests
 from priceflow.plans.sites import REQUEST_SETTINGS, with_site_settings
@@ -76,13 +77,15 @@ def fetch_pages(
     connections_per_site: int = 4,
     run: str | None = None,
     chunk_requests: int = CHUNK_REQUESTS,
+    max_chunks: int = MAX_CHUNKS,
 ) -> DataFrame:
     """Fetch `planned_requests`, and land and return one page per try: numbered by `attempt`, without HTML if it failed.
 
     Each site's requests are dealt to at most `connections_per_site` tasks. A task asks many sites side by side, but
     each for one page at a time, so a site's waits don't hold up the others.
 
-    Pages land chunk by chunk. Started again under the same `run` name, a fetch asks only for what it hasn't landed.
+    Pages land in chunks of about `chunk_requests`, or in `max_chunks` larger ones. Started again under the same `run`
+    name, a fetch asks only for what it hasn't landed.
     """
     run = run or uuid.uuid4().hex
 
@@ -97,8 +100,8 @@ def fetch_pages(
             now = datetime.now(UTC).replace(tzinfo=None)
             yield request | {"fetched_at": now, "http_status": status, "html": html, "run": run, "attempt": attempt}
 
-    def ask_site(of_site: list[dict]) -> list[dict]:
-        return [response for request in of_site for response in tries(request)]
+    def ask_sites(waiting: Iterator[list[dict]]) -> list[dict]:
+        return [response for of_site in waiting for request in of_site for response in tries(request)]
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(_SITES_AT_ONCE) as threads:
@@ -106,13 +109,16 @@ def fetch_pages(
                 by_site = defaultdict(list)
                 for request in batch.to_pylist():
                     by_site[request["site"]].append(request)
-                responses = [response for of_site in threads.map(ask_site, by_site.values()) for response in of_site]
+                # Each thread takes the next site when it is free, which costs far less than handing every site over.
+                waiting = repeat(iter(list(by_site.values())), min(len(by_site), _SITES_AT_ONCE))
+                responses = list(chain.from_iterable(threads.map(ask_sites, waiting)))
                 yield pa.RecordBatch.from_pylist(responses, arrow_schema)
 
     done = landed().select(F.struct(*_REQUEST).alias("request"))
     remaining = planned.join(done, F.struct(*_REQUEST) == F.col("request"), "left_anti")
     connection = F.pmod(F.xxhash64("url"), F.lit(connections_per_site))
-    for chunk in in_chunks(remaining.withColumn("site", F.try_parse_url("url", F.lit("HOST"))), "url", chunk_requests):
+    site = F.try_parse_url("url", F.lit("HOST"))
+    for chunk in in_chunks(remaining.withColumn("site", site), "url", chunk_requests, max_chunks):
         dealt = chunk.repartition(store.spark.sparkContext.defaultParallelism, "site", connection)
         with temporary(dealt.sortWithinPartitions(F.hash("url")).mapInArrow(fetch, schema)) as responses:
             store.insert(LANDED_PAGES, responses, key=_REQUEST, order=["attempt"])

@@ -123,6 +123,15 @@ def test_a_stopped_fetch_keeps_its_finished_chunks(make_store):
     assert len(urls) == len(set(urls)) == 20 and set(texts) == {"first", "second"}
 
 
+def test_a_large_fetch_lands_every_site_in_a_bounded_number_of_writes(make_store):
+    urls = sorted(f"https://site{number // 2}.example/{number}" for number in range(1200))
+    store = make_store(landed_pages=[market.page(ix, "price", None) | {"url": url} for ix, url in enumerate(urls)])
+    planned, options = store.read(LANDED_PAGES), {"chunk_requests": 100, "max_chunks": 2}
+    pages = fetch.fetch_pages(store, planned, lambda request: Response(200, request["url"]), NO_WAITS, **options)
+    assert rows_of(pages, "url", "html") == list(zip(urls, urls))
+    assert pages.select("page_id").distinct().count() == len(urls) and store.version(LANDED_PAGES) == 2
+
+
 @pytest.mark.parametrize(
     "reply",
     [
