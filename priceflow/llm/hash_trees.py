op7_nearest_neighbours: cut the bookkeeping of the tree ascent

Symptom: The neighbour search took 1500 CPU seconds a GB on 51,282 vectors, 1065 of them in Python.
Evidence: The tile search stage took 21 task seconds. Its profile showed more time in keeping track of pairs than in multiplying them: every pair was marked in a tile-sized matrix once per tree, each depth made its own pass over all trees and re-sorted all results, and vectors were gathered in batches too large for the cache.
Fix: Queries less than a step apart share one pass in tree order. Only pairs that are scored exactly are marked, each is scored once in small batches, results are sorted by one key, and candidates are counted once at the end. The trees, candidates and neighbours are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 326 -> 292 s, shuffle 0.21 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3505 -> 2257 s, shuffle 21.29 -> 15.23 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.35 GB, longest task 59 -> 28 s, peak JVM execution memory of a task 455 -> 321 MB; with hot keys, at 0.6 GB of input CPU 262 -> 243 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.11 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -12,6 +12,8 @@ from priceflow.llm.arrays import ranges, run_starts
 _OWN_BITS = 32
 _BITS_PER_STEP = 3
 _MATRIX_ITEMS = 1 << 20
+# Vectors that are gathered only to be multiplied once should still be in the processor's cache by then.
+_GATHERED_ITEMS = 1 << 15
 # From so many pairs under one prefix on, a matrix product is quicker than scoring them one by one.
 _MANY_PAIRS = 128
 
@@ -20,9 +22,9 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def _slices(rows: int, columns: int) -> list[slice]:
+def _slices(rows: int, columns: int, items: int = _MATRIX_ITEMS) -> list[slice]:
     """Ranges of rows that keep a matrix with so many columns small."""
-    step = _MATRIX_ITEMS // columns + 1
+    step = items // columns + 1
     return [slice(start, start + step) for start in range(0, rows, step)]
 
 
@@ -41,11 +43,11 @@ class Layout:
         planes = chance.standard_normal((self.dimensions, count * _OWN_BITS), np.float32)
         scaled = (vectors / abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
         signs = [np.packbits(scaled[rows] @ planes > 0, axis=1) for rows in _slices(len(vectors), count * _OWN_BITS)]
-        return np.concatenate(signs).view(">u4").astype(np.int64)
+        return np.concatenate(signs).view(">u4").astype(np.uint32)
 
     def homes(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's shard in each grove."""
-        prefixes = self._strings(vectors, 0, self.groves) >> _OWN_BITS - self.shard_bits
+        prefixes = self._strings(vectors, 0, self.groves).astype(np.int64) >> _OWN_BITS - self.shard_bits
         return np.arange(self.groves) << self.shard_bits | prefixes
 
     def own_strings(self, vectors: np.ndarray, shard: int) -> np.ndarray:
@@ -79,11 +81,15 @@ class _Tree:
         differing = self.strings.take([places - 1, places], mode="clip") ^ self.own
         return _OWN_BITS - np.frexp(differing.min(axis=0))[1].astype(np.int64)
 
-    def matches(self, asking: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where the strings that share a prefix of this length with each query begin, and how many they are."""
-        free = (1 << _OWN_BITS - depth) - 1
-        first = self.strings.searchsorted(self.own[asking] & ~free)
-        return first, self.strings.searchsorted(self.own[asking] | free, "right") - first
+    def prefixes(self, asking: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest string that can share a prefix of that length with each query."""
+        own, free = self.own[asking], ((1 << _OWN_BITS - depths) - 1).astype(self.own.dtype)
+        return own & ~free, own | free
+
+    def matches(self, least: np.ndarray, greatest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the strings under each of these prefixes begin, and how many they are."""
+        first = self.strings.searchsorted(least)
+        return first, self.strings.searchsorted(greatest, "right") - first
 
 
 class Search:
@@ -95,28 +101,39 @@ class Search:
         self._norms, member_norms = (np.linalg.norm(matrix, axis=1) for matrix in (self._queries, self._vectors))
         self._extremes = member_norms.min(), member_norms.max()
         self._count, self._bars = count, queries["bar"].to_numpy().copy()
-        self._met = np.zeros((len(queries), len(members)), bool)
+        self._rounding = 1e-12 * self._extremes[1] * self._norms
+        self._id_ranks = self._ids.argsort().argsort()
+        self._is_scored = np.zeros(len(queries) * len(members), bool)
+        self._candidates = np.zeros(len(queries), np.int64)
         self._exclude_self, self._unsettled = exclude_self, 0
         self._pairs = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
 
     def _settle(self) -> None:
         """Keep each query's best pairs, and raise its bar to the last of them."""
         asking, rows, scores = map(np.concatenate, zip(*self._pairs))
-        order = np.lexsort((self._ids[rows], -scores, asking))
-        order = order[run_starts((asking * len(self._ids) + rows)[order])]
-        ranks = np.arange(1, len(order) + 1) - asking[order].searchsorted(asking[order])
+        # By query, falling score and id. One key sorts several times quicker than `lexsort` does three.
+        _, score_ranks = np.unique(-scores, return_inverse=True)
+        shape = len(self._bars), len(scores), len(self._ids)
+        order = np.ravel_multi_index((asking, score_ranks, self._id_ranks[rows]), shape).argsort()
+        ranks = ranges(1, np.bincount(asking))
         kept, last = order[ranks <= self._count], order[ranks == self._count]
         self._bars[asking[last]] = scores[last]
         self._pairs, self._unsettled = [(asking[kept], rows[kept], scores[kept])], 0
 
     def _score(self, asking: np.ndarray, rows: np.ndarray) -> None:
-        for part in _slices(len(rows), self._vectors.shape[1]):
-            query, row = asking[part], rows[part]
+        """Score those of these distinct pairs that no tree has handed in before."""
+        pairs = asking * len(self._ids) + rows
+        new = np.flatnonzero(~self._is_scored[pairs])
+        self._is_scored[pairs] = True
+        for part in _slices(len(new), self._vectors.shape[1], _GATHERED_ITEMS):
+            query, row = asking[new[part]], rows[new[part]]
             # Unlike a matrix product, this adds up each pair in the same order, so that equal vectors tie exactly.
             scores = np.einsum("ij,ij->i", self._queries.take(query, axis=0), self._vectors.take(row, axis=0))
-            kept = (scores >= self._bars[query]) & ~(self._exclude_self & (self._query_ids[query] == self._ids[row]))
+            kept = np.flatnonzero(scores >= self._bars[query])
+            if self._exclude_self:
+                kept = kept[self._query_ids[query[kept]] != self._ids[row[kept]]]
             self._pairs.append((query[kept], row[kept], scores[kept]))
-            self._unsettled += np.count_nonzero(kept)
+            self._unsettled += len(kept)
             if self._unsettled > self._count * len(self._bars):
                 self._settle()
 
@@ -125,47 +142,62 @@ class Search:
         vectors = self._vectors.take(rows, axis=0)
         for part in _slices(len(asking), len(rows)):
             query = asking[part]
-            self._met[query[:, None], rows] = True
-            products, rounding = self._queries[query] @ vectors.T, 1e-12 * self._extremes[1] * self._norms[query, None]
-            hopeful = products >= self._bars[query, None] - rounding
+            products, rounding = self._queries.take(query, axis=0) @ vectors.T, self._rounding[query][:, None]
+            hopeful = products >= self._bars[query][:, None] - rounding
             if np.count_nonzero(hopeful) > 2 * self._count * len(query):
                 hopeful &= products >= np.partition(products, ~self._count, axis=1)[:, ~self._count, None] - rounding
             nth_query, nth_row = np.divmod(hopeful.ravel().nonzero()[0], len(rows))
             yield query[nth_query], rows[nth_row]
 
-    def _meet(self, tree: _Tree, asking: np.ndarray, depth: int) -> None:
-        first, sizes = tree.matches(asking, depth)
-        _, prefixes, visitors = np.unique(first << 32 | sizes, return_inverse=True, return_counts=True)
-        few = visitors[prefixes] * sizes < _MANY_PAIRS
-        query, row = asking[few].repeat(sizes[few]), tree.rows[ranges(first[few], sizes[few])]
-        new = ~self._met[query, row]
-        self._met[query, row] = True
-        pairs = [(query[new], row[new])]
-        for prefix in np.unique(prefixes[~few]):
-            group = (prefixes == prefix).nonzero()[0]
-            pairs += self._sifted(asking[group], tree.rows[first[group[0]] :][: sizes[group[0]]])
+    def _meet(self, tree: _Tree, asking: np.ndarray, depths: np.ndarray) -> None:
+        least, greatest = tree.prefixes(asking, depths)
+        # No two prefixes have the same middle. Going by it groups the queries, and passes through the members once.
+        middles = least / 2 + greatest / 2
+        order = middles.argsort()
+        asking, starts = asking[order], run_starts(middles[order])
+        visitors = np.diff(starts, append=len(asking))
+        first, sizes = tree.matches(least[order[starts]], greatest[order[starts]])
+        many = visitors * sizes >= _MANY_PAIRS
+        few = np.where(many, 0, sizes).repeat(visitors)
+        pairs = [(asking.repeat(few), tree.rows[ranges(first.repeat(visitors), few)])]
+        for start, length, place, size in np.column_stack((starts, visitors, first, sizes))[many].tolist():
+            pairs += self._sifted(asking[start : start + length], tree.rows[place : place + size])
         self._score(*map(np.concatenate, zip(*pairs)))
 
+    def _count_candidates(self, trees: list[_Tree], asking: np.ndarray, depths: np.ndarray) -> None:
+        """Count the members that queries have met by the end of their ascent. All lie under the last prefixes."""
+        matches = np.array([tree.matches(*tree.prefixes(asking, depths)) for tree in trees])
+        for nth, query in enumerate(asking):
+            met, spans = np.zeros(len(self._ids), bool), zip(trees, *matches[:, :, nth].T.tolist())
+            met[np.concatenate([tree.rows[place : place + size] for tree, place, size in spans])] = True
+            self._candidates[query] = np.count_nonzero(met)
+
     def ascend(self, layout: Layout, shard: int, recall: float) -> None:
         """Start at each query's longest match in any tree, and climb all trees in step until its depth is safe."""
         trees = list(map(_Tree, layout.own_strings(self._vectors, shard), layout.own_strings(self._queries, shard)))
         depths = np.max([tree.longest_matches() for tree in trees], axis=0)
-        for depth in range(depths.max(), 0, -1):
-            asking = np.flatnonzero(depths == depth)
-            for tree in trees if len(asking) else ():
-                self._meet(tree, asking, depth)
+        climbing = depths > 0
+        while climbing.any():
+            # Queries that are less than a step apart share one pass over the trees.
+            asking = np.flatnonzero(climbing & (depths > depths[climbing].max() - _BITS_PER_STEP))
+            reached = depths[asking]
+            for tree in trees:
+                self._meet(tree, asking, reached)
             self._settle()
             safe = layout.safe_depths(self._bars[asking], self._norms[asking], self._extremes, recall)
-            depths[asking] = np.maximum(safe - layout.shard_bits, depth - _BITS_PER_STEP)
+            depths[asking] = np.clip(safe - layout.shard_bits, reached - _BITS_PER_STEP, reached)
+            climbing[asking] = (depths[asking] > 0) & (depths[asking] < reached)
+        self._count_candidates(trees, np.flatnonzero(depths > 0), depths[depths > 0])
         self.meet_everything(np.flatnonzero(depths <= 0))
 
     def meet_everything(self, asking: np.ndarray) -> None:
         """At the root of a shard, all of its members match in every tree."""
         for pairs in self._sifted(asking, np.arange(len(self._ids))):
             self._score(*pairs)
+        self._candidates[asking] = len(self._ids)
 
     def results(self) -> pa.Table:
         self._settle()
         ((asking, rows, scores),) = self._pairs
         pairs = {"query_id": self._query_ids[asking], "vec_id": self._ids[rows], "score": scores}
-        return pa.table(pairs | {"scored": np.count_nonzero(self._met, axis=1)[asking]})
+        return pa.table(pairs | {"scored": self._candidates[asking]})
