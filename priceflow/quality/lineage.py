@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceflow.conversion.si_units import with_standard_unit
@@ -59,36 +59,45 @@ def freshness(
     )
 
 
+def _differing(**comparisons: tuple[str, str]) -> Column:
+    """The names, separated by spaces, of the comparisons whose two columns differ. Nulls are equal."""
+    return F.concat_ws(" ", *(F.when(~F.equal_null(stored, due), name) for name, (stored, due) in comparisons.items()))
+
+
 def disagreements(
     standard_prices: DataFrame, raw_prices: DataFrame, configs: DataFrame, units: DataFrame
 ) -> DataFrame:
     """One `finding` per value of a standardized price that its raw row and config would not give today."""
     raw_side = raw_prices.selectExpr(
-        "raw_data_id AS raw_id", "product_config_id", "struct(source_id, price_date, price_value) AS raw"
+        "raw_data_id AS raw_id", "price_date", "product_config_id", "source_id AS raw_source_id", "price_value"
     )
     config_side = with_standard_unit(configs, units).selectExpr(
-        "product_config_id AS config_id", "struct(product_id, location_id, input_quantity, unit_id) AS config"
+        "product_config_id AS config_id",
+        "product_id AS config_product_id",
+        "location_id AS config_location_id",
+        "nullifzero(input_quantity) AS config_quantity",
+        "unit_id AS config_unit_id",
+    )
+    against_raw = _differing(
+        source=("source_id", "raw_source_id"), date=("source_date", "price_date"), price=("price_usd", "price_value")
+    )
+    against_config = _differing(
+        product=("product_id", "config_product_id"),
+        location=("location_id", "config_location_id"),
+        quantity=("quantity", "config_quantity"),
+        unit=("unit_id", "config_unit_id"),
     )
-    raw, config = F.col("raw"), F.col("config")
-    comparisons = {
-        "source": ("source_id", raw.source_id),
-        "date": ("source_date", raw.price_date),
-        "price": ("price_usd", raw.price_value),
-        "product": ("product_id", config.product_id),
-        "location": ("location_id", config.location_id),
-        "quantity": ("quantity", F.nullifzero(config.input_quantity)),
-        "unit": ("unit_id", config.unit_id),
-    }
-    differing = (F.when(~F.col(stored).eqNullSafe(due), name) for name, (stored, due) in comparisons.items())
     findings = (
-        F.when(F.col("raw_data_id").isNull(), F.lit(["no_lineage"]))
-        .when(raw.isNull(), F.lit(["raw_missing"]))
-        .when(config.isNull(), F.lit(["config_missing"]))
-        .otherwise(F.array(*differing))
+        F.when(F.isnull("raw_data_id"), "no_lineage")
+        .when(F.isnull("raw_findings"), "raw_missing")
+        .when(F.isnull("config_id"), "config_missing")
+        .otherwise(F.concat_ws(" ", "raw_findings", against_config))
     )
+    # The raw row is compared at once, so that only the outcome, not both sides' values, is shuffled to the configs.
     return (
         standard_prices.join(raw_side, refers_to("raw_data_id", "raw_id", "standard_id"), "left")
+        .withColumn("raw_findings", F.when(F.isnotnull("raw_id"), against_raw))
         .join(config_side, refers_to("product_config_id", "config_id", "standard_id"), "left")
-        .select("standard_id", F.explode(findings).alias("finding"), "raw_data_id")
-        .where(F.col("finding").isNotNull())
+        .select("standard_id", F.explode(F.split(findings, " ")).alias("finding"), "raw_data_id")
+        .where(F.col("finding") != "")
     )

@@ -35,6 +35,13 @@ def shuffles(rows) -> int:
     return len(re.findall(r"\bExchange\b", plan_of(rows)))
 
 
+def shuffled_columns(rows, capsys) -> list[set[str]]:
+    """The names of the columns that each shuffle carries."""
+    rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 @pytest.fixture
 def large(spark):
     """A session in which, as on a large store, nothing is small enough to broadcast."""
@@ -68,6 +75,14 @@ def test_an_insert_shuffles_each_side_once(large):
     assert shuffles(first_absent(prices, prices.where("price_value > 0"), PRICE_KEY, ["raw_data_id"])) == 2
 
 
+def test_reconciliation_shuffles_prices_and_dates_only_as_far_as_the_raw_rows(large, capsys):
+    findings = named_queries()["standard_price_reconciliation"](large, sample_folder("sf0.001"))
+    carried = shuffled_columns(findings, capsys)
+    for column in ("price_usd", "source_date", "price_value", "price_date"):
+        assert sum(column in columns for columns in carried) == 1, column
+    assert "Broadcast" not in plan_of(findings)
+
+
 def test_reading_a_span_prunes_the_other_months(make_store):
     store = make_store(raw_prices=[market.raw(month, market.ALPHA_ZINC, f"2025-0{month}-15", 1) for month in (1, 2, 3)])
     store.compact(RAW_PRICES)
