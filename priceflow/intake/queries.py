@@ -23,9 +23,9 @@ def product_config_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_based_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with names tidied and prices at two decimals; text that is no number is kept beside."""
-    rows = feed.delivered_once(read_table(spark, data_dir, PRICE_FEED))
+    rows = read_table(spark, data_dir, PRICE_FEED)
     fields = rows.select("seq", "product", "product_category", "price_date", "price_value")
-    return cleaning.clean_fields(fields, cleaning.FEED_RULES)
+    return cleaning.clean_fields(feed.delivered_once(fields), cleaning.FEED_RULES)
 
 
 def unknown_product_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,12 @@ def test_reconciliation_shuffles_prices_and_dates_only_as_far_as_the_raw_rows(la
     assert "Broadcast" not in plan_of(findings)
 
 
+def test_cleaning_shuffles_only_the_fields_that_it_returns(large, capsys):
+    cleaned = named_queries()["rule_based_cleaning"](large, sample_folder("sf0.001"))
+    assert shuffled_columns(cleaned, capsys) == [{"seq", "product", "product_category", "price_date", "price_value"}]
+    assert "scraped_at" not in plan_of(cleaned) and "Broadcast" not in plan_of(cleaned)
+
+
 def test_reading_a_span_prunes_the_other_months(make_store):
     store = make_store(raw_prices=[market.raw(month, market.ALPHA_ZINC, f"2025-0{month}-15", 1) for month in (1, 2, 3)])
     store.compact(RAW_PRICES)

@@ -14,6 +14,21 @@ from tests.market import ALPHA, ALPHA_COPPER, ALPHA_POWER, ALPHA_ZINC, BETA, BET
 MISSING = 99
 
 
+def test_cleaning_drops_redeliveries_but_not_rows_that_are_merely_cleaned_alike(ask):
+    feed = [market.scraped(seq, " Zinc ", "2.675", "2025-06-01") for seq in (1, 1, 2)]
+    feed += [market.scraped(3, None, None, None, category=None)] * 2 + [market.scraped(4, " ", "", "")]
+    # These rows are made up to break the feed's rules: a seq is missing, or stands on rows that are no copies.
+    feed += [market.scraped(seq, name, "ask", None) for seq in (5, None) for name in ("Tin", "TIN", "Tin")]
+    assert ask(intake.rule_based_cleaning, price_feed=feed) == [
+        (1, "zinc", "Metals", "2025-06-01", 2.68, None),
+        (2, "zinc", "Metals", "2025-06-01", 2.68, None),
+        (3, None, None, None, None, None),
+        (4, "", "Metals", "", None, ""),
+        *[(seq, "tin", "Metals", None, None, "ask") for seq in (5, 5, None, None)],
+    ]
+    assert ask(intake.rule_based_cleaning) == []
+
+
 def test_a_config_gets_a_version_whenever_a_value_differs_from_the_row_before(ask):
     sheet = [market.sheet_row(1, "Tin", uploaded_at="2025-06-01 09:00:00"), market.sheet_row(5, "TIN")]
     sheet += [market.sheet_row(row, " Tin", quantity=text) for row, text in {2: "1", 3: "1.0", 4: "2", 6: "?"}.items()]
