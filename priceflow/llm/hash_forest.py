op7_nearest_neighbours: move float vectors as floats

Symptom: The neighbour search shuffled 67 MB for 20 MB of embeddings, and a larger index moves each vector once more for every grove.
Evidence: Float embeddings were cast to doubles at the scan, so all three shuffles of the vectors, about 20 MB each, and their sorts carried twice the bytes they needed.
Fix: Keep array<float> input as it is in Spark, and widen it in the task that computes with it. Widening is exact, so scores are still the same doubles. Other types are cast as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 326 -> 292 s, shuffle 0.21 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3505 -> 2257 s, shuffle 21.29 -> 15.23 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.35 GB, longest task 59 -> 28 s, peak JVM execution memory of a task 455 -> 321 MB; with hot keys, at 0.6 GB of input CPU 262 -> 243 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.11 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -52,9 +52,10 @@ class Forest:
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = vectors.select(
-        F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")
-    )
+    rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"))
+    # Floats are sorted, stored and shuffled at half the size. `as_matrix` widens them, which is exact.
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
     return rows.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 

@@ -19,7 +19,7 @@ _MANY_PAIRS = 128
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
 def _slices(rows: int, columns: int, items: int = _MATRIX_ITEMS) -> list[slice]:

@@ -81,6 +81,21 @@ def test_odd_rows_ties_and_few_candidates(spark):
     assert rows_of(found, *RESULT) == [(1, 1, 3, 2.0), (1, 2, 4, 2.0), (1, 3, 2, -1.0)]
 
 
+def test_floats_are_indexed_as_floats_and_scored_as_doubles(spark):
+    # The products of these components overflow a float.
+    usable = list(enumerate((1e30 * np.random.default_rng(4).normal(size=(60, 2))).tolist()))
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
+    rows = [*usable, *usable[:3], (5, [1e38, 0.1]), *enumerate(unusable, start=60), (None, [1.0, 1.0])]
+    floats = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    doubles = floats.selectExpr("vec_id", "cast(embedding AS array<double>)")
+    forest = build_forest(floats)
+    assert {dict(band.rows.dtypes)["vector"] for band in forest.bands} == {"array<float>"}
+    expected = rows_of(nearest_neighbours(build_forest(doubles), doubles, 3))
+    assert len(expected) == 180
+    assert rows_of(nearest_neighbours(forest, floats, 3)) == expected
+    assert rows_of(nearest_neighbours(forest, doubles, 3)) == expected
+
+
 def test_of_many_copies_the_smallest_ids_are_nearest(spark):
     vectors = spark.range(500).selectExpr("id AS vec_id", "array(0.1d, 0.7d, -0.3d) AS embedding")
     found = nearest_neighbours(build_forest(vectors, trees=3), vectors.where("vec_id = 1"), 3, tile_vectors=2)
